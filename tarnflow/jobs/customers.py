@@ -16,7 +16,7 @@ from tarnflow.operators.enrich import with_bands, with_stamp
 from tarnflow.operators.inspection import PREVIEW_ROWS
 from tarnflow.operators.lines import parse_customers
 from tarnflow.operators.statistics import reconcile_statistics, salary_statistics
-from tarnflow.sources.csv_files import read_csv, read_header, read_lines
+from tarnflow.sources.csv_files import read_csv, read_lines, split_off_header
 from tarnflow.storage import files
 from tarnflow.storage.atomic import AtomicTable
 from tarnflow.storage.schemas import Columns
@@ -128,7 +128,10 @@ def read_raw_customers(
     """
     if infer_types:
         return read_csv(spark, path)
-    return parse_customers(read_lines(spark, path), header or read_header(spark, path))
+    lines = read_lines(spark, path)
+    if header is None:
+        header, lines = split_off_header(lines, REQUIRED_COLUMNS)
+    return parse_customers(lines, header)
 
 
 def run_customer_job(

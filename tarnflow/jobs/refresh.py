@@ -55,11 +55,12 @@ def refresh_with_samples(
 ) -> OutputSize:
     """Run the whole chain on generated customers, which proves that a lake works end to end."""
     files.require_reachable(lake.spark, lake.root)
-    write_csv(sample_customers(lake.spark, count), lake.landing_path)
+    samples = sample_customers(lake.spark, count)
+    write_csv(samples, lake.landing_path)
     landed = read_csv(lake.spark, lake.landing_path)
-    # Inference picks 32 or 64 bits by the sample's size, and the stored types must not follow it.
-    widened = landed.withColumns({name: landed[name].cast("bigint") for name in ("id", "salary")})
-    return publish_and_check(widened, lake.tables, run_time)
+    # Inferred types depend on the sample's size, and the stored types must not change with it.
+    steady = landed.withColumns({name: landed[name].cast(kind) for name, kind in samples.dtypes})
+    return publish_and_check(steady, lake.tables, run_time)
 
 
 def refresh_with_export(

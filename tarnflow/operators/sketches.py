@@ -74,6 +74,8 @@ def frequent_values(
         .select(name, (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group"))
         .groupBy("_merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("total_rows"))
+        # Unlike an ungrouped aggregate, a constant key never asks Spark to merge no sketches.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("total_rows").alias("total_rows"))
         .select(F.inline(top), "total_rows")
         .where(F.col("count") >= F.col("total_rows") * (min_share - error))

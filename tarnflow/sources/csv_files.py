@@ -5,6 +5,8 @@ breaks and confuse empty text with null. The options here follow RFC 4180 and lo
 null is an empty field, and empty text is `""`.
 """
 
+import csv
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarnflow.errors import NoData
+
 # Files with quoted line breaks cannot be split, so their size sets the size of a reading task.
 ROWS_PER_FILE = 2_000_000
 
@@ -32,18 +36,12 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) ->
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back exactly what `write_csv` wrote. A header that differs from `schema` fails."""
+    """Read back exactly what `write_csv` wrote."""
     # The reader takes any field that equals its null marker for null, quoted or not. With a
     # marker that no file holds, only the unquoted empty field is null.
-    return spark.read.csv(
-        path,
-        schema=schema,
-        multiLine=True,
-        lineSep="\n",
-        nullValue=uuid.uuid4().hex,
-        enforceSchema=False,
-        mode="FAILFAST",
-        **_DIALECT,
+    marker = uuid.uuid4().hex
+    return read_csv(
+        spark, path, schema, multiLine=True, lineSep="\n", nullValue=marker, mode="FAILFAST"
     )
 
 
@@ -52,11 +50,11 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with names from their header.
 
-    Without a `schema` the types are inferred, at the price of one more pass over the files.
+    Without a `schema` the types are inferred, at the price of one more pass over the files. A
+    file whose header differs fails the read, rather than filling the wrong columns.
     """
-    return spark.read.options(**{**_DIALECT, "inferSchema": not schema, **options}).csv(
-        path, schema=schema
-    )
+    defaults = {**_DIALECT, "inferSchema": not schema, "enforceSchema": False}
+    return spark.read.options(**defaults | options).csv(path, schema=schema)
 
 
 def write_lines(lines: DataFrame, path: str, header: Sequence[str]) -> None:
@@ -77,6 +75,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(without_return.alias("line"))
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names on the first line of CSV files that all share one header."""
-    return read_csv(spark, path, inferSchema=False).columns
+def split_off_header(lines: DataFrame, telltales: Sequence[str]) -> tuple[list[str], DataFrame]:
+    """The column names on the first line of CSV files, and the lines other than that header.
+
+    Any other line that has all the `telltales` as fields is the header of a file with other
+    columns. It fails the read, because that file's values would end up under the wrong names.
+    """
+    line = F.col("line")
+    first = lines.where(F.trim(line) != "").first()
+    if first is None:
+        raise NoData("the CSV files have no header")
+    names = next(csv.reader([first.line]))
+    each_as_field = "".join(rf'(?=(?:.*,)?[ "]*{re.escape(name)}[ "]*(?:,|$))' for name in telltales)
+    is_header = F.lower(line).contains(telltales[-1]) & line.rlike(rf"(?i)\A{each_as_field}")
+    refusal = F.raise_error(F.concat(F.lit(f"the header {first.line} differs from "), line))
+    return names, lines.where(F.when(line == first.line, False).when(is_header, refusal).otherwise(True))

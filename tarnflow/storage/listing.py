@@ -26,6 +26,13 @@ def folder_discovery(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def partition_columns(spark: SparkSession, root: str) -> list[str]:
+    """The columns that the folders below `root` are named after, from the outermost inwards."""
+    with folder_discovery(spark):
+        columns = spark.read.load(root, "binaryFile").columns
+    return columns[columns.index("content") + 1 :]
+
+
 def list_files(spark: SparkSession, root: str, partitions: StructType | None = None) -> DataFrame:
     """The `path`, `size_bytes` and `modified_at` of every data file below `root`, at any depth.
 

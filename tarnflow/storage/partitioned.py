@@ -1,7 +1,6 @@
 """Read, replace and rewrite some partitions of a table while leaving the others alone."""
 
 import logging
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -9,15 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.errors import FormatUnavailable
-from tarnflow.functions.object_names import NULL_PARTITION
 from tarnflow.storage import files, scratch
+from tarnflow.storage.folder_names import folder_name
 from tarnflow.storage.table import Arrange, Table, no_rows
 
 log = logging.getLogger(__name__)
 
 _REWRITE_NOTE = "_rewrite.json"
-# The characters that Spark writes as %XX in the name of a partition folder.
-_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 @dataclass(frozen=True)
@@ -39,7 +36,7 @@ class PartitionedTable(Table):
         if set(values) != set(self.partition_by):
             raise ValueError(f"give a value for each of {list(self.partition_by)}")
         schema = self._required_schema()
-        names = [_folder_name(name, values[name]) for name in self.partition_by]
+        names = [folder_name(name, values[name]) for name in self.partition_by]
         folder = files.child(self.path, *names)
         if not files.exists(self.spark, folder):
             return no_rows(self.spark, schema)
@@ -74,6 +71,7 @@ class PartitionedTable(Table):
         self.finish_interrupted_rewrite()
         if not keys:
             return
+        self._require_same_layout()
         rows = self.read().where(self.partition_key().isin(list(keys)))
         with scratch.working_folder(self.spark, "rewrite") as folder:
             note = {"copy": files.child(folder, "rows"), "keys": list(keys)}
@@ -107,10 +105,3 @@ class PartitionedTable(Table):
             if files.exists(self.spark, old_file):
                 folder = files.sibling(old_file, "")
                 self._save(nothing, folder, "overwrite", partitionOverwriteMode="static")
-
-
-def _folder_name(name: str, value: object) -> str:
-    if value is None or value == "":
-        return f"{name}={NULL_PARTITION}"
-    text = str(value).lower() if isinstance(value, bool) else str(value)
-    return f"{name}=" + _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", text)

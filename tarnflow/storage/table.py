@@ -19,7 +19,8 @@ from tarnflow.errors import FormatUnavailable, NoData, SchemaMismatch
 from tarnflow.functions.columns import column, require_columns
 from tarnflow.session import session_settings
 from tarnflow.storage import files
-from tarnflow.storage.listing import folder_discovery, list_files
+from tarnflow.storage.folder_names import StandIns
+from tarnflow.storage.listing import folder_discovery, list_files, partition_columns
 from tarnflow.storage.schemas import Columns, conform
 
 # Decides which rows share a task, and so a file.
@@ -79,7 +80,9 @@ class Table:
     def data_files(self) -> DataFrame:
         """The table's files, as `list_files` gives them, with their partition values."""
         partitions = no_rows(self.spark, self._required_schema()).select(*self.partition_by)
-        return list_files(self.spark, self.path, partitions.schema)
+        if self.partition_by:
+            self._require_same_layout()
+        return self._stand_ins.restore(list_files(self.spark, self.path, partitions.schema))
 
     def overwrite(
         self, rows: DataFrame, columns: Columns = Columns.REPLACE, progress: dict | None = None
@@ -106,8 +109,13 @@ class Table:
     def append_stream(
         self, rows: DataFrame, start: Callable[[DataStreamWriter], StreamingQuery]
     ) -> StreamingQuery:
-        """Append a stream exactly once. The table must belong to this stream alone."""
-        writer = self._balanced(self._grow_schema(rows)).writeStream.format(self.format)
+        """Append a stream exactly once. The table must belong to this stream alone.
+
+        A stream has one sink, so it cannot record the values behind stand-in folder names. Keep
+        those in a column of their own.
+        """
+        fitted = self._stand_ins.apply(self._balanced(self._grow_schema(rows)))
+        writer = fitted.writeStream.format(self.format)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         with self._writing(rows):
@@ -117,6 +125,10 @@ class Table:
     def _is_delta(self) -> bool:
         return self.format.lower() == "delta"
 
+    @property
+    def _stand_ins(self) -> StandIns:
+        return StandIns(self.spark, self.path, self.partition_by)
+
     def _description(self) -> dict:
         return files.read_json(self.spark, files.child(self.path, _DESCRIPTION_FILE)) or {}
 
@@ -134,13 +146,18 @@ class Table:
             raise NoData(f"there is no table at {self.path}")
         return schema
 
-    def _grow_schema(self, rows: DataFrame) -> DataFrame:
-        """Record the columns of a partial write first, so that no stored column is ever hidden."""
-        layout = self._description().get("partition_by", list(self.partition_by))
+    def _require_same_layout(self) -> None:
+        layout = self._description().get("partition_by")
+        if layout is None:
+            layout = partition_columns(self.spark, self.path)
         if layout != list(self.partition_by):
             raise SchemaMismatch(f"the table at {self.path} is partitioned by {layout}")
+
+    def _grow_schema(self, rows: DataFrame) -> DataFrame:
+        """Record the columns of a partial write first, so that no stored column is ever hidden."""
         require_columns(rows, self.partition_by)
-        stored = self.schema()
+        if stored := self.schema():
+            self._require_same_layout()
         rows = conform(rows, stored, Columns.GROW)
         if stored and len(rows.schema) > len(stored) and self.format == "parquet":
             summary = files.child(self.path, "_common_metadata")
@@ -154,9 +171,10 @@ class Table:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _save(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
-        writer = rows.write.format(self.format).mode(mode).partitionBy(*self.partition_by)
+        writer = self._stand_ins.apply(rows).write.partitionBy(*self.partition_by)
         with self._writing(rows):
-            writer.save(path, **options)
+            writer.save(path, self.format, mode, **options)
+        self._stand_ins.record(rows)
 
     @contextmanager
     def _writing(self, rows: DataFrame) -> Iterator[None]:
@@ -168,8 +186,10 @@ class Table:
         reader = self.spark.read.format(self.format).options(**options)
         with self._format_installed(), folder_discovery(self.spark):
             if schema is None or self._is_delta:
-                return reader.load(path, mergeSchema=True)
-            return reader.load(path, schema=schema).select(*map(column, schema.names))
+                rows = reader.load(path, mergeSchema=True)
+            else:
+                rows = reader.load(path, schema=schema).select(*map(column, schema.names))
+        return self._stand_ins.restore(rows)
 
     @contextmanager
     def _format_installed(self) -> Iterator[None]:

@@ -18,6 +18,7 @@ from tarnflow.operators.statistics import (
     partial_statistics,
 )
 from tarnflow.storage.bucketed import BucketedTable
+from tarnflow.storage.folder_names import needs_stand_in
 from tarnflow.storage.table import Table
 from tarnflow.streaming.runtime import Batch, StreamRun
 
@@ -34,12 +35,13 @@ class DetailStream:
 
     def start(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start the stream. Its checkpoint holds each batch's time, so a repeat stamps alike."""
-        customers = as_detail(parse_customers(lines, self.header))
-        return self._table.append_stream(with_stamp(customers, F.current_timestamp()), run.start)
+        customers = with_stamp(as_detail(parse_customers(lines, self.header)), F.current_timestamp())
+        unfit_city = F.when(needs_stand_in(F.col("city")), F.col("city"))
+        return self._table.append_stream(customers.withColumn("full_city", unfit_city), run.start)
 
     def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        return self._table.read()
+        """The rows of all complete batches, also with the cities too long for a folder name."""
+        return self._table.read().withColumn("city", F.ifnull("full_city", "city")).drop("full_city")
 
     @property
     def _table(self) -> Table:

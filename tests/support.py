@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -84,3 +85,19 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query, and give the physical plan that adaptive execution settled on."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def failing(rows: DataFrame, fatal: str = "true") -> DataFrame:
+    """The same rows, but a task dies with "made-up failure" on a row that meets `fatal`."""
+    return rows.where(f"if({fatal}, raise_error('made-up failure'), true)")
+
+
+def fail_once(monkeypatch: pytest.MonkeyPatch, owner: object, method: str) -> None:
+    """Make the next call of a method die with "made-up failure", as if the process had stopped."""
+    original = getattr(owner, method)
+
+    def stop(*arguments: object, **options: object) -> None:
+        monkeypatch.setattr(owner, method, original)
+        raise RuntimeError("made-up failure")
+
+    monkeypatch.setattr(owner, method, stop)
