@@ -89,18 +89,16 @@ def _refresh_months(spark: SparkSession, arguments: Arguments) -> None:
 
 def _load_book(spark: SparkSession, arguments: Arguments) -> None:
     """Start a book of current customers from a full export."""
-    book = CustomerBook.at(spark, arguments.output_path, arguments.buckets)
-    book.load(_input(spark, arguments, arguments.output_path))
+    CustomerBook(spark, arguments.output_path).load(_input(spark, arguments, arguments.output_path))
 
 
 def _merge_changes(spark: SparkSession, arguments: Arguments) -> None:
     """Merge a batch of changes into a book of current customers."""
-    book = CustomerBook.at(spark, arguments.output_path)
-    if not book.table.exists():
-        raise NoData(f"there is no book at {arguments.output_path}; run load-book first")
-    book.apply(_input(spark, arguments, arguments.output_path))
-    if arguments.statistics_path:
-        BookStatistics(book, arguments.statistics_path).update()
+    book = CustomerBook(spark, arguments.output_path)
+    if not book.edition():
+        raise NoData(f"there is no book at {book.path}; run load-book first")
+    target = BookStatistics(book, arguments.statistics_path) if arguments.statistics_path else book
+    target.apply(_input(spark, arguments, book.path))
 
 
 def _check_output(spark: SparkSession, arguments: Arguments) -> None:
@@ -174,7 +172,9 @@ def _parser() -> argparse.ArgumentParser:
     formatted.add_argument("--format", default="parquet", help="table format, such as orc or delta")
     publishing = option_group(formatted)
     publishing.add_argument("--atomic", action="store_true", help="overwrite all or nothing")
-    publishing.add_argument("--run-time", type=datetime.fromisoformat, help="by default now, in UTC")
+    publishing.add_argument(
+        "--run-time", type=datetime.fromisoformat, help="by default now, in UTC"
+    )
     lake = option_group(publishing)
     lake.add_argument("--lake-root", required=True)
     table = option_group(formatted)
@@ -205,8 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--first-day", type=date.fromisoformat)
     command.add_argument("--last-day", type=date.fromisoformat)
     add("refresh-months", _refresh_months, paths)
-    command = add("load-book", _load_book, paths)
-    command.add_argument("--buckets", type=int, default=64, help="aim at a few hundred MB each")
+    add("load-book", _load_book, paths)
     command = add("merge-changes", _merge_changes, paths)
     command.add_argument("--statistics-path", help="also keep the city statistics current there")
     add("check-output", _check_output, table)

@@ -1,4 +1,4 @@
-"""Read numbers from dirty text. Bad text gives null, whether or not ANSI mode is on."""
+"""Read, sum and slice numbers. Bad text gives null, whether or not ANSI mode is on."""
 
 import sys
 
@@ -39,6 +39,18 @@ def measure(rows: DataFrame, name: str) -> Column:
     return decimal_number(F.col(name)) if is_text else F.col(name)
 
 
+def exact_sum(value: Column) -> Column:
+    """The sum of up to 2^42 64-bit integers, as an exact decimal.
+
+    Three 21-bit parts are summed as plain integers, which is much faster than summing decimals.
+    """
+    whole, base = value.cast("bigint"), 2**21
+    high = F.sum(F.shiftright(whole, 42)).cast("decimal(19,0)")
+    middle = F.sum(F.shiftright(whole, 21).bitwiseAND(base - 1))
+    low = F.sum(whole.bitwiseAND(base - 1))
+    return ((high * base + middle) * base + low).cast("decimal(38,0)")
+
+
 def magnitude_slice(value: Column, slices_per_doubling: int = 128) -> Column:
     """Cut the number line into slices that keep its order and widen with distance from zero.
 

@@ -18,4 +18,5 @@ def person_key(name: Column) -> Column:
 
 def spelling_key(text: Column) -> Column:
     """Text in lower case, without outer spaces and with inner runs of spaces reduced to one."""
-    return F.lower(F.regexp_replace(F.trim(text), "  +", " "))
+    single_spaced = F.when(text.contains("  "), F.regexp_replace(text, " +", " ")).otherwise(text)
+    return F.lower(F.trim(single_spaced))

@@ -1,78 +1,107 @@
 """Keep the current customers, and their statistics, up to date from batches of changes."""
 
+import uuid
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnflow.operators.changes import as_versioned, latest_changes, merge_versions
+from tarnflow.operators.changes import (
+    as_versioned,
+    latest_changes,
+    merge_versions,
+    overruled_versions,
+)
 from tarnflow.operators.enrich import with_bands
+from tarnflow.operators.joins import join_on
 from tarnflow.operators.statistics import (
-    CITY_AND_AGE,
-    add_partials,
     finish_partials,
+    move_partials,
     partial_statistics,
+    renew_stale_partials,
 )
-from tarnflow.storage import files
 from tarnflow.storage.atomic import AtomicTable
-from tarnflow.storage.bucketed import BucketedTable
+from tarnflow.storage.layered import LayeredTable
+from tarnflow.storage.scratch import materialize, working_folder
 
 
 @dataclass(frozen=True)
 class CustomerBook:
     """The stored, banded customers. Batches may be applied in any order and more than once."""
 
-    table: BucketedTable
+    spark: SparkSession
+    path: str
 
-    @classmethod
-    def at(cls, spark: SparkSession, path: str, bucket_count: int = 64) -> Self:
-        """The book at `path`. Choose `bucket_count` for buckets of a few hundred megabytes."""
-        return cls(BucketedTable(spark, path, ["id"], bucket_count))
+    def edition(self) -> dict:
+        """A mark that is new after every write, and empty before the first."""
+        return self._table.progress()
 
     def load(self, customers: DataFrame) -> None:
         """Start afresh from a full export."""
-        self.table.overwrite(with_bands(as_versioned(customers)))
+        self._table.overwrite(with_bands(as_versioned(customers)), _new_edition())
 
     def apply(self, changes: DataFrame) -> None:
-        """Merge a batch of changes, all or nothing, into the buckets that it touches."""
-        self.table.merge(with_bands(latest_changes(changes)), merge_versions)
+        """Merge a batch of changes, all or nothing."""
+        self.apply_latest(with_bands(latest_changes(changes)))
 
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
+    def apply_latest(self, updates: DataFrame) -> None:
+        """Merge a batch that has already been reduced to its banded `latest_changes`."""
+        self._table.merge(updates, _new_edition())
+
+    def read(self) -> DataFrame:
         """The customers that exist, with the `change_id` and `changed_at` of their last change."""
-        return self.table.read(buckets).where(~F.col("deleted")).drop("deleted")
+        return _existing(self._table.read())
+
+    def versions_of(self, ids: DataFrame) -> DataFrame:
+        """The stored rows with the given values of `id`, those marked `deleted` included."""
+        return self._table.read(lambda rows: join_on(rows, ids, ["id"], "semi"))
+
+    @property
+    def _table(self) -> LayeredTable:
+        return LayeredTable(self.spark, self.path, merge_versions)
 
 
 @dataclass(frozen=True)
 class BookStatistics:
-    """The city statistics of a book, stored below `path` and kept current bucket by bucket.
-
-    A deleted salary cannot be subtracted from a minimum. So partial statistics are kept for each
-    bucket of the book, and only those of rewritten buckets are computed again. They record the
-    version of the book that they describe, so an update catches up after any failure.
-    """
+    """The city statistics of a book, stored at `path` and moved along by each batch."""
 
     book: CustomerBook
     path: str
 
-    def update(self) -> None:
-        """Bring the statistics up to the book's present version."""
-        table, partials, totals = self.book.table, self._part("partials"), self._part("totals")
-        progress = {"book_version": table.version()}
-        if partials.progress() != progress:
-            described = partials.progress().get("book_version", 0)
-            stale = table.buckets_written_after(described)
-            customers = self.book.read(stale).withColumn("bucket", table.bucket())
-            current = partial_statistics(customers, ["bucket", *CITY_AND_AGE])
-            if described:
-                current = current.unionByName(partials.read().where(~F.col("bucket").isin(stale)))
-            partials.overwrite(current, progress=progress)
-        if totals.progress() != progress:
-            totals.overwrite(finish_partials(add_partials(partials.read())), progress=progress)
+    def rebuild(self) -> None:
+        """Compute the statistics from the whole book."""
+        self._table.overwrite(partial_statistics(self.book.read()), progress=self.book.edition())
+
+    def apply(self, changes: DataFrame) -> None:
+        """Merge a batch into the book, and exchange the rows that it replaces in the statistics.
+
+        If the two are out of step, because a run stopped between them or the book was changed on
+        its own, the statistics are rebuilt first.
+        """
+        if self._table.progress() != self.book.edition():
+            self.rebuild()
+        with working_folder(self.book.spark, "batch") as folder:
+            updates = materialize(with_bands(latest_changes(changes)), folder).rows
+            figures = updates.drop("name", "age", "salary_category")
+            overruled = overruled_versions(self.book.versions_of(updates.select("id")), figures)
+            moved = move_partials(self._table.read(), _existing(overruled), _existing(updates))
+            moved = materialize(moved, folder).rows
+            self.book.apply_latest(updates)
+            renewed = renew_stale_partials(moved, self.book.read())
+            self._table.overwrite(renewed, progress=self.book.edition())
 
     def read(self) -> DataFrame:
-        """The statistics as of the last update."""
-        return self._part("totals").read()
+        """The statistics after the last batch."""
+        return finish_partials(self._table.read())
+
+    @property
+    def _table(self) -> AtomicTable:
+        return AtomicTable(self.book.spark, self.path)
+
+
+def _new_edition() -> dict:
+    return {"edition": uuid.uuid4().hex}
+
 
-    def _part(self, name: str) -> AtomicTable:
-        return AtomicTable(self.book.table.spark, files.child(self.path, name))
+def _existing(versions: DataFrame) -> DataFrame:
+    return versions.where(~F.col("deleted")).drop("deleted")

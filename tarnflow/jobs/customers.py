@@ -56,7 +56,9 @@ class CustomerTables:
 
     def require_apart_from(self, input_path: str) -> None:
         """Refuse an input that publishing would overwrite, or that would contain the output."""
-        files.require_separate(self.detail.spark, input_path, self.detail.path, self.statistics.path)
+        files.require_separate(
+            self.detail.spark, input_path, self.detail.path, self.statistics.path
+        )
 
     def replace_detail(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Replace the detail rows. Columns stored earlier stay, and new ones follow them."""
@@ -147,6 +149,8 @@ def run_customer_job(
     customers = read_raw_customers(tables.detail.spark, input_path, header, infer_types)
     detail = publish_customers(customers, tables, run_time, run_id)
     (record_count,) = tables.statistics.read().agg(F.sum("customer_count")).first()
-    report = RunReport(customers.schema, detail.schema, detail.take(PREVIEW_ROWS), record_count or 0)
+    report = RunReport(
+        customers.schema, detail.schema, detail.take(PREVIEW_ROWS), record_count or 0
+    )
     log.info("Published %s\n%s", tables.detail.path, report)
     return report

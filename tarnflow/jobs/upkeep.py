@@ -74,7 +74,9 @@ def _compaction_plan(table: PartitionedTable, target_bytes: int) -> DataFrame:
     )
 
 
-def _pack(rows: DataFrame, table: PartitionedTable, plan: Materialized, file_count: int) -> DataFrame:
+def _pack(
+    rows: DataFrame, table: PartitionedTable, plan: Materialized, file_count: int
+) -> DataFrame:
     """One task per new file. A row's place in its stored copy decides, so a retry agrees."""
     run = F.xxhash64("_metadata.file_name", F.shiftright("_metadata.row_index", _RUN_BITS))
     planned = join_lookup(rows.withColumn("_run", run), plan, table.partition_by, "inner")

@@ -3,8 +3,8 @@
 RAW_PREFIX = "raw/"
 LANDED_CUSTOMERS = "raw/customers.csv"
 DETAIL_PREFIX = "processed/customers_processed/"
-COMMIT_LOG_PREFIX = "processed/customers_processed/_delta_log/"
 STATISTICS_PREFIX = "processed/city_statistics/"
 
+COMMIT_LOG = "_delta_log/"
 STATISTICS_NAME = "city_statistics"
 DETAIL_PARTITIONS = ("city", "year_month")

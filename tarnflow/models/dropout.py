@@ -32,8 +32,10 @@ def label_dropouts(snapshots: DataFrame) -> DataFrame:
         F.max(F.when(day.isin(first), traits)).alias("then"),
         F.every(~day.isin(last)).alias("dropped_out"),
     )
-    return customers.where(F.col("then").isNotNull()).select(
-        "id", "then.age", "then.city", "then.salary", "dropped_out", data_split().alias("data_split")
+    return (
+        customers.where(F.col("then").isNotNull())
+        .select("id", "then.age", "then.city", "then.salary", "dropped_out")
+        .withColumn("data_split", data_split())
     )
 
 
@@ -61,4 +63,6 @@ def evaluate_dropout(scored: DataFrame) -> Evaluation:
 
 def _with_features(customers: DataFrame) -> DataFrame:
     salary_step = magnitude_slice(F.col("salary"), _SALARY_STEPS_PER_DOUBLING)
-    return with_age_band(customers).withColumns({"age_step": age_step(), "salary_step": salary_step})
+    return with_age_band(customers).withColumns(
+        {"age_step": age_step(), "salary_step": salary_step}
+    )

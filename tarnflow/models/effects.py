@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tarnflow.errors import NoData
 from tarnflow.operators.joins import join_on
 from tarnflow.storage import files
-from tarnflow.storage.scratch import cached
+from tarnflow.storage.scratch import materialize, working_folder
 from tarnflow.storage.table import Table
 
 # The weight, in rows, that the overall variance has in the estimate of the noise.
@@ -49,7 +49,8 @@ class EffectsModel:
             F.sum(target).alias("_sum"),
             (F.var_pop(target) * F.count("*")).alias("_scatter"),
         )
-        with cached(cells):
+        with working_folder(self.spark, "training") as folder:
+            cells = materialize(cells, folder).rows
             mean, noise = _mean_and_noise(cells, default)
             unexplained = cells.withColumn("_sum", F.col("_sum") - F.col("_rows") * mean)
             for number, term in enumerate(terms):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tarnflow.functions.bands import AGE_BANDS, SALARY_BANDS
+from tarnflow.operators.enrich import with_bands
 from tarnflow.operators.joins import join_lookup, join_on
 from tarnflow.operators.snapshots import daily_customers
 
@@ -48,30 +48,34 @@ def daily_trend(records: DataFrame) -> DataFrame:
 def with_bands_at_the_time(records: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add the bands from the customer's last export on or before each record's `created_on`.
 
-    Both are `Unmatched` without such an export. Each customer's exports are gathered in one
-    timeline, with at most one entry per calendar day, so a record joins exactly one row.
+    Both are `Unmatched` without such an export. The days on which a customer's bands changed are
+    gathered in one timeline, which the calendar bounds, so a record joins exactly one row.
     """
-    daily = daily_customers(snapshots, ["age", "salary"])
-    timelines = daily.groupBy(F.col("id").alias("customer_id")).agg(
-        F.collect_list(F.struct("extract_date", "age", "salary")).alias("_timeline")
+    names = ("age_category", "salary_category")
+    bands = F.struct(*names)
+    earlier = F.lag(bands).over(Window.partitionBy("id").orderBy("extract_date"))
+    timelines = (
+        with_bands(daily_customers(snapshots, ["age", "salary"]))
+        .withColumn("changed", ~bands.eqNullSafe(earlier))
+        .where("changed")
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("extract_date", *names)).alias("_timeline"))
+        .withColumnRenamed("id", "customer_id")
     )
     past = F.filter("_timeline", lambda export: export.extract_date <= F.col("created_on"))
-    then = F.col("_then")
-    bands = {
-        "age_category": AGE_BANDS.label(then.age),
-        "salary_category": SALARY_BANDS.label(then.salary),
-    }
     return (
         join_lookup(records, timelines, ["customer_id"])
         .withColumn("_then", F.array_max(past))
-        .withColumns({n: F.when(then.isNull(), UNMATCHED).otherwise(b) for n, b in bands.items()})
+        .withColumns({name: F.ifnull(F.col("_then")[name], F.lit(UNMATCHED)) for name in names})
         .drop("_timeline", "_then")
     )
 
 
 def count_by_band(records: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Records and distinct customers per category and the bands that applied at the time."""
-    activity = records.select("category", "customer_id", F.to_date("created_at").alias("created_on"))
+    activity = records.select(
+        "category", "customer_id", F.to_date("created_at").alias("created_on")
+    )
     return (
         with_bands_at_the_time(activity, snapshots)
         .groupBy("category", "age_category", "salary_category")

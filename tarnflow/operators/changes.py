@@ -4,6 +4,8 @@ A customer's changes are ordered by `changed_at`, then `change_id`. A versioned
 position, and a marker row for each deleted customer, so that a late change is known to be old.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,16 +24,15 @@ def is_delete() -> Column:
     return F.col("op") == "delete"
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
+def latest_changes(changes: DataFrame, values: Sequence[str] = CUSTOMER_VALUES) -> DataFrame:
     """Each customer's deciding change as a versioned row: values, position and `deleted`."""
-    versions = changes.select("id", *CUSTOMER_VALUES, *CHANGE_ORDER, is_delete().alias("deleted"))
+    versions = changes.select("id", *values, *CHANGE_ORDER, is_delete().alias("deleted"))
     return latest_rows(versions, ["id"], CHANGE_ORDER)
 
 
 def deleted_ids(changes: DataFrame) -> DataFrame:
     """The ids whose deciding change is a delete."""
-    verdicts = changes.select("id", *CHANGE_ORDER, is_delete().alias("deleted"))
-    return latest_rows(verdicts, ["id"], CHANGE_ORDER).where("deleted").select("id")
+    return latest_changes(changes, values=()).where("deleted").select("id")
 
 
 def as_versioned(customers: DataFrame) -> DataFrame:
@@ -48,14 +49,27 @@ def as_versioned(customers: DataFrame) -> DataFrame:
 def merge_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Versioned rows after `updates`: each id among those is left with its newest row only.
 
-    Exported rows that no update names, repeats and null ids included, pass through. They are not
-    shuffled as long as the updates are small enough for Spark to broadcast their ids.
+    Rows that no update names, repeats and null ids included, pass through. They are not shuffled
+    as long as the updates are small enough for Spark to broadcast their ids.
     """
-    from_export = F.col("change_id").isNull()
-    untouched = join_on(stored.where(from_export), updates.select("id"), ["id"], "anti")
-    contested = stored.where(~from_export).unionByName(updates, allowMissingColumns=True)
+    ids = updates.select("id").distinct()
+    contested = join_on(stored, ids, ["id"], "semi").unionByName(updates)
     newest = latest_rows(contested, ["id"], CHANGE_ORDER)
-    return untouched.unionByName(newest, allowMissingColumns=True)
+    return join_on(stored, ids, ["id"], "anti").unionByName(newest)
+
+
+def overruled_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows of both inputs that `merge_versions` leaves out. `updates` has one row per id.
+
+    Wherever a stored row meets an update, the older of the two is overruled.
+    """
+    version = F.struct(*CHANGE_ORDER, *updates.drop("id", *CHANGE_ORDER).columns)
+    meetings = join_on(
+        stored.select("id", version.alias("stored")),
+        updates.select("id", version.alias("update")),
+        ["id"],
+    )
+    return meetings.select("id", F.least("stored", "update").alias("older")).select("id", "older.*")
 
 
 def version_history(changes: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact positions of salaries within their group: percentiles, ranks and equal-sized bands.
 
-Rows are never sorted. They are counted per distinct salary, the positions are worked out on those
-counts, and only the answer is joined back.
+Customers are never sorted. They are counted per distinct salary or per slice of salaries, the
+positions are worked out on those counts, and only the answer is joined back.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import magnitude_slice
-from tarnflow.operators.joins import join_lookup
+from tarnflow.operators.joins import join_lookup, join_on
 from tarnflow.operators.running import with_running
 from tarnflow.storage.scratch import materialize
 
@@ -23,14 +23,31 @@ def salary_counts(customers: DataFrame, keys: Sequence[str]) -> DataFrame:
 def exact_percentiles(
     customers: DataFrame, keys: Sequence[str], percents: Sequence[int] = (25, 50, 75, 99)
 ) -> DataFrame:
-    """Per group, `salary_count` and a column `pN` with the salary at each nearest rank."""
-    reached = (F.col("below") + F.col("count")) * 100
+    """Per group, `salary_count` and a column `pN` with the salary at each nearest rank.
+
+    A first scan counts rows per slice of salaries, which shows the slices that hold the ranks. A
+    second scan looks only at those.
+    """
+    count, peers, through = F.col("count"), F.col("peers"), F.col("through")
+    sliced, slice_keys = _sliced_salaries(customers, keys), [*keys, "slice"]
+    group = Window.partitionBy(*keys)
+    slices = sliced.groupBy(*slice_keys).count().withColumns(
+        {"peers": F.sum(count).over(group), "through": F.sum(count).over(group.orderBy("slice"))}
+    )
+    holds_a_rank = F.exists(
+        F.lit(list(percents)), lambda p: (p * peers).between((through - count) * 100, through * 100)
+    )
+    wanted = slices.where(holds_a_rank).select(*slice_keys, peers, (through - count).alias("below"))
+
+    inside = join_lookup(sliced, wanted, slice_keys, "inner")
+    counts = inside.groupBy(*wanted.columns, "salary").count()
+    position = F.col("below") + F.sum(count).over(Window.partitionBy(*slice_keys).orderBy("salary"))
     percentiles = [
-        F.min(F.when(reached >= F.col("peers") * percent, F.col("salary"))).alias(f"p{percent}")
+        F.min(F.when(through * 100 >= peers * percent, F.col("salary"))).alias(f"p{percent}")
         for percent in percents
     ]
-    groups = _positions(customers, keys).groupBy(*keys)
-    return groups.agg(F.sum("count").alias("salary_count"), *percentiles)
+    groups = counts.withColumn("through", position).groupBy(*keys)
+    return groups.agg(F.max(peers).alias("salary_count"), *percentiles)
 
 
 def compare_with_peers(customers: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,7 +59,7 @@ def compare_with_peers(customers: DataFrame, keys: Sequence[str]) -> DataFrame:
     standing = _positions(customers, keys, keep_unknown=True).select(
         *keys,
         salary,
-        F.try_divide(F.col("payroll").cast("double"), "peers").alias("peer_avg_salary"),
+        F.try_divide("payroll", "peers").alias("peer_avg_salary"),
         F.when(salary.isNotNull(), F.try_divide("below", "peers")).alias("share_below"),
     )
     return join_lookup(customers, standing, [*keys, "salary"]).select(
@@ -74,34 +91,43 @@ def with_quantile_band(customers: DataFrame, bands: int = 10, name: str = "decil
 def top_ranked(customers: DataFrame, keys: Sequence[str], ranks: int = 3) -> DataFrame:
     """The distinct rows whose `salary_rank` in their group is at most `ranks`, with all ties.
 
-    Such rows hold one of their group's `ranks` highest salaries. Those salaries are found first,
-    so only rows that have one are compared in full, and a huge tie is never gathered in one task.
+    Such rows lie in the `ranks` highest slices of their group's salaries. Those are found first,
+    so that few rows are compared in full, and even a huge tie is never gathered in one task.
     """
-    salary_keys = [*keys, "salary"]
-    descending = Window.partitionBy(*keys).orderBy(F.desc("salary"))
-    # Spark applies this limit within each task before the window's shuffle.
-    highest = (
-        salary_counts(customers, keys)
-        .select(*salary_keys, F.row_number().over(descending).alias("place"))
-        .where(F.col("place") <= ranks)
-    )
-    contenders = materialize(join_lookup(customers, highest, salary_keys, "semi").distinct()).rows
+    slice_keys, salary = [*keys, "slice"], F.col("salary")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("slice")))
+    slices = _sliced_salaries(customers, keys).select(*slice_keys).distinct()
+    highest = slices.withColumn("place", place).where(F.col("place") <= ranks)
+    sliced = customers.withColumn("slice", magnitude_slice(salary))
+    contenders = materialize(join_lookup(sliced, highest, slice_keys, "semi").distinct()).rows
+
+    descending = Window.partitionBy(*keys).orderBy(salary.desc())
     higher = F.sum("count").over(descending) - F.col("count")
     ranked = (
         salary_counts(contenders, keys)
-        .select(*salary_keys, (higher + 1).alias("salary_rank"))
+        # Spark applies this limit within each task, before the window's shuffle.
+        .withColumn("place", F.row_number().over(descending))
+        .where(F.col("place") <= ranks)
+        .select(*keys, salary, (higher + 1).alias("salary_rank"))
         .where(F.col("salary_rank") <= ranks)
-        .withColumn("salary_rank", F.col("salary_rank").cast("int"))
     )
-    return join_lookup(contenders, ranked, salary_keys, "inner")
+    return join_on(contenders, ranked, [*keys, "salary"]).select(
+        *customers.columns, F.col("salary_rank").cast("int")
+    )
+
+
+def _sliced_salaries(customers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    salary = F.col("salary")
+    known = customers.where(salary.isNotNull())
+    return known.select(*keys, salary, magnitude_slice(salary).alias("slice"))
 
 
 def _positions(customers: DataFrame, keys: Sequence[str], keep_unknown: bool = False) -> DataFrame:
-    """Per group and salary: its `count`, the rows `below` it, and the group's `peers`, `payroll`."""
+    """Each salary's `count` and the rows `below` it, with its group's `peers` and `payroll`."""
     salary = F.col("salary")
     rows = customers if keep_unknown else customers.where(salary.isNotNull())
     counts = rows.groupBy(*keys, salary).agg(F.count(salary).alias("count"))
-    values = {"rows": F.col("count"), "pay": salary.cast("decimal(19,0)") * F.col("count")}
+    values = {"rows": F.col("count"), "pay": salary.cast("double") * F.col("count")}
     return with_running(counts, values, F.sum, keys, magnitude_slice(salary), [salary]).select(
         *counts.columns,
         F.zeroifnull("rows_before").alias("below"),

@@ -42,28 +42,27 @@ def join_lookup(
     """
     if isinstance(lookup, DataFrame):
         lookup = materialize(lookup)
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    if lookup.memory_bytes <= int(limit):
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    if lookup.memory_bytes <= limit:
         return join_on(rows, F.broadcast(lookup.rows), keys, how)
-    return _salted_join(rows, lookup.rows, keys, how)
+    salted_rows, salted_lookup = _salted(rows, lookup.rows, keys)
+    if lookup.memory_bytes <= limit * int(settings.get("spark.sql.shuffle.partitions")):
+        # Each task's part of the lookup fits in memory, so `rows` need not be sorted.
+        salted_lookup = salted_lookup.hint("shuffle_hash")
+    return join_on(salted_rows, salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Spread the rows of each hot key over many tasks, and give each task that key's lookup row.
 
     The salt is the number of the task that read a row. A hash of the row would leave exact
     copies together, and a random number would change when a lost task is run again.
     """
-    hot_hashes = _hot_key_hashes(rows, keys)
-    if not hot_hashes:
-        return join_on(rows, lookup, keys, how)
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys))
     salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
-    joined = join_on(
-        rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how
-    )
-    return joined.drop("_salt")
+    return rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

@@ -1,14 +1,16 @@
 """Audit lakes from the listing of their objects, without opening any file."""
 
 import re
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.object_names import is_hidden, parent_folder, partition_value, slash_count
 from tarnflow.functions.times import minute_number
-from tarnflow.layout import COMMIT_LOG_PREFIX, DETAIL_PREFIX, RAW_PREFIX, STATISTICS_PREFIX
+from tarnflow.layout import COMMIT_LOG, DETAIL_PREFIX, RAW_PREFIX, STATISTICS_PREFIX
+from tarnflow.operators.joins import join_on
 from tarnflow.operators.running import with_running
 
 SMALL_FILE_BYTES = 64 * 2**20
@@ -23,6 +25,12 @@ def is_data_file(prefix: str) -> Column:
     return visible & (F.col("size_bytes") > 0)
 
 
+def is_commit(prefix: str) -> Column:
+    """Whether a listed object is a commit in the log of the Delta table at `prefix`."""
+    name = F.col("object_name")
+    return name.startswith(prefix + COMMIT_LOG) & name.endswith(".json")
+
+
 def audit_outputs(objects: DataFrame) -> DataFrame:
     """Per bucket, whether the customer job left usable output.
 
@@ -57,7 +65,9 @@ def prefix_usage(objects: DataFrame) -> DataFrame:
     Objects are summed per folder first, so only folders are multiplied by their ancestors.
     """
     folder, depth = F.col("folder"), F.col("depth")
-    folders = objects.groupBy("bucket_name", parent_folder(F.col("object_name")).alias("folder")).agg(
+    folders = objects.groupBy(
+        "bucket_name", parent_folder(F.col("object_name")).alias("folder")
+    ).agg(
         F.count("*").alias("object_count"),
         F.sum("size_bytes").alias("total_bytes"),
         F.max("last_modified").alias("last_modified"),
@@ -97,13 +107,61 @@ def partition_health(objects: DataFrame, small_bytes: int = SMALL_FILE_BYTES) ->
     )
 
 
+def reclaimable_space(objects: DataFrame) -> DataFrame:
+    """Data files and bytes per bucket, table and `file_state`, for tables that every run replaces.
+
+    A run writes its files and then a commit. So the files written between the last two commits are
+    `live`, earlier ones are `superseded`, and later ones are `uncommitted`: their run failed or
+    is still going. A table without any commit has only uncommitted files.
+    """
+    table_keys, time = ["bucket_name", "table_prefix"], F.col("last_modified")
+
+    def of_tables(belongs: Callable[[str], Column]) -> DataFrame:
+        prefixes = (
+            F.when(belongs(prefix), prefix) for prefix in (DETAIL_PREFIX, STATISTICS_PREFIX)
+        )
+        return objects.withColumn("table_prefix", F.coalesce(*prefixes)).dropna(subset=table_keys)
+
+    # Spark applies this limit within each task, before the window's shuffle.
+    place = F.row_number().over(Window.partitionBy(*table_keys).orderBy(time.desc()))
+    last_two = of_tables(is_commit).withColumn("place", place).where(F.col("place") <= 2)
+    commits = last_two.groupBy(*table_keys).agg(
+        F.max(time).alias("last_commit"),
+        F.when(F.count("*") > 1, F.min(time)).alias("prior_commit"),
+    )
+    state = (
+        F.when(time <= F.col("prior_commit"), "superseded")
+        .when(time <= F.col("last_commit"), "live")
+        .otherwise("uncommitted")
+    )
+    return (
+        join_on(of_tables(is_data_file), commits, table_keys, "left")
+        .groupBy(*table_keys, state.alias("file_state"))
+        .agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("total_bytes"))
+    )
+
+
+def duplicate_objects(objects: DataFrame) -> DataFrame:
+    """Content that a bucket holds more than once, by `etag` and size, and the bytes this wastes."""
+    copies, size = F.count("*"), F.col("size_bytes")
+    return (
+        objects.where(F.col("etag").isNotNull() & (size > 0))
+        .groupBy("bucket_name", "etag", size)
+        .agg(
+            F.min(F.struct("last_modified", "object_name")).object_name.alias("first_object"),
+            copies.alias("object_count"),
+            ((copies - 1) * size).alias("wasted_bytes"),
+        )
+        .where(F.col("object_count") > 1)
+    )
+
+
 def refresh_events(objects: DataFrame) -> DataFrame:
     """The landed CSV files and the commits of the detail table, told apart by `is_commit`."""
     name = F.col("object_name")
     is_landing = name.startswith(RAW_PREFIX) & name.endswith(".csv")
-    is_commit = name.startswith(COMMIT_LOG_PREFIX) & name.endswith(".json")
-    return objects.where(is_landing | is_commit).select(
-        "bucket_name", name, "last_modified", is_commit.alias("is_commit")
+    return objects.where(is_landing | is_commit(DETAIL_PREFIX)).select(
+        "bucket_name", name, "last_modified", (~is_landing).alias("is_commit")
     )
 
 
@@ -113,7 +171,9 @@ def with_next_commit(events: DataFrame, within: timedelta) -> DataFrame:
     commit_time = {"commit": F.when(F.col("is_commit"), time)}
     # Going back in time, the least commit seen so far is the next one.
     backwards = [time.desc(), F.desc("is_commit")]
-    seen = with_running(events, commit_time, F.min, ["bucket_name"], -minute_number(time), backwards)
+    seen = with_running(
+        events, commit_time, F.min, ["bucket_name"], -minute_number(time), backwards
+    )
     next_commit = F.col("commit_before")
     in_time = F.when(next_commit <= time + F.lit(within), next_commit)
     return seen.select(*events.columns, in_time.alias("committed_at"))

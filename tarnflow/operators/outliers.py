@@ -1,24 +1,38 @@
 """Salary statistics that outliers cannot distort, by repeated sigma clipping.
 
-Clipping only ever narrows a range of salaries. So a group's whole state is that range, and each
-pass is one aggregate over the counts per distinct salary, limited to the groups still narrowing.
+Spark first counts the rows per group and distinct salary. A group with few enough distinct salaries
+then makes all its passes in one task. For any other, each pass is one distributed aggregate. Both
+ways work in whole numbers, because a salary exactly on the limit must stay.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarnflow.operators.distribution import salary_counts
 from tarnflow.operators.joins import join_lookup, join_on
 from tarnflow.storage.scratch import materialize, working_folder
 
+# From the number, the sum and the sum of squares of salaries to the range that a pass keeps.
+RangeRule = Callable[[int, int, int], tuple[int, int]]
+
+_FIGURES = (
+    "kept_count bigint, dropped_count bigint, avg_salary double, min_salary bigint,"
+    " max_salary bigint, rounds int"
+)
+
 
 def clip_salaries(
-    customers: DataFrame, keys: Sequence[str], deviations: float = 3, max_rounds: int = 10
+    customers: DataFrame,
+    keys: Sequence[str],
+    deviations: float = 3,
+    max_rounds: int = 10,
+    salaries_per_task: int = 1_000_000,
 ) -> DataFrame:
     """Per group, statistics of the salaries that remain after outliers have been dropped.
 
@@ -27,67 +41,91 @@ def clip_salaries(
     """
     if deviations < 1:
         raise ValueError("below one deviation, a pass could drop every salary")
+    rule = _range_rule(deviations)
     with working_folder(customers.sparkSession, "clipping") as folder:
         counts = materialize(salary_counts(customers, keys), folder).rows
-        remaining, passes = counts, []
-        for number in range(max_rounds + 1):
-            measured = materialize(_measure(remaining, keys, deviations), folder).rows
-            passes.append(measured.withColumn("rounds", F.lit(number)))
-            narrowing = measured.where(
-                (F.col("min_salary") < F.col("low")) | (F.col("max_salary") > F.col("high"))
-            )
-            if number == max_rounds or narrowing.isEmpty():
-                break
-            ranges = join_on(counts, narrowing.select(*keys, "low", "high"), keys)
-            remaining = ranges.where(F.col("salary").between(F.col("low"), F.col("high")))
-        return materialize(_last_pass(reduce(DataFrame.unionByName, passes), keys)).rows
+        wide = counts.groupBy(*keys).count().where(F.col("count") > salaries_per_task).select(*keys)
+        wide = materialize(wide, folder)
+        clipped = _clip_in_tasks(join_lookup(counts, wide, keys, "anti"), keys, rule, max_rounds)
+        if wide.row_count:
+            spread_out = join_lookup(counts, wide, keys, "semi")
+            clipped = clipped.union(_clip_across_tasks(spread_out, keys, rule, max_rounds))
+        return materialize(clipped).rows
 
 
 def clipped_rows(customers: DataFrame, clipped: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The customers that `clip_salaries` dropped, beside the range of salaries that it kept."""
     ranges = clipped.where(F.col("dropped_count") > 0).select(*keys, "min_salary", "max_salary")
     kept = F.col("salary").between(F.col("min_salary"), F.col("max_salary"))
-    return join_lookup(customers, ranges, keys, "inner").where(~kept)
-
-
-def _measure(counts: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
-    """Each group's statistics, and the range from `low` to `high` that the next pass keeps."""
-    # Sums over the two 32-bit halves of a salary stay exact in decimals; its square would not.
-    upper = F.shiftright("salary", 32).cast("decimal(10,0)")
-    lower = F.col("salary").bitwiseAND(2**32 - 1).cast("decimal(10,0)")
-    weight = F.col("count").cast("decimal(16,0)")
-    terms = (upper, lower, upper * upper, upper * lower, lower * lower)
-    groups = counts.groupBy(*keys).agg(
-        F.sum("count").alias("kept_count"),
-        F.min("salary").alias("min_salary"),
-        F.max("salary").alias("max_salary"),
-        F.array(*(F.sum(term * weight) for term in terms)).alias("sums"),
-    )
-    return groups.select("*", F.inline(F.array(_mean_and_range(deviations)))).drop("sums")
+    return join_on(customers, ranges, keys).where(~kept)
 
 
-def _mean_and_range(deviations: float) -> Column:
-    """Evaluated once per group, in whole numbers: a salary exactly on the limit must stay."""
+def _range_rule(deviations: float) -> RangeRule:
     squared = Fraction(str(deviations)) ** 2
 
-    @F.udf("avg_salary double, low bigint, high bigint", useArrow=True)
-    def solve(count, least, greatest, sums):
-        upper, lower, upper_squared, mixed, lower_squared = map(int, sums)
-        total = (upper << 32) + lower
-        squares = (upper_squared << 64) + (mixed << 33) + lower_squared
+    def kept_range(count: int, total: int, squares: int) -> tuple[int, int]:
         reach = math.isqrt(math.floor(squared * (count * squares - total * total)))
-        low, high = -((reach - total) // count), (total + reach) // count
-        return total / count, max(low, least), min(high, greatest)
+        return -((reach - total) // count), (total + reach) // count
+
+    return kept_range
+
 
-    return solve("kept_count", "min_salary", "max_salary", "sums")
+def _clip_in_tasks(
+    counts: DataFrame, keys: Sequence[str], rule: RangeRule, max_rounds: int
+) -> DataFrame:
+    def moments(group: pd.DataFrame) -> tuple[int, int, int]:
+        salaries, weights = (group[name].to_numpy(object) for name in ("salary", "count"))
+        pay = salaries * weights
+        return weights.sum(), pay.sum(), (pay * salaries).sum()
+
+    def clip(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        kept, total, squares = moments(group)
+        size = kept
+        for passes in range(max_rounds + 1):
+            stays = group["salary"].between(*rule(kept, total, squares))
+            if passes == max_rounds or stays.all():
+                break
+            gone, group = moments(group[~stays]), group[stays]
+            kept, total, squares = kept - gone[0], total - gone[1], squares - gone[2]
+        least, greatest = group["salary"].min(), group["salary"].max()
+        return pd.DataFrame([(*key, kept, size - kept, total / kept, least, greatest, passes)])
+
+    return counts.groupBy(*keys).applyInPandas(clip, _with_keys(counts, keys, _FIGURES))
+
+
+def _clip_across_tasks(
+    counts: DataFrame, keys: Sequence[str], rule: RangeRule, max_rounds: int
+) -> DataFrame:
+    """Only one row per group is collected, and each such group is too large for a task."""
+    spark, remaining = counts.sparkSession, counts
+    sizes, finished = {}, []
+    for passes in range(max_rounds + 1):
+        narrowed = []
+        for *key, kept, least, greatest, sums in _split_moments(remaining, keys).collect():
+            upper, lower, upper_squared, mixed, lower_squared = map(int, sums)
+            total = (upper << 32) + lower
+            low, high = rule(kept, total, (upper_squared << 64) + (mixed << 33) + lower_squared)
+            size = sizes.setdefault(tuple(key), kept)
+            if passes == max_rounds or low <= least <= greatest <= high:
+                finished.append((*key, kept, size - kept, total / kept, least, greatest, passes))
+            else:
+                narrowed.append((*key, max(low, least), min(high, greatest)))
+        if not narrowed:
+            break
+        ranges = spark.createDataFrame(narrowed, _with_keys(counts, keys, "low long, high long"))
+        remaining = join_lookup(counts, ranges, keys, "inner").where("salary BETWEEN low AND high")
+    return spark.createDataFrame(finished, _with_keys(counts, keys, _FIGURES))
+
+
+def _split_moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sums over the 32-bit halves of salaries, as whole squares would overflow a decimal."""
+    upper = F.shiftright(F.col("salary").cast("bigint"), 32).cast("decimal(10,0)")
+    lower = F.col("salary").bitwiseAND(2**32 - 1).cast("decimal(10,0)")
+    weight = F.col("count").cast("decimal(16,0)")
+    terms = (upper, lower, upper * upper, upper * lower, lower * lower)
+    sums = F.array(*(F.sum(term * weight) for term in terms))
+    return counts.groupBy(*keys).agg(F.sum("count"), F.min("salary"), F.max("salary"), sums)
 
 
-def _last_pass(passes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return passes.groupBy(*keys).agg(
-        F.min("kept_count").alias("kept_count"),
-        (F.max("kept_count") - F.min("kept_count")).alias("dropped_count"),
-        F.max_by("avg_salary", "rounds").alias("avg_salary"),
-        F.max("min_salary").alias("min_salary"),
-        F.min("max_salary").alias("max_salary"),
-        F.max("rounds").alias("rounds"),
-    )
+def _with_keys(rows: DataFrame, keys: Sequence[str], columns: str) -> StructType:
+    return StructType([*rows.select(*keys).schema, *StructType.fromDDL(columns)])

@@ -1,6 +1,6 @@
-"""Judge daily exports: by rules on their values, by their size and by their mix of bands.
+"""Judge feeds: by rules on their values, their daily size, their mix of bands and their delays.
 
-Each check reduces the rows to one per day first. Its window over days is bounded by the calendar.
+Each check first reduces the rows to one per day or band, so its windows are of bounded size.
 """
 
 from collections.abc import Mapping
@@ -13,6 +13,11 @@ from tarnflow.functions.bands import AGE_BANDS, SALARY_BANDS, UNKNOWN, Bands
 
 PLAUSIBLE_AGES = (0, 120)
 PLAUSIBLE_SALARIES = (1, 1_000_000)
+# Delays in seconds. A row is early if the sender's clock runs ahead of the lake's.
+DELAY_BANDS = Bands(
+    limits=(0, 60, 3600, 86400, 7 * 86400),
+    labels=("early", "under_a_minute", "under_an_hour", "under_a_day", "under_a_week", "later"),
+)
 
 
 def check_rules(
@@ -118,6 +123,21 @@ def measure_drift(snapshots: DataFrame, bands: Mapping[str, Bands] | None = None
     )
 
 
+def measure_delays(rows: DataFrame, happened: Column, arrived: Column) -> DataFrame:
+    """The rows in each band of delay, and the `cumulative_share` that has arrived by its end.
+
+    The two times are zoneless. Rows without one of them are left out.
+    """
+    seconds = (arrived - happened).cast("decimal(18,6)")
+    timed = rows.select(seconds.alias("seconds")).dropna()
+    bands = timed.groupBy(DELAY_BANDS.label("seconds").alias("delay")).agg(
+        F.count("*").alias("row_count"), F.min("seconds").alias("seconds")
+    )
+    so_far = F.sum("row_count").over(Window.orderBy("seconds"))
+    share = so_far / F.sum("row_count").over(Window.partitionBy())
+    return bands.select("delay", "row_count", share.alias("cumulative_share"))
+
+
 def _mix(name: str, bands: Bands) -> Column:
     bins = (*bands.labels, UNKNOWN)
     band = bands.label(name, UNKNOWN)

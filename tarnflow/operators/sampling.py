@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tarnflow.operators.joins import join_lookup
 from tarnflow.storage.scratch import materialize
 
-# The leading bits of a ticket name its slice of the draw, which gives 65,536 slices per group.
-_SLICE_BITS = 16
 _COPIES_PER_TASK = 100_000
+# The leading bits of a ticket name its slice. There are enough for about 2^20 rows per slice.
+_FEWEST_SLICE_BITS = 6
+_ROWS_PER_SLICE_BITS = 20
 
 
 def stratified_sample(
@@ -20,7 +21,7 @@ def stratified_sample(
 
     Every row holds a ticket: a hash of the seed, its values and its number among its copies. The
     lowest tickets win, so the draw does not depend on the order or layout of the input. Counting
-    tickets per slice shows in which slice a group's quota runs out, and only that one is sorted.
+    tickets per slice shows in which slice a group's quota runs out, so no group is sorted whole.
     """
     tickets = _tickets(rows, seed)
     drawn = join_lookup(tickets, _quotas(tickets, keys, one_in), keys, "inner")
@@ -39,6 +40,8 @@ def stratified_sample(
 def _tickets(rows: DataFrame, seed: int) -> DataFrame:
     distinct = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))).rows
     copies, first = F.col("_copies"), F.col("_first")
+    (row_count,) = distinct.agg(F.zeroifnull(F.sum(copies))).first()
+    slice_bits = max(row_count.bit_length() - _ROWS_PER_SLICE_BITS, _FEWEST_SLICE_BITS)
     few = distinct.where(copies <= _COPIES_PER_TASK).withColumn("_first", F.lit(1))
     # A row with very many copies is numbered in runs, and the runs are spread over the cluster.
     many = (
@@ -51,7 +54,7 @@ def _tickets(rows: DataFrame, seed: int) -> DataFrame:
         few.unionByName(many)
         .select(*rows.columns, F.explode(run).alias("_copy"))
         .select(*rows.columns, _ticket(rows.columns, seed).alias("_ticket"))
-        .withColumn("_slice", F.shiftright("_ticket", 64 - _SLICE_BITS))
+        .withColumn("_slice", F.shiftright("_ticket", 64 - slice_bits))
     )
 
 

@@ -28,7 +28,7 @@ def exports_of(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 def daily_customers(snapshots: DataFrame, values: Sequence[str] = CUSTOMER_VALUES) -> DataFrame:
-    """One row per id and `extract_date`, with the values that landed last. Null ids are left out."""
+    """One row per non-null id and `extract_date`, with the values that landed last."""
     keys = ["id", "extract_date"]
     known = snapshots.where(F.col("id").isNotNull()).select(*keys, *LANDING_ORDER, *values)
     return latest_rows(known, keys, LANDING_ORDER).select(*keys, *values)

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.bands import SALARY_BANDS, UNKNOWN
 from tarnflow.functions.columns import column
-from tarnflow.functions.numbers import measure
+from tarnflow.functions.numbers import exact_sum, measure
 from tarnflow.operators.enrich import with_age_band, with_bands
+from tarnflow.operators.joins import join_on
 
 CITY_AND_AGE = ("city", "age_category")
 
+_ADDITIVE = ("customer_count", "salary_count", "salary_sum")
+
 
 def count_rows(rows: DataFrame) -> DataFrame:
     """One row with the table's `row_count`."""
@@ -35,11 +38,11 @@ def salary_statistics(customers: DataFrame, keys: Sequence[str] = CITY_AND_AGE)
 
 
 def partial_statistics(customers: DataFrame, keys: Sequence[str] = CITY_AND_AGE) -> DataFrame:
-    """Salary statistics in a form that can be added up, with a sum and a count for the mean."""
+    """Statistics of whole-number salaries in a form that adds up exactly, in any order."""
     return customers.groupBy(*keys).agg(
         F.count("*").alias("customer_count"),
         F.count("salary").alias("salary_count"),
-        F.sum(F.col("salary").cast("double")).alias("salary_sum"),
+        exact_sum(F.col("salary")).alias("salary_sum"),
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
     )
@@ -52,10 +55,52 @@ def add_partials(partials: DataFrame, keys: Sequence[str] = CITY_AND_AGE) -> Dat
 
 def finish_partials(partials: DataFrame, keys: Sequence[str] = CITY_AND_AGE) -> DataFrame:
     """Turn one partial row per group into what `salary_statistics` gives."""
-    mean = F.try_divide("salary_sum", "salary_count").alias("avg_salary")
+    mean = F.try_divide(F.col("salary_sum").cast("double"), "salary_count").alias("avg_salary")
     return partials.select(*keys, "customer_count", mean, "min_salary", "max_salary")
 
 
+def move_partials(
+    partials: DataFrame, removed: DataFrame, added: DataFrame, keys: Sequence[str] = CITY_AND_AGE
+) -> DataFrame:
+    """Partial statistics after some customers were `added` and some `removed`.
+
+    Counts and sums follow from those rows alone, but a minimum or maximum cannot be taken back.
+    A group that lost one is marked `stale`.
+    """
+    taken_back = partial_statistics(removed, keys).select(
+        *keys,
+        *((-F.col(name)).alias(name) for name in _ADDITIVE),
+        F.col("min_salary").alias("min_removed"),
+        F.col("max_salary").alias("max_removed"),
+    )
+    lost_least = F.min("min_removed") <= F.min("min_salary")
+    lost_greatest = F.max("max_removed") >= F.max("max_salary")
+    return (
+        partials.unionByName(partial_statistics(added, keys))
+        .unionByName(taken_back, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg((lost_least | lost_greatest).eqNullSafe(True).alias("stale"), *_added_partials())
+        .where(F.col("customer_count") > 0)
+    )
+
+
+def renew_stale_partials(
+    moved: DataFrame, customers: DataFrame, keys: Sequence[str] = CITY_AND_AGE
+) -> DataFrame:
+    """Compute the `stale` groups again from the current customers, and keep all others."""
+    renewed = partial_statistics(join_on(customers, moved.where("stale"), keys, "semi"), keys)
+    return moved.where(~F.col("stale")).drop("stale").unionByName(renewed)
+
+
+def sum_counts(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Add two tables of `count` per group, where all other columns name the group.
+
+    Counts may be negative, and a group that comes to zero is gone.
+    """
+    groups = first.unionByName(second).groupBy(first.drop("count").columns)
+    return groups.agg(F.sum("count").alias("count")).where(F.col("count") != 0)
+
+
 def roll_up_provinces(customers: DataFrame, cities: DataFrame) -> DataFrame:
     """Salary statistics at four grains: `age_band`, `city`, `province` and `total`.
 
@@ -83,7 +128,9 @@ def cross_bands(customers: DataFrame) -> DataFrame:
     return groups.agg(*cells, F.count("*").alias("customer_count"))
 
 
-def reconcile_statistics(detail: DataFrame, stored: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def reconcile_statistics(
+    detail: DataFrame, stored: DataFrame, tolerance: float = 1e-6
+) -> DataFrame:
     """Compare stored statistics with those of the banded detail rows that they should describe.
 
     A group's `status` is `only_detail`, `only_stored`, `match` or `differs`. Means match if they
@@ -119,7 +166,7 @@ def reconcile_statistics(detail: DataFrame, stored: DataFrame, tolerance: float
 
 def _added_partials() -> list[Column]:
     return [
-        *(F.sum(name).alias(name) for name in ("customer_count", "salary_count", "salary_sum")),
+        *(F.sum(name).alias(name) for name in _ADDITIVE),
         F.min("min_salary").alias("min_salary"),
         F.max("max_salary").alias("max_salary"),
     ]

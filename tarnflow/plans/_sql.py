@@ -1,7 +1,9 @@
 """Pieces of DuckDB SQL that the statements beside the plans share."""
 
 AGE_BAND = "CASE WHEN age < 30 THEN 'Young' WHEN age < 50 THEN 'Middle' ELSE 'Senior' END"
-SALARY_BAND = "CASE WHEN salary < 40000 THEN 'Low' WHEN salary < 70000 THEN 'Medium' ELSE 'High' END"
+SALARY_BAND = (
+    "CASE WHEN salary < 40000 THEN 'Low' WHEN salary < 70000 THEN 'Medium' ELSE 'High' END"
+)
 BANDS = f"{AGE_BAND} AS age_category, {SALARY_BAND} AS salary_category"
 CITY_AND_AGE = f"city, {AGE_BAND} AS age_category"
 STATISTICS = """count(*) AS customer_count, avg(salary) AS avg_salary,

@@ -118,11 +118,10 @@ def incremental_city_statistics(spark: SparkSession, data_dir: str) -> DataFrame
     """Start from the export's statistics, and keep them current through each month's changes."""
     book, changes = _loaded_book(spark, data_dir), CHANGES.read(spark, data_dir)
     statistics = BookStatistics(book, new_folder(spark, "book_statistics"))
-    statistics.update()
+    statistics.rebuild()
     received = year_month("received_at")
     for (month,) in sorted(changes.select(received).distinct().collect()):
-        book.apply(changes.where(received == month))
-        statistics.update()
+        statistics.apply(changes.where(received == month))
     return statistics.read()
 
 
@@ -152,7 +151,6 @@ FROM reached GROUP BY id
 
 
 def _loaded_book(spark: SparkSession, data_dir: str) -> CustomerBook:
-    path, buckets = new_folder(spark, "customer_book"), EXTRACT.shard_count(spark, data_dir)
-    book = CustomerBook.at(spark, path, buckets)
+    book = CustomerBook(spark, new_folder(spark, "customer_book"))
     book.load(EXTRACT.read(spark, data_dir))
     return book

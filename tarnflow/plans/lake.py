@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.operators.lake import SMALL_FILE_BYTES, audit_outputs, partition_health, prefix_usage
+from tarnflow.operators.lake import (
+    SMALL_FILE_BYTES,
+    audit_outputs,
+    duplicate_objects,
+    partition_health,
+    prefix_usage,
+    reclaimable_space,
+)
 from tarnflow.sources.feeds import LAKE_OBJECTS
 
 
@@ -66,3 +73,39 @@ SELECT bucket_name,
     count(*) FILTER (size_bytes < 67108864) AS small_files, small_files >= 2 AS needs_compaction
 FROM named WHERE folder <> '' GROUP BY 1, 2, 3
 """
+
+
+def lake_reclaimable_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each table is live, and how much was left by earlier and by failed runs."""
+    return reclaimable_space(LAKE_OBJECTS.read(spark, data_dir))
+
+
+LAKE_RECLAIMABLE_SPACE_SQL = """
+WITH placed AS (
+    SELECT *, regexp_extract(object_name, '^processed/(customers_processed|city_statistics)/')
+            AS table_prefix,
+        count(*) FILTER (
+            starts_with(object_name, table_prefix || '_delta_log/') AND object_name LIKE '%.json'
+        ) OVER (PARTITION BY bucket_name, table_prefix ORDER BY last_modified DESC) AS commits_since
+    FROM lake_objects)
+SELECT bucket_name, table_prefix,
+    ['uncommitted', 'live', 'superseded'][least(commits_since, 2) + 1] AS file_state,
+    count(*) AS file_count, sum(size_bytes)::BIGINT AS total_bytes
+FROM placed
+WHERE table_prefix <> '' AND size_bytes > 0 AND ends_with(object_name, '.parquet')
+    AND NOT regexp_matches(object_name, '/[_.]')
+GROUP BY ALL
+"""
+
+
+def lake_duplicate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the content that a bucket stores more than once, such as a file that landed twice."""
+    return duplicate_objects(LAKE_OBJECTS.read(spark, data_dir))
+
+
+LAKE_DUPLICATE_OBJECTS_SQL = """
+SELECT bucket_name, etag, size_bytes,
+    first(object_name ORDER BY last_modified, object_name) AS first_object,
+    count(*) AS object_count, (object_count - 1) * size_bytes AS wasted_bytes
+FROM lake_objects WHERE etag IS NOT NULL AND size_bytes > 0 GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""

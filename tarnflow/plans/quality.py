@@ -1,16 +1,19 @@
 """Find out whether exports and published tables can be trusted."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnflow.jobs.intake import gate_exports
 from tarnflow.operators.cities import correct_cities, unmatched_spellings
 from tarnflow.operators.enrich import with_age_band
 from tarnflow.operators.inspection import profile_columns
-from tarnflow.operators.quality import check_deliveries, measure_drift
+from tarnflow.operators.quality import check_deliveries, measure_delays, measure_drift
 from tarnflow.operators.snapshots import export_days, exports_of
 from tarnflow.operators.statistics import reconcile_statistics, salary_statistics
 from tarnflow.plans import _sql
-from tarnflow.sources.feeds import CITIES, EXTRACT, SNAPSHOTS
+from tarnflow.sources.feeds import CATEGORY_RECORDS, CHANGES, CITIES, EXTRACT, SNAPSHOTS
 from tarnflow.storage.scratch import new_folder
 from tarnflow.storage.table import Table
 
@@ -101,6 +104,38 @@ FROM days WINDOW recent AS (ORDER BY extract_date ROWS BETWEEN 7 PRECEDING AND 1
 """
 
 
+def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each feed's rows arrive, which tells how long a job should wait for them."""
+    times = {
+        CHANGES: ("changed_at", "received_at"),
+        CATEGORY_RECORDS: ("created_at", "landed_at"),
+        SNAPSHOTS: ("extract_date", "landed_at"),
+    }
+    reports = []
+    for feed, names in times.items():
+        happened, arrived = (F.col(name).cast("timestamp_ntz") for name in names)
+        delays = measure_delays(feed.read(spark, data_dir), happened, arrived)
+        reports.append(delays.select(F.lit(feed.name).alias("feed"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
+FEED_ARRIVAL_DELAYS_SQL = """
+WITH waits AS (
+    SELECT 'customer_changes' AS feed, received_at - changed_at AS wait FROM customer_changes
+    UNION ALL SELECT 'category_records', landed_at - created_at FROM category_records
+    UNION ALL SELECT 'customer_snapshots', landed_at - extract_date FROM customer_snapshots)
+SELECT feed, CASE WHEN wait < INTERVAL 0 SECOND THEN 'early'
+        WHEN wait < INTERVAL 1 MINUTE THEN 'under_a_minute'
+        WHEN wait < INTERVAL 1 HOUR THEN 'under_an_hour'
+        WHEN wait < INTERVAL 1 DAY THEN 'under_a_day'
+        WHEN wait < INTERVAL 7 DAY THEN 'under_a_week' ELSE 'later' END AS delay,
+    count(*) AS row_count,
+    sum(row_count) OVER (PARTITION BY feed ORDER BY min(wait))
+        / sum(row_count) OVER (PARTITION BY feed) AS cumulative_share
+FROM waits WHERE wait IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def band_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's mix of age and salary bands moved, which gives a broken feed away."""
     return measure_drift(SNAPSHOTS.read(spark, data_dir))

@@ -30,8 +30,7 @@ SELECT line_id, id, name, age, city, salary, {_sql.BANDS} FROM {_sql.PARSED_LINE
 
 def stream_city_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each day's city statistics current while export rows arrive, late ones included."""
-    path, buckets = new_folder(spark, "daily_statistics"), SNAPSHOTS.shard_count(spark, data_dir)
-    stream = DailyStatisticsStream(spark, path, buckets)
+    stream = DailyStatisticsStream(spark, new_folder(spark, "daily_statistics"))
     _replay(SNAPSHOTS.read(spark, data_dir), "landed_at", stream.start)
     return stream.read()
 
@@ -43,8 +42,7 @@ SELECT extract_date, {_sql.CITY_AND_AGE}, {_sql.STATISTICS} FROM customer_snapsh
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the current, banded customers from a stream of changes."""
-    path, buckets = new_folder(spark, "customer_book"), CHANGES.shard_count(spark, data_dir)
-    stream = CustomerBookStream(CustomerBook.at(spark, path, buckets))
+    stream = CustomerBookStream(CustomerBook(spark, new_folder(spark, "customer_book")))
     _replay(CHANGES.read(spark, data_dir), "received_at", stream.start)
     bands = ("age_category", "salary_category")
     return stream.read().select("id", *CUSTOMER_VALUES, *bands, "change_id", "changed_at")
@@ -69,8 +67,7 @@ STREAM_CHANGE_DEDUP_SQL = "SELECT DISTINCT * FROM customer_changes"
 
 def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert as soon as an arriving change moves a customer into another salary band."""
-    path, buckets = new_folder(spark, "band_alerts"), CHANGES.shard_count(spark, data_dir)
-    stream = BandAlertStream(spark, path, buckets)
+    stream = BandAlertStream(spark, new_folder(spark, "band_alerts"))
     _replay(CHANGES.read(spark, data_dir), "received_at", stream.start)
     return stream.read()
 
@@ -92,8 +89,7 @@ def stream_category_counts(
     spark: SparkSession, data_dir: str, max_delay: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """Count arriving records per category and hour, and set late and untimed ones aside."""
-    buckets = CATEGORY_RECORDS.shard_count(spark, data_dir)
-    stream = HourlyCountStream(spark, new_folder(spark, "hourly_counts"), max_delay, buckets)
+    stream = HourlyCountStream(spark, new_folder(spark, "hourly_counts"), max_delay)
     _replay(CATEGORY_RECORDS.read(spark, data_dir), "landed_at", stream.start)
     return stream.read()
 

@@ -108,7 +108,9 @@ def table_compaction(
     compact(table, target_bytes)
     contents = table.read().groupBy("year_month")
     return (
-        contents.agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("customer_count"))
+        contents.agg(
+            F.count("*").alias("row_count"), F.count_distinct("id").alias("customer_count")
+        )
         .join(before, "year_month")
         .join(partition_sizes(table).toDF("year_month", "files_after", "bytes_after"), "year_month")
     )

@@ -86,7 +86,11 @@ def split_off_header(lines: DataFrame, telltales: Sequence[str]) -> tuple[list[s
     if first is None:
         raise NoData("the CSV files have no header")
     names = next(csv.reader([first.line]))
-    each_as_field = "".join(rf'(?=(?:.*,)?[ "]*{re.escape(name)}[ "]*(?:,|$))' for name in telltales)
+    each_as_field = "".join(
+        rf'(?=(?:.*,)?[ "]*{re.escape(name)}[ "]*(?:,|$))' for name in telltales
+    )
     is_header = F.lower(line).contains(telltales[-1]) & line.rlike(rf"(?i)\A{each_as_field}")
     refusal = F.raise_error(F.concat(F.lit(f"the header {first.line} differs from "), line))
-    return names, lines.where(F.when(line == first.line, False).when(is_header, refusal).otherwise(True))
+    return names, lines.where(
+        F.when(line == first.line, False).when(is_header, refusal).otherwise(True)
+    )

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnflow.storage import files
 
 _BYTES_PER_SHARD = 256 * 2**20
-_FEWEST_SHARDS = 4
-_MOST_SHARDS = 16384
 
 
 @dataclass(frozen=True)
@@ -27,10 +25,9 @@ class Feed:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def shard_count(self, spark: SparkSession, data_dir: str) -> int:
-        """A number of buckets or state partitions that suits the feed's size."""
-        file_system, location = files.locate(spark, self.path(data_dir))
-        shards = file_system.getContentSummary(location).getLength() // _BYTES_PER_SHARD
-        return min(max(shards, _FEWEST_SHARDS), _MOST_SHARDS)
+        """A number of parts of a few hundred megabytes each, but at least one per core."""
+        shards = files.size(spark, self.path(data_dir)) // _BYTES_PER_SHARD
+        return max(shards, spark.sparkContext.defaultParallelism)
 
 
 _CUSTOMER_VALUES = "name string, age int, city string, salary bigint"

@@ -26,10 +26,15 @@ def sibling(path: str, name: str) -> str:
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that serves `path`, and the fully qualified path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, file_system.makeQualified(location)
+    """The Hadoop file system that serves `path`, and the path as that file system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme and without `.` or `..`."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -38,6 +43,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, location = locate(spark, path)
@@ -76,7 +87,7 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
 
 def require_separate(spark: SparkSession, *paths: str) -> None:
     """Raise `OverlappingPaths` if one of the paths equals another or lies inside it."""
-    folders = [child(locate(spark, path)[1].toString(), "") for path in paths]
+    folders = [child(qualified(spark, path), "") for path in paths]
     for first, second in combinations(folders, 2):
         if first.startswith(second) or second.startswith(first):
             raise OverlappingPaths(f"{first} and {second} are equal or nested")

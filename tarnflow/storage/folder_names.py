@@ -63,7 +63,8 @@ class StandIns:
         if any(map(self._has_folders, names)):
             values = written.select(F.explode(F.array(*names)).alias("_value"))
             unfit = values.where(needs_stand_in(F.col("_value"))).distinct()
-            unfit.withColumn("_stand_in", _fitted(F.col("_value"))).write.parquet(self._path, "append")
+            named = unfit.withColumn("_stand_in", _fitted(F.col("_value")))
+            named.write.parquet(self._path, "append")
 
     def restore(self, rows: DataFrame) -> DataFrame:
         """Put the recorded values back in the place of their stand-ins."""

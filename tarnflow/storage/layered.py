@@ -1,0 +1,96 @@
+"""A Parquet table that takes batches of updates at a cost that follows the batch, not the table."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tarnflow.storage import files
+from tarnflow.storage.atomic import AtomicTable
+from tarnflow.storage.listing import folder_discovery
+from tarnflow.storage.manifest import Manifest
+from tarnflow.storage.schemas import Columns, conform
+from tarnflow.storage.table import Table
+
+# The session setting for the size in bytes up to which a table is rewritten for every batch.
+REWRITE_LIMIT_SETTING = "spark.tarnflow.rewriteLimitBytes"
+_DEFAULT_REWRITE_LIMIT = 32 * 2**20
+
+
+@dataclass(frozen=True)
+class LayeredTable:
+    """A table whose rows after a batch are `combine(rows before, updates)`.
+
+    A small table is simply rewritten. A large one stores the batch as a layer, which `read`
+    applies, and is rewritten only when its layers reach `layer_share` of its size or number
+    `max_layers`. So `combine` must give the same rows for several batches at once as for one after
+    the other, and a batch must be a valid table on its own.
+
+    Every merge is all or nothing, and its `progress` is committed together with its rows.
+    """
+
+    spark: SparkSession
+    path: str
+    combine: Callable[[DataFrame, DataFrame], DataFrame]
+    layer_share: float = 0.25
+    max_layers: int = 1000
+
+    def progress(self) -> dict:
+        """What the last complete write recorded about its input."""
+        base = self._base.current()
+        layers = _layer_manifest(base).current()
+        return layers["progress"] if layers else base.progress()
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table's rows. `narrow` may pick whole keys, and does so before layers are applied."""
+        base = self._base.current()
+        rows = base.read()
+        count = _layer_manifest(base).current().get("version", 0)
+        if not count:
+            return narrow(rows)
+        with folder_discovery(self.spark):
+            folders = (_layer_folder(base, number) for number in range(1, count + 1))
+            layers = self.spark.read.schema(rows.schema).parquet(*folders)
+        return self.combine(narrow(rows), narrow(layers))
+
+    def overwrite(self, rows: DataFrame, progress: dict | None = None) -> None:
+        """Replace every row."""
+        self._base.overwrite(rows, progress=progress)
+
+    def merge(self, updates: DataFrame, progress: dict | None = None) -> None:
+        """Apply a batch. Stored columns that it lacks are null in it; new ones are refused."""
+        base = self._base.current()
+        schema = base.schema()
+        updates = conform(updates, schema, Columns.FIXED)
+        limit = int(self.spark.conf.get(REWRITE_LIMIT_SETTING, str(_DEFAULT_REWRITE_LIMIT)))
+        if schema is None:
+            self.overwrite(updates, progress)
+        elif _layer_manifest(base).current() or files.size(self.spark, base.path) > limit:
+            self._add_layer(base, updates, progress or {})
+        else:
+            self.overwrite(self.combine(base.read(), updates), progress)
+
+    @property
+    def _base(self) -> AtomicTable:
+        return AtomicTable(self.spark, self.path)
+
+    def _add_layer(self, base: Table, updates: DataFrame, progress: dict) -> None:
+        manifest = _layer_manifest(base)
+        last = manifest.current()
+        number = last.get("version", 0) + 1
+        room = last["room"] if last else self.layer_share * files.size(self.spark, base.path)
+        folder = _layer_folder(base, number)
+        updates.write.parquet(folder, "overwrite")
+        room -= files.size(self.spark, folder)
+        manifest.commit(number, room=room, progress=progress)
+        if room <= 0 or number >= self.max_layers:
+            self.overwrite(self.read(), progress)
+
+
+# Layers lie inside the copy that they apply to, so a rewrite starts without any.
+def _layer_manifest(base: Table) -> Manifest:
+    return Manifest(base.spark, files.child(base.path, "_layers"))
+
+
+def _layer_folder(base: Table, number: int) -> str:
+    return files.child(base.path, "_layers", str(number))

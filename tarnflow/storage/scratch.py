@@ -62,16 +62,6 @@ def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
     file_system.delete(location, True)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def materialize(rows: DataFrame, within: str | None = None) -> Materialized:
     """Compute `rows` once into a new folder, below `within` if given, and read them from there."""
     spark = rows.sparkSession

@@ -34,8 +34,8 @@ _NO_TABLE_THERE = {
     "DELTA_MISSING_DELTA_TABLE",
     "DELTA_TABLE_NOT_FOUND",
 }
-# A partitioned write costs time per file as well as per byte, so few bytes still need all cores.
-_KEEP_CORES_BUSY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_TASKS_PER_CORE = 4
+_LEAST_TASK_BYTES, _FULL_TASK_BYTES = 2 * 2**20, 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -178,7 +178,7 @@ class Table:
 
     @contextmanager
     def _writing(self, rows: DataFrame) -> Iterator[None]:
-        settings = _KEEP_CORES_BUSY if self.partition_by else {}
+        settings = _using_all_cores(rows) if self.partition_by else {}
         with self._format_installed(), session_settings(rows.sparkSession, settings):
             yield
 
@@ -208,6 +208,22 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).where(F.lit(False)).select(*nulls)
 
 
+def _using_all_cores(rows: DataFrame) -> dict[str, object]:
+    """Settings under which a partitioned write keeps all cores busy even if it has few bytes.
+
+    Such a write costs time per file, so small tasks are not merged. And if there are too few
+    bytes for some full tasks per core, a hot partition is split into smaller ones.
+    """
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1024}
+    if not rows.isStreaming:
+        estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        tasks = _TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+        share = max(estimate // tasks, _LEAST_TASK_BYTES)
+        if share < _FULL_TASK_BYTES:
+            settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = share
+    return settings
+
+
 def _parquet_summary(schema: StructType) -> bytes:
     """A Parquet footer without rows. Plain readers prefer its schema to that of any data file."""
     schema = schema.toNullable()

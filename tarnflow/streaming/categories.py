@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnflow.functions.times import hour_start
+from tarnflow.operators.statistics import sum_counts
 from tarnflow.storage import files
-from tarnflow.storage.bucketed import BucketedTable
+from tarnflow.storage.layered import LayeredTable
 from tarnflow.streaming.runtime import Batch, BatchLog, StreamRun
 
 
@@ -24,7 +25,6 @@ class HourlyCountStream:
     spark: SparkSession
     path: str
     max_delay: timedelta = timedelta(hours=24)
-    bucket_count: int = 64
 
     def start(self, records: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start the stream."""
@@ -35,16 +35,15 @@ class HourlyCountStream:
 
     def read(self) -> DataFrame:
         """The `record_count` per `window_start` and category, the last hours included."""
-        return self._counts.read()
+        return self._counts.read().withColumnRenamed("count", "record_count")
 
     def read_set_aside(self) -> DataFrame:
         """The records that were not counted, with the `reason`."""
         return self._set_aside.read()
 
     @property
-    def _counts(self) -> BucketedTable:
-        path = files.child(self.path, "counts")
-        return BucketedTable(self.spark, path, ["window_start"], self.bucket_count)
+    def _counts(self) -> LayeredTable:
+        return LayeredTable(self.spark, files.child(self.path, "counts"), sum_counts)
 
     @property
     def _set_aside(self) -> BatchLog:
@@ -54,14 +53,6 @@ class HourlyCountStream:
         if batch.is_in(self._counts.progress()):
             return
         self._set_aside.append(records.where(F.col("reason").isNotNull()), batch)
-        counted = records.where(F.col("reason").isNull()).select(
-            hour_start("created_at").alias("window_start"), "category", F.lit(1).alias("record_count")
-        )
-        self._counts.merge(
-            _summed(counted), lambda stored, new: _summed(stored.unionByName(new)), batch.progress
-        )
-
-
-def _summed(counts: DataFrame) -> DataFrame:
-    groups = counts.groupBy("window_start", "category")
-    return groups.agg(F.sum("record_count").alias("record_count"))
+        counted, hour = records.where(F.col("reason").isNull()), hour_start("created_at")
+        counts = counted.groupBy(hour.alias("window_start"), "category").count()
+        self._counts.merge(counts, batch.progress)

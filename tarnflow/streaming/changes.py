@@ -13,9 +13,8 @@ from tarnflow.operators.changes import CHANGE_ORDER, band_alerts, band_positions
 from tarnflow.operators.latest import latest_rows
 from tarnflow.session import session_settings
 from tarnflow.storage import files
-from tarnflow.storage.bucketed import BucketedTable
-from tarnflow.storage.scratch import cached
-from tarnflow.storage.table import Table, no_rows
+from tarnflow.storage.layered import LayeredTable
+from tarnflow.storage.table import Table
 from tarnflow.streaming.runtime import Batch, BatchLog, StreamRun
 
 # State on the executors' disks rather than their heaps, saved to the checkpoint as a change log.
@@ -24,6 +23,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -84,7 +84,6 @@ class BandAlertStream:
 
     spark: SparkSession
     path: str
-    bucket_count: int = 64
 
     def start(self, changes: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start the stream."""
@@ -99,15 +98,17 @@ class BandAlertStream:
         return BatchLog(self.spark, files.child(self.path, "alerts"))
 
     def _advance(self, arrivals: DataFrame, batch: Batch) -> None:
-        path = files.child(self.path, "positions")
-        positions = BucketedTable(self.spark, path, ["id"], self.bucket_count)
-        if batch.is_in(positions.progress()):
+        positions = LayeredTable(self.spark, files.child(self.path, "positions"), _newest)
+        progress = positions.progress()
+        if batch.is_in(progress):
             return
-        with cached(latest_rows(arrivals, ["id"], CHANGE_ORDER)) as newest:
-            touched = positions.buckets_of(newest)
-            first_batch = not positions.exists()
-            known = no_rows(self.spark, newest.schema) if first_batch else positions.read(touched)
-            # Alerts go first: they can be worked out again only while the positions are the old ones.
-            self._alerts.append(band_alerts(known.join(newest, "id", "semi"), arrivals), batch)
-            advanced = latest_rows(known.unionByName(newest), ["id"], CHANGE_ORDER)
-            positions.replace_buckets(advanced, touched, batch.progress)
+        known, ids = arrivals.limit(0), arrivals.select("id").distinct()
+        if progress:
+            known = positions.read(lambda stored: stored.join(ids, "id", "semi"))
+        # Alerts go first: they can be worked out again only while the positions are the old ones.
+        self._alerts.append(band_alerts(known, arrivals), batch)
+        positions.merge(latest_rows(arrivals, ["id"], CHANGE_ORDER), batch.progress)
+
+
+def _newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return latest_rows(stored.unionByName(new), ["id"], CHANGE_ORDER)

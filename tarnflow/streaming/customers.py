@@ -17,8 +17,8 @@ from tarnflow.operators.statistics import (
     finish_partials,
     partial_statistics,
 )
-from tarnflow.storage.bucketed import BucketedTable
 from tarnflow.storage.folder_names import needs_stand_in
+from tarnflow.storage.layered import LayeredTable
 from tarnflow.storage.table import Table
 from tarnflow.streaming.runtime import Batch, StreamRun
 
@@ -35,13 +35,16 @@ class DetailStream:
 
     def start(self, lines: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start the stream. Its checkpoint holds each batch's time, so a repeat stamps alike."""
-        customers = with_stamp(as_detail(parse_customers(lines, self.header)), F.current_timestamp())
+        customers = with_stamp(
+            as_detail(parse_customers(lines, self.header)), F.current_timestamp()
+        )
         unfit_city = F.when(needs_stand_in(F.col("city")), F.col("city"))
         return self._table.append_stream(customers.withColumn("full_city", unfit_city), run.start)
 
     def read(self) -> DataFrame:
         """The rows of all complete batches, also with the cities too long for a folder name."""
-        return self._table.read().withColumn("city", F.ifnull("full_city", "city")).drop("full_city")
+        stored = self._table.read()
+        return stored.withColumn("city", F.ifnull("full_city", "city")).drop("full_city")
 
     @property
     def _table(self) -> Table:
@@ -52,12 +55,11 @@ class DetailStream:
 class DailyStatisticsStream:
     """Adds arriving export rows, however late, to the city statistics of their own day.
 
-    The stored table is the only state, and a batch rewrites only the buckets of its days.
+    The stored table of partial statistics is the only state.
     """
 
     spark: SparkSession
     path: str
-    bucket_count: int = 64
 
     def start(self, snapshots: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start the stream."""
@@ -68,13 +70,14 @@ class DailyStatisticsStream:
         return finish_partials(self._table.read(), _DAILY_GROUP)
 
     @property
-    def _table(self) -> BucketedTable:
-        return BucketedTable(self.spark, self.path, ["extract_date"], self.bucket_count)
+    def _table(self) -> LayeredTable:
+        return LayeredTable(self.spark, self.path, _added)
 
     def _add(self, snapshots: DataFrame, batch: Batch) -> None:
         if not batch.is_in(self._table.progress()):
-            self._table.merge(
-                partial_statistics(with_age_band(snapshots), _DAILY_GROUP),
-                lambda stored, new: add_partials(stored.unionByName(new), _DAILY_GROUP),
-                batch.progress,
-            )
+            partials = partial_statistics(with_age_band(snapshots), _DAILY_GROUP)
+            self._table.merge(partials, batch.progress)
+
+
+def _added(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return add_partials(stored.unionByName(new), _DAILY_GROUP)

@@ -54,7 +54,9 @@ class StreamRun:
         """Start a stream that hands each micro-batch to `handle`."""
 
         def with_identity(rows: DataFrame, number: int) -> None:
-            metadata = files.read_json(stream.sparkSession, files.child(self.checkpoint, "metadata"))
+            metadata = files.read_json(
+                stream.sparkSession, files.child(self.checkpoint, "metadata")
+            )
             handle(rows, Batch(metadata["id"], number))
 
         return self.start(stream.writeStream.foreachBatch(with_identity))
@@ -86,7 +88,7 @@ class BatchLog:
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, oldest first, in batches of about `batch_bytes`."""
+    """The Parquet files that arrive in a folder, oldest first, about `batch_bytes` at a time."""
     reader = spark.readStream.schema(schema)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)

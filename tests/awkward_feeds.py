@@ -17,12 +17,12 @@ from tarnflow.sources import feeds
 
 CITIES = [
     None, "", " ", "Ashby", "ashby", " Ashby ", "New  Ashby", "New Ashby", "0412", "a/b=c", "50%2F",
-    "x+y: z", 'Say "hi", all', "Zörven", "Zörven", "ヌポ𠀋", "..", "_under", "{a,b}*[c]?",
+    "x+y: z", 'Say "hi", all', "Zo\u0308rven", "Zörven", "ヌポ𠀋", "..", "_under", "{a,b}*[c]?",
     "back\\slash", "NULL", "__HIVE_DEFAULT_PARTITION__", "Long/" * 90, "ยาว" * 120,
 ]
 ONE_LINE_NAMES = [
     None, "", "  ", "Ann", " ANN ", "Émile", "éMILE", "NULL", "\\N", 'O"Neil, Pat', "ends\\",
-    "tab\there", "#hash", " Ann", "𠀋", "～", '"', 'long "text", ' * 3000,
+    "tab\there", "#hash", "\xa0Ann", "𠀋", "～", '"', 'long "text", ' * 3000,
 ]
 NAMES = [*ONE_LINE_NAMES, "two\nlines", "two\r\nlines", "return\r"]
 AGES = [None, -1, 0, 29, 30, 49, 50, 120, 121, 2**31 - 1, -(2**31)]
@@ -43,12 +43,19 @@ FOLDERS = [
     "processed/customers_processed/", "processed/customers_processed/_delta_log/",
     *(
         f"processed/customers_processed/city={city}/year_month=2024-03/"
-        for city in ("A%2fB", "A%2FB", "A+B%", "%2525%C3%A9", "__HIVE_DEFAULT_PARTITION__", "", "a\nb")
+        for city in (
+            "A%2fB", "A%2FB", "A+B%", "%2525%C3%A9", "__HIVE_DEFAULT_PARTITION__", "", "a\nb"
+        )
     ),
 ]
 # The clocks of several time zones skip the hour from 02:00 on this day.
 START = datetime(2024, 3, 10, 1, 58)
-DAYS = [date(2023, 12, 31), *(date(2024, 2, day) for day in (26, 27, 29)), date(2024, 3, 9), START.date()]
+DAYS = [
+    date(2023, 12, 31),
+    *(date(2024, 2, day) for day in (26, 27, 29)),
+    date(2024, 3, 9),
+    START.date(),
+]
 
 
 def write_feeds(folder: Path, seed: int | None) -> str:
@@ -68,7 +75,9 @@ def write_feeds(folder: Path, seed: int | None) -> str:
     }
     for feed, rows in contents.items():
         schema = to_arrow_schema(StructType.fromDDL(feed.schema))
-        records = [] if seed is None else [dict(zip(schema.names, row, strict=True)) for row in rows]
+        records = [] if seed is None else [
+            dict(zip(schema.names, row, strict=True)) for row in rows
+        ]
         pq.write_table(pa.Table.from_pylist(records, schema), feed.path(str(folder)))
     return str(folder)
 
@@ -109,12 +118,18 @@ class _Generator(random.Random):
         usual, rows = [self.values(), (None,) * 4], []
         for row_id in self.sample(range(1000), 500):
             day = self.skewed(DAYS[2], DAYS)
-            landed = datetime(day.year, day.month, day.day) + timedelta(hours=self.choice([22, 24, 99]))
-            rows.append((row_id, self.customer_id(), *self.skewed(self.values(), usual), day, landed))
+            landed = datetime(day.year, day.month, day.day) + timedelta(
+                hours=self.choice([22, 24, 99])
+            )
+            rows.append(
+                (row_id, self.customer_id(), *self.skewed(self.values(), usual), day, landed)
+            )
         return rows
 
     def changes(self):
-        usual, ops = [self.values(), (None,) * 4], ["insert", "update", "update", "delete", "DELETE"]
+        usual, ops = [self.values(), (None,) * 4], [
+            "insert", "update", "update", "delete", "DELETE"
+        ]
         return self.with_copies(
             [
                 (
@@ -138,20 +153,33 @@ class _Generator(random.Random):
     def csv_record(self, names):
         usual = [str(self.customer_id()), "41", "52000"]
         id_text, age, salary = (self.skewed(self.choice(NUMBER_TEXTS), [text]) for text in usual)
-        name, city = self.csv_field(self.choice(names)), self.csv_field(self.skewed("Ashby", CITIES))
-        return ",".join([id_text, name, age, city, salary, "surplus"][: self.choice([2, 5, 5, 5, 5, 6])])
+        name, city = self.csv_field(self.choice(names)), self.csv_field(
+            self.skewed("Ashby", CITIES)
+        )
+        return ",".join(
+            [id_text, name, age, city, salary, "surplus"][: self.choice([2, 5, 5, 5, 5, 6])]
+        )
 
     def lines(self):
-        odd = ["", "   ", "\t", ",,,,", HEADERS[0], '"id",name,age,city,salary', '5,"cut, her', '6,"a""']
+        odd = [
+            "",
+            "   ",
+            "\t",
+            ",,,,",
+            HEADERS[0],
+            '"id",name,age,city,salary',
+            '5,"cut, her',
+            '6,"a""',
+        ]
         lines = self.with_copies([self.csv_record(ONE_LINE_NAMES) for _ in range(400)] + odd)
         return [(number, f"raw/{number // 300}.csv", line) for number, line in enumerate(lines)]
 
     def uploads(self):
-        bodies = ["", "﻿", "\n\r\n", "﻿\n\nid\n1"]
+        bodies = ["", "\ufeff", "\n\r\n", "\ufeff\n\nid\n1"]
         for _ in range(60):
             records = [self.skewed("", [self.csv_record(NAMES)]) for _ in range(self.randrange(5))]
             text = self.choice(["\n", "\r\n"]).join([self.choice(HEADERS), *records, ""])
-            bodies.append(self.choice(["", "﻿"]) + text[: self.choice([None, None, -1, -9, 60])])
+            bodies.append(self.choice(["", "\ufeff"]) + text[: self.choice([None, None, -1, -9, 60])])
         return [
             (
                 upload_id,
@@ -181,7 +209,8 @@ class _Generator(random.Random):
         for number in range(700):
             name = self.skewed(self.choice(events), [self.choice(FOLDERS) + self.choice(leaves)])
             key = name.format(number), self.skewed("main", [f"lake-{n}" for n in range(40)])
-            objects[key] = self.choice([0, 5, 2**26 - 1, 2**26]), self.moment(), self.choice([None, *"abc"])
+            size = self.choice([0, 5, 2**26 - 1, 2**26])
+            objects[key] = size, self.moment(), self.choice([None, *"abc"])
         return [(*key, *details) for key, details in objects.items()]
 
     def band_rules(self):

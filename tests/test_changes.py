@@ -9,7 +9,6 @@ from tarnflow.jobs.customer_book import BookStatistics, CustomerBook
 from tarnflow.operators.changes import version_history
 from tarnflow.operators.statistics import salary_statistics
 from tarnflow.sources.feeds import CHANGES, EXTRACT
-from tarnflow.storage.atomic import AtomicTable
 from tests.support import assert_close, bag, fail_once, frame
 
 START = datetime(2024, 1, 1)
@@ -20,43 +19,50 @@ def change(change_id, customer, op, salary, second):
     return change_id, customer, op, "Ada", 36, "A", salary, time, time
 
 
-@pytest.fixture
-def book(spark, tmp_path):
-    book = CustomerBook.at(spark, str(tmp_path / "book"), bucket_count=4)
-    rows = [(customer, "Ada", 36, "A", salary) for salary, customer in enumerate([1, 1, 2, 3, 3, None])]
-    book.load(frame(spark, EXTRACT.schema, rows))
+@pytest.fixture(params=["rewritten", "layered"])
+def book(spark, tmp_path, request):
+    """Six rows in city A, among so many others that a few changes are a small batch."""
+    if request.param == "layered":
+        request.getfixturevalue("with_layers")
+    rows = [(key, "Ada", 36, "A", salary) for salary, key in enumerate([1, 1, 2, 3, 3, None])]
+    others = spark.range(100, 5000).selectExpr("id", "md5(string(id))", "20", "'B'", "id")
+    book = CustomerBook(spark, str(tmp_path / "book"))
+    book.load(frame(spark, EXTRACT.schema, rows).union(others))
     return book
 
 
+@pytest.fixture
+def statistics(book, tmp_path):
+    return BookStatistics(book, str(tmp_path / "statistics"))
+
+
 def test_late_and_repeated_batches_change_nothing(spark, book):
     newer = [change(3, 1, "update", 80000, 9), change(4, 2, "delete", None, 9)]
     older = [change(1, 1, "delete", None, 9), change(5, 2, "insert", 5, 1)]
     for batch in (newer, older, newer, []):
         book.apply(frame(spark, CHANGES.schema, batch))
-        assert bag(book.read().select("id", "salary", "salary_category")) == bag(
+        assert bag(
+            book.read().where("city = 'A'").select("id", "salary", "salary_category")
+        ) == bag(
             [(1, 80000, "High"), (3, 3, "Low"), (3, 4, "Low"), (None, 5, "Low")]
         )
 
 
-def test_statistics_follow_when_the_least_salary_leaves_and_a_group_empties(spark, book, tmp_path):
-    statistics = BookStatistics(book, str(tmp_path / "statistics"))
-    moved = (2, 2, "update", "Ada", 70, None, 9, START, START)
-    for batch in ([change(1, 1, "delete", None, 0)], [moved], [moved], [change(3, 2, "delete", None, 1)]):
-        book.apply(frame(spark, CHANGES.schema, batch))
-        statistics.update()
+def test_statistics_follow_each_batch_without_a_rebuild(spark, book, statistics, monkeypatch):
+    statistics.rebuild()
+    fail_once(monkeypatch, BookStatistics, "rebuild")
+    least_leaves, group_empties = change(1, 1, "delete", None, 0), change(3, 2, "delete", None, 1)
+    moves = (2, 2, "update", "Ada", 70, None, None, START, START)
+    for row in (least_leaves, moves, moves, group_empties):
+        statistics.apply(frame(spark, CHANGES.schema, [row]))
         assert_close(statistics.read(), salary_statistics(book.read()))
-    assert bag(statistics.read()) == bag([("A", "Middle", 3, 4.0, 3, 5)])
+    assert bag(statistics.read().where("NOT city <=> 'B'")) == bag([("A", "Middle", 3, 4.0, 3, 5)])
 
 
-def test_statistics_catch_up_after_a_failed_update(spark, book, tmp_path, monkeypatch):
-    statistics = BookStatistics(book, str(tmp_path / "statistics"))
-    statistics.update()
+def test_statistics_catch_up_with_a_book_that_got_ahead(spark, book, statistics):
+    statistics.rebuild()
     book.apply(frame(spark, CHANGES.schema, [change(1, 1, "delete", None, 0)]))
-    fail_once(monkeypatch, AtomicTable, "overwrite")
-    with pytest.raises(RuntimeError):
-        statistics.update()
-    book.apply(frame(spark, CHANGES.schema, [change(2, 8, "insert", 100, 0)]))
-    statistics.update()
+    statistics.apply(frame(spark, CHANGES.schema, [change(2, 8, "insert", 100, 0)]))
     assert_close(statistics.read(), salary_statistics(book.read()))
 
 
@@ -65,7 +71,13 @@ def test_history_matches_a_replay_however_changes_fall_into_minutes(spark, secon
     chance = random.Random(seconds)
     ops, salaries = ["update"] * 5 + ["delete"], [None, 1, 1, 1, 1]
     changes = [
-        change(n, chance.randrange(3), chance.choice(ops), chance.choice(salaries), chance.randrange(seconds))
+        change(
+            n,
+            chance.randrange(3),
+            chance.choice(ops),
+            chance.choice(salaries),
+            chance.randrange(seconds),
+        )
         for n in range(400)
     ]
     deciding = {(row[1], row[7]): None if row[2] == "delete" else row[3:7] for row in changes}
@@ -75,5 +87,7 @@ def test_history_matches_a_replay_however_changes_fall_into_minutes(spark, secon
         if state != open_state:
             expected += [(customer, since, time, False, *open_state)] if open_state else []
             current[customer] = time, state
-    expected += [(key, since, None, True, *state) for key, (since, state) in current.items() if state]
+    expected += [
+        (key, since, None, True, *state) for key, (since, state) in current.items() if state
+    ]
     assert bag(version_history(frame(spark, CHANGES.schema, changes * 2))) == bag(expected)

@@ -46,7 +46,9 @@ def test_customer_etl_reports_and_its_output_passes_the_check(tmp_path, caplog):
 
 def test_daily_and_extract_refresh_share_a_lake(spark, tmp_path, folder):
     lake = Lake(spark, str(tmp_path))
-    assert run("daily-refresh", lake_root=tmp_path, customers=7, run_time="2024-02-01T03:00+07:00") == 0
+    assert run(
+        "daily-refresh", lake_root=tmp_path, customers=7, run_time="2024-02-01T03:00+07:00"
+    ) == 0
     assert bag(lake.tables.detail.read().select("year_month")) == bag([("2024-01",)] * 7)
     assert run("extract-refresh", lake_root=tmp_path, input_path=EXTRACT.path(folder)) == 0
     assert_matches_sql(lake.tables.statistics.read(), folder, publishing.EXTRACT_REFRESH_SQL)
@@ -76,9 +78,9 @@ def test_changes_are_merged_into_a_loaded_book(spark, tmp_path, folder):
     book, statistics = str(tmp_path / "book"), str(tmp_path / "statistics")
     merge = {"input_path": CHANGES.path(folder), "output_path": book, "statistics_path": statistics}
     assert run("merge-changes", **merge) == 1
-    assert run("load-book", input_path=EXTRACT.path(folder), output_path=book, buckets=2) == 0
+    assert run("load-book", input_path=EXTRACT.path(folder), output_path=book) == 0
     assert run("merge-changes", **merge) == 0
-    stored = BookStatistics(CustomerBook.at(spark, book), statistics).read()
+    stored = BookStatistics(CustomerBook(spark, book), statistics).read()
     assert_matches_sql(stored, folder, history.INCREMENTAL_CITY_STATISTICS_SQL)
 
 

@@ -91,7 +91,9 @@ def test_dirty_numbers_are_banded_and_further_columns_pass_through(tables, raw,
         b"\xef\xbb\xbfcity,age,salary,acct.no\r\nA,n/a,9000,x\r\nA,50,80000,y\r\n\r\n,29.5,?,z\r\n"
     )
     report = run_customer_job(str(raw), tables, RUN_TIME, infer_types=infer_types)
-    detail = tables.detail.read().select("`acct.no`", "age_category", "salary_category", "year_month")
+    detail = tables.detail.read().select(
+        "`acct.no`", "age_category", "salary_category", "year_month"
+    )
     assert bag(detail) == bag(
         [
             ("x", "Senior", "Low", "2024-02"),
@@ -113,7 +115,9 @@ def test_a_quoted_header_is_not_taken_for_a_customer(tables, raw):
 
 
 @pytest.mark.parametrize("infer_types", [False, True])
-def test_files_with_different_headers_are_refused_rather_than_misread(tables, tmp_path, infer_types):
+def test_files_with_different_headers_are_refused_rather_than_misread(
+    tables, tmp_path, infer_types
+):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("age,city,salary\n30,A,1\n")
     (tmp_path / "in" / "b.csv").write_text("salary,city,age\n1,B,30\n")
@@ -137,7 +141,9 @@ def test_statistics_lie_beside_the_detail_table_by_default(spark):
     assert CustomerTables.at(spark, "/lake/detail/").statistics.path == "/lake/city_statistics"
 
 
-@pytest.mark.parametrize("other", ["/lake/d", "/lake/d/", "file:/lake/x/../d", "/lake/d/s", "/lake", "/"])
+@pytest.mark.parametrize(
+    "other", ["/lake/d", "/lake/d/", "file:/lake/x/../d", "/lake/d/s", "/lake", "/"]
+)
 def test_equal_and_nested_outputs_are_refused(spark, other):
     CustomerTables.at(spark, "/lake/d", "/lake/d2")
     with pytest.raises(OverlappingPaths):

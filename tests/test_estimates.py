@@ -23,7 +23,8 @@ from tests.support import bag
 
 def test_distinct_customers_per_day_and_week(spark, feeds_dir):
     seen = defaultdict(list)
-    for row in CATEGORY_RECORDS.read(spark, feeds_dir).dropna(subset=["created_at", "customer_id"]).collect():
+    records = CATEGORY_RECORDS.read(spark, feeds_dir)
+    for row in records.dropna(subset=["created_at", "customer_id"]).collect():
         seen[row.category, row.created_at.date()].append(row.customer_id)
     estimates = categories.approx_distinct_customers(spark, feeds_dir).collect()
     assert bag(row[:3] for row in estimates) == bag((*key, len(ids)) for key, ids in seen.items())
@@ -41,13 +42,16 @@ def test_sketches_stay_small_and_accurate_for_many_customers(spark):
     )
     sketches = daily_customer_sketches(records)
     assert sketches.agg(F.max(F.length("customers"))).first()[0] < 33_000
-    weeks = [row.week_customers for row in estimate_customers(sketches).orderBy("created_on").collect()]
+    weeks = [
+        row.week_customers for row in estimate_customers(sketches).orderBy("created_on").collect()
+    ]
     assert weeks == pytest.approx([300_000, 600_000, 600_000], rel=0.03)
 
 
 def test_quantiles_hold_their_rank(spark, feeds_dir):
     groups = defaultdict(list)
-    for row in SNAPSHOTS.read(spark, feeds_dir).where("salary IS NOT NULL").orderBy("salary").collect():
+    paid = SNAPSHOTS.read(spark, feeds_dir).where("salary IS NOT NULL")
+    for row in paid.orderBy("salary").collect():
         groups[row.city, f"{row.extract_date:%Y-%m}"].append(row.salary)
     estimates = salaries.approx_salary_quantiles(spark, feeds_dir).collect()
     assert bag(row[:3] for row in estimates) == bag((*key, len(pay)) for key, pay in groups.items())
@@ -65,7 +69,9 @@ def test_quantiles_stay_accurate_when_many_tasks_are_merged(spark):
 
 def assert_frequent(reported, counts):
     total = counts.total()
-    assert {value for value, count in counts.items() if count * 100 >= total} <= {r[0] for r in reported}
+    assert {value for value, count in counts.items() if count * 100 >= total} <= {
+        r[0] for r in reported
+    }
     for value, estimate, total_rows in reported:
         assert total_rows == total and counts[value] >= 0.009 * total
         assert abs(estimate - counts[value]) <= 0.001 * total

@@ -35,7 +35,9 @@ def test_null_can_have_a_band_of_its_own(spark):
     assert_maps(spark, lambda age: AGE_BANDS.label(age, "?"), {None: "?", 70: "Senior"}, "int")
 
 
-@pytest.mark.parametrize("limits, labels", [((), "a"), ((1,), "a"), ((2, 1), "abc"), ((1, 1), "abc")])
+@pytest.mark.parametrize(
+    "limits, labels", [((), "a"), ((1,), "a"), ((2, 1), "abc"), ((1, 1), "abc")]
+)
 def test_malformed_bands_are_refused(limits, labels):
     with pytest.raises(ValueError):
         Bands(limits, tuple(labels))
@@ -43,7 +45,9 @@ def test_malformed_bands_are_refused(limits, labels):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_numbers_from_dirty_text(spark, ansi):
-    neither = dict.fromkeys(["", " ", "n/a", "NaN", "inf", "1e999", "48,500", "\t7", "7\n", "1d", "٣"])
+    neither = dict.fromkeys(
+        ["", " ", "n/a", "NaN", "inf", "1e999", "48,500", "\t7", "7\n", "1d", "٣"]
+    )
     whole = {" +007 ": 7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "29.5": None, "4e2": None}
     decimal = {" -29.5 ": -29.5, ".5": 0.5, "5.": 5.0, "4.5E4": 45000.0, ".": None, "e5": None}
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
@@ -56,8 +60,17 @@ def test_type_width_finds_the_narrowest_type(spark):
     assert_maps(spark, numbers.type_width, widths)
 
 
+@pytest.mark.parametrize("values", [[2**63 - 1] * 9 + [-7], [-(2**63)] * 9 + [1, None], [None]])
+def test_exact_sums_pass_64_bits(spark, values):
+    rows = frame(spark, "value bigint", [(value,) for value in values])
+    (total,) = rows.agg(numbers.exact_sum(F.col("value"))).first()
+    assert total == (sum(filter(None, values)) or None)
+
+
 def test_magnitude_slices_keep_order_and_are_bounded(spark):
-    near_powers = {sign * 2**bits + step for sign in (1, -1) for bits in range(63) for step in (-1, 0)}
+    near_powers = {
+        sign * 2**bits + step for sign in (1, -1) for bits in range(63) for step in (-1, 0)
+    }
     values = sorted(near_powers | {-(2**63), 2**63 - 1})
     slices = apply(spark, numbers.magnitude_slice, values, "bigint")
     assert slices == sorted(slices)
@@ -71,10 +84,14 @@ def test_csv_text_agrees_with_pythons_reader_on_whole_and_cut_files(spark):
         text = io.StringIO()
         writer = csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"]))
         for width in chance.choices(range(4), k=3):
-            writer.writerow("".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(width))
+            writer.writerow(
+                "".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(width)
+            )
         bodies.append(text.getvalue()[: chance.randrange(50)].removesuffix("\r"))
     parsed = apply(spark, lambda body: F.transform(csv_text.records(body), csv_text.fields), bodies)
-    assert parsed == [list(filter(None, csv.reader(io.StringIO(body, newline="")))) for body in bodies]
+    assert parsed == [
+        list(filter(None, csv.reader(io.StringIO(body, newline="")))) for body in bodies
+    ]
 
 
 def test_a_field_of_a_million_quotes_is_read_whole(spark):

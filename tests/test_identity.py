@@ -36,7 +36,9 @@ def test_a_graph_without_links_has_no_components(spark, edges):
 
 
 def test_ids_chain_through_moves_but_not_through_missing_traits(spark):
-    chained = [(5, " ÉMILE", 30, "A"), (3, "émile ", 30, "A"), (3, "Émile", 31, "B"), (9, "Émile", 31, "B")]
+    chained = [
+        (5, " ÉMILE", 30, "A"), (3, "émile ", 30, "A"), (3, "Émile", 31, "B"), (9, "Émile", 31, "B")
+    ]
     apart = [(1, "Émile", 30, "a"), (None, "Émile", 30, "A")]
     for number, traits in enumerate([(" ", 1, "A"), ("Al", None, "A"), ("Al", 1, "")]):
         apart += [(10 + number, *traits), (20 + number, *traits)]

@@ -36,7 +36,9 @@ def test_each_line_is_accepted_or_quarantined_with_its_first_fault(spark, table_
         '1,"Lee, ""Al""",, A,4.5e4': None,
         " +01,Ada,36,A,1": "duplicate_id",
     }
-    lines = [(n, "f", line) for n, line in enumerate([*faults, "", "  ", ",".join(CUSTOMER_HEADER)])]
+    lines = [
+        (n, "f", line) for n, line in enumerate([*faults, "", "  ", ",".join(CUSTOMER_HEADER)])
+    ]
     accepted, quarantine = table_named("accepted"), table_named("quarantine")
     quarantine_lines(frame(spark, LINES.schema, lines), accepted, quarantine)
     assert bag(accepted.read()) == bag([(5, "f", 1, 'Lee, "Al"', None, " A", 45000.0)])
@@ -47,7 +49,9 @@ def test_each_line_is_accepted_or_quarantined_with_its_first_fault(spark, table_
 def test_uploads_are_matched_by_header(spark, table_named):
     uploads = uploads_of(spark, '\ufeff AGE ,x,id,age\r\n\r\n36,,1,99,surplus\r\n"4\n1', "", "id\n")
     load_uploads(uploads, table_named("raw"), ["id", "age", "tier"])
-    assert bag(table_named("raw").read()) == bag([(0, 1, "1", "36", None), (0, 2, None, "4\n1", None)])
+    assert bag(table_named("raw").read()) == bag(
+        [(0, 1, "1", "36", None), (0, 2, None, "4\n1", None)]
+    )
 
 
 def test_one_dirty_cell_widens_a_columns_type(spark):
@@ -64,7 +68,9 @@ def test_one_dirty_cell_widens_a_columns_type(spark):
 
 
 def test_header_drift(spark):
-    uploads = uploads_of(spark, 'ID, Name,Age ,"City",SALARY', "salary,z,,city,z,age", "", "age,age")
+    uploads = uploads_of(
+        spark, 'ID, Name,Age ,"City",SALARY', "salary,z,,city,z,age", "", "age,age"
+    )
     assert bag(compare_headers(uploads, CUSTOMER_HEADER, ["age"])) == bag(
         [
             (0, "", "", False, False, True),
@@ -98,7 +104,9 @@ def test_the_gate_publishes_a_day_at_the_limit_and_holds_one_beyond_it(spark, ta
 @pytest.mark.parametrize("size, status", [(1, "short"), (2, "ok"), (6, "ok"), (7, "surplus")])
 def test_delivery_limits_are_exclusive(spark, size, status):
     days = [NOON.date()] * 4 + [NOON.date() + timedelta(days=7)] * size
-    rows = frame(spark, "id int, extract_date date, landed_at timestamp_ntz", [(1, d, NOON) for d in days])
+    rows = frame(
+        spark, "id int, extract_date date, landed_at timestamp_ntz", [(1, d, NOON) for d in days]
+    )
     report = check_deliveries(rows).orderBy("extract_date").collect()
     assert [row.status for row in report] == ["ok", *["missing"] * 6, status]
 

@@ -75,13 +75,17 @@ def test_every_customer_gets_a_salary_that_depends_only_on_age_and_city(spark, f
         split = ("test" if held_out else "train") if is_plausible(row.salary) else "unlabelled"
         assert row.data_split == split
         assert 0 < row.predicted_salary == predictions[row.age, row.city] < math.inf
-        assert row.filled_salary == (row.predicted_salary if row.salary is None else float(row.salary))
+        assert row.filled_salary == (
+            row.predicted_salary if row.salary is None else float(row.salary)
+        )
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_the_salary_model_beats_group_means_on_held_out_rows(spark, scale):
     filled = models.salary_imputation(spark, data_dir(scale))
-    train, test = (filled.where(F.col("data_split") == split).collect() for split in ("train", "test"))
+    train, test = (
+        filled.where(F.col("data_split") == split).collect() for split in ("train", "test")
+    )
     means = group_means(((row.city, age_band(row.age)), row.salary) for row in train)
     overall = fmean(row.salary for row in train)
     baseline = fmean(abs(means.get((r.city, age_band(r.age)), overall) - r.salary) for r in test)
@@ -124,7 +128,9 @@ def test_the_dropout_model_beats_the_age_bands_share_on_held_out_rows(spark, tmp
     labelled = dropout.label_dropouts(SNAPSHOTS.read(spark, data_dir("sf0.1")))
     dropout.train_dropout_model(labelled, str(tmp_path))
     scored = dropout.score_dropout(labelled, str(tmp_path))
-    train, test = (scored.where(F.col("data_split") == split).collect() for split in ("train", "test"))
+    train, test = (
+        scored.where(F.col("data_split") == split).collect() for split in ("train", "test")
+    )
     shares = group_means((age_band(row.age), row.dropped_out) for row in train)
     baseline = fmean((shares[age_band(row.age)] - row.dropped_out) ** 2 for row in test)
     error = fmean((row.risk - row.dropped_out) ** 2 for row in test)
@@ -135,17 +141,24 @@ def test_the_dropout_model_beats_the_age_bands_share_on_held_out_rows(spark, tmp
 
 def test_segments_are_settled_nearest_centres_that_fit_better_than_the_bands(spark, feeds_dir):
     rows = models.customer_segments(spark, feeds_dir).collect()
-    usable = EXTRACT.read(spark, feeds_dir).where("age BETWEEN 0 AND 120 AND salary BETWEEN 1 AND 1e6")
+    usable = EXTRACT.read(spark, feeds_dir).where(
+        "age BETWEEN 0 AND 120 AND salary BETWEEN 1 AND 1e6"
+    )
     assert bag(row[:3] for row in rows) == bag(usable.select("id", "age", "salary"))
     if not rows:
         return
     scales = np.std([row[1:3] for row in rows], axis=0)
-    points, own = (np.array([row[part] for row in rows]) / scales for part in (slice(1, 3), slice(4, 6)))
+    points, own = (
+        np.array([row[part] for row in rows]) / scales for part in (slice(1, 3), slice(4, 6))
+    )
     centres = dict(zip((row.segment for row in rows), own))
     assert centres.keys() <= set(range(1, 10))
 
     distances = ((points - own) ** 2).sum(axis=1)
-    assert all((distances <= ((points - other) ** 2).sum(axis=1) + 1e-9).all() for other in centres.values())
+    assert all(
+        (distances <= ((points - other) ** 2).sum(axis=1) + 1e-9).all()
+        for other in centres.values()
+    )
     for segment, mean in group_means(zip((row.segment for row in rows), points)).items():
         assert math.dist(mean, centres[segment]) <= 0.05
     bands = [(age_band(row.age), (row.salary >= 40000) + (row.salary >= 70000)) for row in rows]

@@ -63,4 +63,5 @@ def test_every_scan_and_sink_of_the_job_goes_to_the_bucket(spark, tmp_path, buck
     assert all(path.startswith("s3a://test-lake/") for path in statistics.inputFiles())
     written = {name.split("/")[2] for name in data_files(tmp_path)}
     assert written == {"customers.csv", "customers_processed", "city_statistics"}
-    assert spark._jsc.hadoopConfiguration().get("fs.s3a.bucket.test-lake.endpoint") == STORE.endpoint
+    configuration = spark._jsc.hadoopConfiguration()
+    assert configuration.get("fs.s3a.bucket.test-lake.endpoint") == STORE.endpoint

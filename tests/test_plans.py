@@ -17,7 +17,7 @@ def test_plan_on_typical_feeds(spark, plan):
     assert_matches_sql(plan(spark, folder), folder, equivalent_sql(plan))
 
 
-@pytest.mark.usefixtures("foreign_settings", "without_broadcasts")
+@pytest.mark.usefixtures("foreign_settings", "without_broadcasts", "with_layers")
 @pytest.mark.parametrize("plan", WITH_SQL)
 def test_plan_on_awkward_feeds(spark, awkward_dir, plan):
     assert_matches_sql(plan(spark, awkward_dir), awkward_dir, equivalent_sql(plan))

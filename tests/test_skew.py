@@ -27,7 +27,9 @@ def many_tasks(spark):
 
 def skewed(spark, hot="0"):
     """A third of the rows have the key `hot`."""
-    return spark.range(0, ROWS, numPartitions=16).selectExpr(f"if(id % 3 = 0, {hot}, id) AS key", "id")
+    return spark.range(0, ROWS, numPartitions=16).selectExpr(
+        f"if(id % 3 = 0, {hot}, id) AS key", "id"
+    )
 
 
 def largest_task_share(rows):
@@ -75,7 +77,9 @@ def test_latest_rows_keeps_the_whole_last_row(spark):
 
 def test_running_sums_match_a_plain_scan(spark):
     chance = random.Random(0)
-    rows = [(key, place, chance.randrange(9)) for key in (None, "", "a") for place in range(-20, 50)]
+    rows = [
+        (key, place, chance.randrange(9)) for key in (None, "", "a") for place in range(-20, 50)
+    ]
     table = frame(spark, "key string, place int, amount int", chance.sample(rows, len(rows)))
     slice_by = F.floor(F.col("place") / 7)
     expected = []

@@ -23,7 +23,9 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
 
 def test_exported_files_are_standard_csv_with_a_header_each(spark, tmp_path):
     rows = [(str(number), 'a "b",\r\n c\\') for number in range(20)]
-    csv_files.write_csv(frame(spark, "id string, name string", rows), str(tmp_path), rows_per_file=2)
+    csv_files.write_csv(
+        frame(spark, "id string, name string", rows), str(tmp_path), rows_per_file=2
+    )
     read = []
     for name in data_files(tmp_path):
         with open(tmp_path / name, newline="", encoding="utf-8") as file:

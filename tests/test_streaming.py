@@ -88,7 +88,7 @@ def test_late_rows_count_once_towards_their_own_day(spark, out, deliver, crash_o
     def export(salary, day):
         return salary, 1, "Ada", 36, None, salary, at(day * 1440).date(), at(0)
 
-    stream = DailyStatisticsStream(spark, out, bucket_count=4)
+    stream = DailyStatisticsStream(spark, out)
     deliver(stream, SNAPSHOTS, export(10, 0))
     assert stream.read().count() == 1
     crash_on(stream, SNAPSHOTS, export(5, 40), export(20, 0))
@@ -98,14 +98,14 @@ def test_late_rows_count_once_towards_their_own_day(spark, out, deliver, crash_o
 
 
 def test_a_table_refuses_a_stream_that_lost_its_checkpoint(spark, awkward_dir, tmp_path, out):
-    stream, snapshots = DailyStatisticsStream(spark, out, 2), SNAPSHOTS.read(spark, awkward_dir)
+    stream, snapshots = DailyStatisticsStream(spark, out), SNAPSHOTS.read(spark, awkward_dir)
     replay([snapshots], str(tmp_path / "first"), stream.start)
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         replay([snapshots], str(tmp_path / "second"), stream.start)
 
 
 def test_an_older_change_never_revives_a_deleted_customer(spark, out, deliver):
-    stream = CustomerBookStream(CustomerBook.at(spark, out, 2))
+    stream = CustomerBookStream(CustomerBook(spark, out))
     deliver(stream, CHANGES, change(2, None, changed=5, received=5, op="delete"))
     deliver(stream, CHANGES, change(1, LOW, changed=1, received=6))
     assert stream.read().collect() == []
@@ -114,7 +114,9 @@ def test_an_older_change_never_revives_a_deleted_customer(spark, out, deliver):
 
 
 def test_copies_are_dropped_however_many_batches_apart(spark, out, deliver):
-    first, second, ancient = change(1, LOW, 0, 0), change(2, LOW, 0, 0), change(3, LOW, -10**6, -10**6)
+    first, second, ancient = change(1, LOW, 0, 0), change(2, LOW, 0, 0), change(
+        3, LOW, -10**6, -10**6
+    )
     stream = ChangeLogStream(spark, out, state_partitions=2)
     deliver(stream, CHANGES, first, first)
     assert bag(stream.read()) == bag([first])
@@ -125,7 +127,7 @@ def test_copies_are_dropped_however_many_batches_apart(spark, out, deliver):
 
 
 def test_alerts_come_with_their_batch_and_only_once(spark, out, deliver, crash_on):
-    stream = BandAlertStream(spark, out, bucket_count=2)
+    stream = BandAlertStream(spark, out)
     deliver(stream, CHANGES, change(1, LOW, 1, 1))
     assert stream.read().collect() == []
     crash_on(stream, CHANGES, change(3, HIGH, 3, 3), change(2, MEDIUM, 2, 4))
@@ -145,7 +147,7 @@ def test_records_are_counted_or_set_aside_exactly_once(spark, out, deliver, cras
     def record(number, created, landed):
         return number, None, 1, created if created is None else at(created), at(landed), None
 
-    stream = HourlyCountStream(spark, out, bucket_count=2)
+    stream = HourlyCountStream(spark, out)
     deliver(stream, CATEGORY_RECORDS, record(1, 59, 60), record(2, 60_000, 61))
     crash_on(stream, CATEGORY_RECORDS, record(3, 0, 1440), record(4, 0, 1441))
     deliver(stream, CATEGORY_RECORDS, record(5, None, 1442))

@@ -20,7 +20,9 @@ def fragmented(spark, tmp_path):
     """Partitions `big` and `None` in 24 files each, and `tidy` in one."""
     table = PartitionedTable(spark, str(tmp_path), ["part"])
     rows = spark.range(0, 24_000, numPartitions=24).selectExpr(
-        "id", "CASE WHEN id = 0 THEN 'tidy' WHEN id % 50 > 0 THEN 'big' END AS part", "md5(string(id)) text"
+        "id",
+        "CASE WHEN id = 0 THEN 'tidy' WHEN id % 50 > 0 THEN 'big' END AS part",
+        "md5(string(id)) AS text",
     )
     table.append(rows, arrange=lambda unshuffled: unshuffled)
     return table
