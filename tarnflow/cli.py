@@ -20,17 +20,35 @@ from tarnflow.jobs.upkeep import TARGET_FILE_BYTES, compact, erase_customers
 from tarnflow.operators.changes import deleted_ids
 from tarnflow.plans.catalog import all_plans
 from tarnflow.session import DELTA_SETTINGS, build_session
+from tarnflow.sources import feeds
+from tarnflow.sources.csv_files import read_lines
 from tarnflow.sources.samples import SAMPLE_SIZE
 from tarnflow.storage import files
 from tarnflow.storage.object_store import ObjectStore
 from tarnflow.storage.partitioned import PartitionedTable
 from tarnflow.storage.table import Table
+from tarnflow.streaming.categories import HourlyCountStream
+from tarnflow.streaming.changes import BandAlertStream, ChangeLogStream, CustomerBookStream
+from tarnflow.streaming.customers import DailyStatisticsStream, DetailStream
+from tarnflow.streaming.refresh_watch import RefreshWatchStream
+from tarnflow.streaming.runtime import StreamRun, arrivals
 
 log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
+# Each stream, with the feed whose Parquet files it takes. The one without a feed takes CSV files.
+_STREAMS = {
+    "customer-etl": (DetailStream, None),
+    "city-statistics": (DailyStatisticsStream, feeds.SNAPSHOTS),
+    "customer-book": (CustomerBookStream, feeds.CHANGES),
+    "change-log": (ChangeLogStream, feeds.CHANGES),
+    "band-alerts": (BandAlertStream, feeds.CHANGES),
+    "category-counts": (HourlyCountStream, feeds.CATEGORY_RECORDS),
+    "refresh-watch": (RefreshWatchStream, feeds.LAKE_OBJECTS),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, in the active session if there is one."""
@@ -117,6 +135,16 @@ def _erase(spark: SparkSession, arguments: Arguments) -> None:
     log.info("Rewrote %d partitions", erase_customers(_partitioned_table(spark, arguments), ids))
 
 
+def _stream(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a stream over the files that arrive in a folder."""
+    files.require_separate(spark, arguments.input_path, arguments.output_path, arguments.checkpoint)
+    stream, feed = _STREAMS[arguments.name]
+    reader, inbox = arrivals(spark, arguments.batch_bytes), arguments.input_path
+    rows = reader.schema(feed.schema).parquet(inbox) if feed else read_lines(reader, inbox)
+    run = StreamRun(arguments.checkpoint, arguments.interval)
+    stream(spark, arguments.output_path).start(rows, run).awaitTermination()
+
+
 def _plan(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made plan on a folder of feeds, and show or store its result."""
     result = all_plans()[arguments.name](spark, arguments.data_dir)
@@ -213,6 +241,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     command = add("erase", _erase, partitioned)
     command.add_argument("--changes-path", required=True)
+    command = add("stream", _stream, paths)
+    command.add_argument("name", choices=_STREAMS, metavar="NAME", help="%(choices)s")
+    command.add_argument("--checkpoint", required=True, help="where the stream saves its progress")
+    command.add_argument("--interval", help="such as '1 minute'; by default catch up and stop")
+    command.add_argument("--batch-bytes", type=int, help="the most input to take per batch")
     command = add("plan", _plan)
     command.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="%(choices)s")
     command.add_argument("--data-dir", required=True)

@@ -130,7 +130,7 @@ def read_raw_customers(
     """
     if infer_types:
         return read_csv(spark, path)
-    lines = read_lines(spark, path)
+    lines = read_lines(spark.read, path)
     if header is None:
         header, lines = split_off_header(lines, REQUIRED_COLUMNS)
     return parse_customers(lines, header)

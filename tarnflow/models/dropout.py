@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tarnflow.functions.numbers import magnitude_slice
 from tarnflow.models.effects import EffectsModel, Term
 from tarnflow.models.evaluation import Evaluation, evaluate
-from tarnflow.models.population import TRAIN, age_step, data_split
+from tarnflow.models.population import age_step, data_split, train_and_test
 from tarnflow.operators.enrich import with_age_band
 from tarnflow.operators.snapshots import LANDING_ORDER, export_days, exports_of
 
@@ -41,7 +41,7 @@ def label_dropouts(snapshots: DataFrame) -> DataFrame:
 
 def train_dropout_model(labelled: DataFrame, path: str) -> None:
     """Learn from the train split of `label_dropouts`, and save the model."""
-    train = _with_features(labelled).where(F.col("data_split") == TRAIN)
+    train, _ = train_and_test(_with_features(labelled))
     outcome = F.col("dropped_out").cast("double")
     EffectsModel(labelled.sparkSession, path).fit(train, outcome, _TERMS, _EVEN_ODDS)
 
@@ -53,12 +53,12 @@ def score_dropout(customers: DataFrame, path: str) -> DataFrame:
     return scored.select(*customers.columns, risk.alias("risk"))
 
 
-def evaluate_dropout(scored: DataFrame) -> Evaluation:
-    """Mean squared test error, against the dropout share of the age band."""
-    outcome = F.col("dropped_out").cast("double")
-    return evaluate(
-        with_age_band(scored), outcome, F.col("risk"), lambda e: e * e, ["age_category"], _EVEN_ODDS
-    )
+def evaluate_dropout_model(labelled: DataFrame, path: str) -> Evaluation:
+    """The saved model's mean squared test error, against the dropout share of the age band."""
+    train, test = train_and_test(with_age_band(labelled))
+    outcome, risk = F.col("dropped_out").cast("double"), F.col("risk")
+    scored = score_dropout(test, path)
+    return evaluate(train, scored, outcome, risk, lambda e: e * e, ["age_category"], _EVEN_ODDS)
 
 
 def _with_features(customers: DataFrame) -> DataFrame:

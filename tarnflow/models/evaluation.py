@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnflow.models.population import TEST, TRAIN
 from tarnflow.operators.joins import join_on
 
 
@@ -20,20 +19,23 @@ class Evaluation:
 
 
 def evaluate(
-    scored: DataFrame,
+    train: DataFrame,
+    test: DataFrame,
     actual: Column,
     predicted: Column,
     loss: Callable[[Column], Column],
     baseline_keys: Sequence[str],
     unseen: float | None = None,
 ) -> Evaluation:
-    """Compare predictions with the train mean of each row's group, by the `loss` of each error.
+    """Compare the test rows' predictions with the train mean of their group, by mean `loss`.
 
     For a group without train rows the baseline is `unseen`, by default the overall train mean.
     """
-    train, test = (scored.where(F.col("data_split") == split) for split in (TRAIN, TEST))
-    means = train.groupBy(*baseline_keys).agg(F.avg(actual).alias("_baseline"))
-    fallback = train.select(F.avg(actual)).scalar() if unseen is None else F.lit(unseen)
+    means = train.groupBy(*baseline_keys).agg(
+        F.avg(actual).alias("_baseline"), F.count("*").alias("_rows")
+    )
+    overall = means.select(F.sum(F.col("_baseline") * F.col("_rows")) / F.sum("_rows"))
+    fallback = overall.scalar() if unseen is None else F.lit(unseen)
     compared = join_on(test, means, baseline_keys, "left").select(
         loss(predicted - actual).alias("model"),
         loss(F.ifnull("_baseline", fallback) - actual).alias("baseline"),

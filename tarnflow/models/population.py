@@ -26,6 +26,12 @@ def data_split() -> Column:
     return F.when(F.col("id") % _TEST_ONE_IN == 0, TEST).otherwise(TRAIN)
 
 
+def train_and_test(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows on each side of their column `data_split`."""
+    split = F.col("data_split")
+    return rows.where(split == TRAIN), rows.where(split == TEST)
+
+
 def age_step() -> Column:
     """Age in steps of five years."""
     return F.floor(F.col("age") / _YEARS_PER_STEP)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarnflow.functions.bands import SALARY_BANDS
 from tarnflow.models.effects import EffectsModel, Term
 from tarnflow.models.evaluation import Evaluation, evaluate
-from tarnflow.models.population import TRAIN, age_step, data_split, has_plausible_salary
+from tarnflow.models.population import age_step, data_split, has_plausible_salary, train_and_test
 from tarnflow.operators.enrich import with_age_band
 from tarnflow.operators.statistics import CITY_AND_AGE
 
@@ -21,7 +21,7 @@ _TERMS = (Term(("age_step",)), Term(("city",)), Term(CITY_AND_AGE))
 
 def train_salary_model(customers: DataFrame, path: str) -> None:
     """Learn from the train split of the customers with a plausible salary, and save the model."""
-    train = _with_features(customers).where(F.col("data_split") == TRAIN)
+    train, _ = train_and_test(_with_features(customers))
     middle = sum(SALARY_BANDS.limits) / len(SALARY_BANDS.limits)
     EffectsModel(customers.sparkSession, path).fit(train, F.ln("salary"), _TERMS, math.log(middle))
 
@@ -38,10 +38,12 @@ def fill_salaries(customers: DataFrame, path: str) -> DataFrame:
     )
 
 
-def evaluate_salaries(filled: DataFrame) -> Evaluation:
-    """Mean absolute test error, against the mean salary of the city and age band."""
+def evaluate_salary_model(customers: DataFrame, path: str) -> Evaluation:
+    """The saved model's mean absolute test error, against the mean of the city and age band."""
+    train, test = train_and_test(_with_features(customers))
     actual, predicted = F.col("salary"), F.col("predicted_salary")
-    return evaluate(with_age_band(filled), actual, predicted, F.abs, CITY_AND_AGE)
+    filled = fill_salaries(test.drop("data_split"), path)
+    return evaluate(train, filled, actual, predicted, F.abs, CITY_AND_AGE)
 
 
 def _with_features(customers: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def band_alerts(known: DataFrame, arrivals: DataFrame) -> DataFrame:
     Both inputs are `band_positions`; `known` holds each customer's newest one so far. Arrivals
     are taken by `received_at`, then `change_id`, and count only if newer than all before them.
     """
-    events = arrivals.unionByName(known.drop("received_at"), allowMissingColumns=True)
+    events = arrivals.distinct().unionByName(known.drop("received_at"), allowMissingColumns=True)
     newest = {"newest": F.struct(*CHANGE_ORDER, "band")}
     # Known rows have no arrival time here, which puts them ahead of every arrival.
     arrival_minute, arrival_order = minute_number("received_at"), ["received_at", "change_id"]

@@ -9,9 +9,11 @@ import math
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tarnflow.operators.distribution import salary_counts
@@ -73,24 +75,28 @@ def _range_rule(deviations: float) -> RangeRule:
 def _clip_in_tasks(
     counts: DataFrame, keys: Sequence[str], rule: RangeRule, max_rounds: int
 ) -> DataFrame:
-    def moments(group: pd.DataFrame) -> tuple[int, int, int]:
-        salaries, weights = (group[name].to_numpy(object) for name in ("salary", "count"))
-        pay = salaries * weights
-        return weights.sum(), pay.sum(), (pay * salaries).sum()
-
-    def clip(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        kept, total, squares = moments(group)
-        size = kept
+    schema = _with_keys(counts, keys, _FIGURES)
+    arrow_schema = to_arrow_schema(schema)
+
+    def moments(salaries: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        pay = salaries.astype(object) * weights
+        return np.array([int(weights.sum()), pay.sum(), (pay * salaries).sum()], object)
+
+    def clip(key: tuple, group: pa.Table) -> pa.Table:
+        salaries, weights = group["salary"].to_numpy(), group["count"].to_numpy()
+        size, sums = int(weights.sum()), moments(salaries, weights)
         for passes in range(max_rounds + 1):
-            stays = group["salary"].between(*rule(kept, total, squares))
+            low, high = rule(*sums)
+            stays = (low <= salaries) & (salaries <= high)
             if passes == max_rounds or stays.all():
                 break
-            gone, group = moments(group[~stays]), group[stays]
-            kept, total, squares = kept - gone[0], total - gone[1], squares - gone[2]
-        least, greatest = group["salary"].min(), group["salary"].max()
-        return pd.DataFrame([(*key, kept, size - kept, total / kept, least, greatest, passes)])
+            sums -= moments(salaries[~stays], weights[~stays])
+            salaries, weights = salaries[stays], weights[stays]
+        kept, total, _ = sums
+        row = (*key, kept, size - kept, total / kept, salaries.min(), salaries.max(), passes)
+        return pa.table([[value] for value in row], schema=arrow_schema)
 
-    return counts.groupBy(*keys).applyInPandas(clip, _with_keys(counts, keys, _FIGURES))
+    return counts.groupBy(*keys).applyInArrow(clip, schema)
 
 
 def _clip_across_tasks(

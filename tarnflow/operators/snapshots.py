@@ -87,6 +87,7 @@ def _steps(states: DataFrame, period: str, source: DataFrame) -> DataFrame:
     )
     own = Window.partitionBy("id").orderBy(period)
     was_there = F.lag(period).over(own) == F.col("previous")
+    # The calendar has one small row per day at most, however many customers there are.
     linked = states.join(F.broadcast(calendar), period).withColumns(
         {
             "earlier": F.when(was_there, F.lag("state").over(own)),

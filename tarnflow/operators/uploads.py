@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarnflow.functions import csv_text
 from tarnflow.functions.numbers import TYPES_BY_WIDTH, type_width
 from tarnflow.functions.text import header_key
-from tarnflow.operators.joins import join_on
+from tarnflow.operators.joins import join_lookup
 from tarnflow.operators.latest import latest_rows
 from tarnflow.storage.scratch import materialize
 
@@ -111,15 +111,21 @@ def check_integrity(uploads: DataFrame) -> DataFrame:
             F.unhex(F.sha2("body", 256)).alias("digest"),
         )
     ).rows
+
+    def of_repeated(key: str, pick: Column) -> DataFrame:
+        groups = files.groupBy(key).agg(pick, F.count("*").alias("uploads"))
+        return groups.where(F.col("uploads") > 1).drop("uploads")
+
     arrival = F.struct(*_ARRIVAL_ORDER)
-    originals = files.groupBy("digest").agg(F.min_by(upload_id, arrival).alias("first_id"))
-    survivors = files.groupBy("object_name").agg(F.max_by(upload_id, arrival).alias("last_id"))
-    return join_on(join_on(files, originals, ["digest"]), survivors, ["object_name"]).select(
+    originals = of_repeated("digest", F.min_by(upload_id, arrival).alias("first_id"))
+    survivors = of_repeated("object_name", F.max_by(upload_id, arrival).alias("last_id"))
+    with_original = join_lookup(files, originals, ["digest"])
+    return join_lookup(with_original, survivors, ["object_name"]).select(
         upload_id,
         "stored_bytes",
         "status",
         F.nullif("first_id", upload_id).alias("copy_of"),
-        (F.col("last_id") == upload_id).alias("is_current"),
+        (F.ifnull("last_id", upload_id) == upload_id).alias("is_current"),
     )
 
 

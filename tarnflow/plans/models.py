@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.models.band_limits import refit_salary_limits
 from tarnflow.models.dropout import (
-    evaluate_dropout,
+    evaluate_dropout_model,
     label_dropouts,
     score_dropout,
     train_dropout_model,
 )
 from tarnflow.models.evaluation import Evaluation
-from tarnflow.models.salary import evaluate_salaries, fill_salaries, train_salary_model
+from tarnflow.models.salary import evaluate_salary_model, fill_salaries, train_salary_model
 from tarnflow.models.segments import Segments, fit_segments
 from tarnflow.models.trend import fit_salary_lines
 from tarnflow.sources.feeds import EXTRACT, SNAPSHOTS
@@ -47,9 +47,8 @@ def salary_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn salary from age and city, and fill in the missing salaries."""
     customers, path = EXTRACT.read(spark, data_dir).drop("name"), new_folder(spark, "salary_model")
     train_salary_model(customers, path)
-    filled = fill_salaries(customers, path)
-    _report(spark, path, evaluate_salaries(filled))
-    return filled
+    _report(spark, path, evaluate_salary_model(customers, path))
+    return fill_salaries(customers, path)
 
 
 def customer_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +56,8 @@ def customer_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = materialize(label_dropouts(SNAPSHOTS.read(spark, data_dir))).rows
     path = new_folder(spark, "dropout_model")
     train_dropout_model(labelled, path)
-    scored = score_dropout(labelled, path)
-    _report(spark, path, evaluate_dropout(scored))
-    return scored.select("id", "dropped_out", "data_split", "risk")
+    _report(spark, path, evaluate_dropout_model(labelled, path))
+    return score_dropout(labelled, path).select("id", "dropped_out", "data_split", "risk")
 
 
 def customer_segments(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

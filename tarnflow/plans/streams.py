@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarnflow.jobs.customer_book import CustomerBook
 from tarnflow.operators.snapshots import CUSTOMER_VALUES
 from tarnflow.plans import _sql
 from tarnflow.sources.feeds import CATEGORY_RECORDS, CHANGES, LAKE_OBJECTS, LINES, SNAPSHOTS
@@ -42,7 +41,7 @@ SELECT extract_date, {_sql.CITY_AND_AGE}, {_sql.STATISTICS} FROM customer_snapsh
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the current, banded customers from a stream of changes."""
-    stream = CustomerBookStream(CustomerBook(spark, new_folder(spark, "customer_book")))
+    stream = CustomerBookStream(spark, new_folder(spark, "customer_book"))
     _replay(CHANGES.read(spark, data_dir), "received_at", stream.start)
     bands = ("age_category", "salary_category")
     return stream.read().select("id", *CUSTOMER_VALUES, *bands, "change_id", "changed_at")
@@ -56,8 +55,8 @@ FROM {_sql.LATEST_CHANGES} WHERE op <> 'delete'
 
 def stream_change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the change feed, delivered at least once, into a log that holds each change once."""
-    path, partitions = new_folder(spark, "change_log"), CHANGES.shard_count(spark, data_dir)
-    stream = ChangeLogStream(spark, path, partitions)
+    partitions = max(CHANGES.shard_count(spark, data_dir), spark.sparkContext.defaultParallelism)
+    stream = ChangeLogStream(spark, new_folder(spark, "change_log"), partitions)
     _replay(CHANGES.read(spark, data_dir), "received_at", stream.start)
     return stream.read()
 

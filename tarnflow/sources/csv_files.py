@@ -10,8 +10,9 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tarnflow.errors import NoData
@@ -68,11 +69,11 @@ def write_lines(lines: DataFrame, path: str, header: Sequence[str]) -> None:
     text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep="\n")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files as the column `line`, without their LF or CRLF."""
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of stored or arriving text files as the column `line`, without LF or CRLF."""
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return spark.read.text(path, lineSep="\n").select(without_return.alias("line"))
+    return reader.text(path, lineSep="\n").select(without_return.alias("line"))
 
 
 def split_off_header(lines: DataFrame, telltales: Sequence[str]) -> tuple[list[str], DataFrame]:
@@ -86,11 +87,8 @@ def split_off_header(lines: DataFrame, telltales: Sequence[str]) -> tuple[list[s
     if first is None:
         raise NoData("the CSV files have no header")
     names = next(csv.reader([first.line]))
-    each_as_field = "".join(
-        rf'(?=(?:.*,)?[ "]*{re.escape(name)}[ "]*(?:,|$))' for name in telltales
-    )
-    is_header = F.lower(line).contains(telltales[-1]) & line.rlike(rf"(?i)\A{each_as_field}")
+    as_fields = (rf'(?=(?:.*,)?[ "]*{re.escape(name)}[ "]*(?:,|$))' for name in telltales)
+    is_header = line.rlike(rf"(?i)\A{''.join(as_fields)}")
     refusal = F.raise_error(F.concat(F.lit(f"the header {first.line} differs from "), line))
-    return names, lines.where(
-        F.when(line == first.line, False).when(is_header, refusal).otherwise(True)
-    )
+    is_record = F.when(line == first.line, False).when(is_header, refusal).otherwise(True)
+    return names, lines.where(is_record)

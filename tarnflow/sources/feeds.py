@@ -25,9 +25,8 @@ class Feed:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
     def shard_count(self, spark: SparkSession, data_dir: str) -> int:
-        """A number of parts of a few hundred megabytes each, but at least one per core."""
-        shards = files.size(spark, self.path(data_dir)) // _BYTES_PER_SHARD
-        return max(shards, spark.sparkContext.defaultParallelism)
+        """The number of parts of a few hundred megabytes that the feed fills."""
+        return 1 + files.size(spark, self.path(data_dir)) // _BYTES_PER_SHARD
 
 
 _CUSTOMER_VALUES = "name string, age int, city string, salary bigint"

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from tarnflow.functions.columns import column
 from tarnflow.session import session_settings
 
+_FEWEST_LISTING_TASKS = 16
+
 
 def folder_discovery(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings under which a folder tree is opened.
@@ -16,11 +18,11 @@ def folder_discovery(spark: SparkSession) -> AbstractContextManager[None]:
     Listing takes one task per core rather than one per folder, and partition values of unknown
     type stay text, so that a city named `0412` does not come back as the number 412.
     """
-    cores = spark.sparkContext.defaultParallelism
+    tasks = max(spark.sparkContext.defaultParallelism, _FEWEST_LISTING_TASKS)
     return session_settings(
         spark,
         {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
             "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
         },
     )

@@ -29,17 +29,19 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class CustomerBookStream:
-    """Merges arriving changes into a book of current customers."""
+    """Merges arriving changes into the book of current customers at `path`, new or loaded."""
 
-    book: CustomerBook
+    spark: SparkSession
+    path: str
 
     def start(self, changes: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start the stream. A merge can be repeated, so no batch has to be recognised."""
-        return run.for_each_batch(changes, lambda rows, _: self.book.apply(rows))
+        book = CustomerBook(self.spark, self.path)
+        return run.for_each_batch(changes, lambda rows, _: book.apply(rows))
 
     def read(self) -> DataFrame:
         """The current customers."""
-        return self.book.read()
+        return CustomerBook(self.spark, self.path).read()
 
 
 @dataclass(frozen=True)
@@ -47,12 +49,13 @@ class ChangeLogStream:
     """Appends each change to a log once, in the batch that first brings it.
 
     A copy may come any time later, so the ids seen are never forgotten. They are spread over
-    `state_partitions`, a number that Spark fixes when the stream first starts.
+    `state_partitions`, by default the session's shuffle partitions; Spark fixes that number when
+    the stream first starts.
     """
 
     spark: SparkSession
     path: str
-    state_partitions: int = 200
+    state_partitions: int | None = None
 
     def start(self, changes: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start the stream."""
@@ -64,7 +67,9 @@ class ChangeLogStream:
                 yield batch.take(first_of_each)
 
         thinned = changes.mapInArrow(without_nearby_copies, changes.schema)
-        settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": self.state_partitions}
+        settings = dict(_STATE_ON_DISK)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with session_settings(self.spark, settings):
             log = Table(self.spark, self.path)
             return log.append_stream(thinned.dropDuplicates(["change_id"]), run.start)

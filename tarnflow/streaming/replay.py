@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnflow.storage import files
-from tarnflow.streaming.runtime import StreamRun, read_arrivals
+from tarnflow.streaming.runtime import StreamRun, arrivals
 
 StartStream = Callable[[DataFrame, StreamRun], StreamingQuery]
 
@@ -32,4 +32,5 @@ def replay(deliveries: Iterable[DataFrame], folder: str, start: StartStream) ->
     inbox, run = files.child(folder, "inbox"), StreamRun(files.child(folder, "checkpoint"))
     for delivery in deliveries:
         delivery.write.mode("append").parquet(inbox)
-        start(read_arrivals(delivery.sparkSession, inbox, delivery.schema), run).awaitTermination()
+        stream = arrivals(delivery.sparkSession).schema(delivery.schema).parquet(inbox)
+        start(stream, run).awaitTermination()

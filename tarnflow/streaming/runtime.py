@@ -5,8 +5,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tarnflow.errors import StreamMismatch
 from tarnflow.storage import files
@@ -85,11 +84,7 @@ class BatchLog:
         return rows.drop("batch")
 
 
-def read_arrivals(
-    spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive in a folder, oldest first, about `batch_bytes` at a time."""
-    reader = spark.readStream.schema(schema)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(inbox)
+def arrivals(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader of arriving files, oldest first, that takes about `batch_bytes` at a time."""
+    reader = spark.readStream
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader

@@ -179,7 +179,8 @@ class _Generator(random.Random):
         for _ in range(60):
             records = [self.skewed("", [self.csv_record(NAMES)]) for _ in range(self.randrange(5))]
             text = self.choice(["\n", "\r\n"]).join([self.choice(HEADERS), *records, ""])
-            bodies.append(self.choice(["", "\ufeff"]) + text[: self.choice([None, None, -1, -9, 60])])
+            cut_at = self.choice([None, None, -1, -9, 60])
+            bodies.append(self.choice(["", "\ufeff"]) + text[:cut_at])
         return [
             (
                 upload_id,

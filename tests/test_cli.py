@@ -103,6 +103,24 @@ def test_upkeep_refuses_partition_columns_that_the_table_does_not_have(spark, tm
     assert data_files(tmp_path) == before
 
 
+def test_a_stream_takes_each_landed_csv_file_once(spark, tmp_path):
+    inbox, detail = tmp_path / "inbox", str(tmp_path / "detail")
+    paths = {"input_path": inbox, "output_path": detail, "checkpoint": tmp_path / "progress"}
+    inbox.mkdir()
+    for number in (1, 2):
+        (inbox / f"{number}.csv").write_text(f"id,name,age,city,salary\r\n{number},Al,9,A,5\r\n")
+        assert run("stream", "customer-etl", **paths) == 0
+    assert bag(spark.read.parquet(detail).select("id", "salary")) == bag([(1, 5), (2, 5)])
+
+
+def test_a_stream_takes_a_feeds_parquet_files(spark, tmp_path, folder):
+    inbox, log = str(tmp_path / "inbox"), str(tmp_path / "log")
+    CHANGES.read(spark, folder).write.parquet(inbox)
+    paths = {"input_path": inbox, "output_path": log, "checkpoint": tmp_path / "progress"}
+    assert run("stream", "change-log", **paths) == 0
+    assert bag(spark.read.parquet(log)) == bag(CHANGES.read(spark, folder).distinct())
+
+
 def test_a_plan_is_shown_or_stored(spark, tmp_path, folder, capsys):
     assert run("plan", "city_statistics", data_dir=folder) == 0
     assert "avg_salary" in capsys.readouterr().out

@@ -81,8 +81,10 @@ def test_every_customer_gets_a_salary_that_depends_only_on_age_and_city(spark, f
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_the_salary_model_beats_group_means_on_held_out_rows(spark, scale):
-    filled = models.salary_imputation(spark, data_dir(scale))
+def test_the_salary_model_beats_group_means_on_held_out_rows(spark, tmp_path, scale):
+    customers = EXTRACT.read(spark, data_dir(scale))
+    salary.train_salary_model(customers, str(tmp_path))
+    filled = salary.fill_salaries(customers, str(tmp_path))
     train, test = (
         filled.where(F.col("data_split") == split).collect() for split in ("train", "test")
     )
@@ -91,7 +93,7 @@ def test_the_salary_model_beats_group_means_on_held_out_rows(spark, scale):
     baseline = fmean(abs(means.get((r.city, age_band(r.age)), overall) - r.salary) for r in test)
     error = fmean(abs(row.predicted_salary - row.salary) for row in test)
     assert error < baseline
-    reported = salary.evaluate_salaries(filled)
+    reported = salary.evaluate_salary_model(customers, str(tmp_path))
     assert (reported.model_error, reported.baseline_error) == pytest.approx((error, baseline))
 
 
@@ -135,7 +137,7 @@ def test_the_dropout_model_beats_the_age_bands_share_on_held_out_rows(spark, tmp
     baseline = fmean((shares[age_band(row.age)] - row.dropped_out) ** 2 for row in test)
     error = fmean((row.risk - row.dropped_out) ** 2 for row in test)
     assert len(test) >= 500 and error < baseline
-    reported = dropout.evaluate_dropout(scored)
+    reported = dropout.evaluate_dropout_model(labelled, str(tmp_path))
     assert (reported.model_error, reported.baseline_error) == pytest.approx((error, baseline))
 
 

@@ -53,7 +53,7 @@ def test_lines_are_landed_verbatim_under_one_header_per_file(spark, tmp_path):
     lines = [(line,) for line in ['1,"cut', "", " a\rb ", "\\"] * 5]
     csv_files.write_lines(frame(spark, "line string", lines).repartition(3), str(tmp_path), ["h"])
     assert all((tmp_path / name).read_bytes().startswith(b"h\n") for name in data_files(tmp_path))
-    assert bag(csv_files.read_lines(spark, str(tmp_path))) == bag(lines + [("h",)] * 3)
+    assert bag(csv_files.read_lines(spark.read, str(tmp_path))) == bag(lines + [("h",)] * 3)
 
 
 def test_sample_customers_follow_their_formulas(spark):

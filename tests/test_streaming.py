@@ -5,7 +5,6 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tarnflow.jobs.customer_book import CustomerBook
 from tarnflow.sources.feeds import CATEGORY_RECORDS, CHANGES, LAKE_OBJECTS, LINES, SNAPSHOTS
 from tarnflow.storage.manifest import Manifest
 from tarnflow.streaming.categories import HourlyCountStream
@@ -13,7 +12,7 @@ from tarnflow.streaming.changes import BandAlertStream, ChangeLogStream, Custome
 from tarnflow.streaming.customers import DailyStatisticsStream, DetailStream
 from tarnflow.streaming.refresh_watch import RefreshWatchStream
 from tarnflow.streaming.replay import replay, split_by_arrival
-from tarnflow.streaming.runtime import StreamRun, read_arrivals
+from tarnflow.streaming.runtime import StreamRun, arrivals
 from tests.support import bag, fail_once, frame
 
 LOW, MEDIUM, HIGH = 1, 50_000, 90_000
@@ -105,7 +104,7 @@ def test_a_table_refuses_a_stream_that_lost_its_checkpoint(spark, awkward_dir, t
 
 
 def test_an_older_change_never_revives_a_deleted_customer(spark, out, deliver):
-    stream = CustomerBookStream(CustomerBook(spark, out))
+    stream = CustomerBookStream(spark, out)
     deliver(stream, CHANGES, change(2, None, changed=5, received=5, op="delete"))
     deliver(stream, CHANGES, change(1, LOW, changed=1, received=6))
     assert stream.read().collect() == []
@@ -179,8 +178,8 @@ def test_a_stream_can_run_on_an_interval_in_batches_of_limited_size(spark, tmp_p
     inbox, stream = str(tmp_path / "inbox"), ChangeLogStream(spark, out, state_partitions=2)
     for number in range(2):
         frame(spark, CHANGES.schema, [change(number, LOW, 0, 0)]).write.parquet(inbox, "append")
-    arrivals = read_arrivals(spark, inbox, CHANGES.schema, batch_bytes=1)
-    query = stream.start(arrivals, StreamRun(str(tmp_path / "checkpoint"), "100 milliseconds"))
+    changes = arrivals(spark, batch_bytes=1).schema(CHANGES.schema).parquet(inbox)
+    query = stream.start(changes, StreamRun(str(tmp_path / "checkpoint"), "100 milliseconds"))
     try:
         query.processAllAvailable()
         assert query.isActive
