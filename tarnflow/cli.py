@@ -139,7 +139,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Run a stream over the files that arrive in a folder."""
     files.require_separate(spark, arguments.input_path, arguments.output_path, arguments.checkpoint)
     stream, feed = _STREAMS[arguments.name]
-    reader, inbox = arrivals(spark, arguments.batch_bytes), arguments.input_path
+    reader = arrivals(spark, arguments.batch_bytes)
+    inbox = arguments.input_path
     rows = reader.schema(feed.schema).parquet(inbox) if feed else read_lines(reader, inbox)
     run = StreamRun(arguments.checkpoint, arguments.interval)
     stream(spark, arguments.output_path).start(rows, run).awaitTermination()

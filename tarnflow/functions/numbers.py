@@ -44,7 +44,8 @@ def exact_sum(value: Column) -> Column:
 
     Three 21-bit parts are summed as plain integers, which is much faster than summing decimals.
     """
-    whole, base = value.cast("bigint"), 2**21
+    whole = value.cast("bigint")
+    base = 2**21
     high = F.sum(F.shiftright(whole, 42)).cast("decimal(19,0)")
     middle = F.sum(F.shiftright(whole, 21).bitwiseAND(base - 1))
     low = F.sum(whole.bitwiseAND(base - 1))

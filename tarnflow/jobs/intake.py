@@ -23,7 +23,8 @@ def quarantine_lines(lines: DataFrame, accepted: Table, quarantine: Table) -> No
     """
     spark = lines.sparkSession
     files.require_separate(spark, accepted.path, quarantine.path)
-    origin, status = ("line_id", "object_name"), F.col("status")
+    origin = ("line_id", "object_name")
+    status = F.col("status")
     with working_folder(spark, "quarantine") as folder:
         raw_text = F.when(status != ACCEPTED, F.col("line"))
         judged = materialize(judge_customers(lines).withColumn("line", raw_text), folder).rows

@@ -30,7 +30,8 @@ def check_output(table: Table | AtomicTable) -> DataFrame:
     as an empty one.
     """
     try:
-        listing, rows = table.data_files(), table.read()
+        listing = table.data_files()
+        rows = table.read()
     except NoData:
         listing = rows = table.spark.range(0)
     return rows.agg(F.count("*").alias("row_count")).select(

@@ -29,8 +29,10 @@ def refit_salary_limits(
 
     def refit(counts: pd.DataFrame) -> pd.DataFrame:
         counts = counts.sort_values("salary")
-        salaries, weights = counts["salary"].to_numpy(), counts["count"].to_numpy()
-        rows_below, pay_below = np.r_[0, weights.cumsum()], np.r_[0, (salaries * weights).cumsum()]
+        salaries = counts["salary"].to_numpy()
+        weights = counts["count"].to_numpy()
+        rows_below = np.r_[0, weights.cumsum()]
+        pay_below = np.r_[0, (salaries * weights).cumsum()]
         limits = np.array(start)
         for steps in range(max_rounds + 1):
             edges = np.r_[0, np.searchsorted(salaries, limits), len(salaries)]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import magnitude_slice
-from tarnflow.models.effects import EffectsModel, Term
+from tarnflow.models.effects import EffectsModel, Term, mean
 from tarnflow.models.evaluation import Evaluation, evaluate
 from tarnflow.models.population import age_step, data_split, train_and_test
 from tarnflow.operators.enrich import with_age_band
@@ -12,10 +12,10 @@ from tarnflow.operators.snapshots import LANDING_ORDER, export_days, exports_of
 
 # The first term is the dropout share of the age band. The others add only what the data bears out.
 _TERMS = (
-    Term(("age_category",), shrink=False),
-    Term(("salary_step",)),
-    Term(("city",)),
-    Term(("age_step",)),
+    Term(("age_category",), prior_rows=0),
+    Term(("salary_step",), prior_rows=200),
+    Term(("city",), prior_rows=200),
+    Term(("age_step",), prior_rows=200),
 )
 _EVEN_ODDS = 0.5
 _SALARY_STEPS_PER_DOUBLING = 2
@@ -24,7 +24,8 @@ _SALARY_STEPS_PER_DOUBLING = 2
 def label_dropouts(snapshots: DataFrame) -> DataFrame:
     """The customers of the first export, and whether they `dropped_out` by the last."""
     days = export_days(snapshots)
-    first, last = days[:1], days[-1:]
+    first = days[:1]
+    last = days[-1:]
     day = F.col("extract_date")
     traits = F.struct(*LANDING_ORDER, "age", "city", "salary")
     known = exports_of(snapshots, first + last).where(F.col("id").isNotNull())
@@ -43,7 +44,7 @@ def train_dropout_model(labelled: DataFrame, path: str) -> None:
     """Learn from the train split of `label_dropouts`, and save the model."""
     train, _ = train_and_test(_with_features(labelled))
     outcome = F.col("dropped_out").cast("double")
-    EffectsModel(labelled.sparkSession, path).fit(train, outcome, _TERMS, _EVEN_ODDS)
+    EffectsModel(labelled.sparkSession, path).fit(train, outcome, _TERMS, mean, default=_EVEN_ODDS)
 
 
 def score_dropout(customers: DataFrame, path: str) -> DataFrame:
@@ -56,7 +57,8 @@ def score_dropout(customers: DataFrame, path: str) -> DataFrame:
 def evaluate_dropout_model(labelled: DataFrame, path: str) -> Evaluation:
     """The saved model's mean squared test error, against the dropout share of the age band."""
     train, test = train_and_test(with_age_band(labelled))
-    outcome, risk = F.col("dropped_out").cast("double"), F.col("risk")
+    outcome = F.col("dropped_out").cast("double")
+    risk = F.col("risk")
     scored = score_dropout(test, path)
     return evaluate(train, scored, outcome, risk, lambda e: e * e, ["age_category"], _EVEN_ODDS)
 

@@ -1,18 +1,18 @@
-"""An additive model over categories, with effects shrunk by empirical Bayes.
+"""An additive model over categories.
 
-A prediction is the overall mean plus one effect per term, such as that of the customer's city.
-Terms are fitted in order, each to what the earlier ones left unexplained. An effect is pulled
-towards zero when it rests on few rows, or when its term varies no more than noise would. Values
-never seen have no effect, and null is a value like any other.
+A prediction is the overall centre of the target plus one effect per term, such as that of the
+customer's city. Terms are fitted in order, each to what the earlier ones left unexplained; with
+medians this is Tukey's median polish. Values never seen have no effect, and null is a value like
+any other.
 
-Training reads the rows once, into sums per combination of values. The effects are stored as
-tables and applied by joins, so there is no limit on the number of values.
+Training reads the rows once, into counts per combination of features and target. The effects are
+stored as tables and applied by joins, so there is no limit on the number of values.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarnflow.errors import NoData
@@ -21,16 +21,37 @@ from tarnflow.storage import files
 from tarnflow.storage.scratch import materialize, working_folder
 from tarnflow.storage.table import Table
 
-# The weight, in rows, that the overall variance has in the estimate of the noise.
-_NOISE_PRIOR_ROWS = 30
+# An aggregate of values and their whole-number weights.
+Centre = Callable[[Column, Column], Column]
+
+# Targets are kept to this many decimal places, which bounds the values that a median must hold.
+_PLACES = 2
+# In a balanced term, rows that agree in every feature weigh no more than this many in all.
+_BALANCED_ROWS = 50
+_WEIGHT_PER_ROW = 1000
+
+
+def mean(value: Column, weight: Column) -> Column:
+    """The centre with the least squared error."""
+    return F.try_divide(F.sum(value * weight), F.sum(weight))
+
+
+def median(value: Column, weight: Column) -> Column:
+    """The centre with the least absolute error."""
+    return F.percentile(F.round(value, _PLACES), 0.5, weight)
 
 
 @dataclass(frozen=True)
 class Term:
-    """One effect for each combination of values of `columns`."""
+    """One effect for each combination of values of `columns`.
+
+    The effect is shrunk as if `prior_rows` more rows had shown none, so that a rare value does not
+    learn its noise. In a `balanced` term, a crowd of like rows cannot set the effect for the rest.
+    """
 
     columns: tuple[str, ...]
-    shrink: bool = True
+    prior_rows: int
+    balanced: bool = False
 
 
 @dataclass(frozen=True)
@@ -40,28 +61,24 @@ class EffectsModel:
     spark: SparkSession
     path: str
 
-    def fit(self, rows: DataFrame, target: Column, terms: Sequence[Term], default: float) -> None:
-        """Learn `target` from `rows`. Without any rows the model predicts `default`."""
+    def fit(
+        self, rows: DataFrame, target: Column, terms: Sequence[Term], centre: Centre, default: float
+    ) -> None:
+        """Learn a `target` of small range from `rows`. Without any, it predicts `default`."""
         files.write_json(self.spark, self._index_path, {})
-        features = dict.fromkeys(name for term in terms for name in term.columns)
-        cells = rows.groupBy(*features).agg(
-            F.count("*").alias("_rows"),
-            F.sum(target).alias("_sum"),
-            (F.var_pop(target) * F.count("*")).alias("_scatter"),
-        )
+        features = list(dict.fromkeys(name for term in terms for name in term.columns))
+        residual = F.col("_residual")
         with working_folder(self.spark, "training") as folder:
-            cells = materialize(cells, folder).rows
-            mean, noise = _mean_and_noise(cells, default)
-            unexplained = cells.withColumn("_sum", F.col("_sum") - F.col("_rows") * mean)
+            counts = materialize(_count_targets(rows, features, target), folder).rows
+            (overall,) = counts.agg(centre(residual, F.col("_balanced"))).first()
+            overall = default if overall is None else overall
+            counts = counts.withColumn("_residual", residual - overall)
             for number, term in enumerate(terms):
-                table = self._effects(number)
-                table.overwrite(_fit_term(unexplained, term, noise))
-                unexplained = (
-                    join_on(unexplained, table.read(), term.columns)
-                    .withColumn("_sum", F.col("_sum") - F.col("_rows") * F.col("effect"))
-                    .drop("effect")
-                )
-        index = {"mean": mean, "terms": [term.columns for term in terms]}
+                effects = self._effects(number)
+                effects.overwrite(_fit_term(counts, term, centre))
+                counts = join_on(counts, effects.read(), term.columns)
+                counts = counts.withColumn("_residual", residual - F.col("effect")).drop("effect")
+        index = {"overall": overall, "terms": [term.columns for term in terms]}
         files.write_json(self.spark, self._index_path, index)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
@@ -69,7 +86,7 @@ class EffectsModel:
         index = files.read_json(self.spark, self._index_path)
         if not index:
             raise NoData(f"there is no complete model at {self.path}")
-        rows = rows.withColumn(name, F.lit(index["mean"]))
+        rows = rows.withColumn(name, F.lit(index["overall"]))
         for number, columns in enumerate(index["terms"]):
             rows = join_on(rows, self._effects(number).read(), columns, "left")
             rows = rows.withColumn(name, F.col(name) + F.zeroifnull("effect")).drop("effect")
@@ -83,32 +100,15 @@ class EffectsModel:
         return Table(self.spark, files.child(self.path, f"effects-{number}"))
 
 
-def _mean_and_noise(cells: DataFrame, default: float) -> tuple[float, float]:
-    """The target's mean, and its variance among rows that agree in every feature."""
-    cell_count, rows, total, scatter, squares = cells.agg(
-        F.count("*"), F.sum("_rows"), F.sum("_sum"), F.sum("_scatter"), F.sum(_explained())
-    ).first()
-    if not rows:
-        return default, 0.0
-    mean = total / rows
-    variance = max((scatter + squares) / rows - mean**2, 0.0)
-    return mean, (scatter + _NOISE_PRIOR_ROWS * variance) / (rows - cell_count + _NOISE_PRIOR_ROWS)
-
-
-def _fit_term(cells: DataFrame, term: Term, noise: float) -> DataFrame:
-    rows, total = F.col("_rows"), F.col("_sum")
-    levels = cells.groupBy(*term.columns).agg(
-        F.sum(rows).alias("_rows"), F.sum(total).alias("_sum")
-    )
-    if not term.shrink:
-        return levels.select(*term.columns, (total / rows).alias("effect"))
-    # The variance of the true effects is what their estimates show beyond the noise.
-    beyond_noise = (F.sum(_explained()) - F.count("*") * noise) / F.sum(rows)
-    spread = levels.select(F.greatest(beyond_noise, F.lit(0.0))).scalar()
-    effect = F.try_divide(total * F.col("_spread"), rows * F.col("_spread") + noise)
-    shrunk = levels.withColumn("_spread", spread)
-    return shrunk.select(*term.columns, F.zeroifnull(effect).alias("effect"))
-
-
-def _explained() -> Column:
-    return F.col("_sum") ** 2 / F.col("_rows")
+def _count_targets(rows: DataFrame, features: Sequence[str], target: Column) -> DataFrame:
+    rounded = F.rint(target * 10**_PLACES) / 10**_PLACES
+    counts = rows.groupBy(*features, rounded.alias("_residual")).agg(F.count("*").alias("_rows"))
+    like_rows = F.sum("_rows").over(Window.partitionBy(*features))
+    share = F.least(_BALANCED_ROWS / like_rows, F.lit(1.0))
+    return counts.withColumn("_balanced", F.ceil(F.col("_rows") * share * _WEIGHT_PER_ROW))
+
+
+def _fit_term(counts: DataFrame, term: Term, centre: Centre) -> DataFrame:
+    estimate = centre(F.col("_residual"), F.col("_balanced" if term.balanced else "_rows"))
+    trust = F.sum("_rows") / (F.sum("_rows") + term.prior_rows)
+    return counts.groupBy(*term.columns).agg((estimate * trust).alias("effect"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tarnflow.operators.quality import PLAUSIBLE_AGES, PLAUSIBLE_SALARIES
 
-TRAIN, TEST = "train", "test"
+TRAIN = "train"
+TEST = "test"
 
 _TEST_ONE_IN = 5
 _YEARS_PER_STEP = 5

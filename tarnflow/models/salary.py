@@ -1,7 +1,7 @@
 """Predict salary from age and city, so that a missing salary need not count as `High`.
 
-The model works on the logarithm: a city scales the curve of pay over age, and the prediction is
-a typical salary rather than a mean that high earners pull up.
+The model works on the logarithm: a city scales the curve of pay over age. It learns medians to
+within a percent, which salaries given per month or in cents do not pull away.
 """
 
 import math
@@ -10,20 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.bands import SALARY_BANDS
-from tarnflow.models.effects import EffectsModel, Term
+from tarnflow.models.effects import EffectsModel, Term, median
 from tarnflow.models.evaluation import Evaluation, evaluate
 from tarnflow.models.population import age_step, data_split, has_plausible_salary, train_and_test
 from tarnflow.operators.enrich import with_age_band
 from tarnflow.operators.statistics import CITY_AND_AGE
 
-_TERMS = (Term(("age_step",)), Term(("city",)), Term(CITY_AND_AGE))
+# The last term lets a city depart from the common curve wherever it has the rows to show it.
+_TERMS = (
+    Term(("age_step",), prior_rows=3, balanced=True),
+    Term(("city",), prior_rows=10, balanced=True),
+    Term(("city", "age_step"), prior_rows=50),
+)
 
 
 def train_salary_model(customers: DataFrame, path: str) -> None:
     """Learn from the train split of the customers with a plausible salary, and save the model."""
     train, _ = train_and_test(_with_features(customers))
     middle = sum(SALARY_BANDS.limits) / len(SALARY_BANDS.limits)
-    EffectsModel(customers.sparkSession, path).fit(train, F.ln("salary"), _TERMS, math.log(middle))
+    model = EffectsModel(customers.sparkSession, path)
+    model.fit(train, F.ln("salary"), _TERMS, median, default=math.log(middle))
 
 
 def fill_salaries(customers: DataFrame, path: str) -> DataFrame:
@@ -41,7 +47,8 @@ def fill_salaries(customers: DataFrame, path: str) -> DataFrame:
 def evaluate_salary_model(customers: DataFrame, path: str) -> Evaluation:
     """The saved model's mean absolute test error, against the mean of the city and age band."""
     train, test = train_and_test(_with_features(customers))
-    actual, predicted = F.col("salary"), F.col("predicted_salary")
+    actual = F.col("salary")
+    predicted = F.col("predicted_salary")
     filled = fill_salaries(test.drop("data_split"), path)
     return evaluate(train, filled, actual, predicted, F.abs, CITY_AND_AGE)
 

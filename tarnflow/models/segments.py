@@ -47,7 +47,8 @@ class Segments:
         age_scale, salary_scale = self.scales
         distances = []
         for age, salary in self.centres:
-            across, up = (F.col("age") - age) / age_scale, (F.col("salary") - salary) / salary_scale
+            across = (F.col("age") - age) / age_scale
+            up = (F.col("salary") - salary) / salary_scale
             distances.append(across * across + up * up)
         ages, salaries = (F.lit(list(axis)) for axis in zip(*self.centres))
         nearest = F.array_position("_distances", F.array_min("_distances")).cast("int")
@@ -91,7 +92,8 @@ def _grid(customers: DataFrame) -> pd.DataFrame:
 
 
 def _scales(grid: pd.DataFrame) -> np.ndarray:
-    points, weights = grid[["age", "salary"]].to_numpy(float), grid["rows"].to_numpy(float)
+    points = grid[["age", "salary"]].to_numpy(float)
+    weights = grid["rows"].to_numpy(float)
     deviations = points - np.average(points, axis=0, weights=weights)
     variance = np.average(deviations**2, axis=0, weights=weights)
     variance[1] += np.average(grid["salary_variance"], weights=weights)
@@ -101,7 +103,8 @@ def _scales(grid: pd.DataFrame) -> np.ndarray:
 def _best_start(
     grid: pd.DataFrame, scales: np.ndarray, count: int, seed: int, tolerance: float
 ) -> np.ndarray:
-    points, weights = grid[["age", "salary"]].to_numpy(float) / scales, grid["rows"].to_numpy(float)
+    points = grid[["age", "salary"]].to_numpy(float) / scales
+    weights = grid["rows"].to_numpy(float)
     random = np.random.default_rng(seed)
     starts = [_spread_start(points, weights, count, random) for _ in range(_SEEDED_STARTS)]
     band_pairs = grid.groupby(["age_category", "salary_category"]).ngroup().to_numpy()
@@ -125,7 +128,8 @@ def _spread_start(
     points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
 ) -> np.ndarray:
     """k-means++ (Arthur and Vassilvitskii, 2007): far points are likelier to become centres."""
-    chosen, odds = [], weights
+    chosen = []
+    odds = weights
     while len(chosen) < count and odds.any():
         chosen.append(random.choice(len(points), p=odds / odds.sum()))
         odds = weights * _squared_distances(points, points[chosen]).min(axis=0)

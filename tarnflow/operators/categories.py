@@ -29,7 +29,8 @@ def daily_trend(records: DataFrame) -> DataFrame:
     A day may have any number of categories, so ranks are worked out per distinct count instead.
     Among n records there are fewer than sqrt(2n) of those.
     """
-    count, tied = F.col("record_count"), F.col("tied")
+    count = F.col("record_count")
+    tied = F.col("tied")
     by_day = dated_records(records).groupBy("category", "created_on")
     daily = by_day.agg(F.count("*").alias("record_count"))
     day = Window.partitionBy("created_on")

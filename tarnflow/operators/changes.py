@@ -108,7 +108,8 @@ def band_alerts(known: DataFrame, arrivals: DataFrame) -> DataFrame:
     events = arrivals.distinct().unionByName(known.drop("received_at"), allowMissingColumns=True)
     newest = {"newest": F.struct(*CHANGE_ORDER, "band")}
     # Known rows have no arrival time here, which puts them ahead of every arrival.
-    arrival_minute, arrival_order = minute_number("received_at"), ["received_at", "change_id"]
+    arrival_minute = minute_number("received_at")
+    arrival_order = ["received_at", "change_id"]
     seen = with_running(events, newest, F.max, ["id"], arrival_minute, arrival_order)
     before = F.col("newest_before")
     is_newer = F.struct(*CHANGE_ORDER) > before.dropFields("band")

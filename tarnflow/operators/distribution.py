@@ -28,8 +28,11 @@ def exact_percentiles(
     A first scan counts rows per slice of salaries, which shows the slices that hold the ranks. A
     second scan looks only at those.
     """
-    count, peers, through = F.col("count"), F.col("peers"), F.col("through")
-    sliced, slice_keys = _sliced_salaries(customers, keys), [*keys, "slice"]
+    count = F.col("count")
+    peers = F.col("peers")
+    through = F.col("through")
+    sliced = _sliced_salaries(customers, keys)
+    slice_keys = [*keys, "slice"]
     group = Window.partitionBy(*keys)
     slices = sliced.groupBy(*slice_keys).count().withColumns(
         {"peers": F.sum(count).over(group), "through": F.sum(count).over(group.orderBy("slice"))}
@@ -94,7 +97,8 @@ def top_ranked(customers: DataFrame, keys: Sequence[str], ranks: int = 3) -> Dat
     Such rows lie in the `ranks` highest slices of their group's salaries. Those are found first,
     so that few rows are compared in full, and even a huge tie is never gathered in one task.
     """
-    slice_keys, salary = [*keys, "slice"], F.col("salary")
+    slice_keys = [*keys, "slice"]
+    salary = F.col("salary")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("slice")))
     slices = _sliced_salaries(customers, keys).select(*slice_keys).distinct()
     highest = slices.withColumn("place", place).where(F.col("place") <= ranks)

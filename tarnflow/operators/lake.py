@@ -37,9 +37,11 @@ def audit_outputs(objects: DataFrame) -> DataFrame:
     `status` is `no_objects`, `no_data` (only markers and leftovers), `no_statistics`,
     `stale_statistics` (older than the detail table) or `ok`.
     """
-    is_detail, is_statistics = is_data_file(DETAIL_PREFIX), is_data_file(STATISTICS_PREFIX)
+    is_detail = is_data_file(DETAIL_PREFIX)
+    is_statistics = is_data_file(STATISTICS_PREFIX)
     object_count = F.count_if(F.col("object_name").startswith(DETAIL_PREFIX))
-    detail_files, statistics_files = F.count_if(is_detail), F.count_if(is_statistics)
+    detail_files = F.count_if(is_detail)
+    statistics_files = F.count_if(is_statistics)
 
     def last_written(is_file: Column) -> Column:
         return F.max(F.when(is_file, F.col("last_modified")))
@@ -64,7 +66,8 @@ def prefix_usage(objects: DataFrame) -> DataFrame:
 
     Objects are summed per folder first, so only folders are multiplied by their ancestors.
     """
-    folder, depth = F.col("folder"), F.col("depth")
+    folder = F.col("folder")
+    depth = F.col("depth")
     folders = objects.groupBy(
         "bucket_name", parent_folder(F.col("object_name")).alias("folder")
     ).agg(
@@ -86,7 +89,8 @@ def prefix_usage(objects: DataFrame) -> DataFrame:
 
 def partition_health(objects: DataFrame, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Files and bytes per detail partition. One with two small files `needs_compaction`."""
-    name, folder = F.col("object_name"), F.col("folder")
+    name = F.col("object_name")
+    folder = F.col("folder")
     totals = ("file_count", "total_bytes", "small_files")
     folders = (
         objects.where(name.startswith(DETAIL_PREFIX) & name.endswith(".parquet") & ~is_hidden(name))
@@ -114,7 +118,8 @@ def reclaimable_space(objects: DataFrame) -> DataFrame:
     `live`, earlier ones are `superseded`, and later ones are `uncommitted`: their run failed or
     is still going. A table without any commit has only uncommitted files.
     """
-    table_keys, time = ["bucket_name", "table_prefix"], F.col("last_modified")
+    table_keys = ["bucket_name", "table_prefix"]
+    time = F.col("last_modified")
 
     def of_tables(belongs: Callable[[str], Column]) -> DataFrame:
         prefixes = (
@@ -143,7 +148,8 @@ def reclaimable_space(objects: DataFrame) -> DataFrame:
 
 def duplicate_objects(objects: DataFrame) -> DataFrame:
     """Content that a bucket holds more than once, by `etag` and size, and the bytes this wastes."""
-    copies, size = F.count("*"), F.col("size_bytes")
+    copies = F.count("*")
+    size = F.col("size_bytes")
     return (
         objects.where(F.col("etag").isNotNull() & (size > 0))
         .groupBy("bucket_name", "etag", size)

@@ -32,7 +32,8 @@ def judge_customers(lines: DataFrame) -> DataFrame:
     The faults are `bad_quoting`, `field_count`, `bad_id`, `bad_age`, `bad_salary` and, for an id
     that a sound line with a lower `line_id` already has, `duplicate_id`.
     """
-    status, line_id = F.col("status"), F.col("line_id")
+    status = F.col("status")
+    line_id = F.col("line_id")
     parsed = _split_records(lines, CUSTOMER_HEADER).select("*", *_typed_columns(CUSTOMER_HEADER))
     judged = parsed.select(*lines.columns, *CUSTOMER_HEADER, _own_status().alias("status"))
     repeated_ids = (

@@ -83,8 +83,10 @@ def _clip_in_tasks(
         return np.array([int(weights.sum()), pay.sum(), (pay * salaries).sum()], object)
 
     def clip(key: tuple, group: pa.Table) -> pa.Table:
-        salaries, weights = group["salary"].to_numpy(), group["count"].to_numpy()
-        size, sums = int(weights.sum()), moments(salaries, weights)
+        salaries = group["salary"].to_numpy()
+        weights = group["count"].to_numpy()
+        size = int(weights.sum())
+        sums = moments(salaries, weights)
         for passes in range(max_rounds + 1):
             low, high = rule(*sums)
             stays = (low <= salaries) & (salaries <= high)
@@ -103,8 +105,10 @@ def _clip_across_tasks(
     counts: DataFrame, keys: Sequence[str], rule: RangeRule, max_rounds: int
 ) -> DataFrame:
     """Only one row per group is collected, and each such group is too large for a task."""
-    spark, remaining = counts.sparkSession, counts
-    sizes, finished = {}, []
+    spark = counts.sparkSession
+    remaining = counts
+    sizes = {}
+    finished = []
     for passes in range(max_rounds + 1):
         narrowed = []
         for *key, kept, least, greatest, sums in _split_moments(remaining, keys).collect():

@@ -68,7 +68,8 @@ def check_deliveries(
     A day is short or surplus if its size is off the baseline by more than `tolerance`. The
     baseline is the mean size of the exports of the `baseline_days` before it.
     """
-    day, landed_on = F.col("extract_date"), F.to_date("landed_at")
+    day = F.col("extract_date")
+    landed_on = F.to_date("landed_at")
     counts = {
         "row_count": F.count("*"),
         "customer_count": F.count_distinct("id"),

@@ -25,7 +25,8 @@ def stratified_sample(
     """
     tickets = _tickets(rows, seed)
     drawn = join_lookup(tickets, _quotas(tickets, keys, one_in), keys, "inner")
-    ticket_slice, last_slice = F.col("_slice"), F.col("_last_slice")
+    ticket_slice = F.col("_slice")
+    last_slice = F.col("_last_slice")
     place = F.row_number().over(
         Window.partitionBy(*keys, ticket_slice).orderBy("_ticket", *rows.columns)
     )
@@ -39,7 +40,8 @@ def stratified_sample(
 
 def _tickets(rows: DataFrame, seed: int) -> DataFrame:
     distinct = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))).rows
-    copies, first = F.col("_copies"), F.col("_first")
+    copies = F.col("_copies")
+    first = F.col("_first")
     (row_count,) = distinct.agg(F.zeroifnull(F.sum(copies))).first()
     slice_bits = max(row_count.bit_length() - _ROWS_PER_SLICE_BITS, _FEWEST_SLICE_BITS)
     few = distinct.where(copies <= _COPIES_PER_TASK).withColumn("_first", F.lit(1))

@@ -65,7 +65,8 @@ def frequent_values(
     `total_rows`, and no value is reported that falls short of `min_share` by more than that.
     """
     error = slack * min_share / 2
-    tracked, reported = math.ceil(_UNDERCOUNT_FACTOR / error), math.ceil(
+    tracked = math.ceil(_UNDERCOUNT_FACTOR / error)
+    reported = math.ceil(
         1 / (min_share - 2 * error)
     )
     sketch = F.call_function("approx_top_k_accumulate", F.col(name), F.lit(tracked))

@@ -41,7 +41,8 @@ def diff_exports(snapshots: DataFrame, values: Sequence[str] = CUSTOMER_VALUES)
     """
     daily = daily_customers(snapshots, values)
     states = daily.select("id", "extract_date", F.struct(*values).alias("state"))
-    before, after = F.col("before"), F.col("after")
+    before = F.col("before")
+    after = F.col("after")
     differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in values)
     change_type = F.when(before.isNull(), "added").when(after.isNull(), "removed")
     return (
@@ -62,7 +63,8 @@ def count_band_moves(snapshots: DataFrame) -> DataFrame:
 
     A customer's last row of a month decides; without one they are `Absent`.
     """
-    keys, order = ["id", "year_month"], ["extract_date", *LANDING_ORDER]
+    keys = ["id", "year_month"]
+    order = ["extract_date", *LANDING_ORDER]
     known = with_salary_band(with_export_month(snapshots.where(F.col("id").isNotNull())))
     states = known.select(*keys, *order, F.col("salary_category").alias("state"))
     moves = _steps(latest_rows(states, keys, order).drop(*order), "year_month", known).groupBy(

@@ -75,7 +75,8 @@ def compare_headers(
 
     A file is `runnable` if each of the `required` names comes exactly once.
     """
-    names, wanted = F.col("names"), F.lit(list(expected))
+    names = F.col("names")
+    wanted = F.lit(list(expected))
     added = F.transform(
         F.array_except(names, wanted), lambda name: F.when(name == "", "(unnamed)").otherwise(name)
     )
@@ -95,7 +96,9 @@ def check_integrity(uploads: DataFrame) -> DataFrame:
 
     Bodies are read once and compared by SHA-256, so they are never shuffled.
     """
-    stored, sent, upload_id = F.octet_length("body"), F.col("source_bytes"), F.col("upload_id")
+    stored = F.octet_length("body")
+    sent = F.col("source_bytes")
+    upload_id = F.col("upload_id")
     status = (
         F.when(stored < sent, "short")
         .when(stored == sent, "complete")

@@ -104,7 +104,8 @@ def customer_upsert(
     spark: SparkSession, data_dir: str, split_day: date = date(2024, 2, 15)
 ) -> DataFrame:
     """Store the export, and merge the changes received before and from `split_day` into it."""
-    book, changes = _loaded_book(spark, data_dir), CHANGES.read(spark, data_dir)
+    book = _loaded_book(spark, data_dir)
+    changes = CHANGES.read(spark, data_dir)
     early = F.col("received_at") < F.lit(split_day).cast("timestamp_ntz")
     book.apply(changes.where(early))
     book.apply(changes.where(~early))
@@ -116,7 +117,8 @@ CUSTOMER_UPSERT_SQL = f"SELECT *, {_sql.BANDS} FROM {_sql.CURRENT_CUSTOMERS}"
 
 def incremental_city_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the export's statistics, and keep them current through each month's changes."""
-    book, changes = _loaded_book(spark, data_dir), CHANGES.read(spark, data_dir)
+    book = _loaded_book(spark, data_dir)
+    changes = CHANGES.read(spark, data_dir)
     statistics = BookStatistics(book, new_folder(spark, "book_statistics"))
     statistics.rebuild()
     received = year_month("received_at")

@@ -45,7 +45,8 @@ def salary_band_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn salary from age and city, and fill in the missing salaries."""
-    customers, path = EXTRACT.read(spark, data_dir).drop("name"), new_folder(spark, "salary_model")
+    customers = EXTRACT.read(spark, data_dir).drop("name")
+    path = new_folder(spark, "salary_model")
     train_salary_model(customers, path)
     _report(spark, path, evaluate_salary_model(customers, path))
     return fill_salaries(customers, path)

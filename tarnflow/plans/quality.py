@@ -45,7 +45,8 @@ def quality_gate(spark: SparkSession, data_dir: str, max_failed_share: float = 0
     report = Table(spark, new_folder(spark, "quality_report"))
     published = Table(spark, new_folder(spark, "published"), ["extract_date"])
     held = Table(spark, new_folder(spark, "held"), ["extract_date"])
-    snapshots, cities = SNAPSHOTS.read(spark, data_dir), CITIES.read(spark, data_dir)
+    snapshots = SNAPSHOTS.read(spark, data_dir)
+    cities = CITIES.read(spark, data_dir)
     gate_exports(snapshots, cities, report, published, held, max_failed_share)
     return report.read()
 
@@ -66,7 +67,8 @@ GROUP BY 1, 2
 
 def city_name_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give customers the lookup's spelling of their city, and store the spellings that it lacks."""
-    customers, cities = EXTRACT.read(spark, data_dir), CITIES.read(spark, data_dir)
+    customers = EXTRACT.read(spark, data_dir)
+    cities = CITIES.read(spark, data_dir)
     unmatched = Table(spark, new_folder(spark, "unmatched_cities"))
     unmatched.overwrite(unmatched_spellings(customers, cities))
     return correct_cities(customers.select("id", "name", "age", "salary", "city"), cities)

@@ -27,7 +27,8 @@ from tarnflow.storage.table import Table
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the export as CSV and read it back, with every value unchanged."""
-    customers, path = EXTRACT.read(spark, data_dir), new_folder(spark, "csv_export")
+    customers = EXTRACT.read(spark, data_dir)
+    path = new_folder(spark, "csv_export")
     write_csv(customers, path)
     return read_exported_csv(spark, path, customers.schema)
 
@@ -118,7 +119,8 @@ def table_compaction(
 
 def monthly_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each month's last export as history, and let the newest replace only its own month."""
-    snapshots, path = SNAPSHOTS.read(spark, data_dir), new_folder(spark, "monthly_refresh")
+    snapshots = SNAPSHOTS.read(spark, data_dir)
+    path = new_folder(spark, "monthly_refresh")
     days = export_days(snapshots)
     month_ends = {(day.year, day.month): day for day in days[:-1]}
     refresh_months(exports_of(snapshots, list(month_ends.values())), path)

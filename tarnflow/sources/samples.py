@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 SAMPLE_SIZE = 1000
 SAMPLE_CITIES = ("Bangkok", "Chiang Mai", "Phuket")
 _NAME_PREFIX = "Customer_"
-_YOUNGEST_AGE, _AGE_SPAN = 20, 50
-_BASE_SALARY, _SALARY_STEP = 30000, 100
+_YOUNGEST_AGE = 20
+_AGE_SPAN = 50
+_BASE_SALARY = 30000
+_SALARY_STEP = 100
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: Sequence[str]) -> DataFrame:

@@ -28,13 +28,15 @@ def conform(rows: DataFrame, stored: StructType | None, policy: Columns) -> Data
     if stored is None or policy is Columns.REPLACE:
         return rows
     incoming = {field.name.lower(): field for field in rows.schema}
-    kept, faults = [], []
+    kept = []
+    faults = []
     for old in stored:
         new = incoming.pop(old.name.lower(), None)
         if new is None:
             kept.append(F.lit(None).cast(old.dataType).alias(old.name))
             continue
-        old_type, new_type = old.dataType.simpleString(), new.dataType.simpleString()
+        old_type = old.dataType.simpleString()
+        new_type = new.dataType.simpleString()
         if new_type != old_type:
             faults.append(f"column '{old.name}' would change from {old_type} to {new_type}")
         kept.append(column(new.name).alias(old.name))

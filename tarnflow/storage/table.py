@@ -35,7 +35,8 @@ _NO_TABLE_THERE = {
     "DELTA_TABLE_NOT_FOUND",
 }
 _TASKS_PER_CORE = 4
-_LEAST_TASK_BYTES, _FULL_TASK_BYTES = 2 * 2**20, 32 * 2**20
+_LEAST_TASK_BYTES = 2 * 2**20
+_FULL_TASK_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)

@@ -53,6 +53,7 @@ class HourlyCountStream:
         if batch.is_in(self._counts.progress()):
             return
         self._set_aside.append(records.where(F.col("reason").isNotNull()), batch)
-        counted, hour = records.where(F.col("reason").isNull()), hour_start("created_at")
+        counted = records.where(F.col("reason").isNull())
+        hour = hour_start("created_at")
         counts = counted.groupBy(hour.alias("window_start"), "category").count()
         self._counts.merge(counts, batch.progress)

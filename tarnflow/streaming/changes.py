@@ -107,7 +107,8 @@ class BandAlertStream:
         progress = positions.progress()
         if batch.is_in(progress):
             return
-        known, ids = arrivals.limit(0), arrivals.select("id").distinct()
+        known = arrivals.limit(0)
+        ids = arrivals.select("id").distinct()
         if progress:
             known = positions.read(lambda stored: stored.join(ids, "id", "semi"))
         # Alerts go first: they can be worked out again only while the positions are the old ones.

@@ -58,7 +58,8 @@ class RefreshWatchStream:
             return
         if progress:
             events = self._open.read().drop("committed_at").unionByName(events)
-        time, is_commit = F.col("last_modified"), F.col("is_commit")
+        time = F.col("last_modified")
+        is_commit = F.col("is_commit")
         horizon = events.select(F.max(time) - F.lit(self.disorder)).scalar()
         answered_at = F.ifnull("committed_at", time + F.lit(self.deadline))
         is_open = F.when(is_commit, time).otherwise(answered_at) >= horizon

@@ -29,7 +29,8 @@ def replay(deliveries: Iterable[DataFrame], folder: str, start: StartStream) ->
 
     The stream stops after every delivery, and takes up the next from its checkpoint alone.
     """
-    inbox, run = files.child(folder, "inbox"), StreamRun(files.child(folder, "checkpoint"))
+    inbox = files.child(folder, "inbox")
+    run = StreamRun(files.child(folder, "checkpoint"))
     for delivery in deliveries:
         delivery.write.mode("append").parquet(inbox)
         stream = arrivals(delivery.sparkSession).schema(delivery.schema).parquet(inbox)

@@ -97,6 +97,23 @@ def test_the_salary_model_beats_group_means_on_held_out_rows(spark, tmp_path, sc
     assert (reported.model_error, reported.baseline_error) == pytest.approx((error, baseline))
 
 
+@pytest.mark.parametrize(
+    "flood",
+    [
+        "7L AS id, 40 AS age, 'Skyvidem' AS city, 3000L AS salary",
+        "id, age, city, 1L AS salary",
+    ],
+    ids=["one row", "one salary"],
+)
+def test_the_salary_model_withstands_a_flood_that_is_a_third_of_all_rows(spark, tmp_path, flood):
+    customers = EXTRACT.read(spark, data_dir("sf0.01")).drop("name")
+    half = customers.where(F.xxhash64("id") > 0)
+    flooded = customers.union(half.selectExpr(*flood.split(", ")))
+    salary.train_salary_model(flooded, str(tmp_path))
+    errors = salary.evaluate_salary_model(flooded, str(tmp_path))
+    assert errors.model_error < errors.baseline_error
+
+
 def test_the_salary_model_sees_only_train_rows_and_scores_strangers(spark, tmp_path):
     rows = [(1, 30, "A", 50_000), (2, 60, "B", 50_000), (5, 30, "A", 1), (6, 30, "A", 10**9)]
     strangers = frame(spark, CUSTOMERS, [(9, 30, "A", None), (9, None, "unseen", None)])
@@ -104,7 +121,8 @@ def test_the_salary_model_sees_only_train_rows_and_scores_strangers(spark, tmp_p
         salary.fill_salaries(strangers, str(tmp_path))
     salary.train_salary_model(frame(spark, CUSTOMERS, rows), str(tmp_path))
     filled = salary.fill_salaries(strangers, str(tmp_path)).collect()
-    assert [row.filled_salary for row in filled] == pytest.approx([50_000, 50_000])
+    on_the_models_grid = math.exp(round(math.log(50_000), 2))
+    assert [row.filled_salary for row in filled] == pytest.approx([on_the_models_grid] * 2)
 
 
 def first_export(spark, folder):
