@@ -26,6 +26,7 @@ from tarnflow.sources.samples import SAMPLE_SIZE
 from tarnflow.storage import files
 from tarnflow.storage.object_store import ObjectStore
 from tarnflow.storage.partitioned import PartitionedTable
+from tarnflow.storage.scratch import temporary_results
 from tarnflow.storage.table import Table
 from tarnflow.streaming.categories import HourlyCountStream
 from tarnflow.streaming.changes import BandAlertStream, ChangeLogStream, CustomerBookStream
@@ -148,12 +149,14 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 def _plan(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made plan on a folder of feeds, and show or store its result."""
-    result = all_plans()[arguments.name](spark, arguments.data_dir)
     if arguments.output_path:
         files.require_separate(spark, arguments.data_dir, arguments.output_path)
-        Table(spark, arguments.output_path).overwrite(result)
-    else:
-        result.show()
+    with temporary_results(spark):
+        result = all_plans()[arguments.name](spark, arguments.data_dir)
+        if arguments.output_path:
+            Table(spark, arguments.output_path).overwrite(result)
+        else:
+            result.show()
 
 
 def _session(arguments: Arguments) -> SparkSession:

@@ -22,7 +22,7 @@ from tarnflow.operators.statistics import (
 )
 from tarnflow.storage.atomic import AtomicTable
 from tarnflow.storage.layered import LayeredTable
-from tarnflow.storage.scratch import materialize, working_folder
+from tarnflow.storage.scratch import materialize, temporary_results
 
 
 @dataclass(frozen=True)
@@ -80,12 +80,12 @@ class BookStatistics:
         """
         if self._table.progress() != self.book.edition():
             self.rebuild()
-        with working_folder(self.book.spark, "batch") as folder:
-            updates = materialize(with_bands(latest_changes(changes)), folder).rows
+        with temporary_results(self.book.spark):
+            updates = materialize(with_bands(latest_changes(changes))).rows
             figures = updates.drop("name", "age", "salary_category")
             overruled = overruled_versions(self.book.versions_of(updates.select("id")), figures)
             moved = move_partials(self._table.read(), _existing(overruled), _existing(updates))
-            moved = materialize(moved, folder).rows
+            moved = materialize(moved).rows
             self.book.apply_latest(updates)
             renewed = renew_stale_partials(moved, self.book.read())
             self._table.overwrite(renewed, progress=self.book.edition())

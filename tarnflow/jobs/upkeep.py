@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.operators.joins import join_lookup, join_on
 from tarnflow.storage.partitioned import PartitionedTable
-from tarnflow.storage.scratch import Materialized, materialize, working_folder
+from tarnflow.storage.scratch import Materialized, materialize, temporary_results
 
 TARGET_FILE_BYTES = 64 * 2**20
 
@@ -37,8 +37,8 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> N
     """
     table.finish_interrupted_rewrite()
     while True:
-        with working_folder(table.spark, "compaction") as folder:
-            plan = materialize(_compaction_plan(table, target_bytes), folder)
+        with temporary_results(table.spark):
+            plan = materialize(_compaction_plan(table, target_bytes))
             if not plan.row_count:
                 return
             new_files = dict(plan.rows.select(table.partition_key(), "_files").collect())
@@ -54,8 +54,8 @@ def erase_customers(table: PartitionedTable, ids: DataFrame) -> int:
     table.finish_interrupted_rewrite()
     rows = table.read()
     wanted = ids.select(F.col("id").try_cast(rows.schema["id"].dataType)).dropna().distinct()
-    with working_folder(table.spark, "erasure") as folder:
-        erased = materialize(wanted, folder)
+    with temporary_results(table.spark):
+        erased = materialize(wanted)
         holding = join_lookup(rows, erased, ["id"], "semi").select(*table.partition_by).distinct()
         keys = [key for (key,) in holding.select(table.partition_key()).collect()]
         table.rewrite_partitions(keys, lambda stored: join_lookup(stored, erased, ["id"], "anti"))

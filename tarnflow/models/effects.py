@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tarnflow.errors import NoData
 from tarnflow.operators.joins import join_on
 from tarnflow.storage import files
-from tarnflow.storage.scratch import materialize, working_folder
+from tarnflow.storage.scratch import materialize, temporary_results
 from tarnflow.storage.table import Table
 
 # An aggregate of values and their whole-number weights.
@@ -68,8 +68,8 @@ class EffectsModel:
         files.write_json(self.spark, self._index_path, {})
         features = list(dict.fromkeys(name for term in terms for name in term.columns))
         residual = F.col("_residual")
-        with working_folder(self.spark, "training") as folder:
-            counts = materialize(_count_targets(rows, features, target), folder).rows
+        with temporary_results(self.spark):
+            counts = materialize(_count_targets(rows, features, target)).rows
             (overall,) = counts.agg(centre(residual, F.col("_balanced"))).first()
             overall = default if overall is None else overall
             counts = counts.withColumn("_residual", residual - overall)

@@ -42,14 +42,10 @@ def join_lookup(
     """
     if isinstance(lookup, DataFrame):
         lookup = materialize(lookup)
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     if lookup.memory_bytes <= limit:
         return join_on(rows, F.broadcast(lookup.rows), keys, how)
     salted_rows, salted_lookup = _salted(rows, lookup.rows, keys)
-    if lookup.memory_bytes <= limit * int(settings.get("spark.sql.shuffle.partitions")):
-        # Each task's part of the lookup fits in memory, so `rows` need not be sorted.
-        salted_lookup = salted_lookup.hint("shuffle_hash")
     return join_on(salted_rows, salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -68,7 +64,7 @@ def _salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[Da
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The keys above `_HOT_SHARE` of a sample, so at most `1 / _HOT_SHARE` of them.
 
-    The sample only decides how work is spread. It has no effect on the join's result.
+    The sample only decides how work is spread. Every row is joined, whatever it finds.
     """
     sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, seed=0)
     counts = sample.groupBy("key").count()

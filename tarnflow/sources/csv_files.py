@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tarnflow.errors import NoData
+from tarnflow.storage import files
 
 # Files with quoted line breaks cannot be split, so their size sets the size of a reading task.
 ROWS_PER_FILE = 2_000_000
@@ -27,6 +28,7 @@ _ROW_IN_TASK = 2**33 - 1
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace a folder with UTF-8 CSV files, each with a header and no index column."""
+    files.require_not_read_by(rows, path)
     rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).csv(
         path,
         lineSep="\n",
@@ -55,7 +57,12 @@ def read_csv(
     file whose header differs fails the read, rather than filling the wrong columns.
     """
     defaults = {**_DIALECT, "inferSchema": not schema, "enforceSchema": False}
-    return spark.read.options(**defaults | options).csv(path, schema=schema)
+    reader = spark.read.options(**defaults | options)
+    rows = reader.csv(path, schema=schema)
+    if any(name == f"_c{index}" for index, name in enumerate(rows.columns)):
+        # Spark's check of headers would reject the name that Spark itself gave an unnamed column.
+        return reader.csv(path, schema=rows.schema, enforceSchema=True)
+    return rows
 
 
 def write_lines(lines: DataFrame, path: str, header: Sequence[str]) -> None:
@@ -63,6 +70,7 @@ def write_lines(lines: DataFrame, path: str, header: Sequence[str]) -> None:
 
     Each task writes one file and nothing is shuffled, however uneven the lines' sources are.
     """
+    files.require_not_read_by(lines, path)
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
     start = F.when(opens_file, ",".join(header) + "\n").otherwise("")
     text = lines.select(F.concat(start, "line"))
@@ -86,7 +94,7 @@ def split_off_header(lines: DataFrame, telltales: Sequence[str]) -> tuple[list[s
     first = lines.where(F.trim(line) != "").first()
     if first is None:
         raise NoData("the CSV files have no header")
-    names = next(csv.reader([first.line]))
+    names = [name or f"_c{index}" for index, name in enumerate(next(csv.reader([first.line])))]
     as_fields = (rf'(?=(?:.*,)?[ "]*{re.escape(name)}[ "]*(?:,|$))' for name in telltales)
     is_header = line.rlike(rf"(?i)\A{''.join(as_fields)}")
     refusal = F.raise_error(F.concat(F.lit(f"the header {first.line} differs from "), line))

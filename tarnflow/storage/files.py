@@ -9,7 +9,7 @@ from itertools import combinations
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.errors import LakeUnreachable, OverlappingPaths
 
@@ -93,6 +93,21 @@ def require_separate(spark: SparkSession, *paths: str) -> None:
             raise OverlappingPaths(f"{first} and {second} are equal or nested")
 
 
+def require_not_read_by(rows: DataFrame, path: str) -> None:
+    """Raise `OverlappingPaths` if `rows` come from files below `path`.
+
+    An overwrite clears its folder first, so it would destroy its own input.
+    """
+    spark = rows.sparkSession
+    file_system, location = locate(spark, path)
+    folder = child(file_system.makeQualified(location).toUri().toString(), "")
+    # `DataFrame.inputFiles` would fetch the names one call at a time.
+    join = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join
+    inputs = "\n" + join("\n", rows._jdf.inputFiles())
+    if "\n" + folder.replace(":///", ":/") in inputs.replace(":///", ":/"):
+        raise OverlappingPaths(f"{path} cannot be replaced by rows that are read from it")
+
+
 def require_reachable(spark: SparkSession, root: str) -> None:
     """Raise `LakeUnreachable` unless the store answers and `root` is, or can become, a folder."""
     try:

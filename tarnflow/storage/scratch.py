@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,8 @@ from tarnflow.storage import files
 
 _BYTES_PER_FIELD = 8
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 @dataclass(frozen=True)
 class Materialized:
@@ -62,10 +65,25 @@ def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
     file_system.delete(location, True)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the intermediate results that operators store during it.
+
+    Write or collect what is needed inside the block; its DataFrames may not work afterwards.
+    """
+    with working_folder(spark, "temporary") as folder:
+        token = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
+
+
 def materialize(rows: DataFrame, within: str | None = None) -> Materialized:
     """Compute `rows` once into a new folder, below `within` if given, and read them from there."""
     spark = rows.sparkSession
-    path = files.child(within or new_folder(spark, "rows"), uuid.uuid4().hex)
+    folder = within or _temporary_folder.get() or new_folder(spark, "rows")
+    path = files.child(folder, uuid.uuid4().hex)
     sizes = Observation()
     rows.observe(
         sizes, F.count("*").alias("rows"), F.sum(_row_bytes(rows.schema)).alias("bytes")

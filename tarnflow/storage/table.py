@@ -90,9 +90,10 @@ class Table:
     ) -> None:
         """Replace every row, including those of partitions for which `rows` has nothing.
 
-        A write that `columns` does not allow is refused before anything stored is touched.
-        `rows` must not be read from this table.
+        A write that `columns` does not allow, or whose rows are read from this very table, is
+        refused before anything stored is touched.
         """
+        files.require_not_read_by(rows, self.path)
         if columns is not Columns.REPLACE:
             rows = conform(rows, self.schema(), columns)
         options = {"partitionOverwriteMode": "static"}

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnflow.operators.lake import refresh_events, with_next_commit
 from tarnflow.storage import files
 from tarnflow.storage.atomic import AtomicTable
-from tarnflow.storage.scratch import materialize, working_folder
+from tarnflow.storage.scratch import materialize, temporary_results
 from tarnflow.streaming.runtime import Batch, BatchLog, StreamRun
 
 
@@ -63,8 +63,8 @@ class RefreshWatchStream:
         horizon = events.select(F.max(time) - F.lit(self.disorder)).scalar()
         answered_at = F.ifnull("committed_at", time + F.lit(self.deadline))
         is_open = F.when(is_commit, time).otherwise(answered_at) >= horizon
-        with working_folder(self.spark, "batch") as folder:
+        with temporary_results(self.spark):
             paired = with_next_commit(events, self.deadline)
-            judged = materialize(paired.withColumn("open", is_open), folder).rows
+            judged = materialize(paired.withColumn("open", is_open)).rows
             self._settled.append(judged.where(~F.col("open") & ~is_commit).drop("open"), batch)
             self._open.overwrite(judged.where("open").drop("open"), progress=batch.progress)

@@ -109,6 +109,13 @@ def test_dirty_numbers_are_banded_and_further_columns_pass_through(tables, raw,
     assert "processed_date: timestamp" in str(report)
 
 
+@pytest.mark.parametrize("infer_types", [False, True])
+def test_an_unnamed_index_column_passes_through(tables, raw, infer_types):
+    raw.write_text(",age,city,salary\nfirst,30,A,1\n")
+    run_customer_job(str(raw), tables, infer_types=infer_types)
+    assert bag(tables.detail.read().select("_c0", "age")) == bag([("first", 30)])
+
+
 def test_a_quoted_header_is_not_taken_for_a_customer(tables, raw):
     raw.write_text('"age","city","salary"\n"30","A","1"\n')
     assert run_customer_job(str(raw), tables).record_count == 1

@@ -1,5 +1,7 @@
 """Every plan that has equivalent SQL gives the same result as DuckDB does."""
 
+from pathlib import Path
+
 import pytest
 
 from tarnflow.plans import basics
@@ -23,6 +25,11 @@ def test_plan_on_awkward_feeds(spark, awkward_dir, plan):
     assert_matches_sql(plan(spark, awkward_dir), awkward_dir, equivalent_sql(plan))
 
 
+def test_every_plan_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert [name for name in all_plans() if f"| `{name}` |" not in catalogue] == []
+
+
 def test_city_statistics_reads_three_columns_and_shuffles_once(spark):
     plan = final_plan(basics.city_statistics(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<age:int,city:string,salary:bigint>" in plan
