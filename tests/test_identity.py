@@ -48,6 +48,6 @@ def test_ids_chain_through_moves_but_not_through_missing_traits(spark):
 
 
 def test_a_crowd_with_equal_traits_gives_no_more_links_than_rows(spark):
-    crowd = spark.range(5000).selectExpr("id", "'N/A' AS name", "0 AS age", "'A' AS city")
+    crowd = frame(spark, CUSTOMERS, [(number, "N/A", 0, "A") for number in range(5000)])
     assert identity_links(crowd).count() <= 5000
     assert bag(identity_clusters(crowd).drop("id").distinct()) == bag([(0, 5000)])
