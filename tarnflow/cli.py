@@ -24,6 +24,7 @@ from tarnflow.sources import feeds
 from tarnflow.sources.csv_files import read_lines
 from tarnflow.sources.samples import SAMPLE_SIZE
 from tarnflow.storage import files
+from tarnflow.storage.atomic import AtomicTable
 from tarnflow.storage.object_store import ObjectStore
 from tarnflow.storage.partitioned import PartitionedTable
 from tarnflow.storage.scratch import temporary_results
@@ -122,7 +123,8 @@ def _merge_changes(spark: SparkSession, arguments: Arguments) -> None:
 
 def _check_output(spark: SparkSession, arguments: Arguments) -> None:
     """Fail unless a table holds rows."""
-    require_output(Table(spark, arguments.table_path, format=arguments.format))
+    kind = AtomicTable if arguments.atomic else Table
+    require_output(kind(spark, arguments.table_path, format=arguments.format))
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
@@ -240,7 +242,8 @@ def _parser() -> argparse.ArgumentParser:
     add("load-book", _load_book, paths)
     command = add("merge-changes", _merge_changes, paths)
     command.add_argument("--statistics-path", help="also keep the city statistics current there")
-    add("check-output", _check_output, table)
+    command = add("check-output", _check_output, table)
+    command.add_argument("--atomic", action="store_true", help="it was written with --atomic")
     command = add("compact", _compact, partitioned)
     command.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     command = add("erase", _erase, partitioned)

@@ -1,18 +1,24 @@
 """Look after a partitioned table in place: take stock, compact it, erase customers from it."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.operators.joins import join_lookup, join_on
+from tarnflow.storage import files
 from tarnflow.storage.partitioned import PartitionedTable
 from tarnflow.storage.scratch import Materialized, materialize, temporary_results
 
+log = logging.getLogger(__name__)
+
 TARGET_FILE_BYTES = 64 * 2**20
 
 # Compaction moves neighbouring rows in runs of 2^8, so that they compress as well as before.
 _RUN_BITS = 8
+# Where Spark stages a write. If it is killed, the rows there stay on disk but are never read.
+_STAGING_FOLDERS = "{_temporary,.spark-staging-*}"
 
 
 def partition_sizes(table: PartitionedTable, listing: DataFrame | None = None) -> DataFrame:
@@ -49,7 +55,8 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> N
 def erase_customers(table: PartitionedTable, ids: DataFrame) -> int:
     """Remove all rows with one of the given values of `id`; return how many partitions had any.
 
-    Those partitions are found from the id column alone, and no other is touched.
+    Those partitions are found from the id column alone, and no other is touched. Leftovers of
+    killed writes may hold such rows too. They are not this job's to remove, so it names them.
     """
     table.finish_interrupted_rewrite()
     rows = table.read()
@@ -59,6 +66,8 @@ def erase_customers(table: PartitionedTable, ids: DataFrame) -> int:
         holding = join_lookup(rows, erased, ["id"], "semi").select(*table.partition_by).distinct()
         keys = [key for (key,) in holding.select(table.partition_key()).collect()]
         table.rewrite_partitions(keys, lambda stored: join_lookup(stored, erased, ["id"], "anti"))
+    for leftover in files.matching(table.spark, files.child(table.path, _STAGING_FOLDERS)):
+        log.warning("%s was left by a killed write and may still hold erased customers", leftover)
     return len(keys)
 
 

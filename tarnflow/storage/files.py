@@ -43,6 +43,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The few files or folders that a glob pattern matches."""
+    file_system, location = locate(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(location) or ()]
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     file_system, location = locate(spark, path)

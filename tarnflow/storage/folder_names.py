@@ -87,8 +87,7 @@ class StandIns:
     def _has_folders(self, name: str) -> bool:
         above = ["*"] * list(self.partition_by).index(name)
         pattern = files.child(self.table_path, *above, f"*={_STAND_IN}*")
-        file_system, location = files.locate(self.spark, pattern)
-        return bool(file_system.globStatus(location))
+        return bool(files.matching(self.spark, pattern))
 
 
 def _fitted(value: Column) -> Column:

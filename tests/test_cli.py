@@ -36,12 +36,14 @@ def test_a_failed_job_ends_the_process_with_exit_code_1(tmp_path):
     assert finished.returncode == 1 and "customer-etl failed" in finished.stderr
 
 
-def test_customer_etl_reports_and_its_output_passes_the_check(tmp_path, caplog):
+@pytest.mark.parametrize("flags", [[], ["--atomic"], ["--format=orc"]])
+def test_customer_etl_reports_and_its_output_passes_the_check(tmp_path, caplog, flags):
     (tmp_path / "in.csv").write_text("id,name,age,city,salary\n1,Ada,36,A,50000\n")
-    assert run("check-output", table_path=tmp_path / "city_statistics") == 1
-    assert run("customer-etl", input_path=tmp_path / "in.csv", output_path=tmp_path / "detail") == 0
+    paths = {"input_path": tmp_path / "in.csv", "output_path": tmp_path / "detail"}
+    assert run("check-output", *flags, table_path=tmp_path / "city_statistics") == 1
+    assert run("customer-etl", *flags, **paths) == 0
     assert "Records: 1" in caplog.text and "'name': 'Ada'" in caplog.text
-    assert run("check-output", table_path=tmp_path / "city_statistics") == 0
+    assert run("check-output", *flags, table_path=tmp_path / "city_statistics") == 0
 
 
 def test_daily_and_extract_refresh_share_a_lake(spark, tmp_path, folder):

@@ -77,6 +77,13 @@ def test_erasure_leaves_no_trace_and_spares_other_partitions(spark, exports, tmp
     assert data_files(tmp_path / "day=2024-01-03") == spared
 
 
+def test_erasure_names_the_leftovers_of_killed_writes(spark, exports, tmp_path, caplog):
+    (tmp_path / ".spark-staging-killed").mkdir()
+    erase_customers(exports, frame(spark, "id bigint", []))
+    assert ".spark-staging-killed was left by a killed write" in caplog.text
+    assert "_temporary" not in caplog.text
+
+
 def test_a_stopped_erasure_can_be_repeated(spark, exports, tmp_path, monkeypatch):
     ids = frame(spark, "id bigint", [(2,)])
     fail_once(monkeypatch, PartitionedTable, "_replace")
