@@ -26,11 +26,9 @@ def decimal_number(text: Column) -> Column:
 
 def type_width(text: Column) -> Column:
     """The position in `TYPES_BY_WIDTH` of the narrowest type that holds `text`."""
-    whole = whole_number(text)
-    return F.coalesce(
-        F.when(whole.isNotNull(), F.when(whole.between(-(2**31), 2**31 - 1), 0).otherwise(1)),
-        F.when(decimal_number(text).isNotNull(), 2).otherwise(3),
-    )
+    # A 32-bit integer has nothing but its sign above bit 30.
+    needs_64_bits = ~F.shiftright(whole_number(text), 31).isin(0, -1)
+    return F.ifnull(needs_64_bits.cast("int"), F.nvl2(decimal_number(text), F.lit(2), F.lit(3)))
 
 
 def measure(rows: DataFrame, name: str) -> Column:

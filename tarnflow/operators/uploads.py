@@ -50,9 +50,9 @@ def records_by_header(uploads: DataFrame, columns: Sequence[str]) -> DataFrame:
 def infer_schemas(uploads: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest `data_type` that holds all its non-empty values."""
     header = csv_text.fields(csv_text.first_record(F.col("body")))
-    cells = _explode_records(uploads.select("upload_id", "body", header.alias("header"))).select(
-        "upload_id", "record_no", "fields", F.posexplode("header").alias("index", "column_name")
-    )
+    records = _explode_records(uploads.select("upload_id", "body", header.alias("header")))
+    # The outer form keeps Spark from parsing every header again just to see that it is not empty.
+    cells = records.select("*", F.posexplode_outer("header").alias("index", "column_name"))
     # The header record stays, without values, so that a file with no other record is reported.
     ordinal = F.col("index") + 1
     cell = F.when(F.col("record_no") > 0, csv_text.field_at(F.col("fields"), ordinal))
