@@ -43,6 +43,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at `path`."""
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
+def is_empty(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at `path`, or a folder with nothing in it."""
+    file_system, location = locate(spark, path)
+    return not (file_system.exists(location) and file_system.listStatusIterator(location).hasNext())
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The few files or folders that a glob pattern matches."""
     file_system, location = locate(spark, pattern)
