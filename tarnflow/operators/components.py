@@ -1,32 +1,41 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node merges into the member of its neighbourhood that has the least hash. That
-removes a constant share of the nodes on average, whatever the graph's shape, so a chain of any
-length takes logarithmically many steps and the total work is linear. A finished component has no
-edges left and costs nothing more.
+In each step the edges are dealt into groups of bounded size, and each group finds its own
+components in memory. Every node then merges into the node of least hash that any group joined it
+to. That removes at least a constant share of the nodes on average, whatever the graph's shape, so a
+chain of any length takes logarithmically many steps and the total work is linear. A finished
+component has no edges left and costs nothing more.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.operators.joins import join_lookup, join_on
 from tarnflow.storage.scratch import Materialized, materialize, working_folder
 
+_ENDS = ("node", "neighbour")
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_group: int = 500_000) -> DataFrame:
     """Each `node` with the least node of its `component` and that component's `size`.
 
-    `edges` has the columns `node` and `neighbour`. Direction and repeats do not matter. A node
-    that is linked only to itself is left out.
+    `edges` has the whole-number columns `node` and `neighbour`. Direction and repeats do not
+    matter. A node that is linked only to itself is left out.
     """
     with working_folder(edges.sparkSession, "components") as folder:
         remaining = materialize(_simplified(edges), folder)
         merges = []
-        while remaining.row_count or not merges:
-            leaders = materialize(_leaders(remaining.rows, step=len(merges)), folder)
+        while (groups := math.ceil(remaining.row_count / edges_per_group)) > 1:
+            leaders = materialize(_leaders(remaining.rows, groups, len(merges)), folder)
             merges.append(leaders.rows)
             remaining = materialize(_contracted(remaining.rows, leaders), folder)
-        members = materialize(_last_leaders(merges)).rows
+        # A step with a single group leaves no edge.
+        merges.append(_leaders(remaining.rows, 1, len(merges)))
+        members = materialize(_last_leaders([merge.drop("degree") for merge in merges])).rows
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -34,29 +43,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    ends = ("node", "neighbour")
-    proper = edges.where(F.col("node") != F.col("neighbour"))
-    return proper.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct()
-
-
-def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """The `leader` that each node merges into in this step."""
+    ends = (F.greatest(*_ENDS).cast("long"), F.least(*_ENDS).cast("long"))
+    return edges.where(F.col("node") != F.col("neighbour")).select(*ends).toDF(*_ENDS).distinct()
+
+
+def _leaders(edges: DataFrame, groups: int, step: int) -> DataFrame:
+    """Each node's `degree`, and the `leader` that it merges into in this step."""
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(step), end) for end in _ENDS}
+    return (
+        edges.withColumns({"group": F.pmod(F.xxhash64(*_ENDS), F.lit(groups)), **ranks})
+        .groupBy("group")
+        .applyInArrow(_leaders_in_group, "node long, degree long, leader long, rank long")
+        .groupBy("node")
+        .agg(F.min_by("leader", "rank").alias("leader"), F.sum("degree").alias("degree"))
+    )
 
-    def ranked(name: str) -> Column:
-        # The first step ranks by id, which folds a star around its least id at once.
-        rank = F.xxhash64(F.lit(step), name) if step else F.col(name)
-        return F.struct(rank.alias("rank"), F.col(name).alias("id"))
 
-    both_ways = edges.union(edges.select("neighbour", "node"))
-    best = F.min(F.least(ranked("node"), ranked("neighbour")))
-    return both_ways.groupBy("node").agg(best.id.alias("leader"))
+def _leaders_in_group(edges: pa.Table) -> pa.Table:
+    """Hook each tree under its least neighbouring tree and flatten, until no edge joins two."""
+    ranks, first, ends, degrees = np.unique_all([edges[f"{end}_rank"].to_numpy() for end in _ENDS])
+    nodes = np.concatenate([edges[end].to_numpy() for end in _ENDS])[first]
+    root = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.table({"node": nodes, "degree": degrees, "leader": nodes[root], "rank": ranks[root]})
 
 
 def _contracted(edges: DataFrame, leaders: Materialized) -> DataFrame:
-    for _ in range(2):
+    for _ in _ENDS:
         # Replace one end by its leader, and turn the edge so that the other end comes next.
-        led = join_lookup(edges, leaders, ["node"], "inner")
-        edges = led.select("neighbour", "leader").toDF("node", "neighbour")
+        led = join_lookup(edges, leaders, ["node"], "inner", rows_per_key="degree")
+        edges = led.select("neighbour", "leader").toDF(*_ENDS)
     return _simplified(edges)
 
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.storage.scratch import Materialized, materialize
@@ -32,41 +32,50 @@ def join_on(
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame | Materialized, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame | Materialized,
+    keys: Sequence[str],
+    how: str = "left",
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """Join a large table with a derived lookup that has one row per key.
 
     The lookup is computed and measured first. If it is small it is broadcast, and `rows` is not
     shuffled at all. If not, the hot keys of `rows` are salted. `how` is `inner`, `left`, `semi`
     or `anti`, and the keys must have the same types on both sides.
+
+    Hot keys are found in a sample of `rows`, which costs a pass over them, unless `rows_per_key`
+    names a column of the lookup that counts each key's rows.
     """
     if isinstance(lookup, DataFrame):
         lookup = materialize(lookup)
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     if lookup.memory_bytes <= limit:
         return join_on(rows, F.broadcast(lookup.rows), keys, how)
-    salted_rows, salted_lookup = _salted(rows, lookup.rows, keys)
+    key = F.xxhash64(*keys).alias("key")
+    if rows_per_key:
+        counts = lookup.rows.select(key, F.col(rows_per_key).alias("count"))
+    else:
+        counts = rows.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy("key").count()
+    salted_rows, salted_lookup = _salted(rows, lookup.rows, F.xxhash64(*keys).isin(_hot(counts)))
     return join_on(salted_rows, salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _salted(rows: DataFrame, lookup: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
     """Spread the rows of each hot key over many tasks, and give each task that key's lookup row.
 
     The salt is the number of the task that read a row. A hash of the row would leave exact
     copies together, and a random number would change when a lost task is run again.
     """
-    is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys))
     salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
     return rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The keys above `_HOT_SHARE` of a sample, so at most `1 / _HOT_SHARE` of them.
+def _hot(counts: DataFrame) -> list[int]:
+    """The keys above `_HOT_SHARE` of all counts, so at most `1 / _HOT_SHARE` of them.
 
-    The sample only decides how work is spread. Every row is joined, whatever it finds.
+    They only decide how work is spread. Every row is joined, whichever they are.
     """
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(_SAMPLED_SHARE, seed=0)
-    counts = sample.groupBy("key").count()
     total = counts.select(F.sum("count")).scalar()
     return [row.key for row in counts.where(F.col("count") > total * _HOT_SHARE).collect()]

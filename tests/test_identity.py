@@ -21,13 +21,16 @@ def brute_force(edges):
     return [(node, min(group), len(group)) for node, group in groups.items()]
 
 
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("edges_per_group", [100, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, edges_per_group):
     chance = random.Random(0)
     chain = [(node, node + 1) for node in range(1000)]
     star = [(2**63 - 1, leaf) for leaf in range(2000, 2500)]
     scattered = [(-chance.randrange(1, 600), -chance.randrange(1, 600)) for _ in range(400)]
     edges = chain + star + scattered + chain[:5] + [(5000, 5000)]
-    assert bag(connected_components(frame(spark, EDGES, edges))) == bag(brute_force(edges))
+    components = connected_components(frame(spark, EDGES, edges), edges_per_group)
+    assert bag(components) == bag(brute_force(edges))
 
 
 @pytest.mark.parametrize("edges", [[], [(1, 1)]])
