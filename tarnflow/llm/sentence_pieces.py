@@ -106,7 +106,7 @@ class PieceModel:
         """The ids of each text."""
         packed = [
             b"".join(map(self._word_ids.__getitem__, self._words(text and self._prefix + text)))
-            for text in texts.to_pylist()
+            for text in pc.replace_substring(texts, _SPACE_MARK, " ").to_pylist()
         ]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
