@@ -24,8 +24,10 @@ from tarnflow.llm.words import words_and_marks
 
 FEATURE_BUCKETS = 2**18
 
+_STEM_BYTES = 5
 _LONGEST_SHAPE = 15
 _SHAPES = 256
+_PRIOR_TEXTS = 5
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ def fit_ordinal_model(
     ratings: DataFrame,
     grade_column: str = "grade",
     max_examples: int = 10_000,
-    penalty: float = 1e-4,
+    penalty: float = 3e-5,
     seed: int = 0,
 ) -> OrdinalModel:
     """Fit on the whole texts of a seeded sample of at most `max_examples` rated documents.
@@ -86,7 +88,8 @@ def fit_ordinal_model(
     if len(grades) < 2:
         return OrdinalModel(grades, np.empty(0), weights)
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    used, renumbered = np.unique(columns.values.to_numpy(), return_inverse=True)
+    coded = columns.values.dictionary_encode()
+    used, renumbered = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
     features = SparseRows(columns.offsets.to_numpy(), renumbered, values.values.to_numpy())
     thresholds, weights[used] = _fit(features, len(used), ranks, penalty)
     return OrdinalModel(grades, thresholds, weights)
@@ -119,18 +122,22 @@ def grade_documents(
 def hashed_features(texts: pa.Array) -> SparseRows:
     """Each text as the square roots of its features' shares, which makes a unit vector.
 
-    Every word, number or run of marks gives two features: its hash in lower case, and its shape,
-    which is its length, its case and whether it repeats the one before.
+    Every word, number or run of marks gives three features: itself in lower case, its stem, which
+    rare forms of one word share, and its shape, which is its length, its case and whether it
+    repeats the one before.
     """
     tokens, bounds = words_and_marks(texts)
     coded = tokens.dictionary_encode()
     distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(bytes.lower, distinct)), np.int64)[codes]
+    lowered = list(map(bytes.lower, distinct))
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, lowered), np.int64)[codes]
+    stems = np.fromiter((xxhash.xxh32_intdigest(t[:_STEM_BYTES], 1) for t in lowered), np.int64)
     shapes = np.fromiter(map(_shape, distinct), np.int64)[codes]
     rows = row_numbers(bounds)
     shapes[1:] += (hashes[1:] == hashes[:-1]) & (rows[1:] == rows[:-1])
 
-    buckets = np.stack([shapes, _SHAPES + hashes % (FEATURE_BUCKETS - _SHAPES)])
+    hashed = _SHAPES + np.stack([hashes, stems[codes]]) % (FEATURE_BUCKETS - _SHAPES)
+    buckets = np.vstack([shapes, hashed])
     cells, counts = np.unique(rows * FEATURE_BUCKETS + buckets, return_counts=True)
     rows, columns = np.divmod(cells, FEATURE_BUCKETS)
     values = np.sqrt(counts / (len(buckets) * np.diff(bounds)[rows])).astype(np.float32)
@@ -182,18 +189,17 @@ def _fit(
 
 
 def _prior_scale(features: SparseRows, width: int, ranks: np.ndarray) -> np.ndarray:
-    """The share of each feature's variance that lies between grades.
+    """How far the grades of the texts with each feature diverge from those of all texts, in nats.
 
     It is the spread of that weight's prior. Without it the many words that occur in one or two
     examples would fit the sample before the few telling ones do.
     """
-    squares = np.bincount(features.columns, np.square(features.values, dtype=np.float64), width)
-    overall = features.column_sums(np.ones(len(ranks)), width) ** 2 / len(ranks)
-    by_grade = sum(
-        features.column_sums(1.0 * (ranks == rank), width) ** 2 / count
-        for rank, count in enumerate(np.bincount(ranks))
-    )
-    return np.clip((by_grade - overall) / (squares - overall + 1e-9), 0, 1)
+    rank_of_entry = np.repeat(ranks, np.diff(features.bounds))
+    by_grade = (features.columns[rank_of_entry == rank] for rank in np.unique(rank_of_entry))
+    texts = np.array([np.bincount(columns, minlength=width) for columns in by_grade], ndmin=2)
+    usual = texts.sum(axis=1, keepdims=True) / max(texts.sum(), 1)
+    smoothed = (texts + _PRIOR_TEXTS * usual) / (texts.sum(axis=0) + _PRIOR_TEXTS)
+    return (smoothed * np.log(smoothed / usual)).sum(axis=0)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
