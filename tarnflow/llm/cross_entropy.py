@@ -50,8 +50,8 @@ def cross_entropy_difference(
     Losses are in bits per token, and a lower difference is closer to the documents for which
     `in_target` is true. Tokens are the lower-case words of `text` and one end mark, which is all
     that a null text has. Each order is smoothed towards the one below, as if that had been seen
-    `prior_weight` times. A document's own counts are left out when it is scored, so belonging to
-    the target earns it nothing. Without target documents every difference is 0.
+    `prior_weight` times. A document's own n-grams are left out of the counts when it is scored, so
+    neither model knows it by heart. Without target documents every difference is 0.
     """
     spark = documents.sparkSession
     corpus = documents.select(
@@ -78,9 +78,10 @@ def cross_entropy_difference(
 
     needed = math.ceil(sizes[1] * max(order - 1, 1) / _ENTRIES_PER_BUCKET)
     buckets = max(needed, spark.sparkContext.defaultParallelism)
+    count = partial(models.count, buckets=buckets)
     answers = (
         blocks.select("block", "in_target", "tokens")
-        .mapInArrow(partial(models.count, buckets=buckets), "bucket long, block long, counts binary")
+        .mapInArrow(count, "bucket long, block long, counts binary")
         .groupBy("bucket")
         .applyInArrow(_add_up, "block long, counts binary")
     )
@@ -179,7 +180,7 @@ class _Models:
         return pa.table([block["doc_id"], lengths, *losses], names)
 
     def _grams(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        """For each order, the key of the n-gram that ends at each token. End marks pad the start."""
+        """For each order, the key of the n-gram that ends at each token, padded with end marks."""
         grams, padding = tokens, _END
         yield grams
         for _ in range(1, self.order):

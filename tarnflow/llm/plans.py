@@ -125,7 +125,7 @@ def packed_sequences(
 
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize documents and pack them, cut where that saves padding, into 4,096-token sequences."""
+    """Tokenize documents and pack them into sequences, cutting them where that saves padding."""
     tokenizer_file = corpus.vocabulary_file(WORD_TOKENIZER, tokenizer_dir)
     examples = document_examples(documents, tokenizer_file, END_ID, word_by_word=True)
     return pack_examples(examples, DOCUMENT_LIMITS, max_padding=_MAX_PADDING).select(
