@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 _SLICE_BYTES = 2**20
 
@@ -24,13 +25,18 @@ def text_slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[slice]:
     return runs(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size)
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], texts: Column, result_type: str) -> Column:
-    """Apply a function of Arrow arrays to a column without nulls, a megabyte or so at a time."""
+def map_texts(
+    function: Callable[[pa.Array], pa.Array],
+    texts: Column,
+    result_type: DataType | str,
+    size: int = _SLICE_BYTES,
+) -> Column:
+    """Apply a function of Arrow arrays to a column without nulls, some `size` bytes at a time."""
 
     @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, size):
                 yield function(batch[part])
 
     return in_slices(texts)

@@ -140,12 +140,13 @@ def _dealt(examples: DataFrame, length: int, pools: int) -> DataFrame:
     the next, and so on. So a pool takes one chunk of an example at most, however long that is.
     """
     size, start = F.col("example_tokens"), F.col("start")
+    # A filter on the size would be pushed down, and would then compute the tokens a second time.
+    starts = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(length)))
     chunks_after = F.floor((size - 1 - start) / length)
     return (
         examples.withColumn("example_tokens", (F.octet_length("tokens") / TOKEN_BYTES).cast("long"))
         .withColumn("draw", F.xxhash64("example_id", "tokens", "mask"))
-        .where(size > 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(length))))
+        .withColumn("start", F.explode(starts))
         .withColumns(
             {
                 "tokens": F.substring("tokens", start * TOKEN_BYTES + 1, length * TOKEN_BYTES),

@@ -4,22 +4,30 @@ Token ids travel as one binary value of little-endian unsigned 32-bit numbers. T
 that trainers map into memory, and Spark moves and cuts it without visiting each id.
 """
 
+from collections.abc import Callable
 from pathlib import Path
 from struct import pack
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tarnflow.llm.batches import map_texts
 from tarnflow.llm.columns import whole_text, with_fields
-from tarnflow.llm.words import Memo
+from tarnflow.llm.words import ArrayMemo
 
 TOKEN_BYTES = 4
 
-_REMEMBERED_WORDS = 1_000_000
+_SLICE_BYTES = 2**23
+_REMEMBERED_BYTES = 2**25
+
+# The letters of Latin-1 that have cases or accents. No normalisation joins or splits them.
+_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "ªµº")
+_LETTERS_THEN_MARKS = f"(?s)^(?P<letters>[{_LETTERS}]+)(?P<rest>[[:punct:][:digit:]].*|)$"
 
 
 def document_examples(
@@ -27,12 +35,13 @@ def document_examples(
 ) -> DataFrame:
     """Add the `tokens` of each `text`, followed by `end_id`. A null text has only that id.
 
-    With `word_by_word`, a worker encodes each distinct word once, which is several times faster.
-    It gives the same ids only with a tokenizer that splits at white space and drops it.
+    With `word_by_word`, a worker encodes each distinct word once, which is many times faster. That
+    suits a byte-level tokenizer that drops white space, lowers the case and parts letters from
+    marks. Any other raises `ValueError`.
     """
     encoder = _shared_encoder(documents, tokenizer_file, word_by_word)
     tokens = F.concat(_encoded(encoder, "text"), F.lit(_packed([end_id])))
-    return with_fields(documents, F.struct(tokens.alias("tokens")))
+    return documents.withColumn("tokens", tokens)
 
 
 def instruction_examples(
@@ -56,38 +65,66 @@ def instruction_examples(
 
 
 class _Encoder:
-    def __init__(self, definition: str, word_by_word: bool):
-        self._definition, self._word_by_word = definition, word_by_word
+    """A tokenizer that is shipped as its definition, and built once in each Python worker."""
+
+    def __init__(self, definition: str):
+        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = Memo(self._whole, _REMEMBERED_WORDS)
-        probe = b" one two\n\nthree,\t4 "
-        if self.encode(probe) != self._whole(probe):
-            raise ValueError("this tokenizer keeps white space, so it cannot work word by word")
 
     def __reduce__(self) -> tuple:
-        return _Encoder, (self._definition, self._word_by_word)
+        return type(self), (self._definition,)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return _one_by_one(self._text_ids)(texts)
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+class _WordEncoder(_Encoder):
+    """Encodes only new words, and hands their plain letters straight to the tokenizer's model."""
 
-    def encode(self, text: bytes) -> bytes:
-        if self._word_by_word:
-            return b"".join(map(self._words.__getitem__, text.split()))
-        return self._whole(text)
+    def __init__(self, definition: str):
+        super().__init__(definition)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._normal_form = {ord(letter): as_bytes(letter.lower())[0][0] for letter in _LETTERS}
+        self._tokenize = self._tokenizer.model.tokenize
+        self._of_words = ArrayMemo(self._new_words, _REMEMBERED_BYTES)
+        self._of_letters = ArrayMemo(_one_by_one(self._letter_ids), _REMEMBERED_BYTES)
+        self._of_rest = ArrayMemo(_one_by_one(self._text_ids), _REMEMBERED_BYTES)
+        probe = pa.array([f" One two's\n\nTHREE,\tfour5 (six) {_LETTERS}! "])
+        if self.encode(probe) != super().encode(probe):
+            raise ValueError("this tokenizer treats white space or case in a way of its own")
 
-    def _whole(self, text: bytes) -> bytes:
-        return _packed(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        ids = pa.ListArray.from_arrays(words.offsets, self._of_words(words.flatten()))
+        return pc.binary_join(ids, b"")
+
+    def _new_words(self, words: pa.Array) -> pa.Array:
+        letters, rest = pc.extract_regex(words, _LETTERS_THEN_MARKS).flatten()
+        parts = self._of_letters(letters.fill_null("")), self._of_rest(pc.coalesce(rest, words))
+        return pc.binary_join_element_wise(*parts, b"")
+
+    def _letter_ids(self, letters: str) -> list[int]:
+        return [token.id for token in self._tokenize(letters.translate(self._normal_form))]
+
+
+def _one_by_one(ids_of: Callable[[str], list[int]]) -> Callable[[pa.Array], pa.Array]:
+    return lambda texts: pa.array(map(_packed, map(ids_of, texts.to_numpy(False))), pa.binary())
 
 
 def _shared_encoder(rows: DataFrame, tokenizer_file: str, word_by_word: bool) -> Broadcast:
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    return rows.sparkSession.sparkContext.broadcast(_Encoder(definition, word_by_word))
+    kind = _WordEncoder if word_by_word else _Encoder
+    encoder = kind(Path(tokenizer_file).read_text(encoding="utf-8"))
+    return rows.sparkSession.sparkContext.broadcast(encoder)
 
 
 def _encoded(encoder: Broadcast, text_column: str) -> Column:
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(map(encoder.value.encode, texts.to_pylist()), pa.binary())
-
-    return map_texts(encode, whole_text(text_column).cast("binary"), "binary")
+    texts = whole_text(text_column)
+    return map_texts(lambda part: encoder.value.encode(part), texts, "binary", _SLICE_BYTES)
 
 
 def _packed(ids: list[int]) -> bytes:

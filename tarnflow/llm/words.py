@@ -63,3 +63,23 @@ class Memo(dict):
                 self.popitem()
         result = self[argument] = self._function(argument)
         return result
+
+
+class ArrayMemo:
+    """Like `Memo`, for a function from an array of texts to an array of bytes."""
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array], capacity_bytes: int):
+        self._function = function
+        self._capacity_bytes = capacity_bytes
+        self._words, self._results = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        # The known words come first, so they keep their numbers and the new ones follow them.
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        results = pa.concat_arrays([self._results, self._function(coded.dictionary[known:])])
+        self._words, self._results = coded.dictionary, results
+        while len(self._words) and self._words.nbytes + self._results.nbytes > self._capacity_bytes:
+            half = len(self._words) // 2
+            self._words, self._results = self._words[:half], self._results[:half]
+        return results.take(coded.indices[known:])
