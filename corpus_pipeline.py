@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each one's result in the shared folder."""
+    """Apply the stages to the folder's documents, storing each result in the shared folder."""
     docs = corpus.read_texts(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir)).rows
