@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.numbers import magnitude_slice
-from tarnflow.models.effects import EffectsModel, Term, mean
+from tarnflow.models.effects import EffectsModel, Term
 from tarnflow.models.evaluation import Evaluation, evaluate
 from tarnflow.models.population import age_step, data_split, train_and_test
 from tarnflow.operators.enrich import with_age_band
@@ -44,7 +44,7 @@ def train_dropout_model(labelled: DataFrame, path: str) -> None:
     """Learn from the train split of `label_dropouts`, and save the model."""
     train, _ = train_and_test(_with_features(labelled))
     outcome = F.col("dropped_out").cast("double")
-    EffectsModel(labelled.sparkSession, path).fit(train, outcome, _TERMS, mean, default=_EVEN_ODDS)
+    EffectsModel(labelled.sparkSession, path).fit(train, outcome, _TERMS, F.mean, _EVEN_ODDS)
 
 
 def score_dropout(customers: DataFrame, path: str) -> DataFrame:

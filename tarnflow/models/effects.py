@@ -5,14 +5,15 @@ customer's city. Terms are fitted in order, each to what the earlier ones left u
 medians this is Tukey's median polish. Values never seen have no effect, and null is a value like
 any other.
 
-Training reads the rows once, into counts per combination of features and target. The effects are
-stored as tables and applied by joins, so there is no limit on the number of values.
+Training stores the features and target once, and each term is one aggregate over them. The effects
+are stored as tables and applied by joins, so there is no limit on the number of values.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.errors import NoData
@@ -21,24 +22,13 @@ from tarnflow.storage import files
 from tarnflow.storage.scratch import materialize, temporary_results
 from tarnflow.storage.table import Table
 
-# An aggregate of values and their whole-number weights.
-Centre = Callable[[Column, Column], Column]
+# An aggregate, such as `mean` for the least squared error or `median` for the least absolute one.
+Centre = Callable[[Column], Column]
 
-# Targets are kept to this many decimal places, which bounds the values that a median must hold.
-_PLACES = 2
-# In a balanced term, rows that agree in every feature weigh no more than this many in all.
-_BALANCED_ROWS = 50
-_WEIGHT_PER_ROW = 1000
 
-
-def mean(value: Column, weight: Column) -> Column:
-    """The centre with the least squared error."""
-    return F.try_divide(F.sum(value * weight), F.sum(weight))
-
-
-def median(value: Column, weight: Column) -> Column:
-    """The centre with the least absolute error."""
-    return F.percentile(F.round(value, _PLACES), 0.5, weight)
+def median(value: Column) -> Column:
+    """A value whose rank is within a ten-thousandth of the middle, found in bounded memory."""
+    return F.percentile_approx(value, 0.5, 10_000)
 
 
 @dataclass(frozen=True)
@@ -46,12 +36,11 @@ class Term:
     """One effect for each combination of values of `columns`.
 
     The effect is shrunk as if `prior_rows` more rows had shown none, so that a rare value does not
-    learn its noise. In a `balanced` term, a crowd of like rows cannot set the effect for the rest.
+    learn its noise.
     """
 
     columns: tuple[str, ...]
     prior_rows: int
-    balanced: bool = False
 
 
 @dataclass(frozen=True)
@@ -62,23 +51,39 @@ class EffectsModel:
     path: str
 
     def fit(
-        self, rows: DataFrame, target: Column, terms: Sequence[Term], centre: Centre, default: float
+        self,
+        rows: DataFrame,
+        target: Column,
+        terms: Sequence[Term],
+        centre: Centre,
+        default: float,
+        multiplicative: bool = False,
     ) -> None:
-        """Learn a `target` of small range from `rows`. Without any, it predicts `default`."""
+        """Learn a `target` from `rows`. Without any, the model predicts `default`.
+
+        In a `multiplicative` model, whose target must be positive, the effects are factors.
+        """
         files.write_json(self.spark, self._index_path, {})
-        features = list(dict.fromkeys(name for term in terms for name in term.columns))
-        residual = F.col("_residual")
+        if multiplicative:
+            target, default = F.ln(target), math.log(default)
+        features = dict.fromkeys(name for term in terms for name in term.columns)
+        target, residual = target.cast("double").alias("_residual"), F.col("_residual")
         with temporary_results(self.spark):
-            counts = materialize(_count_targets(rows, features, target)).rows
-            (overall,) = counts.agg(centre(residual, F.col("_balanced"))).first()
-            overall = default if overall is None else overall
-            counts = counts.withColumn("_residual", residual - overall)
+            rows = materialize(rows.select(*features, target)).rows
+            (overall,) = rows.agg(F.ifnull(centre(residual), F.lit(default))).first()
+            rows = rows.withColumn("_residual", residual - overall)
             for number, term in enumerate(terms):
+                trust = F.count("*") / (F.count("*") + term.prior_rows)
                 effects = self._effects(number)
-                effects.overwrite(_fit_term(counts, term, centre))
-                counts = join_on(counts, effects.read(), term.columns)
-                counts = counts.withColumn("_residual", residual - F.col("effect")).drop("effect")
-        index = {"overall": overall, "terms": [term.columns for term in terms]}
+                effect = (centre(residual) * trust).alias("effect")
+                effects.overwrite(rows.groupBy(*term.columns).agg(effect))
+                rows = join_on(rows, effects.read(), term.columns)
+                rows = rows.withColumn("_residual", residual - F.col("effect")).drop("effect")
+        index = {
+            "overall": overall,
+            "terms": [term.columns for term in terms],
+            "multiplicative": multiplicative,
+        }
         files.write_json(self.spark, self._index_path, index)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
@@ -90,7 +95,7 @@ class EffectsModel:
         for number, columns in enumerate(index["terms"]):
             rows = join_on(rows, self._effects(number).read(), columns, "left")
             rows = rows.withColumn(name, F.col(name) + F.zeroifnull("effect")).drop("effect")
-        return rows
+        return rows.withColumn(name, F.exp(name)) if index["multiplicative"] else rows
 
     @property
     def _index_path(self) -> str:
@@ -98,17 +103,3 @@ class EffectsModel:
 
     def _effects(self, number: int) -> Table:
         return Table(self.spark, files.child(self.path, f"effects-{number}"))
-
-
-def _count_targets(rows: DataFrame, features: Sequence[str], target: Column) -> DataFrame:
-    rounded = F.rint(target * 10**_PLACES) / 10**_PLACES
-    counts = rows.groupBy(*features, rounded.alias("_residual")).agg(F.count("*").alias("_rows"))
-    like_rows = F.sum("_rows").over(Window.partitionBy(*features))
-    share = F.least(_BALANCED_ROWS / like_rows, F.lit(1.0))
-    return counts.withColumn("_balanced", F.ceil(F.col("_rows") * share * _WEIGHT_PER_ROW))
-
-
-def _fit_term(counts: DataFrame, term: Term, centre: Centre) -> DataFrame:
-    estimate = centre(F.col("_residual"), F.col("_balanced" if term.balanced else "_rows"))
-    trust = F.sum("_rows") / (F.sum("_rows") + term.prior_rows)
-    return counts.groupBy(*term.columns).agg((estimate * trust).alias("effect"))

@@ -11,11 +11,19 @@ from tarnflow.operators.joins import join_on
 
 @dataclass(frozen=True)
 class Evaluation:
-    """Mean losses on the test rows; `None` if there are no such rows."""
+    """Mean losses on the test rows, and the standard error of their difference, or `None`."""
 
     test_rows: int
     model_error: float | None
     baseline_error: float | None
+    standard_error: float | None
+
+    @property
+    def beats_baseline(self) -> bool:
+        """Whether the model is better by more than two standard errors."""
+        if self.standard_error is None:
+            return False
+        return self.model_error + 2 * self.standard_error < self.baseline_error
 
 
 def evaluate(
@@ -40,4 +48,6 @@ def evaluate(
         loss(predicted - actual).alias("model"),
         loss(F.ifnull("_baseline", fallback) - actual).alias("baseline"),
     )
-    return Evaluation(*compared.agg(F.count("*"), F.avg("model"), F.avg("baseline")).first())
+    spread = F.try_divide(F.stddev(F.col("model") - F.col("baseline")), F.sqrt(F.count("*")))
+    figures = compared.agg(F.count("*"), F.avg("model"), F.avg("baseline"), spread)
+    return Evaluation(*figures.first())

@@ -1,11 +1,10 @@
 """Predict salary from age and city, so that a missing salary need not count as `High`.
 
-The model works on the logarithm: a city scales the curve of pay over age. It learns medians to
-within a percent, which salaries given per month or in cents do not pull away.
+Two models compete. In one, a city scales the curve of pay over age; it learns medians, which
+salaries given per month or in cents do not pull away. The other is the mean of each city and age
+band, which suits fixed pay grades. A held-out part of the train rows decides between them.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,26 +16,41 @@ from tarnflow.operators.enrich import with_age_band
 from tarnflow.operators.statistics import CITY_AND_AGE
 
 # The last term lets a city depart from the common curve wherever it has the rows to show it.
-_TERMS = (
-    Term(("age_step",), prior_rows=3, balanced=True),
-    Term(("city",), prior_rows=10, balanced=True),
+_CURVE = (
+    Term(("age_step",), prior_rows=3),
+    Term(("city",), prior_rows=10),
     Term(("city", "age_step"), prior_rows=50),
 )
+_GROUPS = (Term(CITY_AND_AGE, prior_rows=0),)
+
+_HELD_OUT_ONE_IN = 4
+_PREDICTED_PLACES = 6
 
 
 def train_salary_model(customers: DataFrame, path: str) -> None:
     """Learn from the train split of the customers with a plausible salary, and save the model."""
-    train, _ = train_and_test(_with_features(customers))
+    train, _ = train_and_test(_with_features(customers.select("id", "age", "city", "salary")))
     middle = sum(SALARY_BANDS.limits) / len(SALARY_BANDS.limits)
     model = EffectsModel(customers.sparkSession, path)
-    model.fit(train, F.ln("salary"), _TERMS, median, default=math.log(middle))
+    salary = F.col("salary")
+
+    def fit_curve(rows: DataFrame) -> None:
+        # A row that was sent many times tells no more about other customers than it does once.
+        model.fit(rows.distinct(), salary, _CURVE, median, middle, multiplicative=True)
+
+    held_out = F.xxhash64("id") % _HELD_OUT_ONE_IN == 0
+    fit_curve(train.where(~held_out))
+    if _compare(train.where(~held_out), train.where(held_out), path).beats_baseline:
+        fit_curve(train)
+    else:
+        model.fit(train, salary, _GROUPS, F.mean, middle)
 
 
 def fill_salaries(customers: DataFrame, path: str) -> DataFrame:
     """Add `data_split`, the saved model's `predicted_salary`, and `filled_salary`."""
     model = EffectsModel(customers.sparkSession, path)
-    predicted = F.exp("_log_salary")
-    return model.predict(_with_features(customers), "_log_salary").select(
+    predicted = F.round("_salary", _PREDICTED_PLACES)
+    return model.predict(_with_features(customers), "_salary").select(
         *customers.columns,
         "data_split",
         predicted.alias("predicted_salary"),
@@ -46,7 +60,10 @@ def fill_salaries(customers: DataFrame, path: str) -> DataFrame:
 
 def evaluate_salary_model(customers: DataFrame, path: str) -> Evaluation:
     """The saved model's mean absolute test error, against the mean of the city and age band."""
-    train, test = train_and_test(_with_features(customers))
+    return _compare(*train_and_test(_with_features(customers)), path)
+
+
+def _compare(train: DataFrame, test: DataFrame, path: str) -> Evaluation:
     actual = F.col("salary")
     predicted = F.col("predicted_salary")
     filled = fill_salaries(test.drop("data_split"), path)

@@ -121,8 +121,20 @@ def test_the_salary_model_sees_only_train_rows_and_scores_strangers(spark, tmp_p
         salary.fill_salaries(strangers, str(tmp_path))
     salary.train_salary_model(frame(spark, CUSTOMERS, rows), str(tmp_path))
     filled = salary.fill_salaries(strangers, str(tmp_path)).collect()
-    on_the_models_grid = math.exp(round(math.log(50_000), 2))
-    assert [row.filled_salary for row in filled] == pytest.approx([on_the_models_grid] * 2)
+    assert [row.filled_salary for row in filled] == [50_000] * 2
+
+
+@pytest.mark.parametrize("pay", ["grade + pmod(xxhash64(id), 1001) - 500", "grade", "48500"])
+def test_the_salary_model_keeps_up_with_fixed_pay_grades(spark, tmp_path, pay):
+    customers = (
+        spark.range(6000)
+        .selectExpr("id", "pmod(hash(id), 50) + 18 AS age", "pmod(hash(id, 1), 6) AS step")
+        .selectExpr("*", "30000 + 20000 * (int(age >= 30) + int(age >= 50)) + 5000 * step AS grade")
+        .selectExpr("id", "age", "string(step) AS city", f"bigint({pay}) AS salary")
+    )
+    salary.train_salary_model(customers, str(tmp_path))
+    errors = salary.evaluate_salary_model(customers, str(tmp_path))
+    assert errors.model_error <= 1.02 * errors.baseline_error
 
 
 def first_export(spark, folder):
