@@ -1,40 +1,29 @@
 """Salary statistics that outliers cannot distort, by repeated sigma clipping.
 
-Spark first counts the rows per group and distinct salary. A group with few enough distinct salaries
-then makes all its passes in one task. For any other, each pass is one distributed aggregate. Both
-ways work in whole numbers, because a salary exactly on the limit must stay.
+Spark counts the rows per group and distinct salary once. Each pass is then one aggregate over the
+counts of the groups that are still losing salaries. It works in whole numbers, because a salary
+exactly on the limit must stay.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tarnflow.operators.distribution import salary_counts
 from tarnflow.operators.joins import join_lookup, join_on
 from tarnflow.storage.scratch import materialize, working_folder
 
-# From the number, the sum and the sum of squares of salaries to the range that a pass keeps.
-RangeRule = Callable[[int, int, int], tuple[int, int]]
-
-_FIGURES = (
-    "kept_count bigint, dropped_count bigint, avg_salary double, min_salary bigint,"
-    " max_salary bigint, rounds int"
-)
+_NEXT_RANGE = pa.struct({"mean": pa.float64(), "low": pa.int64(), "high": pa.int64()})
 
 
 def clip_salaries(
-    customers: DataFrame,
-    keys: Sequence[str],
-    deviations: float = 3,
-    max_rounds: int = 10,
-    salaries_per_task: int = 1_000_000,
+    customers: DataFrame, keys: Sequence[str], deviations: float = 3, max_rounds: int = 10
 ) -> DataFrame:
     """Per group, statistics of the salaries that remain after outliers have been dropped.
 
@@ -43,16 +32,28 @@ def clip_salaries(
     """
     if deviations < 1:
         raise ValueError("below one deviation, a pass could drop every salary")
-    rule = _range_rule(deviations)
+    low, high = F.col("next.low"), F.col("next.high")
+    drops_some = (low > F.col("min_salary")) | (high < F.col("max_salary"))
     with working_folder(customers.sparkSession, "clipping") as folder:
-        counts = materialize(salary_counts(customers, keys), folder).rows
-        wide = counts.groupBy(*keys).count().where(F.col("count") > salaries_per_task).select(*keys)
-        wide = materialize(wide, folder)
-        clipped = _clip_in_tasks(join_lookup(counts, wide, keys, "anti"), keys, rule, max_rounds)
-        if wide.row_count:
-            spread_out = join_lookup(counts, wide, keys, "semi")
-            clipped = clipped.union(_clip_across_tasks(spread_out, keys, rule, max_rounds))
-        return materialize(clipped).rows
+        remaining = counts = materialize(salary_counts(customers, keys), folder).rows
+        states = []
+        for rounds in range(max_rounds + 1):
+            state = materialize(_measure(remaining, keys, deviations), folder)
+            states.append(state.rows.withColumn("rounds", F.lit(rounds)))
+            if not state.row_count:
+                break
+            ranged = join_lookup(counts, state, keys, "inner", rows_per_key="salaries")
+            remaining = ranged.where(drops_some & F.col("salary").between(low, high))
+
+        figures = reduce(DataFrame.union, states).groupBy(*keys).agg(
+            F.min("kept").alias("kept_count"),
+            (F.max("kept") - F.min("kept")).alias("dropped_count"),
+            F.max_by("next.mean", "rounds").alias("avg_salary"),
+            F.max("min_salary").alias("min_salary"),
+            F.min("max_salary").alias("max_salary"),
+            F.max("rounds").alias("rounds"),
+        )
+        return materialize(figures).rows
 
 
 def clipped_rows(customers: DataFrame, clipped: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,80 +63,39 @@ def clipped_rows(customers: DataFrame, clipped: DataFrame, keys: Sequence[str])
     return join_on(customers, ranges, keys).where(~kept)
 
 
-def _range_rule(deviations: float) -> RangeRule:
-    squared = Fraction(str(deviations)) ** 2
-
-    def kept_range(count: int, total: int, squares: int) -> tuple[int, int]:
-        reach = math.isqrt(math.floor(squared * (count * squares - total * total)))
-        return -((reach - total) // count), (total + reach) // count
-
-    return kept_range
-
-
-def _clip_in_tasks(
-    counts: DataFrame, keys: Sequence[str], rule: RangeRule, max_rounds: int
-) -> DataFrame:
-    schema = _with_keys(counts, keys, _FIGURES)
-    arrow_schema = to_arrow_schema(schema)
-
-    def moments(salaries: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        pay = salaries.astype(object) * weights
-        return np.array([int(weights.sum()), pay.sum(), (pay * salaries).sum()], object)
-
-    def clip(key: tuple, group: pa.Table) -> pa.Table:
-        salaries = group["salary"].to_numpy()
-        weights = group["count"].to_numpy()
-        size = int(weights.sum())
-        sums = moments(salaries, weights)
-        for passes in range(max_rounds + 1):
-            low, high = rule(*sums)
-            stays = (low <= salaries) & (salaries <= high)
-            if passes == max_rounds or stays.all():
-                break
-            sums -= moments(salaries[~stays], weights[~stays])
-            salaries, weights = salaries[stays], weights[stays]
-        kept, total, _ = sums
-        row = (*key, kept, size - kept, total / kept, salaries.min(), salaries.max(), passes)
-        return pa.table([[value] for value in row], schema=arrow_schema)
-
-    return counts.groupBy(*keys).applyInArrow(clip, schema)
-
-
-def _clip_across_tasks(
-    counts: DataFrame, keys: Sequence[str], rule: RangeRule, max_rounds: int
-) -> DataFrame:
-    """Only one row per group is collected, and each such group is too large for a task."""
-    spark = counts.sparkSession
-    remaining = counts
-    sizes = {}
-    finished = []
-    for passes in range(max_rounds + 1):
-        narrowed = []
-        for *key, kept, least, greatest, sums in _split_moments(remaining, keys).collect():
-            upper, lower, upper_squared, mixed, lower_squared = map(int, sums)
-            total = (upper << 32) + lower
-            low, high = rule(kept, total, (upper_squared << 64) + (mixed << 33) + lower_squared)
-            size = sizes.setdefault(tuple(key), kept)
-            if passes == max_rounds or low <= least <= greatest <= high:
-                finished.append((*key, kept, size - kept, total / kept, least, greatest, passes))
-            else:
-                narrowed.append((*key, max(low, least), min(high, greatest)))
-        if not narrowed:
-            break
-        ranges = spark.createDataFrame(narrowed, _with_keys(counts, keys, "low long, high long"))
-        remaining = join_lookup(counts, ranges, keys, "inner").where("salary BETWEEN low AND high")
-    return spark.createDataFrame(finished, _with_keys(counts, keys, _FIGURES))
-
-
-def _split_moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sums over the 32-bit halves of salaries, as whole squares would overflow a decimal."""
-    upper = F.shiftright(F.col("salary").cast("bigint"), 32).cast("decimal(10,0)")
-    lower = F.col("salary").bitwiseAND(2**32 - 1).cast("decimal(10,0)")
+def _measure(counts: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
+    """Each group's size and extremes, and the range of salaries that the `next` pass keeps."""
+    salary = F.col("salary").cast("bigint")
+    # The sums are over 32-bit halves, as whole squares would overflow a decimal.
+    upper = F.shiftright(salary, 32).cast("decimal(10,0)")
+    lower = salary.bitwiseAND(2**32 - 1).cast("decimal(10,0)")
     weight = F.col("count").cast("decimal(16,0)")
     terms = (upper, lower, upper * upper, upper * lower, lower * lower)
-    sums = F.array(*(F.sum(term * weight) for term in terms))
-    return counts.groupBy(*keys).agg(F.sum("count"), F.min("salary"), F.max("salary"), sums)
+    moments = counts.groupBy(*keys).agg(
+        F.count("*").alias("salaries"),
+        F.sum("count").alias("kept"),
+        F.min(salary).alias("min_salary"),
+        F.max(salary).alias("max_salary"),
+        F.array(*(F.sum(term * weight) for term in terms)).alias("sums"),
+    )
+    group = F.struct("kept", "min_salary", "max_salary", "sums")
+    return moments.withColumn("next", _next_range(group, deviations)).drop("sums")
+
+
+def _next_range(group: Column, deviations: float) -> Column:
+    """One exact square root per group, of a number that is too large for Spark's decimals."""
+    squared = Fraction(str(deviations)) ** 2
+
+    def of_group(kept: int, min_salary: int, max_salary: int, sums: list) -> tuple:
+        upper, lower, upper_squared, mixed, lower_squared = map(int, sums)
+        total = (upper << 32) + lower
+        squares = (upper_squared << 64) + (mixed << 33) + lower_squared
+        reach = math.isqrt(math.floor(squared * (kept * squares - total * total)))
+        low, high = -((reach - total) // kept), (total + reach) // kept
+        return total / kept, max(low, min_salary), min(high, max_salary)
 
+    @F.arrow_udf(from_arrow_type(_NEXT_RANGE))
+    def of_groups(groups: pa.Array) -> pa.Array:
+        return pa.array([of_group(**figures) for figures in groups.to_pylist()], _NEXT_RANGE)
 
-def _with_keys(rows: DataFrame, keys: Sequence[str], columns: str) -> StructType:
-    return StructType([*rows.select(*keys).schema, *StructType.fromDDL(columns)])
+    return of_groups(group)

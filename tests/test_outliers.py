@@ -12,7 +12,6 @@ from tarnflow.sources.feeds import EXTRACT
 from tests.support import assert_close, bag, frame
 
 SCHEMA = "city string, salary bigint"
-IN_TASKS_AND_ACROSS = pytest.mark.parametrize("per_task", [1_000_000, 1])
 
 
 def brute_force(rows, deviations=3, max_rounds=10):
@@ -39,24 +38,22 @@ def test_the_plan_matches_brute_force(spark, feeds_dir):
     assert_close(salaries.clipped_city_statistics(spark, feeds_dir), brute_force(rows.collect()))
 
 
-@IN_TASKS_AND_ACROSS
-def test_a_salary_exactly_on_the_limit_stays_at_any_magnitude(spark, per_task):
+def test_a_salary_exactly_on_the_limit_stays_at_any_magnitude(spark):
     # One value beside nine equal ones lies exactly three deviations from their mean.
     pairs = [(1, 2), (48_500, 4_047_360_601), (2**63 - 1, -(2**63)), (2**62, 2**62 + 1)]
     rows = [(f"{usual}", salary) for usual, odd in pairs for salary in [usual] * 9 + [odd]]
     rows += [(f"{usual}+", salary) for usual, odd in pairs for salary in [usual] * 10 + [odd]]
-    clipped = clip_salaries(frame(spark, SCHEMA, rows), ["city"], salaries_per_task=per_task)
+    clipped = clip_salaries(frame(spark, SCHEMA, rows), ["city"])
     assert all(row.dropped_count == row.city.endswith("+") for row in clipped.collect())
     assert_close(clipped, brute_force(rows))
 
 
-@IN_TASKS_AND_ACROSS
 @pytest.mark.parametrize("deviations, max_rounds", [(3, 0), (3, 2), (3, 10), (1.5, 4)])
-def test_limits_are_respected_and_dropped_rows_listed(spark, deviations, max_rounds, per_task):
+def test_limits_are_respected_and_dropped_rows_listed(spark, deviations, max_rounds):
     pay = [*range(3000), *range(0, 3000, 7), *(10**power for power in range(4, 19)), -(10**9), None]
     rows = [(None, salary) for salary in pay] + [("", 5)]
     customers = frame(spark, SCHEMA, rows)
-    clipped = clip_salaries(customers, ["city"], deviations, max_rounds, per_task)
+    clipped = clip_salaries(customers, ["city"], deviations, max_rounds)
     expected = list(brute_force(rows, deviations, max_rounds))
     assert_close(clipped, expected)
     least, greatest = expected[0][4:6]
