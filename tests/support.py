@@ -2,8 +2,9 @@
 
 import math
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 def data_dir(name: str) -> str:
     """One of the folders of feeds below `TEST_DATA_DIR`."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -87,6 +90,30 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action runs."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def counting_passes(rows: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a function that tells how many times they have been computed."""
+    total, seen = rows.count(), rows.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(tally, rows.schema), lambda: seen.value / total
+
+
 def failing(rows: DataFrame, fatal: str = "true") -> DataFrame:
     """The same rows, but a task dies with "made-up failure" on a row that meets `fatal`."""
     return rows.where(f"if({fatal}, raise_error('made-up failure'), true)")
