@@ -8,8 +8,10 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tarnflow.errors import NoData
+from tarnflow.jobs.branches import BranchRefresh
 from tarnflow.jobs.counts import run_count_job
 from tarnflow.jobs.customer_book import BookStatistics, CustomerBook
 from tarnflow.jobs.customers import CustomerTables, run_customer_job
@@ -17,14 +19,16 @@ from tarnflow.jobs.history import backfill_statistics, refresh_months
 from tarnflow.jobs.output_check import require_output
 from tarnflow.jobs.refresh import Lake, refresh_with_export, refresh_with_samples, with_retries
 from tarnflow.jobs.upkeep import TARGET_FILE_BYTES, compact, erase_customers
+from tarnflow.layout import UPLOAD_LEDGER
 from tarnflow.operators.changes import deleted_ids
+from tarnflow.operators.lines import CUSTOMER_HEADER
 from tarnflow.plans.catalog import all_plans
 from tarnflow.session import DELTA_SETTINGS, build_session
 from tarnflow.sources import feeds
-from tarnflow.sources.csv_files import read_lines
+from tarnflow.sources.csv_files import read_records
 from tarnflow.sources.samples import SAMPLE_SIZE
 from tarnflow.storage import files
-from tarnflow.storage.atomic import AtomicTable
+from tarnflow.storage.atomic import table_at
 from tarnflow.storage.object_store import ObjectStore
 from tarnflow.storage.partitioned import PartitionedTable
 from tarnflow.storage.scratch import temporary_results
@@ -76,9 +80,19 @@ def _customer_etl(spark: SparkSession, arguments: Arguments) -> None:
         arguments.run_time,
         arguments.run_id,
         infer_types=arguments.infer_types,
+        multiline=arguments.multiline,
+        schema=StructType.fromDDL(arguments.schema) if arguments.schema else None,
     )
 
 
+def _branch_refresh(spark: SparkSession, arguments: Arguments) -> None:
+    """Take the branches' new uploads into a lake, in place of the files that they replace."""
+    tables = _lake(spark, arguments).tables
+    tables.require_apart_from(arguments.input_path)
+    ledger = Table(spark, files.child(arguments.lake_root, UPLOAD_LEDGER))
+    BranchRefresh(tables, ledger).run(_input(spark, arguments, ledger.path), arguments.run_time)
+
+
 def _daily_refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Land generated customers in a lake, publish them and check the output."""
     refresh_with_samples(_lake(spark, arguments), arguments.customers, arguments.run_time)
@@ -109,7 +123,8 @@ def _refresh_months(spark: SparkSession, arguments: Arguments) -> None:
 
 def _load_book(spark: SparkSession, arguments: Arguments) -> None:
     """Start a book of current customers from a full export."""
-    CustomerBook(spark, arguments.output_path).load(_input(spark, arguments, arguments.output_path))
+    book = CustomerBook(spark, arguments.output_path, arguments.buckets)
+    book.load(_input(spark, arguments, book.path))
 
 
 def _merge_changes(spark: SparkSession, arguments: Arguments) -> None:
@@ -123,8 +138,7 @@ def _merge_changes(spark: SparkSession, arguments: Arguments) -> None:
 
 def _check_output(spark: SparkSession, arguments: Arguments) -> None:
     """Fail unless a table holds rows."""
-    kind = AtomicTable if arguments.atomic else Table
-    require_output(kind(spark, arguments.table_path, format=arguments.format))
+    require_output(table_at(spark, arguments.table_path, arguments.format))
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
@@ -144,7 +158,10 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     stream, feed = _STREAMS[arguments.name]
     reader = arrivals(spark, arguments.batch_bytes)
     inbox = arguments.input_path
-    rows = reader.schema(feed.schema).parquet(inbox) if feed else read_lines(reader, inbox)
+    if feed:
+        rows = reader.schema(feed.schema).parquet(inbox)
+    else:
+        rows = read_records(reader, inbox, CUSTOMER_HEADER)
     run = StreamRun(arguments.checkpoint, arguments.interval)
     stream(spark, arguments.output_path).start(rows, run).awaitTermination()
 
@@ -205,7 +222,7 @@ def _parser() -> argparse.ArgumentParser:
     formatted = option_group()
     formatted.add_argument("--format", default="parquet", help="table format, such as orc or delta")
     publishing = option_group(formatted)
-    publishing.add_argument("--atomic", action="store_true", help="overwrite all or nothing")
+    publishing.add_argument("--atomic", action="store_true", help="publish without renaming files")
     publishing.add_argument(
         "--run-time", type=datetime.fromisoformat, help="by default now, in UTC"
     )
@@ -229,6 +246,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--statistics-path", help="by default city_statistics beside the output")
     command.add_argument("--run-id", help="lets a retry of this run skip a finished detail write")
     command.add_argument("--infer-types", action="store_true", help="take types from the values")
+    command.add_argument("--schema", help="types to store, such as 'age int, joined_on date'")
+    command.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
+    command = add("branch-refresh", _branch_refresh, lake)
+    command.add_argument("--input-path", required=True)
     command = add("daily-refresh", _daily_refresh, lake)
     command.add_argument("--customers", type=int, default=SAMPLE_SIZE, help="how many to generate")
     command = add("extract-refresh", _extract_refresh, lake)
@@ -239,11 +260,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--first-day", type=date.fromisoformat)
     command.add_argument("--last-day", type=date.fromisoformat)
     add("refresh-months", _refresh_months, paths)
-    add("load-book", _load_book, paths)
+    command = add("load-book", _load_book, paths)
+    command.add_argument("--buckets", type=int, help="by default the number of shuffle partitions")
     command = add("merge-changes", _merge_changes, paths)
     command.add_argument("--statistics-path", help="also keep the city statistics current there")
-    command = add("check-output", _check_output, table)
-    command.add_argument("--atomic", action="store_true", help="it was written with --atomic")
+    add("check-output", _check_output, table)
     command = add("compact", _compact, partitioned)
     command.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     command = add("erase", _erase, partitioned)

@@ -13,6 +13,10 @@ class LakeUnreachable(LakeError):
     """The storage behind a path does not answer, or no shared folder is configured."""
 
 
+class LayoutMismatch(LakeError):
+    """A path holds an atomic table where a plain one is wanted, or the other way round."""
+
+
 class NoData(LakeError):
     """A table that should hold rows is missing or empty."""
 
@@ -27,3 +31,7 @@ class SchemaMismatch(LakeError):
 
 class StreamMismatch(LakeError):
     """A table is fed by a stream other than the one whose progress it has recorded."""
+
+
+class UpkeepIncomplete(LakeError):
+    """A compaction or an erasure could not reach its goal."""

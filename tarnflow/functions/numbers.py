@@ -4,7 +4,7 @@ import sys
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 
 _WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -37,6 +37,33 @@ def measure(rows: DataFrame, name: str) -> Column:
     return decimal_number(F.col(name)) if is_text else F.col(name)
 
 
+def without_loss(value: Column, source: DataType, target: DataType, name: str) -> Column:
+    """A column called `name` in another type. A value that the type cannot hold fails the job.
+
+    Text that is no number at all gives null, as it does everywhere in this module.
+    """
+
+    def exactly(original: Column, original_type: DataType | str | None) -> Column:
+        converted = original.try_cast(target)
+        intact = converted.isNotNull()
+        if original_type:
+            intact = converted.try_cast(original_type) == original
+        fault = F.lit(f"column '{name}' is of type {target.simpleString()} and cannot hold ")
+        refusal = F.raise_error(F.concat(fault, original.cast("string")))
+        return F.when(original.isNull() | intact, converted).otherwise(refusal)
+
+    if source == target:
+        return value
+    if not isinstance(source, StringType):
+        return exactly(value, source)
+    if not isinstance(target, NumericType):
+        return exactly(value, None)
+    from_decimal = exactly(decimal_number(value), "double")
+    if isinstance(target, IntegralType):
+        return F.ifnull(exactly(whole_number(value), "bigint"), from_decimal)
+    return from_decimal
+
+
 def exact_sum(value: Column) -> Column:
     """The sum of up to 2^42 64-bit integers, as an exact decimal.
 

@@ -23,9 +23,3 @@ def hour_start(time: Column | str) -> Column:
     `date_trunc` would pass through the session's zone and move hours that the zone skips.
     """
     return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time))
-
-
-def minute_number(time: Column | str) -> Column:
-    """Whole minutes from 1970 to a zoneless timestamp."""
-    days = F.unix_date(F.to_date(time)).cast("bigint")
-    return (days * 24 + F.hour(time)) * 60 + F.minute(time)

@@ -13,24 +13,26 @@ from tarnflow.operators.changes import (
     overruled_versions,
 )
 from tarnflow.operators.enrich import with_bands
-from tarnflow.operators.joins import join_on
-from tarnflow.operators.statistics import (
-    finish_partials,
-    move_partials,
-    partial_statistics,
-    renew_stale_partials,
-)
-from tarnflow.storage.atomic import AtomicTable
-from tarnflow.storage.layered import LayeredTable
+from tarnflow.operators.statistics import CITY_AND_AGE, statistics_of_counts, sum_counts
+from tarnflow.storage import files
+from tarnflow.storage.bucketed import BucketedTable
 from tarnflow.storage.scratch import materialize, temporary_results
+from tarnflow.storage.table import Table
+
+_COUNTED = (*CITY_AND_AGE, "salary")
 
 
 @dataclass(frozen=True)
 class CustomerBook:
-    """The stored, banded customers. Batches may be applied in any order and more than once."""
+    """The stored, banded customers. Batches may be applied in any order and more than once.
+
+    The book is a plain Parquet folder with `buckets` partitions; see `BucketedTable`. Of a deleted
+    customer it keeps only the change that deleted them, marked `deleted`.
+    """
 
     spark: SparkSession
     path: str
+    buckets: int | None = None
 
     def edition(self) -> dict:
         """A mark that is new after every write, and empty before the first."""
@@ -41,36 +43,43 @@ class CustomerBook:
         self._table.overwrite(with_bands(as_versioned(customers)), _new_edition())
 
     def apply(self, changes: DataFrame) -> None:
-        """Merge a batch of changes, all or nothing."""
-        self.apply_latest(with_bands(latest_changes(changes)))
+        """Merge a batch of changes."""
+        with temporary_results(self.spark):
+            self.apply_latest(_stored_updates(changes), _new_edition())
 
-    def apply_latest(self, updates: DataFrame) -> None:
-        """Merge a batch that has already been reduced to its banded `latest_changes`."""
-        self._table.merge(updates, _new_edition())
+    def apply_latest(self, updates: DataFrame, edition: dict) -> None:
+        """Merge a batch that has already been reduced to its banded `latest_changes` and stored."""
+        self._table.merge(updates, merge_versions, edition)
 
     def read(self) -> DataFrame:
         """The customers that exist, with the `change_id` and `changed_at` of their last change."""
         return _existing(self._table.read())
 
-    def versions_of(self, ids: DataFrame) -> DataFrame:
-        """The stored rows with the given values of `id`, those marked `deleted` included."""
-        return self._table.read(lambda rows: join_on(rows, ids, ["id"], "semi"))
+    def versions_near(self, ids: DataFrame) -> DataFrame:
+        """The stored rows, those marked `deleted` included, in the buckets of the given ids."""
+        return self._table.read_buckets_of(ids)
 
     @property
-    def _table(self) -> LayeredTable:
-        return LayeredTable(self.spark, self.path, merge_versions)
+    def _table(self) -> BucketedTable:
+        return BucketedTable(self.spark, self.path, self.buckets)
 
 
 @dataclass(frozen=True)
 class BookStatistics:
-    """The city statistics of a book, stored at `path` and moved along by each batch."""
+    """The city statistics of a book, stored at `path` and moved along by each batch.
+
+    The state beside them is the number of customers for each city, age band and salary. A batch
+    adds to and takes from those numbers, and even a lost minimum follows from them.
+    """
 
     book: CustomerBook
     path: str
 
     def rebuild(self) -> None:
         """Compute the statistics from the whole book."""
-        self._table.overwrite(partial_statistics(self.book.read()), progress=self.book.edition())
+        edition = self.book.edition()
+        self._counts.overwrite(self.book.read().groupBy(*_COUNTED).count(), progress=edition)
+        self._publish()
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch into the book, and exchange the rows that it replaces in the statistics.
@@ -78,30 +87,41 @@ class BookStatistics:
         If the two are out of step, because a run stopped between them or the book was changed on
         its own, the statistics are rebuilt first.
         """
-        if self._table.progress() != self.book.edition():
+        if self._counts.progress() != self.book.edition():
             self.rebuild()
         with temporary_results(self.book.spark):
-            updates = materialize(with_bands(latest_changes(changes))).rows
+            updates, edition = _stored_updates(changes), _new_edition()
             figures = updates.drop("name", "age", "salary_category")
-            overruled = overruled_versions(self.book.versions_of(updates.select("id")), figures)
-            moved = move_partials(self._table.read(), _existing(overruled), _existing(updates))
-            moved = materialize(moved).rows
-            self.book.apply_latest(updates)
-            renewed = renew_stale_partials(moved, self.book.read())
-            self._table.overwrite(renewed, progress=self.book.edition())
+            overruled = overruled_versions(self.book.versions_near(updates), figures)
+            moves = _counted(updates, +1).union(_counted(overruled, -1))
+            self._counts.overwrite(sum_counts(self._counts.read(), moves), progress=edition)
+            self.book.apply_latest(updates, edition)
+        self._publish()
 
     def read(self) -> DataFrame:
         """The statistics after the last batch."""
-        return finish_partials(self._table.read())
+        return Table(self.book.spark, self.path).read()
 
     @property
-    def _table(self) -> AtomicTable:
-        return AtomicTable(self.book.spark, self.path)
+    def _counts(self) -> Table:
+        state = files.hidden_sibling(self.book.spark, self.path, "state")
+        return Table(self.book.spark, files.child(state, "salary_counts"))
+
+    def _publish(self) -> None:
+        Table(self.book.spark, self.path).overwrite(statistics_of_counts(self._counts.read()))
 
 
 def _new_edition() -> dict:
     return {"edition": uuid.uuid4().hex}
 
 
+def _stored_updates(changes: DataFrame) -> DataFrame:
+    return materialize(with_bands(latest_changes(changes))).rows
+
+
 def _existing(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("deleted")).drop("deleted")
+
+
+def _counted(versions: DataFrame, sign: int) -> DataFrame:
+    return _existing(versions).select(*_COUNTED, F.lit(sign).cast("bigint").alias("count"))

@@ -6,17 +6,20 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tarnflow.functions.columns import require_columns
+from tarnflow.functions.columns import column, require_columns
+from tarnflow.functions.numbers import without_loss
 from tarnflow.layout import DETAIL_PARTITIONS, STATISTICS_NAME
 from tarnflow.operators.enrich import with_bands, with_stamp
 from tarnflow.operators.inspection import PREVIEW_ROWS
-from tarnflow.operators.lines import parse_customers
-from tarnflow.operators.statistics import reconcile_statistics, salary_statistics
-from tarnflow.sources.csv_files import read_csv, read_lines, split_off_header
+from tarnflow.operators.lines import split_fields, with_numbers
+from tarnflow.operators.running import order_slice, with_running
+from tarnflow.operators.statistics import CITY_AND_AGE, reconcile_statistics, salary_statistics
+from tarnflow.sources.csv_files import first_header, read_csv, read_records
 from tarnflow.storage import files
 from tarnflow.storage.atomic import AtomicTable
 from tarnflow.storage.schemas import Columns
@@ -26,6 +29,8 @@ log = logging.getLogger(__name__)
 
 REQUIRED_COLUMNS = ("age", "city", "salary")
 
+_REPORTED_GROUPS = 20
+
 
 @dataclass(frozen=True)
 class CustomerTables:
@@ -75,22 +80,66 @@ class CustomerTables:
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run read and what it stored."""
+    """What a run read and what it stored. The same input always gives the same report."""
 
+    input_path: str
+    tables: CustomerTables
     input_schema: StructType
     detail_schema: StructType
-    preview: list[Row]
+    preview: pa.Table
+    statistics: pa.Table
     record_count: int
 
+    @classmethod
+    def of(cls, input_path: str, input_schema: StructType, tables: CustomerTables) -> Self:
+        """Report from the stored tables, so that the raw files need no second pass."""
+        detail, statistics = tables.detail.read(), tables.statistics.read()
+        preview = _first_rows(detail, input_schema.names, PREVIEW_ROWS)
+        groups = _first_rows(statistics, CITY_AND_AGE, _REPORTED_GROUPS)
+        (count,) = statistics.agg(F.zeroifnull(F.sum("customer_count"))).first()
+        return cls(input_path, tables, input_schema, detail.schema, preview, groups, count)
+
+    def sections(self) -> DataFrame:
+        """The report as one table: `raw` and `processed` rows, and all `statistics`, numbered."""
+        row_numbers = pa.array(range(1, len(self.preview) + 1), pa.int64())
+        numbered = self.preview.add_column(0, "row_no", row_numbers)
+        processed = self.tables.detail.spark.createDataFrame(numbered)
+        raw = processed.select("row_no", *map(column, self.input_schema.names))
+
+        groups = self.tables.statistics.read().withColumn("no_city", F.isnull("city"))
+        order = ["no_city", *CITY_AND_AGE]
+        ranked = with_running(groups, {"n": F.lit(1)}, F.sum, [], order_slice(groups, order), order)
+        row_no = (F.zeroifnull("n_before") + 1).alias("row_no")
+        statistics = ranked.select(row_no, *self.statistics.column_names)
+
+        def section(name: str, rows: DataFrame) -> DataFrame:
+            return rows.select(F.lit(name).alias("section"), "*")
+
+        return (
+            section("raw", raw)
+            .unionByName(section("processed", processed), allowMissingColumns=True)
+            .unionByName(section("statistics", statistics), allowMissingColumns=True)
+            .withColumn("total_records", F.lit(self.record_count).cast("bigint"))
+        )
+
     def __str__(self) -> str:
-        rows = "\n".join(str(row.asDict()) for row in self.preview)
+        def listed(rows: pa.Table) -> str:
+            return "".join(f"  {row}\n" for row in rows.to_pylist())
+
         return (
-            f"Input columns:\n{self.input_schema.treeString()}"
-            f"Stored columns:\n{self.detail_schema.treeString()}"
-            f"Some stored rows:\n{rows}\n"
-            f"Records: {self.record_count}"
+            f"Input: {self.input_path}\n{self.input_schema.treeString()}"
+            f"{listed(self.preview.select(self._raw_columns))}"
+            f"Records: {self.record_count}\n"
+            f"Detail: {self.tables.detail.path}\n{self.detail_schema.treeString()}"
+            f"{listed(self.preview)}"
+            f"Statistics: {self.tables.statistics.path}\n{listed(self.statistics)}"
         )
 
+    @property
+    def _raw_columns(self) -> list[str]:
+        stored = {name.lower(): name for name in self.detail_schema.names}
+        return [stored[name.lower()] for name in self.input_schema.names]
+
 
 def as_detail(customers: DataFrame) -> DataFrame:
     """Banded customers, with the city as text and an empty one as null, as partitions hold it."""
@@ -121,19 +170,35 @@ def publish_customers(
 
 
 def read_raw_customers(
-    spark: SparkSession, path: str, header: Sequence[str] | None = None, infer_types: bool = False
+    spark: SparkSession,
+    path: str,
+    header: Sequence[str] | None = None,
+    infer_types: bool = False,
+    multiline: bool = False,
+    types: Sequence[StructField] = (),
 ) -> DataFrame:
-    """Customers from CSV files that share one header and hold one record per line.
+    """Customers from CSV files that share one `header`, by default that of one of them.
 
-    By default the types are fixed, as `parse_customers` gives them. That takes one pass, and a
-    dirty cell cannot change the table's schema. `header` defaults to the files' first line.
+    Unless types are inferred they are fixed, as `with_numbers` gives them. That takes one pass, and
+    a dirty cell cannot change the table's schema. Either way a column that `types` names ends up in
+    that type, provided that no value is lost. With `multiline`, quoted fields may hold line breaks;
+    each file is then read by a single task.
     """
-    if infer_types:
-        return read_csv(spark, path)
-    lines = read_lines(spark.read, path)
-    if header is None:
-        header, lines = split_off_header(lines, REQUIRED_COLUMNS)
-    return parse_customers(lines, header)
+    wanted = {field.name.lower(): field.dataType for field in types}
+    if infer_types or multiline:
+        rows = read_csv(spark, path, inferSchema=infer_types, multiLine=multiline)
+    else:
+        header = header or first_header(spark, path)
+        rows = split_fields(read_records(spark.read, path, header), header)
+    if not infer_types:
+        # A detour through decimal numbers would round the largest whole ones.
+        rows = with_numbers(rows, as_text=wanted.keys() - {"id"})
+
+    def fitted(field: StructField) -> Column:
+        target = wanted.get(field.name.lower(), field.dataType)
+        return without_loss(column(field.name), field.dataType, target, field.name)
+
+    return rows.select([fitted(field).alias(field.name) for field in rows.schema])
 
 
 def run_customer_job(
@@ -143,14 +208,24 @@ def run_customer_job(
     run_id: str | None = None,
     header: Sequence[str] | None = None,
     infer_types: bool = False,
+    multiline: bool = False,
+    schema: StructType | None = None,
 ) -> RunReport:
-    """Publish the raw CSV files at `input_path`, and report what was stored."""
+    """Publish the raw CSV files at `input_path`, and report what was stored.
+
+    A column keeps the type that it has in the detail table, or else takes the one that `schema`
+    declares. The run is refused, with both tables untouched, only if a value does not fit.
+    """
     tables.require_apart_from(input_path)
-    customers = read_raw_customers(tables.detail.spark, input_path, header, infer_types)
-    detail = publish_customers(customers, tables, run_time, run_id)
-    (record_count,) = tables.statistics.read().agg(F.sum("customer_count")).first()
-    report = RunReport(
-        customers.schema, detail.schema, detail.take(PREVIEW_ROWS), record_count or 0
-    )
-    log.info("Published %s\n%s", tables.detail.path, report)
+    types = [*(schema or ()), *(tables.detail.schema() or ())]
+    spark = tables.detail.spark
+    customers = read_raw_customers(spark, input_path, header, infer_types, multiline, types)
+    publish_customers(customers, tables, run_time, run_id)
+    report = RunReport.of(input_path, customers.schema, tables)
+    log.info("Published the customers\n%s", report)
     return report
+
+
+def _first_rows(rows: DataFrame, order_by: Sequence[str], count: int) -> pa.Table:
+    order = [column(name).asc_nulls_last() for name in order_by]
+    return rows.orderBy(order).limit(count).toArrow()

@@ -10,7 +10,7 @@ from tarnflow.operators.quality import check_rules
 from tarnflow.operators.snapshots import exports_of
 from tarnflow.operators.uploads import current_uploads, records_by_header
 from tarnflow.storage import files
-from tarnflow.storage.scratch import materialize, temporary_results
+from tarnflow.storage.scratch import temporary_results
 from tarnflow.storage.table import Table
 
 UPLOAD_COLUMNS = (*CUSTOMER_HEADER, "tier")
@@ -26,8 +26,7 @@ def quarantine_lines(lines: DataFrame, accepted: Table, quarantine: Table) -> No
     origin = ("line_id", "object_name")
     status = F.col("status")
     with temporary_results(spark):
-        raw_text = F.when(status != ACCEPTED, F.col("line"))
-        judged = materialize(judge_customers(lines).withColumn("line", raw_text)).rows
+        judged = judge_customers(lines)
         accepted.overwrite(judged.where(status == ACCEPTED).select(*origin, *CUSTOMER_HEADER))
         rejected = judged.where(status != ACCEPTED)
         quarantine.overwrite(rejected.select(*origin, "line", status.alias("reason")))

@@ -20,7 +20,7 @@ from tarnflow.jobs.customers import (
 from tarnflow.jobs.output_check import OutputSize, require_output
 from tarnflow.layout import DETAIL_PREFIX, LANDED_CUSTOMERS, STATISTICS_PREFIX
 from tarnflow.operators.lines import CUSTOMER_HEADER
-from tarnflow.sources.csv_files import read_csv, read_exported_csv, write_csv, write_lines
+from tarnflow.sources.csv_files import read_exported_csv, write_csv, write_lines
 from tarnflow.sources.samples import SAMPLE_SIZE, sample_customers
 from tarnflow.storage import files
 
@@ -57,10 +57,11 @@ def refresh_with_samples(
     files.require_reachable(lake.spark, lake.root)
     samples = sample_customers(lake.spark, count)
     write_csv(samples, lake.landing_path)
-    landed = read_csv(lake.spark, lake.landing_path)
     # Inferred types depend on the sample's size, and the stored types must not change with it.
-    steady = landed.withColumns({name: landed[name].cast(kind) for name, kind in samples.dtypes})
-    return publish_and_check(steady, lake.tables, run_time)
+    run_customer_job(
+        lake.landing_path, lake.tables, run_time, infer_types=True, schema=samples.schema
+    )
+    return check_tables(lake.tables)
 
 
 def refresh_with_export(
@@ -87,8 +88,13 @@ def publish_and_check(
     run_time: datetime | None = None,
     run_id: str | None = None,
 ) -> OutputSize:
-    """Publish, raise `NoData` if either table is empty, and give the detail table's size."""
+    """Publish, and then `check_tables`."""
     publish_customers(customers, tables, run_time, run_id)
+    return check_tables(tables)
+
+
+def check_tables(tables: CustomerTables) -> OutputSize:
+    """Raise `NoData` if either table is empty, and give the detail table's size."""
     size = require_output(tables.detail)
     require_output(tables.statistics)
     return size

@@ -1,20 +1,24 @@
 """Look after a partitioned table in place: take stock, compact it, erase customers from it."""
 
-import logging
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarnflow.errors import UpkeepIncomplete
+from tarnflow.functions.columns import column
 from tarnflow.operators.joins import join_lookup, join_on
+from tarnflow.session import session_settings
 from tarnflow.storage import files
 from tarnflow.storage.partitioned import PartitionedTable
 from tarnflow.storage.scratch import Materialized, materialize, temporary_results
-
-log = logging.getLogger(__name__)
+from tarnflow.storage.staging import Staging
 
 TARGET_FILE_BYTES = 64 * 2**20
 
+# So many partitions are rewritten at a time, which bounds the keys that are collected.
+_PARTITIONS_PER_STEP = 5000
 # Compaction moves neighbouring rows in runs of 2^8, so that they compress as well as before.
 _RUN_BITS = 8
 # Where Spark stages a write. If it is killed, the rows there stay on disk but are never read.
@@ -41,44 +45,73 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> N
     A large partition is rewritten by as many tasks as it gets files. Small files can shrink a lot
     when they are merged, so partitions are measured again until none has too many.
     """
-    table.finish_interrupted_rewrite()
+    table.finish_interrupted_write()
+    previous = None
     while True:
         with temporary_results(table.spark):
             plan = materialize(_compaction_plan(table, target_bytes))
             if not plan.row_count:
                 return
-            new_files = dict(plan.rows.select(table.partition_key(), "_files").collect())
-            pack = partial(_pack, table=table, plan=plan, file_count=sum(new_files.values()))
-            table.rewrite_partitions(list(new_files), arrange=pack)
+            steps = set(plan.rows.select(table.partition_key(), "_old_files", "_files").collect())
+            if steps == previous:
+                raise UpkeepIncomplete(f"rewriting does not reduce the files of {table.path}")
+            previous = steps
+            keys, _, new_files = zip(*steps)
+            pack = partial(_pack, table=table, plan=plan, file_count=sum(new_files))
+            with session_settings(table.spark, {"spark.sql.files.maxRecordsPerFile": 0}):
+                table.rewrite_partitions(keys, arrange=pack)
 
 
 def erase_customers(table: PartitionedTable, ids: DataFrame) -> int:
     """Remove all rows with one of the given values of `id`; return how many partitions had any.
 
-    Those partitions are found from the id column alone, and no other is touched. Leftovers of
-    killed writes may hold such rows too. They are not this job's to remove, so it names them.
+    Those partitions, retired ones included, are found from the id column alone, and no other is
+    touched. Leftovers of killed writes may hold such rows too. They are not this job's to remove,
+    so it does its own part and then raises `UpkeepIncomplete`, naming them.
     """
-    table.finish_interrupted_rewrite()
-    rows = table.read()
-    wanted = ids.select(F.col("id").try_cast(rows.schema["id"].dataType)).dropna().distinct()
+    table.finish_interrupted_write()
+    id_type = table.read().schema["id"].dataType
     with temporary_results(table.spark):
-        erased = materialize(wanted)
-        holding = join_lookup(rows, erased, ["id"], "semi").select(*table.partition_by).distinct()
-        keys = [key for (key,) in holding.select(table.partition_key()).collect()]
+        erased = materialize(ids.select(F.col("id").try_cast(id_type)).dropna().distinct())
+        rewritten = sum(_erase_from(part, erased) for part in (table, table.retired))
+        if leftovers := _leftovers(table, erased):
+            raise UpkeepIncomplete(f"erased ids may remain in what failed writes left: {leftovers}")
+    return rewritten
+
+
+def _leftovers(table: PartitionedTable, erased: Materialized) -> list[str]:
+    """What earlier runs left, but for complete staged rows that prove to hold no erased id."""
+    spark, staged = table.spark, Staging(table.spark, table.path).rows_path
+    suspects = [*files.matching(spark, files.child(table.path, _STAGING_FOLDERS)), staged]
+    if files.exists(spark, files.child(staged, "_SUCCESS")):
+        if join_lookup(spark.read.parquet(staged), erased, ["id"], "semi").isEmpty():
+            suspects.remove(staged)
+    return [path for path in suspects if not files.is_empty(spark, path)]
+
+
+def _erase_from(table: PartitionedTable, erased: Materialized) -> int:
+    table.finish_interrupted_write()
+    if table.schema() is None:
+        return 0
+    holding = materialize(table.keys_of(join_lookup(table.read(), erased, ["id"], "semi"))).rows
+    rewritten = 0
+    for keys in batched((row.key for row in holding.toLocalIterator()), _PARTITIONS_PER_STEP):
         table.rewrite_partitions(keys, lambda stored: join_lookup(stored, erased, ["id"], "anti"))
-    for leftover in files.matching(table.spark, files.child(table.path, _STAGING_FOLDERS)):
-        log.warning("%s was left by a killed write and may still hold erased customers", leftover)
-    return len(keys)
+        rewritten += len(keys)
+    return rewritten
 
 
 def _compaction_plan(table: PartitionedTable, target_bytes: int) -> DataFrame:
-    """Per crowded partition, its number of new `_files` and the number of the first of them."""
+    """For some crowded partitions, their number of new `_files` and that of the first one."""
     full_files = F.col("total_bytes") / target_bytes
     files_through = F.sum("_files").over(Window.orderBy(*table.partition_by))
     return (
         partition_sizes(table)
         .where(F.col("file_count") > 1 + 2 * full_files)
-        .select(*table.partition_by, F.ceil(full_files).alias("_files"))
+        .orderBy(*table.partition_by)
+        .limit(_PARTITIONS_PER_STEP)
+        .withColumns({"_old_files": F.col("file_count"), "_files": F.ceil(full_files)})
+        .drop("file_count", "total_bytes")
         .withColumn("_first_file", files_through - F.col("_files"))
     )
 
@@ -90,4 +123,4 @@ def _pack(
     run = F.xxhash64("_metadata.file_name", F.shiftright("_metadata.row_index", _RUN_BITS))
     planned = join_lookup(rows.withColumn("_run", run), plan, table.partition_by, "inner")
     file_number = (F.col("_first_file") + F.pmod("_run", "_files")).cast("int")
-    return planned.repartitionById(file_count, file_number).drop("_run", "_files", "_first_file")
+    return planned.repartitionById(file_count, file_number).select(*map(column, rows.columns))

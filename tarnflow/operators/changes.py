@@ -10,10 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.bands import SALARY_BANDS
-from tarnflow.functions.times import minute_number
-from tarnflow.operators.joins import join_on
 from tarnflow.operators.latest import latest_rows
-from tarnflow.operators.running import with_running
+from tarnflow.operators.running import order_slice, with_running
 from tarnflow.operators.snapshots import CUSTOMER_VALUES
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -47,15 +45,23 @@ def as_versioned(customers: DataFrame) -> DataFrame:
 
 
 def merge_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Versioned rows after `updates`: each id among those is left with its newest row only.
+    """Versioned rows after `updates`, which has one row per id: each keeps its newest row only.
 
-    Rows that no update names, repeats and null ids included, pass through. They are not shuffled
-    as long as the updates are small enough for Spark to broadcast their ids.
+    Rows that no update names, repeats and null ids included, pass through. `stored` is read once.
+    An update always replaces the rows of an export, however many share its id, so the join drops
+    those. Only rows that came from changes, of which an id has two at most, then meet by id.
     """
-    ids = updates.select("id").distinct()
-    contested = join_on(stored, ids, ["id"], "semi").unionByName(updates)
-    newest = latest_rows(contested, ["id"], CHANGE_ORDER)
-    return join_on(stored, ids, ["id"], "anti").unionByName(newest)
+    exported = F.col("change_id").isNull()
+    updated = updates.select(F.col("id").alias("_updated"))
+    standing = stored.join(updated, (F.col("id") == F.col("_updated")) & exported, "anti")
+    rivals = Window.partitionBy("id", "_task").orderBy(*map(F.desc, CHANGE_ORDER))
+    return (
+        standing.unionByName(updates)
+        .withColumn("_task", F.when(exported, F.spark_partition_id()))
+        .withColumn("_stays", exported | (F.row_number().over(rivals) == 1))
+        .where("_stays")
+        .drop("_task", "_stays")
+    )
 
 
 def overruled_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -64,11 +70,8 @@ def overruled_versions(stored: DataFrame, updates: DataFrame) -> DataFrame:
     Wherever a stored row meets an update, the older of the two is overruled.
     """
     version = F.struct(*CHANGE_ORDER, *updates.drop("id", *CHANGE_ORDER).columns)
-    meetings = join_on(
-        stored.select("id", version.alias("stored")),
-        updates.select("id", version.alias("update")),
-        ["id"],
-    )
+    new = updates.select("id", version.alias("update"))
+    meetings = stored.select("id", version.alias("stored")).join(new, "id")
     return meetings.select("id", F.least("stored", "update").alias("older")).select("id", "older.*")
 
 
@@ -78,16 +81,17 @@ def version_history(changes: DataFrame) -> DataFrame:
     Of changes at one instant the highest `change_id` counts. A delete ends a version, and a
     change that alters nothing starts none.
 
-    No window sees all changes of a customer. Versions are first formed within each minute. Only
-    the first and last of each minute, which may continue into another, then meet the customer's
-    other minutes.
+    No window sees all changes of a customer. Versions are first formed within each slice of time.
+    Only the first and last of each slice, which may continue into another, then meet the
+    customer's other slices.
     """
     state = F.when(~is_delete(), F.struct(*CUSTOMER_VALUES))
     events = changes.select(
         "id", F.col("changed_at").alias("valid_from"), "change_id", state.alias("state")
     )
     deciding = latest_rows(events, ["id", "valid_from"], ["change_id"])
-    versions = _join_minutes(_versions_within_minutes(deciding))
+    sliced = deciding.withColumn("slice", order_slice(events, ["valid_from"]))
+    versions = _join_slices(_versions_within_slices(sliced))
     return versions.where(F.col("state").isNotNull()).select(
         "id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "state.*"
     )
@@ -108,9 +112,8 @@ def band_alerts(known: DataFrame, arrivals: DataFrame) -> DataFrame:
     events = arrivals.distinct().unionByName(known.drop("received_at"), allowMissingColumns=True)
     newest = {"newest": F.struct(*CHANGE_ORDER, "band")}
     # Known rows have no arrival time here, which puts them ahead of every arrival.
-    arrival_minute = minute_number("received_at")
-    arrival_order = ["received_at", "change_id"]
-    seen = with_running(events, newest, F.max, ["id"], arrival_minute, arrival_order)
+    order = ["received_at", "change_id"]
+    seen = with_running(events, newest, F.max, ["id"], order_slice(arrivals, order), order)
     before = F.col("newest_before")
     is_newer = F.struct(*CHANGE_ORDER) > before.dropFields("band")
     return seen.where(is_newer & (F.col("band") != before.band)).select(
@@ -122,28 +125,27 @@ def band_alerts(known: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _versions_within_minutes(events: DataFrame) -> DataFrame:
-    """Drop events that repeat the state before them; `valid_to` is null on a minute's last."""
-    minute = Window.partitionBy("id", "minute").orderBy("valid_from")
-    opens = F.row_number().over(minute) == 1
-    differs = ~F.col("state").eqNullSafe(F.lag("state").over(minute))
+def _versions_within_slices(events: DataFrame) -> DataFrame:
+    """Drop events that repeat the state before them; `valid_to` is null on a slice's last."""
+    in_slice = Window.partitionBy("id", "slice").orderBy("valid_from")
+    opens = F.row_number().over(in_slice) == 1
+    differs = ~F.col("state").eqNullSafe(F.lag("state").over(in_slice))
     return (
-        events.withColumn("minute", minute_number("valid_from"))
-        .withColumns({"opens_minute": opens, "starts": opens | differs})
+        events.withColumns({"opens_slice": opens, "starts": opens | differs})
         .where("starts")
-        .withColumn("valid_to", F.lead("valid_from").over(minute))
+        .withColumn("valid_to", F.lead("valid_from").over(in_slice))
     )
 
 
-def _join_minutes(versions: DataFrame) -> DataFrame:
-    """Fuse equal versions that meet between two minutes, and end each minute's last version."""
-    inside_minute = ~F.col("opens_minute") & F.col("valid_to").isNotNull()
-    neighbours = Window.partitionBy("id", "inner_minute").orderBy("valid_from")
+def _join_slices(versions: DataFrame) -> DataFrame:
+    """Fuse equal versions that meet between two slices, and end each slice's last version."""
+    inside_slice = ~F.col("opens_slice") & F.col("valid_to").isNotNull()
+    neighbours = Window.partitionBy("id", "inner_slice").orderBy("valid_from")
     same_state = F.col("state").eqNullSafe(F.lag("state").over(neighbours))
     own_start = F.when(~F.col("continues"), F.col("valid_from"))
     return (
-        versions.withColumn("inner_minute", F.when(inside_minute, F.col("minute")))
-        .withColumn("continues", F.col("opens_minute") & same_state)
+        versions.withColumn("inner_slice", F.when(inside_slice, F.col("slice")))
+        .withColumn("continues", F.col("opens_slice") & same_state)
         .select(
             "id",
             "state",

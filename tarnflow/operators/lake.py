@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.functions.object_names import is_hidden, parent_folder, partition_value, slash_count
-from tarnflow.functions.times import minute_number
 from tarnflow.layout import COMMIT_LOG, DETAIL_PREFIX, RAW_PREFIX, STATISTICS_PREFIX
 from tarnflow.operators.joins import join_on
-from tarnflow.operators.running import with_running
+from tarnflow.operators.running import order_slice, with_running
 
 SMALL_FILE_BYTES = 64 * 2**20
 
@@ -177,9 +176,8 @@ def with_next_commit(events: DataFrame, within: timedelta) -> DataFrame:
     commit_time = {"commit": F.when(F.col("is_commit"), time)}
     # Going back in time, the least commit seen so far is the next one.
     backwards = [time.desc(), F.desc("is_commit")]
-    seen = with_running(
-        events, commit_time, F.min, ["bucket_name"], -minute_number(time), backwards
-    )
+    slice_by = -order_slice(events, ["last_modified", "is_commit", "object_name"])
+    seen = with_running(events, commit_time, F.min, ["bucket_name"], slice_by, backwards)
     next_commit = F.col("commit_before")
     in_time = F.when(next_commit <= time + F.lit(within), next_commit)
     return seen.select(*events.columns, in_time.alias("committed_at"))

@@ -1,13 +1,15 @@
 """Turn the lines of customer CSV files into typed rows, and judge whether they are sound."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions import csv_text
+from tarnflow.functions.columns import column
 from tarnflow.functions.numbers import decimal_number, whole_number
 from tarnflow.operators.joins import join_lookup
+from tarnflow.storage.scratch import materialize
 
 CUSTOMER_HEADER = ("id", "name", "age", "city", "salary")
 ACCEPTED = "ok"
@@ -16,28 +18,46 @@ _NUMBER_READERS = {"id": whole_number, "age": decimal_number, "salary": decimal_
 
 
 def parse_customers(lines: DataFrame, header: Sequence[str] = CUSTOMER_HEADER) -> DataFrame:
-    """Replace the column `line` by the columns that `header` names. No line is an error.
+    """`split_fields` and then `with_numbers`. No line is an error."""
+    return with_numbers(split_fields(lines, header))
+
+
+def split_fields(lines: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Replace the column `line` by the text columns that `header` names; `_c0` if it has no name.
 
     Blank lines and repeats of the header are skipped. Missing and empty fields are null, and
-    surplus fields are ignored. `id` becomes an integer, `age` and `salary` become decimal numbers,
-    and each is null if it is not one. Other columns stay text.
+    surplus fields are ignored.
     """
     others = [name for name in lines.columns if name != "line"]
-    return _split_records(lines, header).select(*others, *_typed_columns(header))
+    fields = (_field(index + 1).alias(name or f"_c{index}") for index, name in enumerate(header))
+    return _split_records(lines, header).select(*others, *fields)
+
+
+def with_numbers(fields: DataFrame, as_text: Collection[str] = ()) -> DataFrame:
+    """Make `id` an integer and `age` and `salary` decimal numbers, each null if it is not one.
+
+    Other columns stay text, and so do those whose lower-case names are in `as_text`.
+    """
+    readers = {name: read for name, read in _NUMBER_READERS.items() if name not in as_text}
+    numbers = [name for name in fields.columns if name.lower() in readers]
+    return fields.withColumns({name: readers[name.lower()](column(name)) for name in numbers})
 
 
 def judge_customers(lines: DataFrame) -> DataFrame:
     """Add the typed columns to each record, and a `status`: `ok`, or the first fault found.
 
     The faults are `bad_quoting`, `field_count`, `bad_id`, `bad_age`, `bad_salary` and, for an id
-    that a sound line with a lower `line_id` already has, `duplicate_id`.
+    that a sound line with a lower `line_id` already has, `duplicate_id`. Each line is parsed once.
     """
     status = F.col("status")
     line_id = F.col("line_id")
-    parsed = _split_records(lines, CUSTOMER_HEADER).select("*", *_typed_columns(CUSTOMER_HEADER))
+    fields = {name: _field(index + 1) for index, name in enumerate(CUSTOMER_HEADER)}
+    parsed = with_numbers(_split_records(lines, CUSTOMER_HEADER).withColumns(fields))
     judged = parsed.select(*lines.columns, *CUSTOMER_HEADER, _own_status().alias("status"))
+    judged = materialize(judged).rows
     repeated_ids = (
-        judged.groupBy(F.when(status == ACCEPTED, F.col("id")).alias("id"))
+        judged.where(status == ACCEPTED)
+        .groupBy("id")
         .agg(F.min(line_id).alias("first_line_id"), F.count("*").alias("lines"))
         .where(F.col("lines") > 1)
         .drop("lines")
@@ -60,14 +80,6 @@ def _field(position: int) -> Column:
     return csv_text.field_at(F.col("_fields"), position)
 
 
-def _typed_columns(header: Sequence[str]) -> list[Column]:
-    columns = []
-    for position, name in enumerate(header, start=1):
-        read = _NUMBER_READERS.get(name.lower())
-        columns.append((read(_field(position)) if read else _field(position)).alias(name))
-    return columns
-
-
 def _own_status() -> Column:
     def unreadable(name: str) -> Column:
         return F.col(name).isNull() & _field(CUSTOMER_HEADER.index(name) + 1).isNotNull()

@@ -1,10 +1,44 @@
 """Running aggregates over groups of any size."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_FEWEST_SLICES = 2**8
+_MOST_SLICES = 2**15
+_SLICES_PER_TASK = 4
+_SAMPLED_PER_SLICE = 16
+
+
+def order_slice(rows: DataFrame, order_by: Sequence[str]) -> Column:
+    """A number that rises with `order_by`, and that cuts `rows` into slices of about equal size.
+
+    The cuts come from a bounded sample of the rows' own order, so a burst within one second is cut
+    as finely as a quiet month. They only decide how work is spread.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(max(tasks * _SLICES_PER_TASK, _FEWEST_SLICES), _MOST_SLICES)
+    wanted = slices * _SAMPLED_PER_SLICE
+    sample = rows.select(*order_by).sample(wanted / max(rows.count(), wanted), seed=0)
+    ordered = F.sort_array(F.collect_list(F.struct(*order_by)))
+    chosen = F.filter(ordered, lambda _, index: (index + 1) % _SAMPLED_PER_SLICE == 0)
+    # The cuts travel as text, which no time zone can shift.
+    texts = sample.agg(*(chosen[name].cast("array<string>") for name in order_by)).first()
+    columns = (
+        F.from_json(F.lit(json.dumps(values)), "array<string>").cast(f"array<{kind}>").alias(name)
+        for values, (name, kind) in zip(texts, sample.dtypes)
+    )
+    cuts, position = F.arrays_zip(*columns), F.struct(*order_by)
+
+    def advance(passed: Column, stride: Column) -> Column:
+        is_passed = F.try_element_at(cuts, passed + stride) <= position
+        return F.when(is_passed, passed + stride).otherwise(passed)
+
+    strides = [2**power for power in range(len(texts[0]).bit_length(), -1, -1)]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
 
 def with_running(
     rows: DataFrame,

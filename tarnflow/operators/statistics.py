@@ -9,7 +9,6 @@ from tarnflow.functions.bands import SALARY_BANDS, UNKNOWN
 from tarnflow.functions.columns import column
 from tarnflow.functions.numbers import exact_sum, measure
 from tarnflow.operators.enrich import with_age_band, with_bands
-from tarnflow.operators.joins import join_on
 
 CITY_AND_AGE = ("city", "age_category")
 
@@ -59,39 +58,18 @@ def finish_partials(partials: DataFrame, keys: Sequence[str] = CITY_AND_AGE) ->
     return partials.select(*keys, "customer_count", mean, "min_salary", "max_salary")
 
 
-def move_partials(
-    partials: DataFrame, removed: DataFrame, added: DataFrame, keys: Sequence[str] = CITY_AND_AGE
-) -> DataFrame:
-    """Partial statistics after some customers were `added` and some `removed`.
-
-    Counts and sums follow from those rows alone, but a minimum or maximum cannot be taken back.
-    A group that lost one is marked `stale`.
-    """
-    taken_back = partial_statistics(removed, keys).select(
-        *keys,
-        *((-F.col(name)).alias(name) for name in _ADDITIVE),
-        F.col("min_salary").alias("min_removed"),
-        F.col("max_salary").alias("max_removed"),
-    )
-    lost_least = F.min("min_removed") <= F.min("min_salary")
-    lost_greatest = F.max("max_removed") >= F.max("max_salary")
-    return (
-        partials.unionByName(partial_statistics(added, keys))
-        .unionByName(taken_back, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg((lost_least | lost_greatest).eqNullSafe(True).alias("stale"), *_added_partials())
-        .where(F.col("customer_count") > 0)
+def statistics_of_counts(counts: DataFrame, keys: Sequence[str] = CITY_AND_AGE) -> DataFrame:
+    """What `salary_statistics` gives, from the `count` per group and whole-number salary."""
+    salary, rows = F.col("salary"), F.col("count")
+    pay = F.sum(salary.cast("decimal(19,0)") * rows.cast("decimal(18,0)")).cast("double")
+    return counts.groupBy(*keys).agg(
+        F.sum(rows).alias("customer_count"),
+        (pay / F.sum(F.when(salary.isNotNull(), rows))).alias("avg_salary"),
+        F.min(salary).alias("min_salary"),
+        F.max(salary).alias("max_salary"),
     )
 
 
-def renew_stale_partials(
-    moved: DataFrame, customers: DataFrame, keys: Sequence[str] = CITY_AND_AGE
-) -> DataFrame:
-    """Compute the `stale` groups again from the current customers, and keep all others."""
-    renewed = partial_statistics(join_on(customers, moved.where("stale"), keys, "semi"), keys)
-    return moved.where(~F.col("stale")).drop("stale").unionByName(renewed)
-
-
 def sum_counts(first: DataFrame, second: DataFrame) -> DataFrame:
     """Add two tables of `count` per group, where all other columns name the group.
 

@@ -80,14 +80,33 @@ def compare_headers(
     added = F.transform(
         F.array_except(names, wanted), lambda name: F.when(name == "", "(unnamed)").otherwise(name)
     )
-    once_each = (F.size(names) - F.size(F.array_remove(names, name)) == 1 for name in required)
     return uploads.select("upload_id", _header_names(F.col("body")).alias("names")).select(
         "upload_id",
         F.array_join(F.array_except(wanted, names), ",").alias("missing_columns"),
         F.array_join(added, ",").alias("added_columns"),
         (F.array_intersect(names, wanted) != F.array_intersect(wanted, names)).alias("reordered"),
         (F.size(F.array_distinct(names)) < F.size(names)).alias("repeated"),
-        reduce(and_, once_each).alias("runnable"),
+        _once_each(names, required).alias("runnable"),
+    )
+
+
+def judge_uploads(uploads: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Per file, whether it is `accepted`, or else the `reason`.
+
+    It is `cut_short` if it has fewer bytes than its sender reported, and has an `unusable_header`
+    unless each of the `required` names comes exactly once.
+    """
+    reason = F.when(F.col("is_short"), "cut_short").when(
+        ~_once_each(F.col("names"), required), "unusable_header"
+    )
+    measured = uploads.withColumns(
+        {
+            "is_short": F.octet_length("body") < F.col("source_bytes"),
+            "names": _header_names(F.col("body")),
+        }
+    )
+    return measured.select(
+        "object_name", *_ARRIVAL_ORDER, reason.isNull().alias("accepted"), reason.alias("reason")
     )
 
 
@@ -132,6 +151,11 @@ def check_integrity(uploads: DataFrame) -> DataFrame:
     )
 
 
+def _once_each(names: Column, required: Sequence[str]) -> Column:
+    uses = (F.size(names) - F.size(F.array_remove(names, name)) for name in required)
+    return reduce(and_, (count == 1 for count in uses))
+
+
 def _header_names(body: Column) -> Column:
     header = csv_text.first_record(body)
     names = F.transform(csv_text.fields(header), header_key)

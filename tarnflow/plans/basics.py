@@ -48,9 +48,7 @@ FROM customer_extract QUALIFY row_no <= 10
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the later export as CSV, and read it with header names and inferred types."""
-    landing = new_folder(spark, "csv_scan")
-    write_csv(EXTRACT_V2.read(spark, data_dir), landing)
-    landed = read_csv(spark, landing, multiLine=True, lineSep="\n")
+    landed = _landed_export(spark, data_dir)
     return landed.withColumns({name: landed[name].cast("bigint") for name in ("id", "salary")})
 
 
@@ -69,7 +67,7 @@ PARQUET_SCAN_SQL = "SELECT * FROM customer_extract_v2"
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types that a landed CSV export has after inference, banding and stamping."""
-    return describe_schema(with_stamp(with_bands(csv_scan(spark, data_dir))))
+    return describe_schema(with_stamp(with_bands(_landed_export(spark, data_dir))))
 
 
 def age_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +121,9 @@ def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GROUP_COUNT_SQL = "SELECT city, tier, count(*) AS count FROM customer_extract_v2 GROUP BY ALL"
+
+
+def _landed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing = new_folder(spark, "csv_scan")
+    write_csv(EXTRACT_V2.read(spark, data_dir), landing)
+    return read_csv(spark, landing, multiLine=True, lineSep="\n")

@@ -153,6 +153,7 @@ FROM reached GROUP BY id
 
 
 def _loaded_book(spark: SparkSession, data_dir: str) -> CustomerBook:
-    book = CustomerBook(spark, new_folder(spark, "customer_book"))
+    buckets = EXTRACT.task_count(spark, data_dir)
+    book = CustomerBook(spark, new_folder(spark, "customer_book"), buckets)
     book.load(EXTRACT.read(spark, data_dir))
     return book

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.jobs.branches import BranchRefresh
 from tarnflow.jobs.customers import REQUIRED_COLUMNS
 from tarnflow.jobs.intake import UPLOAD_COLUMNS, load_uploads, quarantine_lines
+from tarnflow.jobs.refresh import Lake
 from tarnflow.operators.lines import ACCEPTED, CUSTOMER_HEADER
 from tarnflow.operators.uploads import check_integrity, compare_headers, infer_schemas
 from tarnflow.plans import _sql
 from tarnflow.sources.feeds import LINES, UPLOADS
 from tarnflow.storage.scratch import new_folder
 from tarnflow.storage.table import Table
+from tarnflow.streaming.replay import split_by_arrival
 
 _FIELD_SQL = r'(?:"(?:[^"]|"")*"?)?[^,\n]*?'
 # Each upload with `records`, the list of its records' fields.
@@ -96,6 +99,31 @@ FROM (SELECT upload_id, names, generate_subscripts(body, 1) AS record_no, unnest
 """
 
 
+def branch_upload_refresh(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Take in the branches' uploads over several runs, and give the final statistics."""
+    tables = Lake(spark, new_folder(spark, "branch_lake")).tables
+    refresh = BranchRefresh(tables, Table(spark, new_folder(spark, "upload_ledger")))
+    for arrived in split_by_arrival(UPLOADS.read(spark, data_dir), "uploaded_at", runs):
+        refresh.run(arrived)
+    return tables.statistics.read()
+
+
+BRANCH_UPLOAD_REFRESH_SQL = f"""
+WITH current AS (
+    SELECT {_HEADER_NAMES_SQL} AS names, records[2:] AS content FROM {_UPLOAD_RECORDS_SQL}
+    WHERE strlen(body) >= coalesce(source_bytes, 0) AND ['age', 'city', 'salary']
+        = list_sort([n FOR n IN names IF n IN ('age', 'city', 'salary')])
+    QUALIFY row_number() OVER (
+        PARTITION BY object_name ORDER BY uploaded_at DESC, upload_id DESC) = 1),
+customers AS (
+    SELECT nullif(f[list_position(names, 'city')], '') AS city,
+        {_sql.decimal_number("f[list_position(names, 'age')]")} AS age,
+        {_sql.decimal_number("f[list_position(names, 'salary')]")} AS salary
+    FROM (SELECT names, unnest(content) AS f FROM current))
+SELECT {_sql.CITY_AND_AGE}, {_sql.STATISTICS} FROM customers GROUP BY ALL
+"""
+
+
 def upload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each upload's header differs from the expected one, and whether the job can run on it."""
     return compare_headers(UPLOADS.read(spark, data_dir), CUSTOMER_HEADER, REQUIRED_COLUMNS)

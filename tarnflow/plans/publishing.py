@@ -6,12 +6,16 @@ import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnflow.jobs.counts import run_count_job
+from tarnflow.jobs.customers import run_customer_job
 from tarnflow.jobs.refresh import Lake, refresh_with_export, refresh_with_lines
 from tarnflow.plans import _sql
 from tarnflow.plans.basics import RUN_TIME
+from tarnflow.sources.csv_files import write_csv
 from tarnflow.sources.feeds import CATEGORY_RECORDS, EXTRACT, LINES
+from tarnflow.storage import files
 from tarnflow.storage.object_store import ObjectStore
 from tarnflow.storage.scratch import new_folder
 
@@ -37,11 +41,14 @@ def object_store_etl(
 ) -> DataFrame:
     """Run the customer job in a bucket of an S3-compatible store, and give the stored statistics.
 
-    The store and bucket default to those that the environment names. Without a store the lake lies
-    in the cluster's shared folder. Stores cannot rename, so the tables are published atomically.
+    The store and bucket default to those that the environment names; one without the other is an
+    error. With neither, the job is rehearsed in the cluster's shared folder. The column `storage`
+    names the scheme that was used. Stores cannot rename, so the tables are published atomically.
     """
     store, bucket = store or ObjectStore.from_environment(), bucket or os.getenv("TARNFLOW_BUCKET")
-    if store and bucket:
+    if bool(store) != bool(bucket):
+        raise ValueError("give both an object store and a bucket, or neither")
+    if store:
         store.attach(spark, bucket)
         root = f"s3a://{bucket}/tarnflow-{uuid.uuid4().hex}"
     else:
@@ -49,11 +56,41 @@ def object_store_etl(
         log.warning("No object store and bucket are configured; using %s instead", root)
     lake = Lake(spark, root, atomic=True)
     refresh_with_lines(lake, LINES.read(spark, data_dir), RUN_TIME)
-    return lake.tables.statistics.read()
+    scheme = files.qualified(spark, root).partition(":")[0]
+    return lake.tables.statistics.read().withColumn("storage", F.lit(scheme))
 
 
+# The result of a rehearsal in a local folder.
 OBJECT_STORE_ETL_SQL = f"""
-SELECT {_sql.CITY_AND_AGE}, {_sql.STATISTICS} FROM {_sql.PARSED_LINES} GROUP BY ALL
+SELECT {_sql.CITY_AND_AGE}, {_sql.STATISTICS}, 'file' AS storage
+FROM {_sql.PARSED_LINES} GROUP BY ALL
+"""
+
+
+def customer_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the export as CSV, run the customer job on it, and give the run's report as a table."""
+    lake = Lake(spark, new_folder(spark, "customer_run_report"))
+    export = EXTRACT.read(spark, data_dir)
+    write_csv(export, lake.landing_path)
+    report = run_customer_job(lake.landing_path, lake.tables, multiline=True, schema=export.schema)
+    return report.sections().drop("processed_date", "year_month")
+
+
+CUSTOMER_RUN_REPORT_SQL = f"""
+WITH landed AS (
+    SELECT id, nullif(name, '') AS name, age, nullif(city, '') AS city, salary
+    FROM customer_extract),
+leading_rows AS (
+    SELECT row_number() OVER (ORDER BY id, name, age, city, salary) AS row_no, *
+    FROM landed QUALIFY row_no <= 10),
+figures AS (SELECT {_sql.CITY_AND_AGE}, {_sql.STATISTICS} FROM landed GROUP BY ALL)
+SELECT *, (SELECT count(*) FROM landed) AS total_records FROM (
+    SELECT 'raw' AS section, * FROM leading_rows
+    UNION ALL BY NAME
+    SELECT 'processed' AS section, *, {_sql.BANDS} FROM leading_rows
+    UNION ALL BY NAME
+    SELECT 'statistics' AS section, row_number() OVER (ORDER BY city, age_category) AS row_no, *
+    FROM figures)
 """
 
 

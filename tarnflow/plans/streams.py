@@ -41,7 +41,8 @@ SELECT extract_date, {_sql.CITY_AND_AGE}, {_sql.STATISTICS} FROM customer_snapsh
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the current, banded customers from a stream of changes."""
-    stream = CustomerBookStream(spark, new_folder(spark, "customer_book"))
+    buckets = CHANGES.task_count(spark, data_dir)
+    stream = CustomerBookStream(spark, new_folder(spark, "customer_book"), buckets)
     _replay(CHANGES.read(spark, data_dir), "received_at", stream.start)
     bands = ("age_category", "salary_category")
     return stream.read().select("id", *CUSTOMER_VALUES, *bands, "change_id", "changed_at")
@@ -55,7 +56,7 @@ FROM {_sql.LATEST_CHANGES} WHERE op <> 'delete'
 
 def stream_change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the change feed, delivered at least once, into a log that holds each change once."""
-    partitions = max(CHANGES.shard_count(spark, data_dir), spark.sparkContext.defaultParallelism)
+    partitions = CHANGES.task_count(spark, data_dir)
     stream = ChangeLogStream(spark, new_folder(spark, "change_log"), partitions)
     _replay(CHANGES.read(spark, data_dir), "received_at", stream.start)
     return stream.read()
@@ -66,7 +67,8 @@ STREAM_CHANGE_DEDUP_SQL = "SELECT DISTINCT * FROM customer_changes"
 
 def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert as soon as an arriving change moves a customer into another salary band."""
-    stream = BandAlertStream(spark, new_folder(spark, "band_alerts"))
+    buckets = CHANGES.task_count(spark, data_dir)
+    stream = BandAlertStream(spark, new_folder(spark, "band_alerts"), buckets)
     _replay(CHANGES.read(spark, data_dir), "received_at", stream.start)
     return stream.read()
 

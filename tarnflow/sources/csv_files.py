@@ -6,16 +6,19 @@ null is an empty field, and empty text is `""`.
 """
 
 import csv
-import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tarnflow.errors import NoData
+from tarnflow.functions import csv_text
+from tarnflow.functions.text import header_key
 from tarnflow.storage import files
 
 # Files with quoted line breaks cannot be split, so their size sets the size of a reading task.
@@ -60,7 +63,9 @@ def read_csv(
     reader = spark.read.options(**defaults | options)
     rows = reader.csv(path, schema=schema)
     if any(name == f"_c{index}" for index, name in enumerate(rows.columns)):
-        # Spark's check of headers would reject the name that Spark itself gave an unnamed column.
+        # Spark's check of headers would reject the name that Spark itself gave an unnamed column,
+        # so they are compared in a pass of their own.
+        read_records(spark.read, path, first_header(spark, path)).count()
         return reader.csv(path, schema=rows.schema, enforceSchema=True)
     return rows
 
@@ -79,24 +84,60 @@ def write_lines(lines: DataFrame, path: str, header: Sequence[str]) -> None:
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of stored or arriving text files as the column `line`, without LF or CRLF."""
-    line = F.col("value")
-    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return reader.text(path, lineSep="\n").select(without_return.alias("line"))
+    return reader.text(path, lineSep="\n").select(_line())
+
 
+def first_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names on the first line of one of the CSV files at `path`."""
+    first = _filled_lines(spark.read, path).where(F.col("file") != 0).first()
+    if first is None:
+        raise NoData(f"the CSV files at {path} have no header")
+    return next(csv.reader([first.line]))
 
-def split_off_header(lines: DataFrame, telltales: Sequence[str]) -> tuple[list[str], DataFrame]:
-    """The column names on the first line of CSV files, and the lines other than that header.
 
-    Any other line that has all the `telltales` as fields is the header of a file with other
-    columns. It fails the read, because that file's values would end up under the wrong names.
+def read_records(
+    reader: DataFrameReader | DataStreamReader, path: str, header: Sequence[str]
+) -> DataFrame:
+    """The `line` of each record of stored or arriving CSV files, without headers and blank lines.
+
+    The first line of each file, and no other, must name the columns of `header`, in any letter
+    case. If it does not the read fails, since values would end up under the wrong names.
     """
     line = F.col("line")
-    first = lines.where(F.trim(line) != "").first()
-    if first is None:
-        raise NoData("the CSV files have no header")
-    names = [name or f"_c{index}" for index, name in enumerate(next(csv.reader([first.line])))]
-    as_fields = (rf'(?=(?:.*,)?[ "]*{re.escape(name)}[ "]*(?:,|$))' for name in telltales)
-    is_header = line.rlike(rf"(?i)\A{''.join(as_fields)}")
-    refusal = F.raise_error(F.concat(F.lit(f"the header {first.line} differs from "), line))
-    is_record = F.when(line == first.line, False).when(is_header, refusal).otherwise(True)
-    return names, lines.where(is_record)
+    found, wanted = (
+        F.transform(names, header_key) for names in (csv_text.fields(line), F.lit(list(header)))
+    )
+    refusal = F.raise_error(F.concat(F.lit(f"the header {','.join(header)} differs from "), line))
+    is_record = F.when(~F.col("opens_file"), True).when(found == wanted, False).otherwise(refusal)
+    lines = _filled_lines(reader, path).withColumn("opens_file", _opens_file(F.col("file")))
+    return lines.where(is_record).select(line)
+
+
+def _line() -> Column:
+    line = F.col("value")
+    without_return = F.left(line, F.length(line) - 1)
+    return F.when(line.endswith("\r"), without_return).otherwise(line).alias("line")
+
+
+def _filled_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Lines that are not blank. `file` is a hash of the path in a file's first split, else 0."""
+    in_first_split = F.col("_metadata.file_block_start") == 0
+    file = F.when(in_first_split, F.xxhash64("_metadata.file_path")).otherwise(0).alias("file")
+    return reader.text(path, lineSep="\n").select(_line(), file).where(F.trim("line") != "")
+
+
+def _opens_file(file: Column) -> Column:
+    """Whether a line is the first of its `file`.
+
+    No built-in function sees the previous row without a shuffle. Only this one number per line
+    goes to Python; the text stays in the JVM.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hashes = np.zeros(1, np.int64)
+        for batch in batches:
+            hashes = np.r_[hashes[-1:], batch.to_numpy()]
+            yield pa.array((hashes[1:] != hashes[:-1]) & (hashes[1:] != 0))
+
+    return differs_from_previous.asNondeterministic()(file)

@@ -28,6 +28,10 @@ class Feed:
         """The number of parts of a few hundred megabytes that the feed fills."""
         return 1 + files.size(spark, self.path(data_dir)) // _BYTES_PER_SHARD
 
+    def task_count(self, spark: SparkSession, data_dir: str) -> int:
+        """Like `shard_count`, but at least one part for each core."""
+        return max(self.shard_count(spark, data_dir), spark.sparkContext.defaultParallelism)
+
 
 _CUSTOMER_VALUES = "name string, age int, city string, salary bigint"
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tarnflow.errors import LayoutMismatch
 from tarnflow.storage import files
 from tarnflow.storage.manifest import Manifest
 from tarnflow.storage.schemas import Columns, conform
@@ -19,6 +20,7 @@ class AtomicTable:
     An overwrite goes to the other copy and becomes visible only when it has succeeded. What a
     failed write leaves is never read, and the next write replaces it. New rows may be derived
     from the current ones, and a reader's files last until the second overwrite after it began.
+    Readers find the copy through this class, so a path is either atomic or plain, never both.
     """
 
     spark: SparkSession
@@ -51,9 +53,16 @@ class AtomicTable:
     ) -> None:
         """Replace every row or, if the write fails at any point, none."""
         version = self._version() + 1
-        self._copy(version).overwrite(conform(rows, self.schema(), columns), progress=progress)
+        if version == 1 and Table(self.spark, self.path, format=self.format).schema():
+            raise LayoutMismatch(f"{self.path} holds a plain table, not an atomic one")
+        spare = self._copy(version)
+        files.require_not_read_by(rows, spare.path)
+        spare.overwrite_in_place(conform(rows, self.schema(), columns), progress)
         Manifest(self.spark, self.path).commit(version)
 
+    def finish_interrupted_write(self) -> None:
+        """Nothing is ever left to do: a write is either in force or not."""
+
     def _version(self) -> int:
         return Manifest(self.spark, self.path).current().get("version", 0)
 
@@ -61,3 +70,10 @@ class AtomicTable:
         # The underscore keeps a plain reader of the table's folder from seeing both copies.
         path = files.child(self.path, "_copies", str(version % 2))
         return Table(self.spark, path, self.partition_by, self.format)
+
+
+def table_at(spark: SparkSession, path: str, table_format: str = "parquet") -> Table:
+    """The rows in force at a path, whether it holds a plain or an atomic table."""
+    if Manifest(spark, path).current():
+        return AtomicTable(spark, path, format=table_format).current()
+    return Table(spark, path, format=table_format)

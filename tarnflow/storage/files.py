@@ -4,6 +4,7 @@ Rows never pass through this module; Spark reads and writes those.
 """
 
 import json
+from collections.abc import Iterator
 from itertools import combinations
 
 from py4j.java_gateway import JavaObject
@@ -25,6 +26,12 @@ def sibling(path: str, name: str) -> str:
     return parent + slash + name
 
 
+def hidden_sibling(spark: SparkSession, path: str, purpose: str) -> str:
+    """A folder beside `path` that belongs to it, and that readers of their parent pass over."""
+    full = qualified(spark, path)
+    return sibling(full, f"_{full.rpartition('/')[2]}.{purpose}")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -74,6 +81,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise LakeUnreachable(f"cannot create the folder {path}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    make_folder(spark, sibling(target, ""))
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
+        raise LakeUnreachable(f"cannot move {source} to {target}")
+
+
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move everything in one folder into another, markers such as `_SUCCESS` last."""
+    make_folder(spark, target)
+    (file_system, location), (_, destination) = locate(spark, source), locate(spark, target)
+    paths = (status.getPath() for status in file_system.listStatus(location))
+    entries = {path.getName(): path for path in paths}
+    for name in sorted(entries, key=lambda name: name.startswith("_")):
+        if not file_system.rename(entries[name], destination.suffix(f"/{name}")):
+            raise LakeUnreachable(f"cannot move {name} from {source} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a small file."""
     file_system, location = locate(spark, path)
@@ -112,18 +138,14 @@ def require_separate(spark: SparkSession, *paths: str) -> None:
 
 
 def require_not_read_by(rows: DataFrame, path: str) -> None:
-    """Raise `OverlappingPaths` if `rows` come from files below `path`.
+    """Raise `OverlappingPaths` if `rows` are read from `path`, from below it or from above it.
 
     An overwrite clears its folder first, so it would destroy its own input.
     """
-    spark = rows.sparkSession
-    file_system, location = locate(spark, path)
-    folder = child(file_system.makeQualified(location).toUri().toString(), "")
-    # `DataFrame.inputFiles` would fetch the names one call at a time.
-    join = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join
-    inputs = "\n" + join("\n", rows._jdf.inputFiles())
-    if "\n" + folder.replace(":///", ":/") in inputs.replace(":///", ":/"):
-        raise OverlappingPaths(f"{path} cannot be replaced by rows that are read from it")
+    folder = child(qualified(rows.sparkSession, path), "")
+    for root in _scanned_paths(rows):
+        if child(root, "").startswith(folder) or folder.startswith(child(root, "")):
+            raise OverlappingPaths(f"{path} cannot be replaced by rows that are read from it")
 
 
 def require_reachable(spark: SparkSession, root: str) -> None:
@@ -132,3 +154,13 @@ def require_reachable(spark: SparkSession, root: str) -> None:
         make_folder(spark, root)
     except (Py4JJavaError, PySparkException) as error:
         raise LakeUnreachable(f"cannot reach the lake at {root}") from error
+
+
+def _scanned_paths(rows: DataFrame) -> Iterator[str]:
+    """The paths that a DataFrame's file scans were given, rather than every file below them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRelation":
+            relation = leaf.relation()
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                yield from relation.location().rootPaths().mkString("\0").split("\0")

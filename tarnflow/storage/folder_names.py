@@ -1,27 +1,30 @@
 """The names of partition folders, including those for text that no folder name can hold.
 
 File systems and stores limit a name to 255 bytes, and Spark reserves one name for null. A single
-dirty cell would thus fail a whole write, or come back changed. Such a value is stored under a
-stand-in, its hash, and a side table maps the stand-ins back. A table without such values has no
-side table, and is read and written exactly as plain Spark would.
+dirty cell would thus fail a whole write, or come back changed. The folder of such a value is named
+by a stand-in, its hash. The value itself goes into the data files of the same write, as JSON in
+the column `_full_values`, which is null in all other rows.
 """
 
 import hashlib
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tarnflow.functions.object_names import NULL_PARTITION
-from tarnflow.storage import files
+
+FULL_VALUES = "_full_values"
 
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 _STAND_IN = "~sha256-"
 _RESERVED = rf"^{_STAND_IN}|^{NULL_PARTITION}|\x00"
-_MAX_VALUE_BYTES = 200
+_MAX_NAME_BYTES = 255
 
 
 def folder_name(name: str, value: object) -> str:
@@ -29,67 +32,62 @@ def folder_name(name: str, value: object) -> str:
     if value is None or value == "":
         return f"{name}={NULL_PARTITION}"
     text = str(value).lower() if isinstance(value, bool) else str(value)
-    escaped = re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", text)
-    if len(escaped.encode()) > _MAX_VALUE_BYTES or re.search(_RESERVED, text):
+    plain = name + "=" + re.sub(_ESCAPED, lambda found: f"%{ord(found[0]):02X}", text)
+    if len(plain.encode()) > _MAX_NAME_BYTES or re.search(_RESERVED, text):
         return f"{name}={_STAND_IN}{hashlib.sha256(text.encode()).hexdigest()}"
-    return f"{name}={escaped}"
-
-
-def needs_stand_in(value: Column) -> Column:
-    """Whether a text cannot be the name of a partition folder."""
-    escaped_bytes = F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
-    # An escape is three bytes long, so the patterns need not run on the usual short value.
-    too_long = (F.octet_length(value) * 3 > _MAX_VALUE_BYTES) & (escaped_bytes > _MAX_VALUE_BYTES)
-    reserved = value.startswith(_STAND_IN) | value.startswith(NULL_PARTITION) | value.contains("\0")
-    return too_long | reserved
-
-
-@dataclass(frozen=True)
-class StandIns:
-    """The stand-ins of the table at `table_path`."""
-
-    spark: SparkSession
-    table_path: str
-    partition_by: Sequence[str]
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Put stand-ins in the place of the partition values that need one."""
-        names = self._text_columns(rows)
-        return rows.withColumns({name: _fitted(F.col(name)) for name in names}) if names else rows
-
-    def record(self, written: DataFrame) -> None:
-        """After a write, store the values behind its stand-ins, if the table has any."""
-        names = self._text_columns(written)
-        if any(map(self._has_folders, names)):
-            values = written.select(F.explode(F.array(*names)).alias("_value"))
-            unfit = values.where(needs_stand_in(F.col("_value"))).distinct()
-            named = unfit.withColumn("_stand_in", _fitted(F.col("_value")))
-            named.write.parquet(self._path, "append")
-
-    def restore(self, rows: DataFrame) -> DataFrame:
-        """Put the recorded values back in the place of their stand-ins."""
-        if not self.partition_by or not files.exists(self.spark, self._path):
-            return rows
-        known = self.spark.read.schema("_value string, _stand_in string").parquet(self._path)
-        for name in self._text_columns(rows):
-            joined = rows.join(known.distinct(), F.col(name) == F.col("_stand_in"), "left")
-            rows = joined.withColumn(name, F.ifnull("_value", name)).drop("_value", "_stand_in")
-        return rows
-
-    @property
-    def _path(self) -> str:
-        return files.child(self.table_path, "_stand_ins", "values")
+    return plain
 
-    def _text_columns(self, rows: DataFrame) -> list[str]:
-        texts = {name.lower() for name, kind in rows.dtypes if kind == "string"}
-        return [name for name in self.partition_by if name.lower() in texts]
 
-    def _has_folders(self, name: str) -> bool:
-        above = ["*"] * list(self.partition_by).index(name)
-        pattern = files.child(self.table_path, *above, f"*={_STAND_IN}*")
-        return bool(files.matching(self.spark, pattern))
+def text_partitions(schema: StructType, partition_by: Sequence[str]) -> list[str]:
+    """The partition columns that hold text, and so may need stand-ins."""
+    texts = {field.name.lower() for field in schema if isinstance(field.dataType, StringType)}
+    return [name for name in partition_by if name.lower() in texts]
 
 
-def _fitted(value: Column) -> Column:
-    stand_in = F.concat(F.lit(_STAND_IN), F.sha2(value, 256))
-    return F.when(needs_stand_in(value), stand_in).otherwise(value)
+def with_stand_ins(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows as they are stored."""
+    names = text_partitions(rows.schema, partition_by)
+    if not names:
+        return rows
+    stored = {
+        name: F.when(_is_unfit(name), F.concat(F.lit(_STAND_IN), F.sha2(name, 256))).otherwise(
+            F.col(name)
+        )
+        for name in names
+    }
+    full_values = F.when(reduce(or_, map(_is_unfit, names)), F.to_json(F.struct(*names)))
+    return rows.withColumns({**stored, FULL_VALUES: full_values})
+
+
+def without_stand_ins(
+    stored: DataFrame, partition_by: Sequence[str], data: DataFrame | None = None
+) -> DataFrame:
+    """Stored rows with their true partition values; or files, with the values from their `data`.
+
+    Ordinary folders and stand-ins are read apart, so filters still skip the ordinary ones.
+    """
+    names = text_partitions(stored.schema, partition_by)
+    if not names or FULL_VALUES not in (stored if data is None else data).columns:
+        return stored.drop(FULL_VALUES)
+    has_stand_in = F.ifnull(reduce(or_, map(_is_stand_in, names)), F.lit(False))
+    standing_in = stored.where(has_stand_in)
+    if data is not None:
+        folder = F.struct(*names).alias("_folder")
+        values = data.where(has_stand_in).groupBy(folder).agg(F.max(FULL_VALUES).alias(FULL_VALUES))
+        standing_in = standing_in.select("*", folder).join(values, "_folder", "left")
+    full = F.from_json(FULL_VALUES, "map<string, string>")
+    true_values = {name: F.ifnull(F.when(_is_stand_in(name), full[name]), name) for name in names}
+    restored = standing_in.withColumns(true_values).drop("_folder", FULL_VALUES)
+    return stored.where(~has_stand_in).drop(FULL_VALUES).unionByName(restored)
+
+
+def _is_stand_in(name: str) -> Column:
+    return F.col(name).startswith(_STAND_IN)
+
+
+def _is_unfit(name: str) -> Column:
+    value, room = F.col(name), _MAX_NAME_BYTES - len(f"{name}=".encode())
+    escaped_bytes = F.octet_length(value) + 2 * F.regexp_count(value, F.lit(_ESCAPED))
+    # An escape is three bytes long, so the pattern need not run on the usual short value.
+    too_long = (F.octet_length(value) * 3 > room) & (escaped_bytes > room)
+    return too_long | _is_stand_in(name) | value.startswith(NULL_PARTITION) | value.contains("\0")

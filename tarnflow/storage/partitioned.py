@@ -1,20 +1,28 @@
-"""Read, replace and rewrite some partitions of a table while leaving the others alone."""
+"""Read, replace, merge and rewrite some partitions of a table while leaving the others alone."""
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tarnflow.errors import FormatUnavailable
-from tarnflow.storage import files, scratch
+from tarnflow.storage import files
 from tarnflow.storage.folder_names import folder_name
+from tarnflow.storage.listing import list_files
+from tarnflow.storage.schemas import Columns, conform
+from tarnflow.storage.scratch import materialize, temporary_results
 from tarnflow.storage.table import Arrange, Table, no_rows
 
 log = logging.getLogger(__name__)
 
-_REWRITE_NOTE = "_rewrite.json"
+# From the stored rows of some partitions and their updates to the rows that they then hold.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+_RETIREMENT = "retirement"
 
 
 @dataclass(frozen=True)
@@ -27,10 +35,20 @@ class PartitionedTable(Table):
         if not self.partition_by:
             raise ValueError("a partitioned table needs at least one partition column")
 
+    @property
+    def retired(self) -> Self:
+        """The partitions that `replace_partitions` took out. They may be deleted at any time."""
+        path = files.child(files.hidden_sibling(self.spark, self.path, "retired"), "rows")
+        return replace(self, path=path, partition_by=(_RETIREMENT, *self.partition_by))
+
     def partition_key(self) -> Column:
         """One text that names the partition of a row or of a listed file."""
         return F.to_json(F.struct(*self.partition_by))
 
+    def keys_of(self, rows: DataFrame) -> DataFrame:
+        """The `key` of each partition that some rows fall in."""
+        return rows.select(*self.partition_by).distinct().select(self.partition_key().alias("key"))
+
     def read_partition(self, **values: object) -> DataFrame:
         """The rows of one partition, without listing or opening any other."""
         if set(values) != set(self.partition_by):
@@ -42,66 +60,84 @@ class PartitionedTable(Table):
             return no_rows(self.spark, schema)
         return self._load(folder, schema, basePath=self.path)
 
-    def append(self, rows: DataFrame, arrange: Arrange | None = None) -> None:
-        """Add rows, after completing any interrupted rewrite that would otherwise undo them."""
-        self.finish_interrupted_rewrite()
-        super().append(rows, arrange)
+    def read_partitions(self, keys: Sequence[str]) -> DataFrame:
+        """The rows of the partitions with these `partition_key` values."""
+        return self.read().where(self.partition_key().isin(list(keys)))
 
     def replace_partitions(self, rows: DataFrame, scope: Column) -> None:
         """Replace the partitions whose values meet `scope` with `rows`, and touch no other.
 
-        `rows` must lie within the scope and come from elsewhere. Partitions of the scope that
-        they lack end up empty. Repeating an interrupted call completes it.
+        `rows` must lie within the scope and come from elsewhere. Partitions of the scope that they
+        lack move to `retired`. Repeating an interrupted call completes it.
         """
-        self.finish_interrupted_rewrite()
-        self._replace(rows, scope, self._balanced)
+        self.finish_interrupted_write()
+        rows = self._balanced(self._grow_schema(rows))
+        in_scope = self.data_files().where(scope).groupBy(*self.partition_by)
+        with temporary_results(self.spark):
+            one_file_each = materialize(in_scope.agg(F.min("path").alias("path")).select("path"))
+            self._save(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
+            if one_file_each.row_count:
+                # A dynamic overwrite passes over partitions without new rows, so their files stay.
+                self._retire(list_files(self.spark, self.path).join(one_file_each.rows, "path"))
+
+    def merge(self, updates: DataFrame, combine: Combine, progress: dict | None = None) -> None:
+        """Combine a batch with the partitions that it falls in, and record its `progress`.
+
+        Those partitions are read once and the others not at all, so a batch that touches every
+        partition rewrites the table. Their keys are collected: partition by day or by bucket.
+        `updates` is read more than once, so store it first. On its own it must be a valid table.
+        """
+        self.finish_interrupted_write()
+        schema = self.schema()
+        if schema is None:
+            self.overwrite(updates, progress=progress)
+            return
+        updates = conform(updates, schema, Columns.FIXED)
+        keys = [row.key for row in self.keys_of(updates).collect()]
+        self.rewrite_partitions(keys, lambda stored: combine(stored, updates), progress=progress)
 
     def rewrite_partitions(
         self,
         keys: Sequence[str],
-        transform: Callable[[DataFrame], DataFrame] | None = None,
+        transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         arrange: Arrange | None = None,
+        progress: dict | None = None,
     ) -> None:
         """Replace the partitions with these `partition_key` values by their transformed rows.
 
         Spark replaces a partition by removing it and then moving the new files in. A crash in
-        between would leave nothing to repeat the work from. So the new rows are first stored in
-        the shared folder, and a note in the table says where.
+        between would leave nothing to repeat the work from, so the new rows are staged first.
+        Without new `progress`, the recorded one stays.
         """
-        self.finish_interrupted_rewrite()
-        if not keys:
+        recorded = self.progress()
+        description = self._describing(self._required_schema(), progress or recorded)
+        if not keys and progress is None:
             return
         self._require_same_layout()
-        rows = self.read().where(self.partition_key().isin(list(keys)))
-        with scratch.working_folder(self.spark, "rewrite") as folder:
-            note = {"copy": files.child(folder, "rows"), "keys": list(keys)}
-            (transform(rows) if transform else rows).write.parquet(note["copy"])
-            files.write_json(self.spark, self._note_path, note)
-            self._move_in(note, arrange or self._balanced)
-
-    def finish_interrupted_rewrite(self) -> None:
-        """Complete a rewrite that stopped while it was replacing partitions, if there is one."""
-        if note := files.read_json(self.spark, self._note_path):
-            self._move_in(note, self._balanced)
-            log.warning("Completed a rewrite of %s; %s is now unused", self.path, note["copy"])
-
-    @property
-    def _note_path(self) -> str:
-        return files.child(self.path, _REWRITE_NOTE)
-
-    def _move_in(self, note: dict, arrange: Arrange) -> None:
-        copy = self.spark.read.parquet(note["copy"])
-        self._replace(copy, self.partition_key().isin(note["keys"]), arrange)
-        files.write_json(self.spark, self._note_path, {})
-
-    def _replace(self, rows: DataFrame, scope: Column, arrange: Arrange) -> None:
-        rows = self._grow_schema(rows)
-        in_scope = self.data_files().where(scope).groupBy(*self.partition_by)
-        one_file_each = [row[-1] for row in in_scope.agg(F.min("path")).collect()]
-        self._save(arrange(rows), self.path, "overwrite", partitionOverwriteMode="dynamic")
-        # A dynamic overwrite passes over partitions without new rows, so their files remain.
-        nothing = no_rows(self.spark, rows.schema)
-        for old_file in one_file_each:
-            if files.exists(self.spark, old_file):
-                folder = files.sibling(old_file, "")
-                self._save(nothing, folder, "overwrite", partitionOverwriteMode="static")
+        filled = Observation()
+        filled_keys = F.transform(
+            F.collect_set(F.struct(*self.partition_by)), lambda values: F.to_json(values)
+        )
+        rows = transform(self.read_partitions(keys)).observe(filled, filled_keys.alias("keys"))
+        with self._staging.in_use() as staged:
+            rows.write.parquet(staged, "overwrite")
+            emptied = self._folders(set(keys) - set(filled.get["keys"]))
+            self._publish({"step": "swap", "emptied": emptied, "description": description}, arrange)
+
+    def _folders(self, keys: set[str]) -> list[str]:
+        """The folders of some partitions, below the table's."""
+        if not keys:
+            return []
+        listing = self.data_files().where(self.partition_key().isin(list(keys)))
+        one_file_each = listing.groupBy(*self.partition_by).agg(F.min("path").alias("path"))
+        return [self._folder_of(row.path) for row in one_file_each.collect()]
+
+    def _folder_of(self, file_path: str) -> str:
+        return "/".join(file_path.split("/")[-1 - len(self.partition_by) : -1])
+
+    def _retire(self, one_file_each: DataFrame) -> None:
+        target = files.child(self.retired.path, f"{_RETIREMENT}={uuid.uuid4().hex}")
+        for row in one_file_each.select("path").repartition(1).toLocalIterator():
+            folder = self._folder_of(row.path)
+            files.move(self.spark, files.child(self.path, folder), files.child(target, folder))
+            log.info("%s has no rows any more; its old ones are in %s", folder, target)

@@ -10,6 +10,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +46,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise LakeUnreachable("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tarnflow-"))
-    return context.getCheckpointDir()
+    return Path(_local_folder().name).as_uri()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -94,6 +95,12 @@ def materialize(rows: DataFrame, within: str | None = None) -> Materialized:
     )
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder that this process makes, and that goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tarnflow-", ignore_cleanup_errors=True)
+
+
 def _row_bytes(schema: StructType) -> Column:
     size = F.lit(_BYTES_PER_FIELD * (len(schema) + 1)).cast("bigint")
     for field in schema:

@@ -1,9 +1,10 @@
 """A table that is a folder of files, optionally partitioned, and that any Spark user can read."""
 
+import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,13 +16,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tarnflow.errors import FormatUnavailable, NoData, SchemaMismatch
+from tarnflow.errors import FormatUnavailable, LayoutMismatch, NoData, SchemaMismatch
 from tarnflow.functions.columns import column, require_columns
 from tarnflow.session import session_settings
 from tarnflow.storage import files
-from tarnflow.storage.folder_names import StandIns
+from tarnflow.storage.folder_names import (
+    FULL_VALUES,
+    text_partitions,
+    with_stand_ins,
+    without_stand_ins,
+)
 from tarnflow.storage.listing import folder_discovery, list_files, partition_columns
+from tarnflow.storage.manifest import Manifest
 from tarnflow.storage.schemas import Columns, conform
+from tarnflow.storage.staging import Staging
+
+log = logging.getLogger(__name__)
 
 # Decides which rows share a task, and so a file.
 Arrange = Callable[[DataFrame], DataFrame]
@@ -34,6 +44,8 @@ _NO_TABLE_THERE = {
     "DELTA_MISSING_DELTA_TABLE",
     "DELTA_TABLE_NOT_FOUND",
 }
+_TWO_COLUMNS = StructType().add("partition", "integer").add("value", "integer")
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _TASKS_PER_CORE = 4
 _LEAST_TASK_BYTES = 2 * 2**20
 _FULL_TASK_BYTES = 32 * 2**20
@@ -48,8 +60,10 @@ class Table:
     file. A folder without that file is read by inference, with its partition values as text.
     Delta tables carry their own schema. Empty text in a partition column is stored as null.
 
-    A table has one writer at a time. With a plain file format, `overwrite` clears the folder
-    before it writes; use `AtomicTable` where readers must never see that gap.
+    A table has one writer at a time. New rows are staged beside it, so a write that fails leaves
+    it as it was. Only the final exchange of files is not atomic; if that is interrupted, the next
+    writer completes it. Use `AtomicTable` where readers must not see even that gap, or where
+    renaming copies the data, as in object stores.
     """
 
     spark: SparkSession
@@ -61,8 +75,9 @@ class Table:
         """The stored columns in their order; `None` if no table is there."""
         if not self._is_delta and (described := self._description().get("schema")):
             return StructType.fromJson(described)
-        if not files.exists(self.spark, self.path):
+        if files.is_empty(self.spark, self.path):
             return None
+        self._require_plain()
         try:
             return self._load(self.path, None).schema
         except AnalysisException as error:
@@ -71,7 +86,8 @@ class Table:
             raise
 
     def progress(self) -> dict:
-        """What the last write recorded about its input, if that was a complete overwrite."""
+        """What the last write recorded about its input. An interrupted one is completed first."""
+        self.finish_interrupted_write()
         return self._description().get("progress", {})
 
     def read(self) -> DataFrame:
@@ -80,30 +96,44 @@ class Table:
 
     def data_files(self) -> DataFrame:
         """The table's files, as `list_files` gives them, with their partition values."""
-        partitions = no_rows(self.spark, self._required_schema()).select(*self.partition_by)
+        partitions = no_rows(self.spark, self._required_schema()).select(*self.partition_by).schema
         if self.partition_by:
             self._require_same_layout()
-        return self._stand_ins.restore(list_files(self.spark, self.path, partitions.schema))
+        listing = list_files(self.spark, self.path, partitions)
+        if text_partitions(partitions, self.partition_by):
+            data = self._stored(self.path, partitions)
+            return without_stand_ins(listing, self.partition_by, data)
+        return listing
 
     def overwrite(
         self, rows: DataFrame, columns: Columns = Columns.REPLACE, progress: dict | None = None
     ) -> None:
         """Replace every row, including those of partitions for which `rows` has nothing.
 
-        A write that `columns` does not allow, or whose rows are read from this very table, is
-        refused before anything stored is touched.
+        The rows may be read from this very table. A write that `columns` does not allow is refused.
         """
-        files.require_not_read_by(rows, self.path)
+        self.finish_interrupted_write()
         if columns is not Columns.REPLACE:
             rows = conform(rows, self.schema(), columns)
-        options = {"partitionOverwriteMode": "static"}
         if self._is_delta:
-            options["overwriteSchema" if columns is Columns.REPLACE else "mergeSchema"] = "true"
-        self._save(self._balanced(rows), self.path, "overwrite", **options)
-        self._describe(rows.schema, progress)
+            option = "overwriteSchema" if columns is Columns.REPLACE else "mergeSchema"
+            self.overwrite_in_place(rows, progress, **{option: "true"})
+            return
+        with self._staging.in_use() as staged:
+            self._save(self._balanced(rows), staged, "overwrite", partitionOverwriteMode="static")
+            self._publish({"step": "clear", "description": self._describing(rows.schema, progress)})
+
+    def overwrite_in_place(
+        self, rows: DataFrame, progress: dict | None = None, **options: str
+    ) -> None:
+        """Spark's own overwrite. With a plain file format, a failure leaves the table empty."""
+        rows = self._balanced(rows)
+        self._save(rows, self.path, "overwrite", partitionOverwriteMode="static", **options)
+        self._describe(self._describing(rows.schema, progress))
 
     def append(self, rows: DataFrame, arrange: Arrange | None = None) -> None:
         """Add rows and any new columns they bring, leaving the stored files untouched."""
+        self.finish_interrupted_write()
         rows = self._grow_schema(rows)
         options = {"mergeSchema": "true"} if self._is_delta else {}
         self._save((arrange or self._balanced)(rows), self.path, "append", **options)
@@ -111,37 +141,78 @@ class Table:
     def append_stream(
         self, rows: DataFrame, start: Callable[[DataStreamWriter], StreamingQuery]
     ) -> StreamingQuery:
-        """Append a stream exactly once. The table must belong to this stream alone.
-
-        A stream has one sink, so it cannot record the values behind stand-in folder names. Keep
-        those in a column of their own.
-        """
-        fitted = self._stand_ins.apply(self._balanced(self._grow_schema(rows)))
+        """Append a stream exactly once. The table must belong to this stream alone."""
+        fitted = with_stand_ins(self._balanced(self._grow_schema(rows)), self.partition_by)
         writer = fitted.writeStream.format(self.format)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         with self._writing(rows):
             return start(writer.option("path", self.path))
 
+    def finish_interrupted_write(self) -> None:
+        """Publish the rows of a write that stopped after it had staged them all, if one did."""
+        self._require_plain()
+        if note := self._staging.note():
+            described = note["description"]
+            as_written = {name: described[name] for name in ("partition_by", "format")}
+            replace(self, **as_written)._complete(note)
+            log.warning("Completed an interrupted write of %s", self.path)
+
     @property
     def _is_delta(self) -> bool:
         return self.format.lower() == "delta"
 
     @property
-    def _stand_ins(self) -> StandIns:
-        return StandIns(self.spark, self.path, self.partition_by)
+    def _staging(self) -> Staging:
+        return Staging(self.spark, self.path)
 
     def _description(self) -> dict:
-        return files.read_json(self.spark, files.child(self.path, _DESCRIPTION_FILE)) or {}
+        stored = files.read_json(self.spark, files.child(self.path, _DESCRIPTION_FILE))
+        return self._staging.note().get("description") or stored or {}
 
-    def _describe(self, schema: StructType, progress: dict | None = None) -> None:
-        description = {
+    def _describing(self, schema: StructType, progress: dict | None = None) -> dict:
+        return {
             "schema": schema.toNullable().jsonValue(),
             "partition_by": list(self.partition_by),
+            "format": self.format,
             "progress": progress or {},
         }
+
+    def _describe(self, description: dict) -> None:
         files.write_json(self.spark, files.child(self.path, _DESCRIPTION_FILE), description)
 
+    def _publish(self, note: dict, arrange: Arrange | None = None) -> None:
+        """Put staged rows in force. Once the note is recorded, a crash only delays that."""
+        self._staging.record(note)
+        self._complete(note, arrange)
+
+    def _complete(self, note: dict, arrange: Arrange | None = None) -> None:
+        """Take the steps that remain. Each of them can be repeated."""
+        staged = self._staging.rows_path
+        if note["step"] == "clear":
+            self._overwrite_with_nothing(self.path)
+            self._staging.record(note := note | {"step": "move"})
+        if note["step"] == "move":
+            files.move_contents(self.spark, staged, self.path)
+        if note["step"] == "swap":
+            for folder in note["emptied"]:
+                self._overwrite_with_nothing(files.child(self.path, folder))
+            schema = StructType.fromJson(note["description"]["schema"])
+            rows = (arrange or self._balanced)(self.spark.read.schema(schema).parquet(staged))
+            self._save(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
+        self._describe(note["description"])
+        self._staging.record({})
+
+    def _overwrite_with_nothing(self, path: str) -> None:
+        """Let Spark's overwrite drop the rows that are being replaced, without writing a file."""
+        if not files.is_empty(self.spark, path):
+            writer = no_rows(self.spark, _TWO_COLUMNS).write.partitionBy(_TWO_COLUMNS.names[0])
+            writer.options(partitionOverwriteMode="static", **_NO_MARKER).parquet(path, "overwrite")
+
+    def _require_plain(self) -> None:
+        if Manifest(self.spark, self.path).current():
+            raise LayoutMismatch(f"{self.path} holds an atomic table, not a plain one")
+
     def _required_schema(self) -> StructType:
         schema = self.schema()
         if schema is None:
@@ -164,7 +235,7 @@ class Table:
         if stored and len(rows.schema) > len(stored) and self.format == "parquet":
             summary = files.child(self.path, "_common_metadata")
             files.write_bytes(self.spark, summary, _parquet_summary(rows.schema))
-        self._describe(rows.schema)
+        self._describe(self._describing(rows.schema))
         return rows
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
@@ -173,10 +244,9 @@ class Table:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _save(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
-        writer = self._stand_ins.apply(rows).write.partitionBy(*self.partition_by)
+        writer = with_stand_ins(rows, self.partition_by).write.partitionBy(*self.partition_by)
         with self._writing(rows):
             writer.save(path, self.format, mode, **options)
-        self._stand_ins.record(rows)
 
     @contextmanager
     def _writing(self, rows: DataFrame) -> Iterator[None]:
@@ -185,13 +255,16 @@ class Table:
             yield
 
     def _load(self, path: str, schema: StructType | None, **options: str) -> DataFrame:
+        return without_stand_ins(self._stored(path, schema, **options), self.partition_by)
+
+    def _stored(self, path: str, schema: StructType | None, **options: str) -> DataFrame:
         reader = self.spark.read.format(self.format).options(**options)
         with self._format_installed(), folder_discovery(self.spark):
             if schema is None or self._is_delta:
-                rows = reader.load(path, mergeSchema=True)
-            else:
-                rows = reader.load(path, schema=schema).select(*map(column, schema.names))
-        return self._stand_ins.restore(rows)
+                return reader.load(path, mergeSchema=True)
+            if text_partitions(schema, self.partition_by):
+                schema = StructType(list(schema)).add(FULL_VALUES, "string")
+            return reader.load(path, schema=schema).select(*map(column, schema.names))
 
     @contextmanager
     def _format_installed(self) -> Iterator[None]:

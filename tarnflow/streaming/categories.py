@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tarnflow.functions.times import hour_start
 from tarnflow.operators.statistics import sum_counts
 from tarnflow.storage import files
-from tarnflow.storage.layered import LayeredTable
+from tarnflow.storage.partitioned import PartitionedTable
+from tarnflow.storage.scratch import materialize, temporary_results
 from tarnflow.streaming.runtime import Batch, BatchLog, StreamRun
 
 
@@ -19,7 +20,8 @@ class HourlyCountStream:
     """Counts records by the hour of their creation, and sets aside those that cannot count.
 
     A record is `too_late` if it landed more than `max_delay` after it was created, and has
-    `no_time` without a creation time. Both are judged on the record alone.
+    `no_time` without a creation time. Both are judged on the record alone. The counts are
+    partitioned by day, and a batch rewrites only its own days.
     """
 
     spark: SparkSession
@@ -35,15 +37,15 @@ class HourlyCountStream:
 
     def read(self) -> DataFrame:
         """The `record_count` per `window_start` and category, the last hours included."""
-        return self._counts.read().withColumnRenamed("count", "record_count")
+        return self._counts.read().drop("day").withColumnRenamed("count", "record_count")
 
     def read_set_aside(self) -> DataFrame:
         """The records that were not counted, with the `reason`."""
         return self._set_aside.read()
 
     @property
-    def _counts(self) -> LayeredTable:
-        return LayeredTable(self.spark, files.child(self.path, "counts"), sum_counts)
+    def _counts(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, files.child(self.path, "counts"), ["day"])
 
     @property
     def _set_aside(self) -> BatchLog:
@@ -56,4 +58,6 @@ class HourlyCountStream:
         counted = records.where(F.col("reason").isNull())
         hour = hour_start("created_at")
         counts = counted.groupBy(hour.alias("window_start"), "category").count()
-        self._counts.merge(counts, batch.progress)
+        with temporary_results(self.spark):
+            by_day = materialize(counts.withColumn("day", F.to_date("window_start"))).rows
+            self._counts.merge(by_day, sum_counts, batch.progress)

@@ -1,11 +1,11 @@
 """Streams over the change feed, which repeats changes and delivers some of them late."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnflow.jobs.customer_book import CustomerBook
@@ -13,7 +13,8 @@ from tarnflow.operators.changes import CHANGE_ORDER, band_alerts, band_positions
 from tarnflow.operators.latest import latest_rows
 from tarnflow.session import session_settings
 from tarnflow.storage import files
-from tarnflow.storage.layered import LayeredTable
+from tarnflow.storage.bucketed import BucketedTable
+from tarnflow.storage.scratch import materialize, temporary_results
 from tarnflow.storage.table import Table
 from tarnflow.streaming.runtime import Batch, BatchLog, StreamRun
 
@@ -33,10 +34,11 @@ class CustomerBookStream:
 
     spark: SparkSession
     path: str
+    buckets: int | None = None
 
     def start(self, changes: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start the stream. A merge can be repeated, so no batch has to be recognised."""
-        book = CustomerBook(self.spark, self.path)
+        book = CustomerBook(self.spark, self.path, self.buckets)
         return run.for_each_batch(changes, lambda rows, _: book.apply(rows))
 
     def read(self) -> DataFrame:
@@ -61,12 +63,13 @@ class ChangeLogStream:
         """Start the stream."""
 
         # Streaming deduplication has no map side, so a flood of copies would all reach one task.
-        def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                _, first_of_each = np.unique(batch["change_id"], return_index=True)
-                yield batch.take(first_of_each)
+        @F.arrow_udf("boolean")
+        def first_in_batch(ids: pa.Array) -> pa.Array:
+            is_first = np.zeros(len(ids), bool)
+            is_first[np.unique(ids, return_index=True)[1]] = True
+            return pa.array(is_first)
 
-        thinned = changes.mapInArrow(without_nearby_copies, changes.schema)
+        thinned = changes.where(first_in_batch.asNondeterministic()("change_id"))
         settings = dict(_STATE_ON_DISK)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
@@ -85,10 +88,12 @@ class BandAlertStream:
 
     Changes must arrive in order of `received_at`. Each customer's newest position is kept in a
     table rather than in per-key state, so that a busy customer's changes are spread over tasks.
+    That table has `buckets` partitions; see `BucketedTable`.
     """
 
     spark: SparkSession
     path: str
+    buckets: int | None = None
 
     def start(self, changes: DataFrame, run: StreamRun) -> StreamingQuery:
         """Start the stream."""
@@ -103,17 +108,18 @@ class BandAlertStream:
         return BatchLog(self.spark, files.child(self.path, "alerts"))
 
     def _advance(self, arrivals: DataFrame, batch: Batch) -> None:
-        positions = LayeredTable(self.spark, files.child(self.path, "positions"), _newest)
+        positions = BucketedTable(self.spark, files.child(self.path, "positions"), self.buckets)
         progress = positions.progress()
         if batch.is_in(progress):
             return
-        known = arrivals.limit(0)
-        ids = arrivals.select("id").distinct()
-        if progress:
-            known = positions.read(lambda stored: stored.join(ids, "id", "semi"))
-        # Alerts go first: they can be worked out again only while the positions are the old ones.
-        self._alerts.append(band_alerts(known, arrivals), batch)
-        positions.merge(latest_rows(arrivals, ["id"], CHANGE_ORDER), batch.progress)
+        with temporary_results(self.spark):
+            newest = materialize(latest_rows(arrivals, ["id"], CHANGE_ORDER)).rows
+            known = arrivals.limit(0)
+            if progress:
+                known = positions.read_buckets_of(newest).join(newest.select("id"), "id", "semi")
+            # Alerts go first: they can be worked out again only from the old positions.
+            self._alerts.append(band_alerts(known, arrivals), batch)
+            positions.merge(newest, _newest, batch.progress)
 
 
 def _newest(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from tarnflow.operators.statistics import (
     finish_partials,
     partial_statistics,
 )
-from tarnflow.storage.folder_names import needs_stand_in
-from tarnflow.storage.layered import LayeredTable
+from tarnflow.storage.partitioned import PartitionedTable
+from tarnflow.storage.scratch import materialize, temporary_results
 from tarnflow.storage.table import Table
 from tarnflow.streaming.runtime import Batch, StreamRun
 
@@ -38,13 +38,11 @@ class DetailStream:
         customers = with_stamp(
             as_detail(parse_customers(lines, self.header)), F.current_timestamp()
         )
-        unfit_city = F.when(needs_stand_in(F.col("city")), F.col("city"))
-        return self._table.append_stream(customers.withColumn("full_city", unfit_city), run.start)
+        return self._table.append_stream(customers, run.start)
 
     def read(self) -> DataFrame:
-        """The rows of all complete batches, also with the cities too long for a folder name."""
-        stored = self._table.read()
-        return stored.withColumn("city", F.ifnull("full_city", "city")).drop("full_city")
+        """The rows of all complete batches."""
+        return self._table.read()
 
     @property
     def _table(self) -> Table:
@@ -55,7 +53,7 @@ class DetailStream:
 class DailyStatisticsStream:
     """Adds arriving export rows, however late, to the city statistics of their own day.
 
-    The stored table of partial statistics is the only state.
+    The stored table of partial statistics is the only state. A batch rewrites only its own days.
     """
 
     spark: SparkSession
@@ -70,13 +68,14 @@ class DailyStatisticsStream:
         return finish_partials(self._table.read(), _DAILY_GROUP)
 
     @property
-    def _table(self) -> LayeredTable:
-        return LayeredTable(self.spark, self.path, _added)
+    def _table(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path, ["extract_date"])
 
     def _add(self, snapshots: DataFrame, batch: Batch) -> None:
         if not batch.is_in(self._table.progress()):
             partials = partial_statistics(with_age_band(snapshots), _DAILY_GROUP)
-            self._table.merge(partials, batch.progress)
+            with temporary_results(self.spark):
+                self._table.merge(materialize(partials).rows, _added, batch.progress)
 
 
 def _added(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ import pytest
 
 from tarnflow.operators.joins import BROADCAST_LIMIT_SETTING
 from tarnflow.session import build_session, session_settings
-from tarnflow.storage.layered import REWRITE_LIMIT_SETTING
 from tests.awkward_feeds import write_feeds
 from tests.support import data_dir
 
@@ -55,13 +54,6 @@ def without_broadcasts(spark):
         yield
 
 
-@pytest.fixture
-def with_layers(spark):
-    """Merges take the path that they would take on a large table."""
-    with session_settings(spark, {REWRITE_LIMIT_SETTING: 0}):
-        yield
-
-
 @pytest.fixture
 def foreign_settings(spark):
     """A session as someone else might have set it up; no result may depend on this."""

@@ -6,10 +6,11 @@ from datetime import datetime, timedelta
 import pytest
 
 from tarnflow.jobs.customer_book import BookStatistics, CustomerBook
-from tarnflow.operators.changes import version_history
+from tarnflow.operators.changes import latest_changes, merge_versions, version_history
+from tarnflow.operators.enrich import with_bands
 from tarnflow.operators.statistics import salary_statistics
 from tarnflow.sources.feeds import CHANGES, EXTRACT
-from tests.support import assert_close, bag, fail_once, frame
+from tests.support import assert_close, bag, fail_once, final_plan, frame
 
 START = datetime(2024, 1, 1)
 
@@ -19,11 +20,9 @@ def change(change_id, customer, op, salary, second):
     return change_id, customer, op, "Ada", 36, "A", salary, time, time
 
 
-@pytest.fixture(params=["rewritten", "layered"])
-def book(spark, tmp_path, request):
+@pytest.fixture
+def book(spark, tmp_path):
     """Six rows in city A, among so many others that a few changes are a small batch."""
-    if request.param == "layered":
-        request.getfixturevalue("with_layers")
     rows = [(key, "Ada", 36, "A", salary) for salary, key in enumerate([1, 1, 2, 3, 3, None])]
     others = spark.range(100, 5000).selectExpr("id", "md5(string(id))", "20", "'B'", "id")
     book = CustomerBook(spark, str(tmp_path / "book"))
@@ -48,6 +47,19 @@ def test_late_and_repeated_batches_change_nothing(spark, book):
         )
 
 
+def test_the_files_of_a_book_hold_the_merged_rows(spark, book):
+    book.apply(frame(spark, CHANGES.schema, [(1, 1, "delete", *[None] * 4, START, START)]))
+    stored = spark.read.parquet(book.path).where("id = 1")
+    assert bag(stored.select("name", "deleted")) == bag([(None, True)])
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_merge_scans_the_stored_rows_once(spark, book):
+    changes = frame(spark, CHANGES.schema, [change(1, 1, "update", 5, 0)])
+    updates = with_bands(latest_changes(changes))
+    assert final_plan(merge_versions(book.versions_near(updates), updates)).count("FileScan") == 1
+
+
 def test_statistics_follow_each_batch_without_a_rebuild(spark, book, statistics, monkeypatch):
     statistics.rebuild()
     fail_once(monkeypatch, BookStatistics, "rebuild")
@@ -66,8 +78,18 @@ def test_statistics_catch_up_with_a_book_that_got_ahead(spark, book, statistics)
     assert_close(statistics.read(), salary_statistics(book.read()))
 
 
+def test_statistics_recover_from_a_stop_before_the_merge(spark, book, statistics, monkeypatch):
+    statistics.rebuild()
+    changes = frame(spark, CHANGES.schema, [change(1, 1, "update", 9, 0)])
+    fail_once(monkeypatch, CustomerBook, "apply_latest")
+    with pytest.raises(RuntimeError):
+        statistics.apply(changes)
+    statistics.apply(changes)
+    assert_close(statistics.read(), salary_statistics(book.read()))
+
+
 @pytest.mark.parametrize("seconds", [50, 600, 60_000])
-def test_history_matches_a_replay_however_changes_fall_into_minutes(spark, seconds):
+def test_history_matches_a_replay_however_densely_changes_come(spark, seconds):
     chance = random.Random(seconds)
     ops, salaries = ["update"] * 5 + ["delete"], [None, 1, 1, 1, 1]
     changes = [

@@ -10,8 +10,8 @@ import tarnflow
 from tarnflow.cli import main
 from tarnflow.jobs.customer_book import BookStatistics, CustomerBook
 from tarnflow.jobs.refresh import Lake
-from tarnflow.plans import basics, history, publishing, tables
-from tarnflow.sources.feeds import CATEGORY_RECORDS, CHANGES, EXTRACT, SNAPSHOTS
+from tarnflow.plans import basics, history, intake, publishing, tables
+from tarnflow.sources.feeds import CATEGORY_RECORDS, CHANGES, EXTRACT, SNAPSHOTS, UPLOADS
 from tarnflow.storage.table import Table
 from tests.support import assert_matches_sql, bag, data_dir, data_files
 
@@ -40,10 +40,11 @@ def test_a_failed_job_ends_the_process_with_exit_code_1(tmp_path):
 def test_customer_etl_reports_and_its_output_passes_the_check(tmp_path, caplog, flags):
     (tmp_path / "in.csv").write_text("id,name,age,city,salary\n1,Ada,36,A,50000\n")
     paths = {"input_path": tmp_path / "in.csv", "output_path": tmp_path / "detail"}
-    assert run("check-output", *flags, table_path=tmp_path / "city_statistics") == 1
+    check = ["check-output", *(flag for flag in flags if flag != "--atomic")]
+    assert run(*check, table_path=tmp_path / "city_statistics") == 1
     assert run("customer-etl", *flags, **paths) == 0
     assert "Records: 1" in caplog.text and "'name': 'Ada'" in caplog.text
-    assert run("check-output", *flags, table_path=tmp_path / "city_statistics") == 0
+    assert run(*check, table_path=tmp_path / "city_statistics") == 0
 
 
 def test_daily_and_extract_refresh_share_a_lake(spark, tmp_path, folder):
@@ -56,6 +57,12 @@ def test_daily_and_extract_refresh_share_a_lake(spark, tmp_path, folder):
     assert_matches_sql(lake.tables.statistics.read(), folder, publishing.EXTRACT_REFRESH_SQL)
 
 
+def test_branch_refresh_takes_in_the_uploads(spark, tmp_path, folder):
+    assert run("branch-refresh", lake_root=tmp_path, input_path=UPLOADS.path(folder)) == 0
+    statistics = Lake(spark, str(tmp_path)).tables.statistics.read()
+    assert_matches_sql(statistics, folder, intake.BRANCH_UPLOAD_REFRESH_SQL)
+
+
 def test_category_count_doubles_nothing_and_never_overwrites_its_input(spark, tmp_path, folder):
     for column in ("customer_id", "category"):
         source = CATEGORY_RECORDS.path(folder)
@@ -112,6 +119,8 @@ def test_a_stream_takes_each_landed_csv_file_once(spark, tmp_path):
     for number in (1, 2):
         (inbox / f"{number}.csv").write_text(f"id,name,age,city,salary\r\n{number},Al,9,A,5\r\n")
         assert run("stream", "customer-etl", **paths) == 0
+    (inbox / "3.csv").write_text("id,name,salary,city,age\n3,Al,90000,A,25\n")
+    assert run("stream", "customer-etl", **paths) == 1
     assert bag(spark.read.parquet(detail).select("id", "salary")) == bag([(1, 5), (2, 5)])
 
 

@@ -15,6 +15,7 @@ from tarnflow.jobs.refresh import (
     refresh_with_samples,
     with_retries,
 )
+from tarnflow.session import session_settings
 from tarnflow.sources.samples import sample_customers
 from tarnflow.storage.table import Table
 from tests.support import bag, data_files, fail_once, failing, frame
@@ -122,16 +123,63 @@ def test_a_quoted_header_is_not_taken_for_a_customer(tables, raw):
 
 
 @pytest.mark.parametrize("infer_types", [False, True])
+@pytest.mark.parametrize("index", ["", ","])
 def test_files_with_different_headers_are_refused_rather_than_misread(
-    tables, tmp_path, infer_types
+    tables, tmp_path, infer_types, index
 ):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.csv").write_text("age,city,salary\n30,A,1\n")
-    (tmp_path / "in" / "b.csv").write_text("salary,city,age\n1,B,30\n")
+    (tmp_path / "in" / "a.csv").write_text(f"{index}age,city,salary\n{index}30,A,1\n")
+    (tmp_path / "in" / "b.csv").write_text(f"{index}salary,city,age\n{index}1,B,30\n")
     with pytest.raises(Exception, match="header"):
         run_customer_job(str(tmp_path / "in"), tables, infer_types=infer_types)
 
 
+@pytest.mark.parametrize("split_bytes", [20, 2**20])
+def test_only_the_first_line_of_a_file_is_judged_as_a_header(spark, tables, tmp_path, split_bytes):
+    (tmp_path / "in").mkdir()
+    strays = "AGE,CITY,SALARY\nsalary,city,age\n" * 3
+    (tmp_path / "in" / "a.csv").write_text(f"age,city,salary\n{strays}age,city,salary\n30,A,1\n")
+    (tmp_path / "in" / "b.csv").write_text('\n"Age", City,SALARY\r\n31,B,2\r\n')
+    packed = {"maxPartitionBytes": split_bytes, "openCostInBytes": 1, "minPartitionNum": 1}
+    with session_settings(spark, {f"spark.sql.files.{name}": v for name, v in packed.items()}):
+        report = run_customer_job(str(tmp_path / "in"), tables, header=["age", "city", "salary"])
+    assert report.record_count == 8
+
+
+@pytest.mark.parametrize("options", [{}, {"infer_types": True}, {"multiline": True}])
+def test_the_job_runs_on_the_daily_lake_unless_a_value_would_be_lost(spark, tmp_path, raw, options):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    refresh_with_samples(lake, 50)
+    types = lake.tables.detail.schema()
+    assert run_customer_job(lake.landing_path, lake.tables, **options).record_count == 50
+
+    raw.write_text(f"id,name,age,city,salary\n1,,36.0,A,{2**63 - 2}\n2,,,A,\n")
+    run_customer_job(str(raw), lake.tables, **options)
+    raw.write_text("id,name,age,city,salary\n3,Al,29.5,A,1\n")
+    with pytest.raises(Exception, match="'age' is of type int and cannot hold 29.5"):
+        run_customer_job(str(raw), lake.tables, **options)
+    stored = lake.tables.detail.read().select("id", "age", "salary")
+    assert bag(stored) == bag([(1, 36, 2**63 - 2), (2, None, None)])
+    assert lake.tables.detail.schema() == types
+
+
+def test_the_report_shows_raw_rows_processed_rows_and_statistics_in_turn(tables, raw):
+    records = "".join(f"{number},30,c{number:02},5\n" for number in range(25, 0, -1))
+    raw.write_text(f"id,age,city,salary\n{records}")
+    text = str(run_customer_job(str(raw), tables, RUN_TIME))
+    parts = [
+        str(raw),
+        "{'id': 1, 'age': 30.0, 'city': 'c01', 'salary': 5.0}",
+        "Records: 25",
+        tables.detail.path,
+        "'year_month': '2024-02'",
+        tables.statistics.path,
+        "{'city': 'c20', 'age_category': 'Middle', 'customer_count': 1,",
+    ]
+    assert sorted(parts, key=text.index) == parts
+    assert text.count("{'id': ") == 20 and "'c21'" not in text
+
+
 def test_a_rerun_leaves_the_same_tables_and_earlier_columns_stay(tables, raw):
     raw.write_text("id,name,age,city,salary\n1,Ada,36,A,50000\n")
     run_customer_job(str(raw), tables, RUN_TIME)

@@ -125,9 +125,7 @@ def test_parent_folder_takes_names_literally(spark):
 def test_calendar_expressions_ignore_the_session_zone(spark):
     skipped_in_new_york = datetime(2024, 3, 10, 2, 30)
     hour = {skipped_in_new_york: datetime(2024, 3, 10, 2)}
-    minute = {skipped_in_new_york: skipped_in_new_york.replace(tzinfo=UTC).timestamp() // 60}
     assert_maps(spark, times.hour_start, hour, "timestamp_ntz")
-    assert_maps(spark, times.minute_number, minute, "timestamp_ntz")
     assert_maps(spark, times.year_month, {date(2024, 3, 1): "2024-03", None: None}, "date")
     just_march = datetime(2024, 3, 1, 0, 30, tzinfo=UTC)
     assert_maps(spark, times.utc_year_month, {just_march: "2024-03"}, "timestamp")

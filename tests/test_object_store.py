@@ -56,10 +56,17 @@ def test_the_store_can_come_from_the_environment():
     assert ObjectStore.from_environment({}) is None
 
 
+@pytest.mark.parametrize("half", [{"store": STORE}, {"bucket": "test-lake"}])
+def test_a_half_configured_store_is_an_error(spark, half):
+    with pytest.raises(ValueError, match="both"):
+        publishing.object_store_etl(spark, data_dir("sf0.001"), **half)
+
+
 def test_every_scan_and_sink_of_the_job_goes_to_the_bucket(spark, tmp_path, bucket):
     folder = data_dir("sf0.001")
     statistics = publishing.object_store_etl(spark, folder, STORE, bucket)
-    assert_matches_sql(statistics, folder, publishing.OBJECT_STORE_ETL_SQL)
+    in_store = f"SELECT * REPLACE ('s3a' AS storage) FROM ({publishing.OBJECT_STORE_ETL_SQL})"
+    assert_matches_sql(statistics, folder, in_store)
     assert all(path.startswith("s3a://test-lake/") for path in statistics.inputFiles())
     written = {name.split("/")[2] for name in data_files(tmp_path)}
     assert written == {"customers.csv", "customers_processed", "city_statistics"}

@@ -6,11 +6,13 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
+from tarnflow.operators.changes import band_alerts, band_positions, version_history
 from tarnflow.operators.joins import join_lookup, join_on
 from tarnflow.operators.latest import latest_rows
-from tarnflow.operators.running import with_running
+from tarnflow.operators.lines import judge_customers
+from tarnflow.operators.running import order_slice, with_running
 from tarnflow.session import session_settings
-from tests.support import bag, final_plan, frame
+from tests.support import bag, counting_passes, final_plan, frame
 
 ROWS = 96_000
 
@@ -96,3 +98,48 @@ def test_a_running_aggregate_spreads_a_hot_group(spark):
     slice_by = F.floor(F.col("id") / 500)
     running = with_running(skewed(spark), {"x": F.col("id")}, F.max, ["key"], slice_by, ["id"])
     assert largest_task_share(running) < 0.06
+
+
+@pytest.mark.usefixtures("foreign_settings")
+def test_order_slices_keep_the_order_and_are_about_equal(spark):
+    rows = spark.range(20_000).selectExpr(
+        "timestamp_ntz '2024-03-10 02:30:00' + make_dt_interval(0, 0, 0, id % 3 / 1e6) AS time",
+        "concat('\",', id) AS name",
+    )
+    sliced = rows.withColumn("slice", order_slice(rows, ["time", "name"]))
+    slices = [row.slice for row in sliced.orderBy("time", "name").collect()]
+    assert slices == sorted(slices) and max(bag(sliced.select("slice")).values()) < 200
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_a_burst_of_changes_to_one_customer_is_spread(spark):
+    changes = skewed(spark).selectExpr(
+        "id AS change_id",
+        "key AS id",
+        "'update' AS op",
+        "'Ada' AS name",
+        "36 AS age",
+        "'A' AS city",
+        "id % 2 * 90000 AS salary",
+        "timestamp_ntz '2024-01-01' + make_dt_interval(0, 0, 0, id / 1e4) AS changed_at",
+        "timestamp_ntz '2024-01-02' AS received_at",
+    )
+    assert largest_task_share(version_history(changes)) < 0.1
+    positions = band_positions(changes)
+    assert largest_task_share(band_alerts(positions.limit(0), positions)) < 0.05
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_known_key_counts_spare_a_large_lookup_the_search_for_hot_keys(spark, many_tasks):
+    rows, passes = counting_passes(skewed(spark))
+    joined = join_lookup(rows, skewed(spark).groupBy("key").count(), ["key"], rows_per_key="count")
+    assert largest_task_share(joined) < 0.12 and passes() == 1
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_lines_are_judged_in_one_pass(spark):
+    lines, passes = counting_passes(
+        skewed(spark).selectExpr("id AS line_id", "concat(key, ',Ada,36,A,1') AS line")
+    )
+    assert judge_customers(lines).where("status = 'duplicate_id'").count() == 31_999
+    assert passes() == 1

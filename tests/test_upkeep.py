@@ -1,15 +1,21 @@
 """Jobs that change part of a table in place: compaction, erasure and backfill."""
 
 from datetime import date
+from tempfile import TemporaryDirectory
 
 import pytest
 from pyspark.sql import functions as F
 
+from tarnflow.errors import UpkeepIncomplete
+from tarnflow.jobs import upkeep
 from tarnflow.jobs.history import backfill_statistics
 from tarnflow.jobs.upkeep import compact, erase_customers, partition_sizes, take_inventory
 from tarnflow.plans import tables
+from tarnflow.session import session_settings
 from tarnflow.sources.feeds import SNAPSHOTS
+from tarnflow.storage import scratch
 from tarnflow.storage.partitioned import PartitionedTable
+from tarnflow.storage.table import Table
 from tests.support import arrow_rows, bag, data_files, fail_once, frame, run_sql
 
 TARGET_BYTES = 200_000
@@ -60,7 +66,7 @@ def test_compaction_fills_files_and_keeps_every_row(fragmented, tmp_path):
 
 def test_a_failed_compaction_loses_nothing(fragmented, monkeypatch):
     rows = bag(fragmented.read())
-    fail_once(monkeypatch, PartitionedTable, "_replace")
+    fail_once(monkeypatch, Table, "_save")
     with pytest.raises(RuntimeError):
         compact(fragmented)
     assert bag(fragmented.read()) == rows
@@ -69,6 +75,38 @@ def test_a_failed_compaction_loses_nothing(fragmented, monkeypatch):
     assert len(data_files(fragmented.path)) == 3
 
 
+def test_recovery_needs_nothing_from_the_shared_folder(spark, fragmented, tmp_path, monkeypatch):
+    rows = bag(fragmented.read())
+    with TemporaryDirectory() as expiring, monkeypatch.context() as patch:
+        patch.setattr(scratch, "shared_root", lambda _: expiring)
+        fail_once(patch, Table, "_save")
+        with pytest.raises(RuntimeError):
+            compact(fragmented)
+    next((tmp_path / "part=big").glob("part-*")).unlink()
+    compact(fragmented)
+    assert bag(fragmented.read()) == rows
+
+
+def test_compaction_ignores_a_limit_on_records_per_file(spark, fragmented):
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 100}):
+        compact(fragmented)
+    assert len(data_files(fragmented.path)) == 3
+
+
+def test_a_compaction_that_gains_nothing_stops(fragmented, monkeypatch):
+    monkeypatch.setattr(upkeep, "_pack", lambda rows, **_: rows.repartition(4))
+    with pytest.raises(UpkeepIncomplete):
+        compact(fragmented)
+
+
+def test_upkeep_goes_through_many_partitions_in_steps(spark, fragmented, monkeypatch):
+    monkeypatch.setattr(upkeep, "_PARTITIONS_PER_STEP", 1)
+    compact(fragmented)
+    assert len(data_files(fragmented.path)) == 3
+    assert erase_customers(fragmented, spark.range(100)) == 3
+    assert fragmented.read().count() == 23_900
+
+
 def test_erasure_leaves_no_trace_and_spares_other_partitions(spark, exports, tmp_path):
     spared = data_files(tmp_path / "day=2024-01-03")
     assert erase_customers(exports, frame(spark, "id int", [(2,), (2,), (99,), (None,)])) == 2
@@ -77,16 +115,24 @@ def test_erasure_leaves_no_trace_and_spares_other_partitions(spark, exports, tmp
     assert data_files(tmp_path / "day=2024-01-03") == spared
 
 
-def test_erasure_names_the_leftovers_of_killed_writes(spark, exports, tmp_path, caplog):
-    (tmp_path / ".spark-staging-killed").mkdir()
-    erase_customers(exports, frame(spark, "id bigint", []))
-    assert ".spark-staging-killed was left by a killed write" in caplog.text
-    assert "_temporary" not in caplog.text
+@pytest.mark.parametrize("leftover", [".spark-staging-killed", "_temporary"])
+def test_erasure_does_not_report_success_beside_a_killed_write(spark, exports, tmp_path, leftover):
+    ids = frame(spark, "id bigint", [(2,)])
+    ids.write.parquet(str(tmp_path / leftover / "day=2024-01-01"))
+    with pytest.raises(UpkeepIncomplete, match=leftover):
+        erase_customers(exports, ids)
+    assert bag(exports.read().select("id")) == bag([(1,), (None,), (3,)])
+
+
+def test_erasure_reaches_retired_partitions(spark, exports):
+    exports.replace_partitions(exports.read().limit(0), F.col("day") == "2024-01-01")
+    assert erase_customers(exports, frame(spark, "id bigint", [(1,)])) == 1
+    assert bag(exports.retired.read().select("id")) == bag([(2,), (None,)])
 
 
 def test_a_stopped_erasure_can_be_repeated(spark, exports, tmp_path, monkeypatch):
     ids = frame(spark, "id bigint", [(2,)])
-    fail_once(monkeypatch, PartitionedTable, "_replace")
+    fail_once(monkeypatch, Table, "_save")
     with pytest.raises(RuntimeError):
         erase_customers(exports, ids)
     # The worst moment: the old file of a partition is gone and its new one is not there yet.
