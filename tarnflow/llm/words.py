@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _LETTERS = ascii_letters.encode() + bytes(range(0x80, 0x100))
+_LONGEST_REMEMBERED = 40
 
 
 def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -49,7 +50,8 @@ def _runs_of_one_kind(texts: pa.Array, kinds: list[bytes]) -> tuple[pa.Array, np
 class Memo(dict):
     """The results of a function, looked up with `memo[argument]`; at most `capacity` are kept.
 
-    When it is full the newer half goes: frequent words turn up early, and so stay.
+    When it is full the newer half goes: frequent words turn up early, and so stay. Long texts,
+    such as whole lines in a script without spaces, hardly ever come again and are not kept.
     """
 
     def __init__(self, function: Callable, capacity: int):
@@ -61,7 +63,9 @@ class Memo(dict):
         if len(self) >= self._capacity:
             while len(self) > self._capacity // 2:
                 self.popitem()
-        result = self[argument] = self._function(argument)
+        result = self._function(argument)
+        if not (isinstance(argument, str) and len(argument) > _LONGEST_REMEMBERED):
+            self[argument] = result
         return result
 
 

@@ -76,10 +76,11 @@ def test_a_model_that_would_encode_differently_is_refused():
         PieceModel(model.SerializeToString())
 
 
-def test_a_full_memo_keeps_its_earliest_entries():
+def test_a_full_memo_keeps_its_earliest_entries_and_no_long_texts():
     memo = Memo(str, capacity=4)
     assert [memo[number] for number in range(9)] == list("012345678")
     assert len(memo) <= 4 and {0, 1} <= memo.keys()
+    assert memo["long " * 20] == "long " * 20 and "long " * 20 not in memo
 
 
 def test_plan_gives_the_digests_of_the_library(spark):
