@@ -35,7 +35,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     recall: float = 0.95,
-    trees: int = 48,
+    trees: int = 128,
     seed: int = 0,
     segment_size: int | None = None,
 ) -> DataFrame:
