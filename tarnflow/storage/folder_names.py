@@ -44,19 +44,18 @@ def text_partitions(schema: StructType, partition_by: Sequence[str]) -> list[str
     return [name for name in partition_by if name.lower() in texts]
 
 
+def needs_stand_in(schema: StructType, partition_by: Sequence[str]) -> Column:
+    """Whether one of a row's partition values cannot be the name of a folder."""
+    return reduce(or_, map(_is_unfit, text_partitions(schema, partition_by)), F.lit(False))
+
+
 def with_stand_ins(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows as they are stored."""
     names = text_partitions(rows.schema, partition_by)
     if not names:
         return rows
-    stored = {
-        name: F.when(_is_unfit(name), F.concat(F.lit(_STAND_IN), F.sha2(name, 256))).otherwise(
-            F.col(name)
-        )
-        for name in names
-    }
-    full_values = F.when(reduce(or_, map(_is_unfit, names)), F.to_json(F.struct(*names)))
-    return rows.withColumns({**stored, FULL_VALUES: full_values})
+    full_values = F.when(needs_stand_in(rows.schema, names), F.to_json(F.struct(*names)))
+    return rows.withColumns({**{name: _fitted(name) for name in names}, FULL_VALUES: full_values})
 
 
 def without_stand_ins(
@@ -81,6 +80,11 @@ def without_stand_ins(
     return stored.where(~has_stand_in).drop(FULL_VALUES).unionByName(restored)
 
 
+def _fitted(name: str) -> Column:
+    stand_in = F.concat(F.lit(_STAND_IN), F.sha2(name, 256))
+    return F.when(_is_unfit(name), stand_in).otherwise(F.col(name))
+
+
 def _is_stand_in(name: str) -> Column:
     return F.col(name).startswith(_STAND_IN)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.errors import FormatUnavailable
 from tarnflow.storage import files
-from tarnflow.storage.folder_names import folder_name
+from tarnflow.storage.folder_names import folder_name, needs_stand_in
 from tarnflow.storage.listing import list_files
 from tarnflow.storage.schemas import Columns, conform
 from tarnflow.storage.scratch import materialize, temporary_results
@@ -114,15 +114,22 @@ class PartitionedTable(Table):
         if not keys and progress is None:
             return
         self._require_same_layout()
-        filled = Observation()
-        filled_keys = F.transform(
-            F.collect_set(F.struct(*self.partition_by)), lambda values: F.to_json(values)
+        rows, seen = transform(self.read_partitions(keys)), Observation()
+        filled = F.collect_set(F.struct(*self.partition_by))
+        watched = rows.observe(
+            seen,
+            F.transform(filled, lambda values: F.to_json(values)).alias("keys"),
+            F.count_if(needs_stand_in(rows.schema, self.partition_by)).alias("stand_ins"),
         )
-        rows = transform(self.read_partitions(keys)).observe(filled, filled_keys.alias("keys"))
         with self._staging.in_use() as staged:
-            rows.write.parquet(staged, "overwrite")
-            emptied = self._folders(set(keys) - set(filled.get["keys"]))
-            self._publish({"step": "swap", "emptied": emptied, "description": description}, arrange)
+            watched.write.parquet(staged, "overwrite")
+            note = {
+                "step": "swap",
+                "emptied": self._folders(set(keys) - set(seen.get["keys"])),
+                "stand_ins": seen.get["stand_ins"] > 0,
+                "description": description,
+            }
+            self._publish(note, arrange)
 
     def _folders(self, keys: set[str]) -> list[str]:
         """The folders of some partitions, below the table's."""

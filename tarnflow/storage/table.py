@@ -199,7 +199,9 @@ class Table:
                 self._overwrite_with_nothing(files.child(self.path, folder))
             schema = StructType.fromJson(note["description"]["schema"])
             rows = (arrange or self._balanced)(self.spark.read.schema(schema).parquet(staged))
-            self._save(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
+            # Without stand-ins, the files of another writer's table gain no column.
+            save = self._save if note["stand_ins"] else self._save_as_given
+            save(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
         self._describe(note["description"])
         self._staging.record({})
 
@@ -244,9 +246,11 @@ class Table:
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _save(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
-        writer = with_stand_ins(rows, self.partition_by).write.partitionBy(*self.partition_by)
+        self._save_as_given(with_stand_ins(rows, self.partition_by), path, mode, **options)
+
+    def _save_as_given(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
         with self._writing(rows):
-            writer.save(path, self.format, mode, **options)
+            rows.write.partitionBy(*self.partition_by).save(path, self.format, mode, **options)
 
     @contextmanager
     def _writing(self, rows: DataFrame) -> Iterator[None]:

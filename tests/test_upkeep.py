@@ -124,6 +124,17 @@ def test_erasure_does_not_report_success_beside_a_killed_write(spark, exports, t
     assert bag(exports.read().select("id")) == bag([(1,), (None,), (3,)])
 
 
+def test_upkeep_keeps_cities_that_no_folder_name_can_hold(spark, tmp_path):
+    rows = list(enumerate(["y" * 300, "y" * 300, "z" * 300, "A"]))
+    table = PartitionedTable(spark, str(tmp_path), ["city"])
+    for _ in range(2):
+        table.append(frame(spark, "id int, city string", rows))
+    compact(table)
+    assert len(data_files(tmp_path)) == 3
+    assert erase_customers(table, frame(spark, "id int", [(1,), (2,)])) == 2
+    assert bag(table.read()) == bag([rows[0], rows[3]] * 2)
+
+
 def test_erasure_reaches_retired_partitions(spark, exports):
     exports.replace_partitions(exports.read().limit(0), F.col("day") == "2024-01-01")
     assert erase_customers(exports, frame(spark, "id bigint", [(1,)])) == 1
