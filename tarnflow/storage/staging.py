@@ -39,10 +39,11 @@ class Staging:
     def in_use(self) -> Iterator[str]:
         """The path for a block that writes rows there and publishes them.
 
-        If it succeeds, the folder holds nothing but what the block wrote, and is removed.
+        If it succeeds, the folder that it made is removed. One that was there before stays.
         """
+        made_here = self.rows_path if files.exists(self.spark, self._folder) else self._folder
         yield self.rows_path
-        file_system, location = files.locate(self.spark, self._folder)
+        file_system, location = files.locate(self.spark, made_here)
         file_system.delete(location, True)
 
     @property
