@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarnflow.llm.columns import whole_text, with_fields
 
 REPEAT_WINDOW = 8
+FRESH_STRETCH = 100
 
 _BLANKS = r"\x20\x09-\x0D"
 
@@ -17,7 +18,7 @@ _RATIOS = {
     "symbol_share": ("n_symbols", "word_chars"),
     "letter_share": ("n_letters", "word_chars"),
     "capital_share": ("n_capitals", "word_chars"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    "fresh_word_share": ("n_fresh_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
 }
@@ -26,7 +27,8 @@ _RATIOS = {
 def with_text_statistics(documents: DataFrame) -> DataFrame:
     """Add counts about `text`, whose words are separated by ASCII white space.
 
-    - `n_words`, `n_distinct_words`, and `word_chars`, the code points in words
+    - `n_words`, and `word_chars`, the code points in words
+    - `n_fresh_words`, the words that are new in their stretch of a hundred
     - `n_letters`, `n_capitals`, and `n_symbols`, the characters among `#*$%&|<>`
     - `n_lines` that hold a word, and `n_dup_lines`, those of them that equal an earlier one
     - `n_repeat_words`, the words in any window of eight words that occurs twice or more
@@ -55,7 +57,7 @@ def _counts(text: Column) -> Column:
     def count(words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_fresh_words": _fresh_words(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_letters": length_without(r"[^\p{L}\p{M}]+"),
             "n_capitals": length_without(r"\P{Lu}+"),
@@ -71,6 +73,16 @@ def _counts(text: Column) -> Column:
     return _let(all_words, lambda words: _let(all_lines, lambda lines: count(words, lines)))
 
 
+def _fresh_words(words: Column) -> Column:
+    """Counted over the whole text, the share of new words would fall with its length."""
+
+    def add_stretch(total: Column, start: Column) -> Column:
+        return total + F.size(F.array_distinct(F.slice(words, start + 1, FRESH_STRETCH)))
+
+    starts = F.sequence(F.lit(0), F.size(words), F.lit(FRESH_STRETCH))
+    return F.aggregate(starts, F.lit(0), add_stretch)
+
+
 def _repeated_words(words: Column) -> Column:
     def covered(windows: Column) -> Column:
         placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))

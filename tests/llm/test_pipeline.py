@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from tarnflow.llm import corpus, plans
 from tarnflow.storage.scratch import materialize
-from tests.llm.samples import ODD_TEXTS, stored_rows
+from tests.llm.samples import ODD_TEXTS, documents, stored_rows
 from tests.support import bag, data_dir
 
 TABLES = ("documents", "labels", "pages", "embeddings")
@@ -76,6 +76,15 @@ def test_a_filtering_stage_returns_some_of_its_rows_unchanged(spark, odd_corpus,
     assert kept.dtypes == given.dtypes and rows.total() > 100 and rows < bag(given)
 
 
+def test_a_clean_text_is_kept_however_much_longer_it_is_than_those_learned_from(spark):
+    labels = stored_rows("sf0.1", "labels")
+    clean = {label["doc_id"] for label in labels if label["quality"] and not label["toxic"]}
+    texts = [row["text"] for row in stored_rows("sf0.1", "documents") if row["doc_id"] in clean]
+    books = documents(spark, ["\n".join(texts[:count]) for count in (40, 400)])
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        assert stage(spark, books, data_dir("sf0.01")).count() == 2
+
+
 def test_each_stage_takes_effect_and_clean_documents_reach_the_sequences(spark):
     folder = data_dir("sf0.01")
     docs, kept = corpus.read_texts(spark, folder), []
