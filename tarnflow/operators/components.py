@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.operators.joins import join_lookup, join_on
+from tarnflow.session import share_library
 from tarnflow.storage.scratch import Materialized, materialize, working_folder
 
 _ENDS = ("node", "neighbour")
@@ -26,6 +27,7 @@ def connected_components(edges: DataFrame, edges_per_group: int = 500_000) -> Da
     `edges` has the whole-number columns `node` and `neighbour`. Direction and repeats do not
     matter. A node that is linked only to itself is left out.
     """
+    share_library(edges.sparkSession)
     with working_folder(edges.sparkSession, "components") as folder:
         remaining = materialize(_simplified(edges), folder)
         merges = []
