@@ -6,10 +6,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tarnflow.session import share_library
+
 _SLICE_BYTES = 2**20
 
 
@@ -39,6 +41,7 @@ def map_texts(
             for part in text_slices(batch, size):
                 yield function(batch[part])
 
+    share_library(SparkSession.active())
     return in_slices(texts)
 
 

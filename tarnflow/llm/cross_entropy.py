@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tarnflow.llm.batches import row_numbers, runs, text_slices
 from tarnflow.llm.columns import whole_text
 from tarnflow.llm.words import plain_words
+from tarnflow.session import share_library
 from tarnflow.storage.scratch import materialize
 
 # No token is 0, so n-grams of different orders never share a key.
@@ -111,6 +112,7 @@ def shared_vocabulary(target: DataFrame, min_share: float) -> pa.Array:
                 words = counted.field("values").cast(pa.binary())
                 yield pa.record_batch({"word": words, "uses": counted.field("counts")})
 
+    share_library(target.sparkSession)
     partial_counts = target.select("text").mapInArrow(count, "word binary, uses long")
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses"))).rows
     total = counts.agg(F.zeroifnull(F.sum("uses"))).first()[0]

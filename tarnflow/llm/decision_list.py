@@ -8,16 +8,19 @@ no Python.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, starmap
 from operator import and_
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.errors import NoData
 from tarnflow.llm.labelled import labelled_sample
 from tarnflow.llm.text_statistics import text_measures, with_text_statistics
+from tarnflow.storage import files
 
 
 @dataclass(frozen=True)
@@ -63,6 +66,17 @@ class DecisionList:
             chain = chain.when(met, _wording(rule))
         return chain
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the rules as a JSON file."""
+        files.write_json(spark, path, {"rules": [list(map(astuple, rule)) for rule in self.rules]})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The rules that `save` stored."""
+        if not (stored := files.read_json(spark, path)):
+            raise NoData(f"there are no rules at {path}")
+        return cls(tuple(tuple(starmap(Condition, rule)) for rule in stored["rules"]))
+
     def __str__(self) -> str:
         return "\n".join([*(f"reject if {_wording(rule)}" for rule in self.rules), "else accept"])
 

@@ -6,7 +6,7 @@ lose, so every match holds at least two of them. The second pass looks those wor
 Postings of one template that agree on where it would start make a candidate, and only there are
 the key phrases checked and the words aligned. Texts without rare licence words cost no Python.
 
-The index is as small as the templates, and the only shuffle carries one count per word and slice.
+The index is as small as the templates, and the only shuffle carries one count per word and task.
 """
 
 from bisect import bisect_left, bisect_right
@@ -26,6 +26,7 @@ from tarnflow.llm.batches import map_texts, row_numbers, text_slices
 from tarnflow.llm.columns import whole_text, with_fields
 from tarnflow.llm.license_templates import DEFAULT_TEMPLATES, Template
 from tarnflow.llm.words import plain_words
+from tarnflow.session import share_library
 
 _OTHER_WORD = -1
 _AGREEING_ANCHORS = 2
@@ -74,6 +75,7 @@ def document_frequencies(texts: DataFrame, vocabulary: pa.Array) -> dict[int, in
                 totals += np.bincount(np.unique(held) % len(vocabulary), minlength=len(totals))
         yield pa.record_batch({"word": np.flatnonzero(totals), "documents": totals[totals > 0]})
 
+    share_library(texts.sparkSession)
     counts = texts.mapInArrow(count, "word long, documents long")
     return dict(counts.groupBy("word").agg(F.sum("documents")).collect())
 

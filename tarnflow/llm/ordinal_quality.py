@@ -9,18 +9,21 @@ fitting again. Scoring is one pass without a shuffle; the model is a fixed megab
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnflow.errors import NoData
 from tarnflow.llm.batches import map_texts, row_numbers
 from tarnflow.llm.columns import whole_text, with_fields
 from tarnflow.llm.labelled import labelled_sample
 from tarnflow.llm.minimize import minimize
 from tarnflow.llm.words import words_and_marks
+from tarnflow.storage import files
 
 FEATURE_BUCKETS = 2**18
 
@@ -66,6 +69,18 @@ class OrdinalModel:
         tails = _sigmoid(scores[:, None] - np.r_[-np.inf, self.thresholds, np.inf])
         return tails[:, :-1] - tails[:, 1:]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a JSON file."""
+        files.write_json(spark, path, {name: part.tolist() for name, part in vars(self).items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that `save` stored."""
+        if not (stored := files.read_json(spark, path)):
+            raise NoData(f"there is no model at {path}")
+        weights = np.array(stored["weights"], np.float32)
+        return cls(np.array(stored["grades"]), np.array(stored["thresholds"]), weights)
+
 
 def fit_ordinal_model(
     documents: DataFrame,

@@ -3,7 +3,7 @@
 A sequence may hold so many tokens, so many segments and so many tokens that bear loss. It is
 filled by the dot-product heuristic (Panigrahy, Talwar, Uyeda and Wieder 2011): of the examples
 that still fit, take the one whose demand has the largest weighted dot product with the room left.
-A sequence that is short of loss tokens thus draws long answers, and a full one long prompts.
+A sequence with much room for loss thus draws long answers, and one with little draws long prompts.
 
 One shuffle deals the examples into pools of bounded size, and each pool is packed on its own.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.columns import column
 from tarnflow.llm.tokens import TOKEN_BYTES
+from tarnflow.session import share_library
 
 _SEQUENCES_PER_POOL = 2**24
 
@@ -65,8 +66,10 @@ def pack_examples(
     A token bears loss unless its byte in `mask_column` is 0. An example stays whole unless it
     exceeds a limit on its own. With `max_padding`, one is also cut to fill a sequence that would
     be left with more free tokens than that. Null or no tokens give no piece; ids may be null or
-    repeat. The result does not depend on partitioning or on tasks that ran twice.
+    repeat. Id and tokens together choose the pool, so copies of a text spread over all pools, and
+    the result does not depend on partitioning or on tasks that ran twice.
     """
+    share_library(examples.sparkSession)
     pools = max(math.ceil(examples.count() / pool_size), 1)
     mask = column(mask_column) if mask_column else F.lit(None)
     whole = examples.select(

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.llm.batches import row_numbers
+from tarnflow.session import share_library
 
 HASH_BITS = 64
 
@@ -51,6 +52,7 @@ def nearest_neighbours(
     """
     if k < 1 or trees < 1 or not 0 < recall <= 1:
         raise ValueError("k and trees must be at least 1, and recall above 0 and at most 1")
+    share_library(vectors.sparkSession)
     indexed, asked = _usable(vectors), _usable(queries).distinct()
     segments, blocks = (_number_of_groups(rows, segment_size) for rows in (indexed, asked))
 

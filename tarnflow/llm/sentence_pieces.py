@@ -24,6 +24,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tarnflow.llm.batches import map_texts
 from tarnflow.llm.columns import whole_text, with_fields
 from tarnflow.llm.words import Memo
+from tarnflow.session import share_library
 
 _Piece = ModelProto.SentencePiece
 _SPACE_MARK = "▁"
@@ -68,6 +69,7 @@ def round_trip_pieces(documents: DataFrame, model_file: str) -> DataFrame:
 
 def _shared_model(rows: DataFrame, model_file: str) -> Broadcast:
     """The model for all executors. Each Python worker builds it once and keeps its memos."""
+    share_library(rows.sparkSession)
     return rows.sparkSession.sparkContext.broadcast(PieceModel(Path(model_file).read_bytes()))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tarnflow.llm.columns import whole_row, whole_text, with_fields
 from tarnflow.llm.warc_members import BLANK_LINE, DamagedArchive, Record, records_in_range
 from tarnflow.operators.joins import join_lookup
+from tarnflow.session import share_library
 from tarnflow.storage import files
 from tarnflow.storage.listing import list_files
 
@@ -73,6 +74,7 @@ def write_archives(
     records = _with_originals(pages, min_revisit_bytes).select(
         _record_bytes(captured_at or datetime.now(UTC))
     )
+    share_library(spark)
     write = partial(_write_archive, folder=files.qualified(spark, folder))
     counts = records.mapInArrow(write, "records long")
     return counts.agg(F.zeroifnull(F.sum("records"))).first()[0]
@@ -99,6 +101,7 @@ def read_archives(
         .select("path", size, "start", F.least(F.col("start") + range_bytes, size).alias("end"))
         .repartition(max(math.ceil(total / range_bytes), 1))
     )
+    share_library(spark)
     read = partial(_read_ranges, skip_damaged=skip_damaged)
     return ranges.mapInArrow(read, from_arrow_schema(_RECORDS))
 

@@ -40,6 +40,12 @@ def test_four_grades_are_told_apart_on_new_texts(model):
     assert np.mean(chances.argmax(axis=1) == np.arange(400) % 4) > 0.9
 
 
+def test_a_saved_model_grades_alike(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model.json"))
+    loaded, texts = model.load(spark, str(tmp_path / "model.json")), pa.array([rated_text(401)])
+    assert loaded.probabilities(texts).tolist() == model.probabilities(texts).tolist()
+
+
 def test_any_grade_can_be_the_bar(spark, model):
     texts = documents(spark, [*map(rated_text, range(400, 404)), *ODD_TEXTS])
     lowest, middle, top, beyond = (by_id(grade_documents(texts, model, n)) for n in (1, 4, 7, 8))

@@ -1,5 +1,8 @@
 """The pipeline, and every plan on empty tables and on tables full of odd rows and names."""
 
+import subprocess
+import sys
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -85,7 +88,7 @@ def test_a_clean_text_is_kept_however_much_longer_it_is_than_those_learned_from(
         assert stage(spark, books, data_dir("sf0.01")).count() == 2
 
 
-def test_each_stage_takes_effect_and_clean_documents_reach_the_sequences(spark):
+def test_each_stage_takes_effect_and_clean_documents_reach_the_sequences(spark, tmp_path):
     folder = data_dir("sf0.01")
     docs, kept = corpus.read_texts(spark, folder), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -104,4 +107,9 @@ def test_each_stage_takes_effect_and_clean_documents_reach_the_sequences(spark):
     clean = {label["doc_id"] for label in labels if label["quality"] and not label["toxic"]}
     assert len(clean & by_grade) > 0.9 * len(clean)
     assert not by_grade & {label["doc_id"] for label in labels if not label["quality"]}
-    assert {piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()} == distinct
+
+    # From another folder, so that the workers do not find the library by chance.
+    script = [sys.executable, corpus_pipeline.__file__]
+    options = [f"--corpus-dir={folder}", f"--output-path={tmp_path}/pieces"]
+    subprocess.run([*script, *options], cwd=tmp_path, check=True, capture_output=True, timeout=600)
+    assert set(pq.read_table(tmp_path / "pieces")["doc_id"].to_pylist()) == distinct

@@ -99,7 +99,7 @@ def test_pure_noise_and_equal_measures_teach_no_rule():
     assert cover([Example({"a": 1.0}, n % 2 == 0, n % 3 == 0) for n in range(30)]) == NO_RULES
 
 
-def test_first_matching_rule_is_named_without_python_or_a_shuffle(spark):
+def test_first_matching_rule_is_named_without_python_or_a_shuffle(spark, tmp_path):
     loud = (Condition("capital_share", True, 0.5), Condition("n_words", False, 200))
     rules = DecisionList((loud, (Condition("n_words", True, 100),)))
     texts = [prose(1).upper(), prose(2), prose(3, 50)]
@@ -111,6 +111,8 @@ def test_first_matching_rule_is_named_without_python_or_a_shuffle(spark):
     ]
     assert not re.search("Python|Arrow|Exchange", final_plan(judged))
     assert str(rules).endswith("reject if n_words > 100\nelse accept")
+    rules.save(spark, str(tmp_path / "rules.json"))
+    assert DecisionList.load(spark, str(tmp_path / "rules.json")) == rules
 
 
 def test_null_repeated_and_unmatched_labels_teach_nothing(spark):
