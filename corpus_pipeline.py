@@ -4,6 +4,8 @@ Each stage takes what the one before it kept. The two models learn from the labe
 the corpus folder, not from a stage's input: after the rules, that holds hardly any bad example.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnflow.llm import corpus
@@ -12,7 +14,8 @@ from tarnflow.llm.decision_list import apply_quality_rules
 from tarnflow.llm.ordinal_quality import grade_documents
 from tarnflow.llm.plans import pack_documents
 from tarnflow.llm.simhash import drop_near_duplicates
-from tarnflow.storage.scratch import materialize
+from tarnflow.session import build_session
+from tarnflow.storage.scratch import materialize, temporary_results
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +56,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir)).rows
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and store the packed pieces."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--corpus-dir", required=True, help="the folder of documents and labels")
+    parser.add_argument("--output-path", required=True, help="a new Parquet folder")
+    arguments = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with temporary_results(spark):
+        run(spark, arguments.corpus_dir).write.parquet(arguments.output_path)
+
+
+if __name__ == "__main__":
+    main()
