@@ -40,11 +40,18 @@ def map_texts(
         for batch in batches:
             for part in text_slices(batch, size):
                 yield function(batch[part])
+            return_memory()
 
     share_library(SparkSession.active())
     return in_slices(texts)
 
 
+def return_memory() -> None:
+    """Hand freed memory back to the system. A worker lives on, and would hold it beside the JVM."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def row_numbers(bounds: np.ndarray) -> np.ndarray:
     """The row of each item, where row `r` holds the items from `bounds[r]` to `bounds[r + 1]`."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

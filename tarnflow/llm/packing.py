@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.columns import column
+from tarnflow.llm.batches import return_memory
 from tarnflow.llm.tokens import TOKEN_BYTES
 from tarnflow.session import share_library
 
@@ -77,7 +78,9 @@ def pack_examples(
     )
 
     def pack(pool: pa.Table) -> pa.Table:
-        return _pack_pool(pool, limits, max_padding)
+        pieces = _pack_pool(pool, limits, max_padding)
+        return_memory()
+        return pieces
 
     schema = (
         f"example_id {whole.dtypes[0][1]}, example_tokens long, start long, length long, "
@@ -161,14 +164,16 @@ def _dealt(examples: DataFrame, length: int, pools: int) -> DataFrame:
 
 
 def _pack_pool(pool: pa.Table, limits: Limits, max_padding: int | None) -> pa.Table:
-    pool = pool.sort_by("draw")
-    tokens = pool["tokens"].to_pylist()
+    # The tokens stay where they are in the table; only views of them are put in order.
+    order = np.argsort(pool["draw"].to_numpy())
+    tokens = [np.frombuffer(pool["tokens"][row].as_buffer(), np.uint32) for row in order]
     masks = [
-        np.frombuffer(mask.ljust(size, b"\x01"), np.uint8, size) > 0
-        for mask, size in zip(pool["mask"].to_pylist(), (len(t) // TOKEN_BYTES for t in tokens))
+        np.frombuffer(mask.ljust(len(ids), b"\x01"), np.uint8, len(ids)) > 0
+        for mask, ids in zip(pool["mask"].take(order).to_pylist(), tokens)
     ]
     placements = list(place_by_dot_product(masks, limits, max_padding))
     items, starts, lengths, sequences, offsets = np.array(placements, np.int64).T
+    rows = order[items]
 
     def cut(values: list[np.ndarray]) -> pa.Array:
         parts = (values[p.item][p.start : p.start + p.length].tobytes() for p in placements)
@@ -176,13 +181,13 @@ def _pack_pool(pool: pa.Table, limits: Limits, max_padding: int | None) -> pa.Ta
 
     return pa.table(
         {
-            "example_id": pool["example_id"].take(items),
-            "example_tokens": pool["example_tokens"].take(items),
-            "start": pool["start"].to_numpy()[items] + starts,
+            "example_id": pool["example_id"].take(rows),
+            "example_tokens": pool["example_tokens"].take(rows),
+            "start": pool["start"].to_numpy()[rows] + starts,
             "length": lengths,
             "sequence_id": pool["pool"][0].as_py() * _SEQUENCES_PER_POOL + sequences,
             "offset": offsets,
-            "tokens": cut([np.frombuffer(packed, np.uint32) for packed in tokens]),
+            "tokens": cut(tokens),
             "loss_mask": cut(masks),
         }
     )

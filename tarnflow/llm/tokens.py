@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tarnflow.llm.batches import map_texts
+from tarnflow.llm.batches import map_texts, return_memory
 from tarnflow.llm.columns import whole_text, with_fields
 from tarnflow.llm.words import ArrayMemo
 
 TOKEN_BYTES = 4
 
-_SLICE_BYTES = 2**23
-_REMEMBERED_BYTES = 2**25
+_SLICE_BYTES = 2**22
+_MEMO_BYTES = 2**22
+_LETTER_MEMO_BYTES = 2**24
 
 # The letters of Latin-1 that have cases or accents. No normalisation joins or splits them.
 _LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "ªµº")
@@ -91,22 +92,25 @@ class _WordEncoder(_Encoder):
         as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._normal_form = {ord(letter): as_bytes(letter.lower())[0][0] for letter in _LETTERS}
         self._tokenize = self._tokenizer.model.tokenize
-        self._of_words = ArrayMemo(self._new_words, _REMEMBERED_BYTES)
-        self._of_letters = ArrayMemo(_one_by_one(self._letter_ids), _REMEMBERED_BYTES)
-        self._of_rest = ArrayMemo(_one_by_one(self._text_ids), _REMEMBERED_BYTES)
+        self._words, self._rests = ArrayMemo(_MEMO_BYTES), ArrayMemo(_MEMO_BYTES)
+        self._letters = ArrayMemo(_LETTER_MEMO_BYTES)
         probe = pa.array([f" One two's\n\nTHREE,\tfour5 (six) {_LETTERS}! "])
         if self.encode(probe) != super().encode(probe):
             raise ValueError("this tokenizer treats white space or case in a way of its own")
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        return_memory()
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        ids = pa.ListArray.from_arrays(words.offsets, self._of_words(words.flatten()))
-        return pc.binary_join(ids, b"")
+        ids = self._words.map(self._new_words, words.flatten())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
     def _new_words(self, words: pa.Array) -> pa.Array:
         letters, rest = pc.extract_regex(words, _LETTERS_THEN_MARKS).flatten()
-        parts = self._of_letters(letters.fill_null("")), self._of_rest(pc.coalesce(rest, words))
-        return pc.binary_join_element_wise(*parts, b"")
+        return pc.binary_join_element_wise(
+            self._letters.map(_one_by_one(self._letter_ids), letters.fill_null("")),
+            self._rests.map(_one_by_one(self._text_ids), pc.coalesce(rest, words)),
+            b"",
+        )
 
     def _letter_ids(self, letters: str) -> list[int]:
         return [token.id for token in self._tokenize(letters.translate(self._normal_form))]

@@ -70,18 +70,21 @@ class Memo(dict):
 
 
 class ArrayMemo:
-    """Like `Memo`, for a function from an array of texts to an array of bytes."""
+    """Like `Memo`, for one function from an array of texts to an array of bytes.
 
-    def __init__(self, function: Callable[[pa.Array], pa.Array], capacity_bytes: int):
-        self._function = function
+    It does not hold that function, so an owner that passes its own method is freed at once.
+    """
+
+    def __init__(self, capacity_bytes: int):
         self._capacity_bytes = capacity_bytes
         self._words, self._results = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def __call__(self, words: pa.Array) -> pa.Array:
+    def map(self, function: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
+        """The result for each word. `function` is given only the new ones."""
         # The known words come first, so they keep their numbers and the new ones follow them.
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        results = pa.concat_arrays([self._results, self._function(coded.dictionary[known:])])
+        results = pa.concat_arrays([self._results, function(coded.dictionary[known:])])
         self._words, self._results = coded.dictionary, results
         while len(self._words) and self._words.nbytes + self._results.nbytes > self._capacity_bytes:
             half = len(self._words) // 2

@@ -75,11 +75,15 @@ def test_word_by_word_gives_the_ids_of_whole_texts(spark):
 
 
 def test_a_full_array_memo_still_answers_and_remembers_its_earliest_words():
-    asked = []
-    memo = ArrayMemo(lambda words: asked.extend(words.to_pylist()) or words.cast("binary"), 200)
+    asked, memo = [], ArrayMemo(200)
+
+    def as_bytes(words):
+        asked.extend(words)
+        return words.cast("binary")
+
     for start in range(0, 100, 10):
         words = ["the", *map(str, range(start, start + 10)), "the"]
-        assert memo(pa.array(words)).to_pylist() == [word.encode() for word in words]
+        assert memo.map(as_bytes, pa.array(words)).to_pylist() == [word.encode() for word in words]
     assert len(asked) == 101
 
 
