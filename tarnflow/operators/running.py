@@ -26,17 +26,19 @@ def order_slice(rows: DataFrame, order_by: Sequence[str]) -> Column:
     chosen = F.filter(ordered, lambda _, index: (index + 1) % _SAMPLED_PER_SLICE == 0)
     # The cuts travel as text, which no time zone can shift.
     texts = sample.agg(*(chosen[name].cast("array<string>") for name in order_by)).first()
-    columns = (
-        F.from_json(F.lit(json.dumps(values)), "array<string>").cast(f"array<{kind}>").alias(name)
-        for values, (name, kind) in zip(texts, sample.dtypes)
-    )
-    cuts, position = F.arrays_zip(*columns), F.struct(*order_by)
+    # One constant array for each column: Spark would zip them anew for every row.
+    cuts = [
+        F.from_json(F.lit(json.dumps(values)), "array<string>").cast(f"array<{kind}>")
+        for values, (_, kind) in zip(texts, sample.dtypes)
+    ]
+    count = len(texts[0])
 
     def advance(passed: Column, stride: Column) -> Column:
-        is_passed = F.try_element_at(cuts, passed + stride) <= position
-        return F.when(is_passed, passed + stride).otherwise(passed)
+        tried = passed + stride
+        cut = F.struct(*(F.get(part, tried - 1).alias(name) for part, name in zip(cuts, order_by)))
+        return F.when((tried <= count) & (cut <= F.struct(*order_by)), tried).otherwise(passed)
 
-    strides = [2**power for power in range(len(texts[0]).bit_length(), -1, -1)]
+    strides = [2**power for power in reversed(range(max(count.bit_length(), 1)))]
     return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 

@@ -39,7 +39,9 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    share_library(spark)
+    return spark
 
 
 def share_library(spark: SparkSession) -> None:

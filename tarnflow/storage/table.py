@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -100,7 +100,7 @@ class Table:
         if self.partition_by:
             self._require_same_layout()
         listing = list_files(self.spark, self.path, partitions)
-        if text_partitions(partitions, self.partition_by):
+        if self._may_have_stand_ins(partitions):
             data = self._stored(self.path, partitions)
             return without_stand_ins(listing, self.partition_by, data)
         return listing
@@ -119,9 +119,14 @@ class Table:
             option = "overwriteSchema" if columns is Columns.REPLACE else "mergeSchema"
             self.overwrite_in_place(rows, progress, **{option: "true"})
             return
+        stored, seen = with_stand_ins(self._balanced(rows), self.partition_by), Observation()
+        description = self._describing(rows.schema, progress)
+        if watched := text_partitions(rows.schema, self.partition_by):
+            stored = stored.observe(seen, (F.count(FULL_VALUES) > 0).alias("stand_ins"))
         with self._staging.in_use() as staged:
-            self._save(self._balanced(rows), staged, "overwrite", partitionOverwriteMode="static")
-            self._publish({"step": "clear", "description": self._describing(rows.schema, progress)})
+            self._save_as_given(stored, staged, "overwrite", partitionOverwriteMode="static")
+            description |= seen.get if watched else {}
+            self._publish({"step": "clear", "description": description})
 
     def overwrite_in_place(
         self, rows: DataFrame, progress: dict | None = None, **options: str
@@ -258,6 +263,11 @@ class Table:
         with self._format_installed(), session_settings(rows.sparkSession, settings):
             yield
 
+    def _may_have_stand_ins(self, schema: StructType) -> bool:
+        """Whether there is a text partition column, unless the last write saw none in use."""
+        has_text = bool(text_partitions(schema, self.partition_by))
+        return has_text and self._description().get("stand_ins", True)
+
     def _load(self, path: str, schema: StructType | None, **options: str) -> DataFrame:
         return without_stand_ins(self._stored(path, schema, **options), self.partition_by)
 
@@ -266,7 +276,7 @@ class Table:
         with self._format_installed(), folder_discovery(self.spark):
             if schema is None or self._is_delta:
                 return reader.load(path, mergeSchema=True)
-            if text_partitions(schema, self.partition_by):
+            if self._may_have_stand_ins(schema):
                 schema = StructType(list(schema)).add(FULL_VALUES, "string")
             return reader.load(path, schema=schema).select(*map(column, schema.names))
 
