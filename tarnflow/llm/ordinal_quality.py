@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnflow.errors import NoData
-from tarnflow.llm.batches import map_texts, row_numbers
+from tarnflow.llm.batches import map_texts, return_memory, row_numbers
 from tarnflow.llm.columns import whole_text, with_fields
 from tarnflow.llm.labelled import labelled_sample
 from tarnflow.llm.minimize import minimize
@@ -45,13 +45,15 @@ class SparseRows:
         """Each row's weighted sum."""
         filled = np.diff(self.bounds) > 0
         sums = np.zeros(len(filled))
-        products = self.values * weights[self.columns]
+        products = weights[self.columns]
+        products *= self.values
         sums[filled] = np.add.reduceat(products, self.bounds[:-1][filled], dtype=np.float64)
         return sums
 
     def column_sums(self, row_weights: np.ndarray, width: int) -> np.ndarray:
         """Each column's weighted sum."""
-        products = self.values * np.repeat(row_weights, np.diff(self.bounds))
+        products = np.repeat(row_weights, np.diff(self.bounds))
+        products *= self.values
         return np.bincount(self.columns, products, width)
 
 
@@ -96,17 +98,12 @@ def fit_ordinal_model(
     sample holds a single grade, the model gives that grade to every text.
     """
     sample = labelled_sample(documents, ratings, grade_column, max_examples, seed)
-    hashed = map_texts(_feature_lists, F.col("text"), "columns array<int>, values array<float>")
-    table = with_fields(sample, hashed).drop("text").toArrow().sort_by("draw")
-    grades, ranks = np.unique(table["label"].cast(pa.float64()).to_numpy(), return_inverse=True)
-    weights = np.zeros(FEATURE_BUCKETS, np.float32)
-    if len(grades) < 2:
-        return OrdinalModel(grades, np.empty(0), weights)
-    columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
-    coded = columns.values.dictionary_encode()
-    used, renumbered = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-    features = SparseRows(columns.offsets.to_numpy(), renumbered, values.values.to_numpy())
-    thresholds, weights[used] = _fit(features, len(used), ranks, penalty)
+    labels, features, used = _collect_features(sample)
+    return_memory()
+    grades, ranks = np.unique(labels, return_inverse=True)
+    thresholds, weights = np.empty(0), np.zeros(FEATURE_BUCKETS, np.float32)
+    if len(grades) > 1:
+        thresholds, weights[used] = _fit(features, len(used), ranks, penalty)
     return OrdinalModel(grades, thresholds, weights)
 
 
@@ -164,6 +161,22 @@ def _shape(token: bytes) -> int:
     return length << 4 | token.isdigit() << 3 | token.isupper() << 2 | token.islower() << 1
 
 
+def _collect_features(sample: DataFrame) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+    """The labels, their features renumbered from 0, and the bucket behind each new number."""
+    hashed = map_texts(_feature_lists, F.col("text"), "columns array<int>, values array<float>")
+    table = with_fields(sample, hashed).drop("text").toArrow()
+    order = np.argsort(table["draw"].to_numpy())
+    columns, values = (
+        [np.empty(0, kind), *table[name].to_numpy()[order]]
+        for name, kind in (("columns", np.int32), ("values", np.float32))
+    )
+    buckets, is_used = np.concatenate(columns), np.zeros(FEATURE_BUCKETS, bool)
+    is_used[buckets] = True
+    bounds, numbers = np.cumsum(list(map(len, columns))), np.cumsum(is_used) - 1
+    features = SparseRows(bounds, numbers[buckets], np.concatenate(values))
+    return table["label"].cast(pa.float64()).to_numpy()[order], features, np.flatnonzero(is_used)
+
+
 def _feature_lists(texts: pa.Array) -> pa.Array:
     features = hashed_features(texts)
     parts = (features.columns.astype(np.int32), features.values)
