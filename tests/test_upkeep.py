@@ -66,7 +66,7 @@ def test_compaction_fills_files_and_keeps_every_row(fragmented, tmp_path):
 
 def test_a_failed_compaction_loses_nothing(fragmented, monkeypatch):
     rows = bag(fragmented.read())
-    fail_once(monkeypatch, Table, "_save")
+    fail_once(monkeypatch, Table, "_save_as_given")
     with pytest.raises(RuntimeError):
         compact(fragmented)
     assert bag(fragmented.read()) == rows
@@ -79,7 +79,7 @@ def test_recovery_needs_nothing_from_the_shared_folder(spark, fragmented, tmp_pa
     rows = bag(fragmented.read())
     with TemporaryDirectory() as expiring, monkeypatch.context() as patch:
         patch.setattr(scratch, "shared_root", lambda _: expiring)
-        fail_once(patch, Table, "_save")
+        fail_once(patch, Table, "_save_as_given")
         with pytest.raises(RuntimeError):
             compact(fragmented)
     next((tmp_path / "part=big").glob("part-*")).unlink()
@@ -143,7 +143,7 @@ def test_erasure_reaches_retired_partitions(spark, exports):
 
 def test_a_stopped_erasure_can_be_repeated(spark, exports, tmp_path, monkeypatch):
     ids = frame(spark, "id bigint", [(2,)])
-    fail_once(monkeypatch, Table, "_save")
+    fail_once(monkeypatch, Table, "_save_as_given")
     with pytest.raises(RuntimeError):
         erase_customers(exports, ids)
     # The worst moment: the old file of a partition is gone and its new one is not there yet.
