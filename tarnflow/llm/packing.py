@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.columns import column
 from tarnflow.llm.batches import return_memory
+from tarnflow.llm.row_keys import with_row_key
 from tarnflow.llm.tokens import TOKEN_BYTES
 from tarnflow.session import share_library
 
@@ -67,8 +68,8 @@ def pack_examples(
     A token bears loss unless its byte in `mask_column` is 0. An example stays whole unless it
     exceeds a limit on its own. With `max_padding`, one is also cut to fill a sequence that would
     be left with more free tokens than that. Null or no tokens give no piece; ids may be null or
-    repeat. Id and tokens together choose the pool, so copies of a text spread over all pools, and
-    the result does not depend on partitioning or on tasks that ran twice.
+    repeat. Copies spread over all pools even if their ids are equal too, and the result does not
+    depend on partitioning or on tasks that ran twice.
     """
     share_library(examples.sparkSession)
     pools = max(math.ceil(examples.count() / pool_size), 1)
@@ -150,14 +151,14 @@ def _dealt(examples: DataFrame, length: int, pools: int) -> DataFrame:
     starts = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(length)))
     chunks_after = F.floor((size - 1 - start) / length)
     return (
-        examples.withColumn("example_tokens", (F.octet_length("tokens") / TOKEN_BYTES).cast("long"))
-        .withColumn("draw", F.xxhash64("example_id", "tokens", "mask"))
+        with_row_key(examples, "example_id")
+        .withColumn("example_tokens", (F.octet_length("tokens") / TOKEN_BYTES).cast("long"))
         .withColumn("start", F.explode(starts))
         .withColumns(
             {
                 "tokens": F.substring("tokens", start * TOKEN_BYTES + 1, length * TOKEN_BYTES),
                 "mask": F.substring("mask", start + 1, length),
-                "pool": chunks_after * pools + F.pmod("draw", F.lit(pools)),
+                "pool": chunks_after * pools + F.pmod("row_key", F.lit(pools)),
             }
         )
     )
@@ -165,7 +166,7 @@ def _dealt(examples: DataFrame, length: int, pools: int) -> DataFrame:
 
 def _pack_pool(pool: pa.Table, limits: Limits, max_padding: int | None) -> pa.Table:
     # The tokens stay where they are in the table; only views of them are put in order.
-    order = np.argsort(pool["draw"].to_numpy())
+    order = np.argsort(pool["row_key"].to_numpy())
     tokens = [np.frombuffer(pool["tokens"][row].as_buffer(), np.uint32) for row in order]
     masks = [
         np.frombuffer(mask.ljust(len(ids), b"\x01"), np.uint8, len(ids)) > 0

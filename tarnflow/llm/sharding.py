@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.functions.columns import column
 from tarnflow.llm.columns import whole_row
+from tarnflow.llm.row_keys import with_row_key
 from tarnflow.operators.running import with_running
 
 _ROWS_PER_SLICE = 20_000
@@ -27,32 +28,33 @@ def assign_shards(
     """Add each row's `shard` and its `slot` there, both counted from 0 without gaps.
 
     The shards' row counts are at most one apart. A null stratum is one like any other. Rows that
-    share a `doc_id`, or have none, are ordered by their content and get a slot each. The result
-    depends on the rows and the seed alone, not on partitioning or on tasks that ran twice.
+    share a `doc_id`, have none or repeat exactly are shuffled like all others and get a slot each.
+    The result depends on the rows and the seed alone, not on partitioning or tasks that ran twice.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     total = max(documents.count(), 1)
     slices = min(max(total // _ROWS_PER_SLICE, _FEWEST_SLICES), _MOST_SLICES)
-    keyed = documents.select(
-        whole_row(documents.drop("shard", "slot")),
+    rows = documents.select(
+        "doc_id",
         column(stratum_column).alias("stratum"),
-        _uniform(F.lit(seed), F.col("doc_id")).alias("draw"),
+        whole_row(documents.drop("shard", "slot")),
     )
+    draw = _uniform(F.lit(seed), F.col("row_key"))
+    keyed = with_row_key(rows, "doc_id").drop("doc_id").withColumn("draw", draw)
 
     # Where each slice begins follows from strata and ids alone. It is one row per slice.
     earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     beginnings = (
-        _with_fractions(keyed.drop("row"), [], slices, seed)
+        _with_fractions(keyed.drop("row"), slices, seed)
         .groupBy("slice")
         .count()
         .select("slice", F.zeroifnull(F.sum("count").over(earlier)).alias("beginning"))
     )
 
-    content = F.xxhash64(F.col("row").cast("string"))
     in_slice = Window.partitionBy("slice").orderBy("fraction", "stratum")
     return (
-        _with_fractions(keyed, [content], slices, seed)
+        _with_fractions(keyed, slices, seed)
         .join(F.broadcast(beginnings), "slice")
         .withColumn("place", F.col("beginning") + F.row_number().over(in_slice) - 1)
         .withColumn("shard", F.expr(f"place * {shards} div {total}"))
@@ -69,7 +71,7 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _with_fractions(keyed: DataFrame, ties: list[Column], slices: int, seed: int) -> DataFrame:
+def _with_fractions(keyed: DataFrame, slices: int, seed: int) -> DataFrame:
     """Add each row's fractional rank in its stratum, and the `slice` of the order it falls in."""
     ranked = with_running(
         keyed,
@@ -77,7 +79,7 @@ def _with_fractions(keyed: DataFrame, ties: list[Column], slices: int, seed: int
         F.sum,
         keys=["stratum"],
         slice_by=F.floor(F.col("draw") * slices),
-        order_by=["draw", *ties],
+        order_by=["draw", "row_key"],
     )
     # A phase of its own keeps each tiny stratum from landing in the middle shard with all others.
     phase = _uniform(F.lit(seed), F.lit("phase"), F.col("stratum"))

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tarnflow.llm.batches import map_texts, return_memory
-from tarnflow.llm.columns import whole_text, with_fields
+from tarnflow.llm.columns import whole_text
 from tarnflow.llm.words import ArrayMemo
 
 TOKEN_BYTES = 4
@@ -61,8 +61,7 @@ def instruction_examples(
         return F.repeat(F.lit(mark), count).cast("binary")
 
     mask = F.concat(marks(prompt, "\x00"), marks(response, "\x01"))
-    tokens = F.concat(prompt, response)
-    return with_fields(pairs, F.struct(tokens.alias("tokens"), mask.alias("loss_mask")))
+    return pairs.withColumns({"tokens": F.concat(prompt, response), "loss_mask": mask})
 
 
 class _Encoder:

@@ -64,6 +64,15 @@ def test_null_and_repeated_rows_get_a_slot_each(spark):
     assert bag(assigned) == bag(assign_shards(frame(spark, SCHEMA, rows[::-1]), 40))
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_row_that_makes_up_a_third_of_the_table_spreads_over_all_shards(spark, doc_id):
+    rows = [(n, "a", "own") if n % 3 else (doc_id, "a", "copy") for n in range(6000)]
+    assigned = assign_shards(frame(spark, SCHEMA, rows), 10).collect()
+    assert_even_and_gapless(assigned, 10)
+    copies = Counter(row.shard for row in assigned if row.text == "copy")
+    assert all(150 < copies[shard] < 250 for shard in range(10))
+
+
 def test_written_shards_hold_the_rows(spark, mixed, tmp_path):
     assigned = assign_shards(mixed, 3)
     write_shards(assigned, str(tmp_path / "shards"))
