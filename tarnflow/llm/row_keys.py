@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.functions.columns import column
-from tarnflow.llm.columns import whole_row
 from tarnflow.operators.joins import join_lookup
 from tarnflow.storage.scratch import materialize
 
@@ -27,21 +26,22 @@ def with_row_key(rows: DataFrame, id_column: str) -> DataFrame:
     if not shared.row_count:
         return keyed
     sharing = join_lookup(keyed, shared, ["row_key"], "semi").drop("row_key")
-    return join_lookup(keyed, shared, ["row_key"], "anti").unionByName(_keyed_by_content(sharing))
+    told_apart = materialize(_keyed_by_content(sharing)).rows
+    return join_lookup(keyed, shared, ["row_key"], "anti").union(told_apart)
 
 
 def _keyed_by_content(rows: DataFrame) -> DataFrame:
     """Equal rows are counted before the shuffle, and unfolded again in runs on all cores."""
+    values = [f"value_{position}" for position in range(len(rows.columns))]
     copies, first = F.col("count"), F.col("first")
-    content = F.xxhash64(F.col("row").cast("string"))
     run = F.sequence(first, F.least(first + _COPIES_PER_RUN, copies) - 1)
     return (
-        rows.select(whole_row(rows))
-        .groupBy("row")
+        rows.toDF(*values)
+        .groupBy(values)
         .count()
-        .withColumn("content", content)
+        .withColumn("content", F.xxhash64(F.struct(*values).cast("string")))
         .withColumn("first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_RUN))))
         .repartition(rows.sparkSession.sparkContext.defaultParallelism, "content", "first")
         .withColumn("copy", F.explode(run))
-        .select("row.*", F.xxhash64("content", "copy").alias("row_key"))
+        .select(*values, F.xxhash64("content", "copy").alias("row_key"))
     )

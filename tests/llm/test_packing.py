@@ -1,8 +1,9 @@
 """Packed sequences keep every limit and every token, and waste little."""
 
 import random
+import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -10,12 +11,12 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tarnflow.llm import corpus, plans
+from tarnflow.llm import corpus, packing, plans
 from tarnflow.llm.packing import Limits, assemble_sequences, pack_examples, place_by_dot_product
 from tarnflow.llm.tokens import document_examples, instruction_examples
 from tarnflow.llm.words import ArrayMemo
 from tests.llm.samples import ODD_TEXTS, documents, prose, stored_rows
-from tests.support import bag, data_dir, frame
+from tests.support import bag, data_dir, final_plan, frame
 
 WORD_FILE = corpus.vocabulary_file(plans.WORD_TOKENIZER)
 BYTE_FILE = corpus.vocabulary_file("byte_bpe_50k.json")
@@ -145,6 +146,26 @@ def test_null_and_repeated_examples(spark):
     assert bag(pieces.select("example_id", "offset")) == bag([(None, 0), (1, 3), (1, 5)])
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_an_example_that_makes_up_a_third_of_the_table_spreads_over_all_pools(spark, doc_id):
+    rows = [(n, bytes(4)) if n % 3 else (doc_id, bytes(8)) for n in range(3000)]
+    examples = frame(spark, "doc_id long, tokens binary", rows)
+    pieces = pack_examples(examples, Limits(8, 8, 8), pool_size=300).collect()
+    assert bag((piece.example_id, piece.tokens) for piece in pieces) == bag(rows)
+    pools = Counter(piece.sequence_id // packing._SEQUENCES_PER_POOL for piece in pieces)
+    assert max(pools.values()) < 375
+
+
+def test_instruction_pairs_are_tokenized_once(spark):
+    # A made-up prompt and response.
+    pairs = frame(spark, "doc_id long, prompt string, response string", [(1, "why?", "because")])
+    examples = instruction_examples(pairs, BYTE_FILE, end_id=50256)
+    assert "in_slices" not in final_plan(examples.select("doc_id"))
+    pieces = pack_examples(examples, Limits(8, 8, 8), mask_column="loss_mask")
+    encoded = re.findall(r"in_slices\(.*?(prompt|response)#", final_plan(pieces))
+    assert sorted(encoded) == ["prompt", "response"]
+
+
 def test_a_tokenizer_that_keeps_spaces_cannot_work_word_by_word(spark):
     with pytest.raises(ValueError, match="white space"):
         document_examples(documents(spark, []), BYTE_FILE, 50256, word_by_word=True)
