@@ -6,8 +6,8 @@ size. A document whose loss per token is lower under the target model looks like
 
 The models are never pruned, collected or broadcast. Documents are numbered into blocks. Each block
 sends the counts of its distinct n-grams to hash buckets; a bucket adds them up and answers each
-block with the corpus counts of just those n-grams. So even the most frequent n-gram takes one
-entry per block, and the text itself is not shuffled.
+block with the corpus counts of just those n-grams. The buckets are salted, so no task grows with
+the corpus even for an n-gram that every block holds. The text itself is not shuffled.
 """
 
 import math
@@ -18,13 +18,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnflow.llm.batches import row_numbers, runs, text_slices
 from tarnflow.llm.columns import whole_text
+from tarnflow.llm.corpus_counts import MESSAGES, SaltedBuckets, gathered
 from tarnflow.llm.words import plain_words
 from tarnflow.session import share_library
 from tarnflow.storage.scratch import materialize
@@ -35,7 +35,6 @@ _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _LONGEST_WORD_BYTES = 64
 _BLOCKS_PER_PARTITION = 2**32
 _ENTRIES_PER_BUCKET = 2**20
-_KEY_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def cross_entropy_difference(
@@ -45,6 +44,7 @@ def cross_entropy_difference(
     prior_weight: float = 200.0,
     min_share: float = 1e-6,
     block_bytes: int = 2**22,
+    max_fan_out: int = 1024,
 ) -> DataFrame:
     """Each `doc_id` with its `n_tokens`, `target_loss`, `background_loss` and their `difference`.
 
@@ -53,6 +53,8 @@ def cross_entropy_difference(
     that a null text has. Each order is smoothed towards the one below, as if that had been seen
     `prior_weight` times. A document's own n-grams are left out of the counts when it is scored, so
     neither model knows it by heart. Without target documents every difference is 0.
+
+    `block_bytes` and `max_fan_out` bound the size of a task, and change no score.
     """
     spark = documents.sparkSession
     corpus = documents.select(
@@ -78,14 +80,11 @@ def cross_entropy_difference(
     models = _Models(base, order, prior_weight, tokens=sizes[:2], documents=sizes[2:])
 
     needed = math.ceil(sizes[1] * max(order - 1, 1) / _ENTRIES_PER_BUCKET)
-    buckets = max(needed, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    buckets = SaltedBuckets.at_least(max(needed, cores), max_fan_out)
     count = partial(models.count, buckets=buckets)
-    answers = (
-        blocks.select("block", "in_target", "tokens")
-        .mapInArrow(count, "bucket long, block long, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_add_up, "block long, counts binary")
-    )
+    messages = blocks.select("block", "in_target", "tokens").mapInArrow(count, MESSAGES)
+    answers = buckets.answers(messages)
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         return models.score(block, counts)
@@ -93,7 +92,7 @@ def cross_entropy_difference(
     losses = f"{id_field}, n_tokens long, target_loss double, background_loss double"
     return (
         blocks.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        .cogroup(answers.groupBy("sender"))
         .applyInArrow(score, losses)
         .withColumn("difference", F.col("target_loss") - F.col("background_loss"))
     )
@@ -132,7 +131,9 @@ class _Models:
     tokens: tuple[int, int]
     documents: tuple[int, int]
 
-    def count(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    def count(
+        self, batches: Iterator[pa.RecordBatch], buckets: SaltedBuckets
+    ) -> Iterator[pa.RecordBatch]:
         """For each block and bucket: the n-grams, with their counts in the target and in all."""
         for batch in batches:
             for run in runs(batch["block"].to_numpy()):
@@ -142,22 +143,11 @@ class _Models:
                 counts = np.stack([keys, np.zeros_like(keys), everywhere])
                 target_keys, target_counts = np.unique(grams[:, in_target], return_counts=True)
                 counts[1, np.searchsorted(keys, target_keys)] = target_counts
-
-                bucket = (keys.view(np.uint64) * _KEY_MIXER >> 32).view(np.int64) % buckets
-                by_bucket = np.argsort(bucket, kind="stable")
-                parts = [by_bucket[part] for part in runs(bucket[by_bucket])]
-                yield pa.record_batch(
-                    {
-                        "bucket": [bucket[part[0]] for part in parts],
-                        "block": pa.repeat(batch["block"][run.start], len(parts)),
-                        "counts": [_packed(counts[:, part]) for part in parts],
-                    }
-                )
+                yield buckets.messages(batch["block"][run.start].as_py(), counts)
 
     def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """Both losses for the documents of one block, from the corpus counts of its n-grams."""
-        known = np.hstack([_unpacked(counts) for counts in answers["counts"].to_pylist()])
-        known = known[:, np.argsort(known[0])]
+        known = gathered(answers)
         tokens, bounds, in_target = _tokens(block)
         rows, lengths, firsts = row_numbers(bounds), np.diff(bounds), bounds[:-1]
         counted = np.stack([in_target, np.ones_like(in_target)])
@@ -218,26 +208,3 @@ def _tokens(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, n
     lengths = list(map(len, documents))
     in_target = np.repeat(block["in_target"].to_pylist(), lengths)
     return np.concatenate(documents, dtype=np.int64), np.cumsum([0, *lengths]), in_target
-
-
-def _add_up(bucket: pa.Table) -> pa.Table:
-    """Replace each block's own counts by those of the corpus."""
-    parts = [_unpacked(counts) for counts in bucket["counts"].to_pylist()]
-    counts = np.hstack(parts)
-    _, which = np.unique(counts[0], return_inverse=True)
-    counts[1:] = [np.bincount(which, side)[which] for side in counts[1:]]
-    answers = np.hsplit(counts, np.cumsum([part.shape[1] for part in parts])[:-1])
-    return pa.table({"block": bucket["block"], "counts": list(map(_packed, answers))})
-
-
-def _packed(counts: np.ndarray) -> bytes:
-    """Compress rising keys and their two counts. Bytes of equal weight are laid side by side."""
-    small = np.vstack([np.diff(counts[0], prepend=0), counts[1:]]).reshape(-1, 1)
-    return zstandard.compress(small.view(np.uint8).T.tobytes(), 1)
-
-
-def _unpacked(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    counts = planes.T.copy().view(np.int64).reshape(3, -1)
-    counts[0] = np.cumsum(counts[0])
-    return counts
