@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnflow.llm.batches import row_numbers
+from tarnflow.llm.row_keys import with_row_key
 from tarnflow.session import share_library
 
 HASH_BITS = 64
@@ -56,8 +57,8 @@ def nearest_neighbours(
     indexed, asked = _usable(vectors), _usable(queries).distinct()
     segments, blocks = (_number_of_groups(rows, segment_size) for rows in (indexed, asked))
 
-    def own(groups: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(groups)).cast("int")
+    def own(groups: int, *identity: str) -> Column:
+        return F.pmod(F.xxhash64(*identity), F.lit(groups)).cast("int")
 
     def every(groups: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
@@ -66,11 +67,12 @@ def nearest_neighbours(
         return _search_segment(segment, block, k, recall, trees, seed)
 
     keys = ["dimensions", "segment", "block"]
-    indexed = indexed.withColumn("segment", own(segments)).withColumn("block", every(blocks))
-    asked = asked.withColumn("block", own(blocks)).withColumn("segment", every(segments))
+    indexed = with_row_key(indexed, "vec_id").withColumn("segment", own(segments, "row_key"))
+    asked = asked.withColumn("block", own(blocks, "vec_id", "embedding"))
     found = (
-        indexed.groupBy(keys)
-        .cogroup(asked.groupBy(keys))
+        indexed.withColumn("block", every(blocks))
+        .groupBy(keys)
+        .cogroup(asked.withColumn("segment", every(segments)).groupBy(keys))
         .applyInArrow(search, "query_id long, vec_id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
