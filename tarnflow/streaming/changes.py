@@ -66,7 +66,9 @@ class ChangeLogStream:
         @F.arrow_udf("boolean")
         def first_in_batch(ids: pa.Array) -> pa.Array:
             is_first = np.zeros(len(ids), bool)
-            is_first[np.unique(ids, return_index=True)[1]] = True
+            # NumPy would turn ids with a null among them into floats, and so round large ones.
+            codes = ids.dictionary_encode(null_encoding="encode").indices
+            is_first[np.unique(codes, return_index=True)[1]] = True
             return pa.array(is_first)
 
         thinned = changes.where(first_in_batch.asNondeterministic()("change_id"))

@@ -125,6 +125,13 @@ def test_copies_are_dropped_however_many_batches_apart(spark, out, deliver):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_large_ids_stay_distinct_beside_a_null_one(spark, out, deliver):
+    changes = [change(change_id, LOW, 0, 0) for change_id in (None, *range(2**60, 2**60 + 40))]
+    stream = ChangeLogStream(spark, out, state_partitions=2)
+    deliver(stream, CHANGES, *changes)
+    assert bag(stream.read()) == bag(changes)
+
+
 def test_alerts_come_with_their_batch_and_only_once(spark, out, deliver, crash_on):
     stream = BandAlertStream(spark, out)
     deliver(stream, CHANGES, change(1, LOW, 1, 1))
