@@ -8,6 +8,9 @@ The models are never pruned, collected or broadcast. Documents are numbered into
 sends the counts of its distinct n-grams to hash buckets; a bucket adds them up and answers each
 block with the corpus counts of just those n-grams. The buckets are salted, so no task grows with
 the corpus even for an n-gram that every block holds. The text itself is not shuffled.
+
+The vocabulary is every word that the target holds twice or more. Only its frequent head is
+broadcast. Each block lists its other words once, and a join finds them in the vocabulary's tail.
 """
 
 import math
@@ -19,20 +22,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.llm.batches import row_numbers, runs, text_slices
+from tarnflow.llm.batches import row_numbers, text_slices
 from tarnflow.llm.columns import whole_text
 from tarnflow.llm.corpus_counts import MESSAGES, SaltedBuckets, gathered
 from tarnflow.llm.words import plain_words
+from tarnflow.operators.joins import join_on
 from tarnflow.session import share_library
 from tarnflow.storage.scratch import materialize
 
 # No token is 0, so n-grams of different orders never share a key.
 _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 
-_LONGEST_WORD_BYTES = 64
+_LONGEST_HEAD_WORD_BYTES = 64
+_WORDS_PER_STRIPE = 2**12
 _BLOCKS_PER_PARTITION = 2**32
 _ENTRIES_PER_BUCKET = 2**20
 
@@ -50,12 +55,16 @@ def cross_entropy_difference(
 
     Losses are in bits per token, and a lower difference is closer to the documents for which
     `in_target` is true. Tokens are the lower-case words of `text` and one end mark, which is all
-    that a null text has. Each order is smoothed towards the one below, as if that had been seen
-    `prior_weight` times. A document's own n-grams are left out of the counts when it is scored, so
-    neither model knows it by heart. Without target documents every difference is 0.
+    that a null text has. Words that the target holds less than twice are one unknown token. Each
+    order is smoothed towards the one below, as if that had been seen `prior_weight` times. A
+    document's own n-grams are left out of the counts when it is scored, so neither model knows it
+    by heart. Without target documents every difference is 0.
 
-    `block_bytes` and `max_fan_out` bound the size of a task, and change no score.
+    `min_share` bounds the words that are broadcast, and `block_bytes` and `max_fan_out` the size
+    of a task. They change no score.
     """
+    if order < 1:
+        raise ValueError("order must be at least 1")
     spark = documents.sparkSession
     corpus = documents.select(
         "doc_id",
@@ -63,45 +72,61 @@ def cross_entropy_difference(
         whole_text("text").alias("text"),
     )
     vocabulary = shared_vocabulary(corpus.where("in_target"), min_share)
-    base = len(vocabulary) + _FIRST_WORD
-    if order < 1 or base**order >= 2**63:
-        raise ValueError(f"cannot number n-grams of order {order} over {len(vocabulary)} words")
 
     id_field = f"doc_id {corpus.dtypes[0][1]}"
-    shared = spark.sparkContext.broadcast(vocabulary)
-    blocks = materialize(
+    head = spark.sparkContext.broadcast(vocabulary.head)
+    coded = materialize(
         corpus.mapInArrow(
-            partial(_numbered_blocks, vocabulary=shared, block_bytes=block_bytes),
-            f"{id_field}, in_target boolean, block long, n_tokens long, tokens binary",
+            partial(_numbered_blocks, head=head, block_bytes=block_bytes),
+            f"{id_field}, in_target boolean, block long, n_tokens long, tokens binary, "
+            "rare_words array<binary>",
         )
     ).rows
     in_both = [F.when(F.col("in_target"), F.col("n_tokens")), F.col("n_tokens")]
-    sizes = blocks.agg(*(F.zeroifnull(F.sum(n)) for n in in_both), *map(F.count, in_both)).first()
-    models = _Models(base, order, prior_weight, tokens=sizes[:2], documents=sizes[2:])
+    sizes = coded.agg(*(F.zeroifnull(F.sum(n)) for n in in_both), *map(F.count, in_both)).first()
+    models = _Models(
+        vocabulary.size, vocabulary.base, order, prior_weight, tokens=sizes[:2], documents=sizes[2:]
+    )
 
     needed = math.ceil(sizes[1] * max(order - 1, 1) / _ENTRIES_PER_BUCKET)
     cores = spark.sparkContext.defaultParallelism
     buckets = SaltedBuckets.at_least(max(needed, cores), max_fan_out)
-    count = partial(models.count, buckets=buckets)
-    messages = blocks.select("block", "in_target", "tokens").mapInArrow(count, MESSAGES)
-    answers = buckets.answers(messages)
+
+    def count(block: pa.Table) -> pa.Table:
+        return models.count(block, buckets)
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         return models.score(block, counts)
 
+    blocks = _with_tail_tokens(coded, vocabulary.tail).groupBy("block")
+    answers = buckets.answers(blocks.applyInArrow(count, MESSAGES))
     losses = f"{id_field}, n_tokens long, target_loss double, background_loss double"
     return (
-        blocks.groupBy("block")
-        .cogroup(answers.groupBy("sender"))
+        blocks.cogroup(answers.groupBy("sender"))
         .applyInArrow(score, losses)
         .withColumn("difference", F.col("target_loss") - F.col("background_loss"))
     )
 
 
-def shared_vocabulary(target: DataFrame, min_share: float) -> pa.Array:
-    """The words that occur twice or more in `text` and make up `min_share` of it, commonest first.
+@dataclass(frozen=True)
+class Vocabulary:
+    """`size` words, each with a token of its own below `base`.
+
+    `head` has the first ones in the order of their tokens. `tail` has each other `word` with its
+    `token`, and stays distributed.
+    """
+
+    head: pa.Array
+    tail: DataFrame
+    size: int
+    base: int
+
+
+def shared_vocabulary(target: DataFrame, min_share: float) -> Vocabulary:
+    """All words that occur twice or more in `text`.
 
-    There can be no more than `1 / min_share` of them. Words of over 64 bytes stay unknown.
+    The head has those of up to 64 bytes that make up `min_share` of the text, commonest first.
+    There can be no more than `1 / min_share` of them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,46 +139,52 @@ def shared_vocabulary(target: DataFrame, min_share: float) -> pa.Array:
     share_library(target.sparkSession)
     partial_counts = target.select("text").mapInArrow(count, "word binary, uses long")
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses"))).rows
-    total = counts.agg(F.zeroifnull(F.sum("uses"))).first()[0]
-    frequent = counts.where(F.col("uses") >= max(total * min_share, 2))
-    words = frequent.where(F.length("word") <= _LONGEST_WORD_BYTES).toArrow()
-    words = words.sort_by([("uses", "descending"), ("word", "ascending")])["word"]
-    return words.combine_chunks().cast(pa.large_binary())
+    total, distinct = counts.agg(F.zeroifnull(F.sum("uses")), F.count("*")).first()
+    words = counts.where(F.col("uses") >= 2)
+    in_head = (F.col("uses") >= total * min_share) & (F.length("word") <= _LONGEST_HEAD_WORD_BYTES)
+    head = words.where(in_head).toArrow().sort_by([("uses", "descending"), ("word", "ascending")])
+    head = head["word"].combine_chunks().cast(pa.large_binary())
+
+    # Each stripe numbers its own words, and the stripes take turns. That leaves some tokens unused.
+    first, stripes = _FIRST_WORD + len(head), distinct // _WORDS_PER_STRIPE + 1
+    stripe = F.pmod(F.xxhash64("word"), F.lit(stripes))
+    turn = F.row_number().over(Window.partitionBy(stripe).orderBy(F.desc("uses"), "word")) - 1
+    token = first + turn.cast("long") * stripes + stripe
+    tail = materialize(words.where(~in_head).select("word", token.alias("token"))).rows
+    in_tail, base = tail.agg(F.count("*"), F.ifnull(F.max("token") + 1, F.lit(first))).first()
+    return Vocabulary(head, tail, len(head) + in_tail, base)
 
 
 @dataclass(frozen=True)
 class _Models:
     """What the two models share. `tokens` and `documents` give the target's, then all."""
 
+    words: int
     base: int
     order: int
     prior_weight: float
     tokens: tuple[int, int]
     documents: tuple[int, int]
 
-    def count(
-        self, batches: Iterator[pa.RecordBatch], buckets: SaltedBuckets
-    ) -> Iterator[pa.RecordBatch]:
-        """For each block and bucket: the n-grams, with their counts in the target and in all."""
-        for batch in batches:
-            for run in runs(batch["block"].to_numpy()):
-                tokens, bounds, in_target = _tokens(batch[run])
-                grams = np.stack(list(self._grams(tokens, bounds)))
-                keys, everywhere = np.unique(grams, return_counts=True)
-                counts = np.stack([keys, np.zeros_like(keys), everywhere])
-                target_keys, target_counts = np.unique(grams[:, in_target], return_counts=True)
-                counts[1, np.searchsorted(keys, target_keys)] = target_counts
-                yield buckets.messages(batch["block"][run.start].as_py(), counts)
+    def count(self, block: pa.Table, buckets: SaltedBuckets) -> pa.Table:
+        """For each bucket: the block's n-grams, with their counts in the target and in all."""
+        _, tokens, bounds, in_target = _tokens(block)
+        grams = np.stack(list(self._grams(tokens, bounds)))
+        keys, everywhere = np.unique(grams, return_counts=True)
+        counts = np.stack([keys, np.zeros_like(keys), everywhere])
+        target_keys, target_counts = np.unique(grams[:, in_target], return_counts=True)
+        counts[1, np.searchsorted(keys, target_keys)] = target_counts
+        return pa.table(buckets.messages(block["block"][0].as_py(), counts))
 
     def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """Both losses for the documents of one block, from the corpus counts of its n-grams."""
         known = gathered(answers)
-        tokens, bounds, in_target = _tokens(block)
+        ids, tokens, bounds, in_target = _tokens(block)
         rows, lengths, firsts = row_numbers(bounds), np.diff(bounds), bounds[:-1]
         counted = np.stack([in_target, np.ones_like(in_target)])
         scale = np.array([[1], [self.tokens[0] / self.tokens[1]]])
 
-        weight = self.base - 1
+        weight = self.words + _FIRST_WORD - 1
         probability = 1 / weight
         contexts = np.array(self.tokens)[:, None] - counted * lengths[rows]
         for grams in self._grams(tokens, bounds):
@@ -169,27 +200,49 @@ class _Models:
 
         losses = np.add.reduceat(-np.log2(probability), firsts, axis=1) / lengths
         names = ["doc_id", "n_tokens", "target_loss", "background_loss"]
-        return pa.table([block["doc_id"], lengths, *losses], names)
+        return pa.table([ids, lengths, *losses], names)
 
     def _grams(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
         """For each order, the key of the n-gram that ends at each token, padded with end marks."""
-        grams, padding = tokens, _END
+        grams, padding = tokens, np.array([_END], np.int64)
         yield grams
-        for _ in range(1, self.order):
+        for order in range(2, self.order + 1):
             before = np.roll(grams, 1)
             before[bounds[:-1]] = padding
-            grams, padding = before * self.base + tokens, padding * self.base + _END
+            grams = self._shifted(before, order) + tokens
+            padding = self._shifted(padding, order) + _END
             yield grams
 
+    def _shifted(self, contexts: np.ndarray, order: int) -> np.ndarray:
+        """Make room for the last token: by a digit if the keys then fit, and else by SplitMix64.
+
+        In that case two n-grams share a key with a chance of about one in 2**64.
+        """
+        if self.base**order < 2**63:
+            return contexts * self.base
+        mixed = contexts.view(np.uint64)
+        mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
+        return (mixed ^ mixed >> 31).view(np.int64)
+
 
 def _numbered_blocks(
-    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, block_bytes: int
+    batches: Iterator[pa.RecordBatch], head: Broadcast, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
+    """Each document's tokens. A word outside the head is `~place`, for its place in `rare_words`.
+
+    That list is the block's, and stands in its first row.
+    """
     parts = (batch[part] for batch in batches for part in text_slices(batch["text"], block_bytes))
     for number, block in enumerate(parts, TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION):
         words, bounds = plain_words(block["text"])
-        ids = pc.add(pc.index_in(words, vocabulary.value), _FIRST_WORD).fill_null(_UNKNOWN)
-        tokens = np.insert(ids.to_numpy().astype(np.int32), bounds[1:], _END)
+        known = pc.index_in(words, head.value)
+        is_rare = known.is_null().to_numpy(zero_copy_only=False)
+        rare = words.filter(is_rare).dictionary_encode()
+        ids = known.fill_null(0).to_numpy() + _FIRST_WORD
+        ids[is_rare] = ~rare.indices.to_numpy()
+        tokens = np.insert(ids, bounds[1:], _END)
+        offsets = [0, *[len(rare.dictionary)] * len(block)]
         lengths = np.diff(bounds) + 1
         yield pa.record_batch(
             {
@@ -198,13 +251,35 @@ def _numbered_blocks(
                 "block": np.full(len(block), number),
                 "n_tokens": lengths,
                 "tokens": [part.tobytes() for part in np.split(tokens, np.cumsum(lengths)[:-1])],
+                "rare_words": pa.ListArray.from_arrays(offsets, rare.dictionary.cast(pa.binary())),
             }
         )
 
 
-def _tokens(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's tokens in one array, its documents' bounds, and which tokens are the target's."""
+def _with_tail_tokens(coded: DataFrame, tail: DataFrame) -> DataFrame:
+    """The documents, and for each block a row with the places and tokens of its tail words."""
+    asked = coded.select("block", F.posexplode("rare_words").alias("place", "word"))
+    found = (
+        join_on(asked, tail, ["word"])
+        .groupBy("block")
+        .agg(F.collect_list(F.struct("place", "token")).alias("found"))
+        .selectExpr("block", "found.place AS tail_places", "found.token AS tail_tokens")
+    )
+    return coded.drop("rare_words").unionByName(materialize(found).rows, allowMissingColumns=True)
+
+
+def _tokens(block: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's `doc_id`s, their tokens in one array, their bounds, and which are the target's."""
+    places = pc.list_flatten(block["tail_places"]).to_numpy()
+    found = pc.list_flatten(block["tail_tokens"]).to_numpy()
+    block = block.filter(block["tokens"].is_valid())
     documents = [np.frombuffer(tokens, np.int32) for tokens in block["tokens"].to_pylist()]
     lengths = list(map(len, documents))
     in_target = np.repeat(block["in_target"].to_pylist(), lengths)
-    return np.concatenate(documents, dtype=np.int64), np.cumsum([0, *lengths]), in_target
+    tokens = np.concatenate(documents, dtype=np.int64)
+
+    rare_tokens = np.full(-tokens.min(initial=0), _UNKNOWN)
+    rare_tokens[places] = found
+    is_rare = tokens < 0
+    tokens[is_rare] = rare_tokens[~tokens[is_rare]]
+    return block["doc_id"], tokens, np.cumsum([0, *lengths]), in_target

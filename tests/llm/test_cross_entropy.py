@@ -17,7 +17,7 @@ def scored_by_hand(texts, target, order, prior_weight=200):
     """Each text's token count, its losses under models of all other texts, and their difference."""
     words = [re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()) for text in texts]
     uses = Counter(word for number in target for word in words[number])
-    known = {word for word, count in uses.items() if count > 1 and len(word) <= 64}
+    known = {word for word, count in uses.items() if count > 1}
     events, own = [], []
     for document in words:
         tokens = [*["end"] * (order - 1), *(w if w in known else "?" for w in document), "end"]
@@ -78,7 +78,35 @@ def test_no_target_gives_no_difference_and_rows_may_lack_or_share_ids(spark):
     assert_close(scores, [(1, 3, 1.0, 1.0, 0.0), (1, 3, 1.0, 1.0, 0.0), (None, 1, 1.0, 1.0, 0.0)])
 
 
-def test_vocabulary_is_bounded_by_the_least_share(spark):
+def test_head_is_bounded_by_the_least_share_and_the_tail_has_the_rest(spark):
     target = documents(spark, ["b b b b a a a", "c c d"])
-    assert shared_vocabulary(target, 0.0).to_pylist() == [b"b", b"a", b"c"]
-    assert shared_vocabulary(target, 0.25).to_pylist() == [b"b", b"a"]
+    whole, split = shared_vocabulary(target, 0.0), shared_vocabulary(target, 0.25)
+    assert whole.head.to_pylist() == [b"b", b"a", b"c"]
+    assert split.head.to_pylist() == [b"b", b"a"]
+    assert [row.word for row in split.tail.collect()] == [b"c"]
+    assert whole.size == split.size == 3
+
+
+@pytest.mark.parametrize("min_share", [0.0, 0.001, 1.0])
+def test_size_of_the_head_changes_no_score(spark, without_broadcasts, min_share):
+    # Words made up for the test, enough of them for several stripes of the tail.
+    many = [" ".join(f"w{n}" for n in range(0, 20_000, step)) for step in (1, 3, 7, 2)]
+    texts = [*many, None, *map(prose, range(40))]
+    rows, in_target = documents(spark, texts).repartition(3), F.col("doc_id") % 3 == 0
+    scores = cross_entropy_difference(rows, in_target, min_share=min_share, block_bytes=2000)
+    assert_close(scores, scored_by_hand(texts, set(range(0, len(texts), 3)), order=2))
+
+
+def test_rare_and_long_words_of_a_large_target_are_told_from_gibberish(spark):
+    # Made up for the test: each of two words is less than a millionth of the target.
+    probes = ["quasar", "x" * 65, "zzqxj"]
+    texts = [*probes, *probes[:2] * 2, *["a " * 100_000] * 21]
+    scores = by_id(cross_entropy_difference(documents(spark, texts), F.col("doc_id") >= 3))
+    assert max(scores[0].target_loss, scores[1].target_loss) < scores[2].target_loss
+
+
+def test_n_grams_too_many_to_number_in_64_bits_are_scored(spark):
+    texts = [None, "one", *(prose(seed % 25, 80) for seed in range(60))]
+    rows, in_target = documents(spark, texts), F.col("doc_id") < 40
+    scores = cross_entropy_difference(rows, in_target, order=10, min_share=0.01)
+    assert_close(scores, scored_by_hand(texts, set(range(40)), order=10))
