@@ -15,7 +15,7 @@ from tarnflow.operators.changes import (
 from tarnflow.operators.enrich import with_bands
 from tarnflow.operators.statistics import CITY_AND_AGE, statistics_of_counts, sum_counts
 from tarnflow.storage import files
-from tarnflow.storage.bucketed import BucketedTable
+from tarnflow.storage.bucketed import BucketedTable, Located
 from tarnflow.storage.scratch import materialize, temporary_results
 from tarnflow.storage.table import Table
 
@@ -47,7 +47,7 @@ class CustomerBook:
         with temporary_results(self.spark):
             self.apply_latest(_stored_updates(changes), _new_edition())
 
-    def apply_latest(self, updates: DataFrame, edition: dict) -> None:
+    def apply_latest(self, updates: DataFrame | Located, edition: dict) -> None:
         """Merge a batch that has already been reduced to its banded `latest_changes` and stored."""
         self._table.merge(updates, merge_versions, edition)
 
@@ -55,7 +55,11 @@ class CustomerBook:
         """The customers that exist, with the `change_id` and `changed_at` of their last change."""
         return _existing(self._table.read())
 
-    def versions_near(self, ids: DataFrame) -> DataFrame:
+    def locate(self, updates: DataFrame) -> Located:
+        """Find the buckets of a batch once, for both `versions_near` and `apply_latest`."""
+        return self._table.locate(updates)
+
+    def versions_near(self, ids: DataFrame | Located) -> DataFrame:
         """The stored rows, those marked `deleted` included, in the buckets of the given ids."""
         return self._table.read_buckets_of(ids)
 
@@ -91,11 +95,12 @@ class BookStatistics:
             self.rebuild()
         with temporary_results(self.book.spark):
             updates, edition = _stored_updates(changes), _new_edition()
+            batch = self.book.locate(updates)
             figures = updates.drop("name", "age", "salary_category")
-            overruled = overruled_versions(self.book.versions_near(updates), figures)
+            overruled = overruled_versions(self.book.versions_near(batch), figures)
             moves = _counted(updates, +1).union(_counted(overruled, -1))
             self._counts.overwrite(sum_counts(self._counts.read(), moves), progress=edition)
-            self.book.apply_latest(updates, edition)
+            self.book.apply_latest(batch, edition)
         self._publish()
 
     def read(self) -> DataFrame:

@@ -84,7 +84,8 @@ def _leftovers(table: PartitionedTable, erased: Materialized) -> list[str]:
     spark, staged = table.spark, Staging(table.spark, table.path).rows_path
     suspects = [*files.matching(spark, files.child(table.path, _STAGING_FOLDERS)), staged]
     if files.exists(spark, files.child(staged, "_SUCCESS")):
-        if join_lookup(spark.read.parquet(staged), erased, ["id"], "semi").isEmpty():
+        empty = not any(files.part_files(spark, staged))
+        if empty or join_lookup(spark.read.parquet(staged), erased, ["id"], "semi").isEmpty():
             suspects.remove(staged)
     return [path for path in suspects if not files.is_empty(spark, path)]
 

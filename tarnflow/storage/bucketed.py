@@ -12,6 +12,14 @@ from tarnflow.storage.table import Table
 _BUCKET_PREFIX = "id_hash_mod_"
 
 
+@dataclass(frozen=True)
+class Located:
+    """Rows, and the keys of the buckets that they fall in."""
+
+    rows: DataFrame
+    keys: list[str]
+
+
 @dataclass(frozen=True)
 class BucketedTable:
     """A batch is merged into the buckets of its ids, and costs nothing for the others.
@@ -33,21 +41,31 @@ class BucketedTable:
         table = self._stored()
         return table.read().drop(*table.partition_by)
 
-    def read_buckets_of(self, ids: DataFrame) -> DataFrame:
+    def locate(self, rows: DataFrame) -> Located:
+        """Find the buckets of a batch once, for both reading them and merging into them."""
+        table = self._stored()
+        return Located(rows, [row.key for row in table.keys_of(_bucketed(rows, table)).collect()])
+
+    def read_buckets_of(self, ids: DataFrame | Located) -> DataFrame:
         """The rows of the buckets that the given values of `id` fall in."""
         table = self._stored()
-        keys = [row.key for row in table.keys_of(_bucketed(ids, table)).collect()]
-        return table.read_partitions(keys).drop(*table.partition_by)
+        located = ids if isinstance(ids, Located) else self.locate(ids)
+        return table.read_partitions(located.keys).drop(*table.partition_by)
 
     def overwrite(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Replace every row."""
         table = self._new()
         table.overwrite(_bucketed(rows, table), progress=progress)
 
-    def merge(self, updates: DataFrame, combine: Combine, progress: dict | None = None) -> None:
+    def merge(
+        self, updates: DataFrame | Located, combine: Combine, progress: dict | None = None
+    ) -> None:
         """Apply a stored batch, as `PartitionedTable.merge` does."""
         table = self._stored()
-        table.merge(_bucketed(updates, table), combine, progress)
+        if isinstance(updates, Located):
+            table.merge(_bucketed(updates.rows, table), combine, progress, updates.keys)
+        else:
+            table.merge(_bucketed(updates, table), combine, progress)
 
     def _new(self) -> PartitionedTable:
         buckets = self.buckets or self.spark.conf.get("spark.sql.shuffle.partitions")

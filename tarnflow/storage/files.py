@@ -74,6 +74,18 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def part_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The data files that Spark wrote below `path`, folder by folder: relative path and bytes."""
+    file_system, location = locate(spark, path)
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if status.isDirectory():
+            for below, length in part_files(spark, child(path, name)):
+                yield child(name, below), length
+        elif name.startswith("part-"):
+            yield name, status.getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, location = locate(spark, path)

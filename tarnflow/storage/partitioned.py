@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarnflow.errors import FormatUnavailable
 from tarnflow.storage import files
-from tarnflow.storage.folder_names import folder_name, needs_stand_in
+from tarnflow.storage.folder_names import folder_name, needs_stand_in, text_partitions
 from tarnflow.storage.listing import list_files
 from tarnflow.storage.schemas import Columns, conform
 from tarnflow.storage.scratch import materialize, temporary_results
@@ -80,12 +80,19 @@ class PartitionedTable(Table):
                 # A dynamic overwrite passes over partitions without new rows, so their files stay.
                 self._retire(list_files(self.spark, self.path).join(one_file_each.rows, "path"))
 
-    def merge(self, updates: DataFrame, combine: Combine, progress: dict | None = None) -> None:
+    def merge(
+        self,
+        updates: DataFrame,
+        combine: Combine,
+        progress: dict | None = None,
+        keys: Sequence[str] | None = None,
+    ) -> None:
         """Combine a batch with the partitions that it falls in, and record its `progress`.
 
         Those partitions are read once and the others not at all, so a batch that touches every
         partition rewrites the table. Their keys are collected: partition by day or by bucket.
         `updates` is read more than once, so store it first. On its own it must be a valid table.
+        A caller that has already collected `keys_of(updates)` passes them as `keys`.
         """
         self.finish_interrupted_write()
         schema = self.schema()
@@ -93,7 +100,8 @@ class PartitionedTable(Table):
             self.overwrite(updates, progress=progress)
             return
         updates = conform(updates, schema, Columns.FIXED)
-        keys = [row.key for row in self.keys_of(updates).collect()]
+        if keys is None:
+            keys = [row.key for row in self.keys_of(updates).collect()]
         self.rewrite_partitions(keys, lambda stored: combine(stored, updates), progress=progress)
 
     def rewrite_partitions(
@@ -108,6 +116,10 @@ class PartitionedTable(Table):
         Spark replaces a partition by removing it and then moving the new files in. A crash in
         between would leave nothing to repeat the work from, so the new rows are staged first.
         Without new `progress`, the recorded one stays.
+
+        The rows are staged as finished files. Spark replaces each partition by a copy of the
+        smallest, and the others are moved in. All rows are written again only with `arrange`,
+        in a format other than Parquet, or where text partitions may turn out to need stand-ins.
         """
         recorded = self.progress()
         description = self._describing(self._required_schema(), progress or recorded)
@@ -115,6 +127,10 @@ class PartitionedTable(Table):
             return
         self._require_same_layout()
         rows, seen = transform(self.read_partitions(keys)), Observation()
+        has_text = text_partitions(rows.schema, self.partition_by)
+        finished = self.format == "parquet" and not (arrange or has_text)
+        if finished:
+            rows = self._balanced(rows)
         filled = F.collect_set(F.struct(*self.partition_by))
         watched = rows.observe(
             seen,
@@ -122,15 +138,22 @@ class PartitionedTable(Table):
             F.count_if(needs_stand_in(rows.schema, self.partition_by)).alias("stand_ins"),
         )
         with self._staging.in_use() as staged:
-            watched.write.parquet(staged, "overwrite")
-            note = {
-                "step": "swap",
-                "emptied": self._folders(set(keys) - set(seen.get["keys"])),
-                "stand_ins": seen.get["stand_ins"] > 0,
-                "description": description,
-            }
+            note = {"step": "swap", "description": description}
+            if finished:
+                self._stage_files(watched, staged)
+                note["first_files"] = self._staging.smallest_files()
+            else:
+                watched.write.parquet(staged, "overwrite")
+                note["stand_ins"] = seen.get["stand_ins"] > 0
+            note["emptied"] = self._folders(set(keys) - set(seen.get["keys"]))
             self._publish(note, arrange)
 
+    def _stage_files(self, rows: DataFrame, staged: str) -> None:
+        """Write rows in the table's layout, in place of everything that a failed write left."""
+        writer = rows.write.partitionBy(*self.partition_by).options(partitionOverwriteMode="static")
+        with self._writing(rows):
+            writer.parquet(staged, "overwrite")
+
     def _folders(self, keys: set[str]) -> list[str]:
         """The folders of some partitions, below the table's."""
         if not keys:

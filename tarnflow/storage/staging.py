@@ -1,8 +1,11 @@
 """The folder beside a table in which a write's rows wait until all of them are stored."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from posixpath import dirname
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +38,19 @@ class Staging:
         notes = Manifest(self.spark, self._folder)
         notes.commit(notes.current().get("version", 0) + 1, note=note)
 
+    def smallest_files(self) -> list[str]:
+        """The smallest file of each staged partition, as a path below `rows_path`."""
+        found = files.part_files(self.spark, self.rows_path)
+        partitions = groupby(found, key=lambda file: dirname(file[0]))
+        return [min(group, key=itemgetter(1))[0] for _, group in partitions]
+
+    def move_files_except(self, names: Set[str]) -> None:
+        """Move the other staged files into the same partitions of the table."""
+        staged, table = self.rows_path, self.table_path
+        for name, _ in files.part_files(self.spark, staged):
+            if name not in names:
+                files.move(self.spark, files.child(staged, name), files.child(table, name))
+
     @contextmanager
     def in_use(self) -> Iterator[str]:
         """The path for a block that writes rows there and publishes them.

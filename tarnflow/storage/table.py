@@ -36,6 +36,9 @@ log = logging.getLogger(__name__)
 # Decides which rows share a task, and so a file.
 Arrange = Callable[[DataFrame], DataFrame]
 
+# A task that reads a few partitions' files keeps a new file open for each, instead of sorting.
+WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": 32}
+
 _DESCRIPTION_FILE = "_table.json"
 _NO_TABLE_THERE = {
     "PATH_NOT_FOUND",
@@ -203,13 +206,30 @@ class Table:
             for folder in note["emptied"]:
                 self._overwrite_with_nothing(files.child(self.path, folder))
             schema = StructType.fromJson(note["description"]["schema"])
-            rows = (arrange or self._balanced)(self.spark.read.schema(schema).parquet(staged))
-            # Without stand-ins, the files of another writer's table gain no column.
-            save = self._save if note["stand_ins"] else self._save_as_given
-            save(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
+            if "first_files" in note:
+                self._replace_by_files(note["first_files"], schema)
+                self._staging.record(note := note | {"step": "fill"})
+            else:
+                rows = (arrange or self._balanced)(self.spark.read.schema(schema).parquet(staged))
+                # Without stand-ins, the files of another writer's table gain no column.
+                save = self._save if note["stand_ins"] else self._save_as_given
+                save(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
+        if note["step"] == "fill":
+            self._staging.move_files_except(set(note["first_files"]))
         self._describe(note["description"])
         self._staging.record({})
 
+    def _replace_by_files(self, names: Sequence[str], schema: StructType) -> None:
+        """Let Spark's overwrite replace each partition by the rows of one of its staged files."""
+        if not names:
+            return
+        staged = self._staging.rows_path
+        reader = self.spark.read.schema(schema).option("basePath", staged)
+        with folder_discovery(self.spark):
+            rows = reader.parquet(*(files.child(staged, name) for name in names))
+        with session_settings(self.spark, WITHOUT_SORTING):
+            self._save_as_given(rows, self.path, "overwrite", partitionOverwriteMode="dynamic")
+
     def _overwrite_with_nothing(self, path: str) -> None:
         """Let Spark's overwrite drop the rows that are being replaced, without writing a file."""
         if not files.is_empty(self.spark, path):

@@ -10,6 +10,7 @@ from tarnflow.operators.changes import latest_changes, merge_versions, version_h
 from tarnflow.operators.enrich import with_bands
 from tarnflow.operators.statistics import salary_statistics
 from tarnflow.sources.feeds import CHANGES, EXTRACT
+from tarnflow.storage.partitioned import PartitionedTable
 from tests.support import assert_close, bag, fail_once, final_plan, frame
 
 START = datetime(2024, 1, 1)
@@ -71,6 +72,25 @@ def test_statistics_follow_each_batch_without_a_rebuild(spark, book, statistics,
     assert bag(statistics.read().where("NOT city <=> 'B'")) == bag([("A", "Middle", 3, 4.0, 3, 5)])
 
 
+def test_statistics_look_up_the_buckets_of_a_batch_once(spark, statistics, monkeypatch):
+    statistics.rebuild()
+    lookups, keys_of = [], PartitionedTable.keys_of
+
+    def counting_keys_of(table, rows):
+        lookups.append(rows)
+        return keys_of(table, rows)
+
+    monkeypatch.setattr(PartitionedTable, "keys_of", counting_keys_of)
+    statistics.apply(frame(spark, CHANGES.schema, [change(1, 1, "update", 9, 0)]))
+    assert len(lookups) == 1
+
+
+def test_statistics_keep_null_and_repeated_ids_through_empty_and_doubled_batches(spark, statistics):
+    for batch in ([], [change(1, 1, "update", None, 0)] * 2, []):
+        statistics.apply(frame(spark, CHANGES.schema, batch))
+    assert bag(statistics.read().where("city = 'A'")) == bag([("A", "Middle", 5, 3.5, 2, 5)])
+
+
 def test_statistics_catch_up_with_a_book_that_got_ahead(spark, book, statistics):
     statistics.rebuild()
     book.apply(frame(spark, CHANGES.schema, [change(1, 1, "delete", None, 0)]))

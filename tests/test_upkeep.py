@@ -152,6 +152,15 @@ def test_a_stopped_erasure_can_be_repeated(spark, exports, tmp_path, monkeypatch
     assert bag(exports.read().select("id")) == bag([(1,), (None,), (3,)])
 
 
+def test_a_stopped_erasure_of_whole_partitions_can_be_repeated(spark, exports, monkeypatch):
+    ids = frame(spark, "id bigint", [(3,)])
+    fail_once(monkeypatch, Table, "_describe")
+    with pytest.raises(RuntimeError):
+        erase_customers(exports, ids)
+    assert erase_customers(exports, ids) == 0
+    assert bag(exports.read().select("id")) == bag([(1,), (2,), (None,), (2,), (2,)])
+
+
 def test_a_backfill_replaces_only_the_days_in_its_range(spark, awkward_dir, tmp_path):
     snapshots, kept_day, lost_day = SNAPSHOTS.read(spark, awkward_dir), "2024-02-26", "2024-02-27"
     before = bag(backfill_statistics(snapshots, str(tmp_path)).read())
