customer_erasure: rewrite stored days where they are read

Symptom: Erasing a few customers sent every remaining row through a shuffle and wrote over a third of them twice.
Evidence: 159 of 329 MB shuffled only regrouped by day rows that were already stored by day, and 1,181,976 staged rows were read back. One more stage listed the whole table to learn the type of id.
Fix: When the erased ids are within the existing broadcast limit, each task writes the rows it read, with no shuffle or sort. Longer lists are joined and regrouped as before. The type of id comes from the stored schema.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 553 -> 491 s, shuffle 3.29 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.74 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2126 -> 1687 s, shuffle 19.76 -> 10.20 GB, spill 0.00 -> 0.00 GB, read 20.41 -> 16.28 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 537 -> 302 MB; with hot keys, at 1 GB of input CPU 595 -> 541 s, shuffle 3.15 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.54 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -6,9 +6,9 @@ from itertools import batched
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarnflow.errors import UpkeepIncomplete
+from tarnflow.errors import NoData, UpkeepIncomplete
 from tarnflow.functions.columns import column
-from tarnflow.operators.joins import join_lookup, join_on
+from tarnflow.operators.joins import fits_broadcast, join_lookup, join_on
 from tarnflow.session import session_settings
 from tarnflow.storage import files
 from tarnflow.storage.partitioned import PartitionedTable
@@ -70,7 +70,9 @@ def erase_customers(table: PartitionedTable, ids: DataFrame) -> int:
     so it does its own part and then raises `UpkeepIncomplete`, naming them.
     """
     table.finish_interrupted_write()
-    id_type = table.read().schema["id"].dataType
+    if (schema := table.schema()) is None:
+        raise NoData(f"there is no table at {table.path}")
+    id_type = schema["id"].dataType
     with temporary_results(table.spark):
         erased = materialize(ids.select(F.col("id").try_cast(id_type)).dropna().distinct())
         rewritten = sum(_erase_from(part, erased) for part in (table, table.retired))
@@ -95,9 +97,10 @@ def _erase_from(table: PartitionedTable, erased: Materialized) -> int:
     if table.schema() is None:
         return 0
     holding = materialize(table.keys_of(join_lookup(table.read(), erased, ["id"], "semi"))).rows
+    remaining = partial(join_lookup, lookup=erased, keys=["id"], how="anti")
     rewritten = 0
     for keys in batched((row.key for row in holding.toLocalIterator()), _PARTITIONS_PER_STEP):
-        table.rewrite_partitions(keys, lambda stored: join_lookup(stored, erased, ["id"], "anti"))
+        table.rewrite_partitions(keys, remaining, shuffled=not fits_broadcast(erased))
         rewritten += len(keys)
     return rewritten
 

@@ -49,8 +49,7 @@ def join_lookup(
     """
     if isinstance(lookup, DataFrame):
         lookup = materialize(lookup)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    if lookup.memory_bytes <= limit:
+    if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup.rows), keys, how)
     key = F.xxhash64(*keys).alias("key")
     if rows_per_key:
@@ -61,6 +60,13 @@ def join_lookup(
     return join_on(salted_rows, salted_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(lookup: Materialized) -> bool:
+    """Whether `join_lookup` broadcasts this lookup, and so leaves the rows in their tasks."""
+    settings = lookup.rows.sparkSession.conf
+    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    return lookup.memory_bytes <= limit
+
+
 def _salted(rows: DataFrame, lookup: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
     """Spread the rows of each hot key over many tasks, and give each task that key's lookup row.
 

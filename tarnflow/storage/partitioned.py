@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tarnflow.errors import FormatUnavailable
+from tarnflow.session import session_settings
 from tarnflow.storage import files
 from tarnflow.storage.folder_names import folder_name, needs_stand_in, text_partitions
 from tarnflow.storage.listing import list_files
 from tarnflow.storage.schemas import Columns, conform
 from tarnflow.storage.scratch import materialize, temporary_results
-from tarnflow.storage.table import Arrange, Table, no_rows
+from tarnflow.storage.table import WITHOUT_SORTING, Arrange, Table, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -110,6 +111,7 @@ class PartitionedTable(Table):
         transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         arrange: Arrange | None = None,
         progress: dict | None = None,
+        shuffled: bool = True,
     ) -> None:
         """Replace the partitions with these `partition_key` values by their transformed rows.
 
@@ -120,6 +122,8 @@ class PartitionedTable(Table):
         The rows are staged as finished files. Spark replaces each partition by a copy of the
         smallest, and the others are moved in. All rows are written again only with `arrange`,
         in a format other than Parquet, or where text partitions may turn out to need stand-ins.
+        If `transform` leaves rows in the tasks that read them, `shuffled=False` spares gathering
+        them by partition for those files.
         """
         recorded = self.progress()
         description = self._describing(self._required_schema(), progress or recorded)
@@ -129,7 +133,7 @@ class PartitionedTable(Table):
         rows, seen = transform(self.read_partitions(keys)), Observation()
         has_text = text_partitions(rows.schema, self.partition_by)
         finished = self.format == "parquet" and not (arrange or has_text)
-        if finished:
+        if finished and shuffled:
             rows = self._balanced(rows)
         filled = F.collect_set(F.struct(*self.partition_by))
         watched = rows.observe(
@@ -140,7 +144,8 @@ class PartitionedTable(Table):
         with self._staging.in_use() as staged:
             note = {"step": "swap", "description": description}
             if finished:
-                self._stage_files(watched, staged)
+                with session_settings(self.spark, {} if shuffled else WITHOUT_SORTING):
+                    self._stage_files(watched, staged)
                 note["first_files"] = self._staging.smallest_files()
             else:
                 watched.write.parquet(staged, "overwrite")

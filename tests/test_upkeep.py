@@ -6,7 +6,7 @@ from tempfile import TemporaryDirectory
 import pytest
 from pyspark.sql import functions as F
 
-from tarnflow.errors import UpkeepIncomplete
+from tarnflow.errors import NoData, UpkeepIncomplete
 from tarnflow.jobs import upkeep
 from tarnflow.jobs.history import backfill_statistics
 from tarnflow.jobs.upkeep import compact, erase_customers, partition_sizes, take_inventory
@@ -115,6 +115,37 @@ def test_erasure_leaves_no_trace_and_spares_other_partitions(spark, exports, tmp
     assert data_files(tmp_path / "day=2024-01-03") == spared
 
 
+def test_erasure_does_not_regroup_rows_that_lie_by_partition(spark, exports, monkeypatch):
+    fail_once(monkeypatch, Table, "_balanced")
+    assert erase_customers(exports, frame(spark, "id bigint", [(2,)])) == 2
+    assert bag(exports.read().select("id")) == bag([(1,), (None,), (3,)])
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_erasing_too_many_ids_to_broadcast_does_not_scatter_the_files(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), ["part"])
+    table.overwrite(spark.range(300).selectExpr("id", "id % 3 AS part"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert erase_customers(table, spark.range(100)) == 3
+    assert (table.read().count(), len(data_files(tmp_path))) == (200, 3)
+
+
+def test_erasure_keeps_null_ids_null_partitions_and_repeated_rows(spark, tmp_path):
+    rows = [(key, part) for key in (None, 1, 1, 2, 2) for part in (None, *range(40))]
+    table = PartitionedTable(spark, str(tmp_path), ["part"])
+    table.overwrite(frame(spark, "id bigint, part int", rows))
+    assert erase_customers(table, frame(spark, "id bigint", [])) == 0
+    with session_settings(spark, {"spark.sql.files.maxPartitionNum": 1}):
+        assert erase_customers(table, frame(spark, "id bigint", [(2,), (2,), (None,)])) == 41
+    assert bag(table.read()) == bag(row for row in rows if row[0] != 2)
+    assert len(data_files(tmp_path)) == 41
+
+
+def test_erasure_needs_a_table(spark, tmp_path):
+    with pytest.raises(NoData):
+        erase_customers(PartitionedTable(spark, str(tmp_path), ["day"]), spark.range(1))
+
+
 @pytest.mark.parametrize("leftover", [".spark-staging-killed", "_temporary"])
 def test_erasure_does_not_report_success_beside_a_killed_write(spark, exports, tmp_path, leftover):
     ids = frame(spark, "id bigint", [(2,)])
