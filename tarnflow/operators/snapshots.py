snapshot_diff: shuffle the exports once, by id

Symptom: Comparing daily exports shuffled over four times the bytes it read.
Evidence: 3.2 million rows were shuffled by id and day to settle repeats (164 MB), which removed 3% of them, and then again by id to compare days (104 MB).
Fix: One shuffle by id serves both steps. The scan that finds the export days also counts the rows bound for each task; those of a crowded task are first reduced to one per id and day, at the price of one more scan. Only the calendar is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 389 -> 337 s, shuffle 3.31 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.72 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 403 -> 201 MB; at 6 GB of input CPU 1473 -> 987 s, shuffle 21.88 -> 10.63 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 4.32 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 570 -> 201 MB; with hot keys, at 1 GB of input CPU 434 -> 366 s, shuffle 2.68 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.25 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -16,6 +16,10 @@ CUSTOMER_VALUES = ("name", "age", "city", "salary")
 LANDING_ORDER = ("landed_at", "row_id")
 ABSENT = "Absent"
 
+# A task is crowded beyond this multiple of an even share, plus rows that are too few to matter.
+_CROWDED_FACTOR = 1.1
+_NEGLIGIBLE_ROWS = 10_000
+
 
 def export_days(snapshots: DataFrame) -> list[date]:
     """The days that have an export, in order."""
@@ -38,15 +42,18 @@ def diff_exports(snapshots: DataFrame, values: Sequence[str] = CUSTOMER_VALUES)
     """Who was `added`, `removed` or `changed` in each export, against the one before it.
 
     Rows carry their new values, or the last ones if removed. `changed_columns` names what differs.
+    The call itself scans ids and dates. One shuffle by id then serves both to settle each day's
+    repeats and to compare the days.
     """
-    daily = daily_customers(snapshots, values)
+    days, crowded = _days_and_crowded_rows(snapshots)
+    daily = daily_customers(_gathered_by_id(snapshots, values, crowded), values)
     states = daily.select("id", "extract_date", F.struct(*values).alias("state"))
     before = F.col("before")
     after = F.col("after")
     differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in values)
     change_type = F.when(before.isNull(), "added").when(after.isNull(), "removed")
     return (
-        _steps(states, "extract_date", snapshots)
+        _steps(states, "extract_date", days)
         .where(~before.eqNullSafe(after))
         .select(
             "extract_date",
@@ -75,6 +82,41 @@ def count_band_moves(snapshots: DataFrame) -> DataFrame:
     return moves.agg(F.count("*").alias("customer_count"))
 
 
+def _days_and_crowded_rows(snapshots: DataFrame) -> tuple[DataFrame, Column | None]:
+    """The export days, and which rows a shuffle by id would send to a crowded task, if any.
+
+    One pass gives both, and collects a count for each day and for each task.
+    """
+    spark = snapshots.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    task = F.when(F.col("id").isNotNull(), F.pmod(F.hash("id"), F.lit(tasks)))
+    placed = snapshots.select("extract_date", task.alias("task"))
+    groups = placed.groupingSets([["extract_date"], ["task"]], "extract_date", "task")
+    counts = groups.count().toArrow()
+    days = counts.select(["extract_date"]).drop_null()
+    loads = counts.select(["task", "count"]).drop_null().to_pylist()
+    limit = _CROWDED_FACTOR * sum(load["count"] for load in loads) / tasks + _NEGLIGIBLE_ROWS
+    crowded = [load["task"] for load in loads if load["count"] > limit]
+    return (
+        spark.createDataFrame(days, placed.select("extract_date").schema).coalesce(1),
+        task.isin(crowded) if crowded else None,
+    )
+
+
+def _gathered_by_id(
+    snapshots: DataFrame, values: Sequence[str], crowded: Column | None
+) -> DataFrame:
+    """Bring each id's rows into one task, with `crowded` ones first reduced to one per id and day.
+
+    That costs another scan, but the repeats of a hot id never meet in one task.
+    """
+    keys = ["id", "extract_date"]
+    rows = snapshots.select(*keys, *LANDING_ORDER, *values)
+    if crowded is not None:
+        rows = rows.where(~crowded).union(latest_rows(rows.where(crowded), keys, LANDING_ORDER))
+    return rows.repartition("id")
+
+
 def _steps(states: DataFrame, period: str, source: DataFrame) -> DataFrame:
     """Each id's `state` `before` and `after` the step into each period that `source` has.
 
